@@ -29,3 +29,10 @@ def size_class(name: str = "population_served") -> Column:
         .when(population <= MEDIUM_SYSTEM_POPULATION, "medium")
         .when(population.isNotNull(), "large")
     )
+
+
+def state_and_nation(name: str = "state") -> Column:
+    """Generate ``rollup_level`` and ``state``: a row for the nation, and one for a known state."""
+    nation = "named_struct('rollup_level', 'nation', 'state', 'ALL')"
+    state = f"named_struct('rollup_level', 'state', 'state', {name})"
+    return F.expr(f"inline(IF({name} IS NULL, array({nation}), array({state}, {nation})))")

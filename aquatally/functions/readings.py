@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aquatally.functions.values import parse_date
 from aquatally.vocabulary import BELOW_LIMIT_SIGN
 
 # A reading below its reporting limit is taken to be the limit divided by this.
@@ -21,6 +22,11 @@ def is_detection() -> Column:
     return ~is_censored()
 
 
+def detected_value() -> Column:
+    """The reported value of a detection; null for a censored reading."""
+    return F.when(is_detection(), F.col("analytical_result_value"))
+
+
 def substitute_value(divisor: float = LIMIT_DIVISOR) -> Column:
     """The value that stands in for a reading below its limit."""
     return F.col("mrl") / divisor
@@ -30,3 +36,13 @@ def concentration(divisor: float = LIMIT_DIVISOR) -> Column:
     """The reported value, or the substitute for a censored reading even if it has a value."""
     reported = F.col("analytical_result_value")
     return F.when(is_censored(), substitute_value(divisor)).otherwise(reported)
+
+
+def collection_day() -> Column:
+    """The day on which the sample was taken; null if its date is missing or unreadable."""
+    return parse_date("collection_date")
+
+
+def collection_quarter() -> Column:
+    """The first day of the calendar quarter in which the sample was taken."""
+    return F.trunc(collection_day(), "quarter")

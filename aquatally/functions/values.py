@@ -17,9 +17,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Render a text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def sql_list(texts: Iterable[str]) -> str:
     """Render texts as comma-separated SQL literals."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return ", ".join(map(sql_text, texts))
 
 
 def is_one_of(name: str, texts: Iterable[str]) -> Column:
@@ -28,6 +33,17 @@ def is_one_of(name: str, texts: Iterable[str]) -> Column:
     return F.expr(f"{column} IS NOT NULL AND {column} IN ({literals})" if literals else "false")
 
 
+def position_in(name: str, texts: Iterable[str]) -> Column:
+    """The place of a column's value among ``texts``, counted from 0; null if it is not there."""
+    branches = " ".join(f"WHEN {sql_text(text)} THEN {place}" for place, text in enumerate(texts))
+    return F.expr(f"CASE {quoted(name)} {branches} END")
+
+
+def names_that_apply(**conditions: Column) -> Column:
+    """An array with the name of each condition that is true."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
 def text_or_null(name: str) -> Column:
     """A text column with missing markers turned into null."""
     column = quoted(name)

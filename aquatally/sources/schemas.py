@@ -96,6 +96,7 @@ TABLES = {
     "contaminants": CONTAMINANTS,
 }
 
+SUMMARY = _schema(pwsid=TEXT, contaminant=TEXT, **_MEASURES, state=TEXT)
 SYSTEM_TABLE = _schema(
     pwsid=TEXT,
     contaminant=TEXT,

@@ -1,6 +1,6 @@
 """The Parquet input tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +19,23 @@ def null_missing(df: DataFrame, schema: StructType) -> DataFrame:
     return df.withColumns(cleaned)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table exactly as it was delivered."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, where: Column | None = None
+) -> DataFrame:
+    """Read an input table with null for every missing value, as the operators expect it.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with null for every missing value, as the operators expect it."""
-    return null_missing(read_raw_table(spark, data_dir, name), TABLES[name])
+    ``where`` sees the values as delivered, so Parquet can skip row groups by it. A filter on the
+    result still runs in the scan's stage, but only after the rows are decoded.
+    """
+    raw = read_raw_table(spark, data_dir, name)
+    return null_missing(raw if where is None else raw.where(where), TABLES[name])

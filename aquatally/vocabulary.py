@@ -110,6 +110,9 @@ SOURCE_COLUMNS = tuple(SOURCE_FLAGS.values())
 WATER_SOURCES = ("GW", "SW")
 ACTIVE_SYSTEM = "A"
 
+# Registry codes for a local, private, mixed and state owner.
+OWNER_TYPES = ("L", "P", "M", "S")
+
 # The largest populations of a small and of a medium system.
 SMALL_SYSTEM_POPULATION = 3_300
 MEDIUM_SYSTEM_POPULATION = 10_000

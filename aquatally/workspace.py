@@ -1,56 +1,55 @@
-"""Where intermediate results live, and the only ways in which data leaves the executors."""
+"""Where intermediate results live, so that jobs survive the loss of any executor."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from aquatally.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_NAME = f"aquatally-{uuid.uuid4().hex}"
+_prepared_scratch_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives each of them.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a session on a single machine may leave
-    that unset, and then gets a temporary folder.
+    that unset, and then gets the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="aquatally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in this run's own scratch folder, which is removed when it ends."""
+    scratch = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    if scratch not in _prepared_scratch_folders:
+        folders.create_until_exit(spark, scratch)
+        _prepared_scratch_folders.add(scratch)
+    return f"{scratch}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached while several actions read it. Lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def collect_at_most(df: DataFrame, max_rows: int, description: str) -> list[Row]:
-    """Collect a table that is small by design, and fail rather than cut it short if it is not."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"Expected at most {max_rows:,} rows in {description}.")
-    return rows
+    """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors.
+
+    A Parquet table serves better than an RDD checkpoint: its readers prune columns, and joins
+    are planned from its real size rather than from an estimate that grows with each iteration.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """Collect all rows of ``df``, or return None if it has more than ``max_rows``."""
+    rows = df.limit(max_rows + 1).toArrow()
+    return rows if len(rows) <= max_rows else None
