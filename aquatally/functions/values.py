@@ -41,7 +41,8 @@ def position_in(name: str, texts: Iterable[str]) -> Column:
 
 def names_that_apply(**conditions: Column) -> Column:
     """An array with the name of each condition that is true."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def text_or_null(name: str) -> Column:

@@ -1,6 +1,6 @@
 """The cleaning job: four delimited files in, the system table and the area table out as CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -123,14 +123,10 @@ def publish(
     headers are checked before anything is written, and each is parsed once. Every output is
     replaced whole, so a run that was stopped can simply be started again.
     """
-
-    def read(name: str) -> DataFrame:
-        layout = INPUT_FILES[name]
-        path = f"{input_dir}/{(file_names or {}).get(name, layout.file_name)}"
-        schema = subset(TABLES[name], *layout.columns)
-        return read_delimited(spark, path, schema, layout.separator, encoding, layout.order_column)
-
-    readings, service_zips, answers, water_systems = map(read, INPUT_FILES)
+    readings, service_zips, answers, water_systems = (
+        read_input(spark, input_dir, name, (file_names or {}).get(name), encoding)
+        for name in INPUT_FILES
+    )
     located = locate(materialize(summarize(readings)), materialize(served_prefixes(service_zips)))
     systems = materialize(with_answer_features(apply_rules(located, rules), answers))
 
@@ -145,13 +141,29 @@ def publish(
     return {name: publication.write_report(name, rows) for name, rows in reports.items()}
 
 
-def export_inputs(spark: SparkSession, data_dir: str, input_dir: str) -> None:
-    """Write the four Parquet tables of a data folder, unchanged, as the job's delimited inputs.
+def read_input(
+    spark: SparkSession,
+    input_dir: str,
+    name: str,
+    file_name: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Read the columns that the job needs from one of its delimited inputs."""
+    layout = INPUT_FILES[name]
+    path = f"{input_dir}/{file_name or layout.file_name}"
+    schema = subset(TABLES[name], *layout.columns)
+    return read_delimited(spark, path, schema, layout.separator, encoding, layout.order_column)
+
+
+def export_inputs(
+    spark: SparkSession, data_dir: str, input_dir: str, names: Iterable[str] = INPUT_FILES
+) -> None:
+    """Write Parquet tables of a data folder, unchanged, as the job's delimited inputs.
 
     Where the order of rows matters, it takes the place of the column that recorded it.
     """
-    for name, layout in INPUT_FILES.items():
-        rows = read_raw_table(spark, data_dir, name)
+    for name in names:
+        layout, rows = INPUT_FILES[name], read_raw_table(spark, data_dir, name)
         if layout.order_column:
             rows = rows.orderBy(layout.order_column).drop(layout.order_column)
         write_delimited(rows, f"{input_dir}/{layout.file_name}", separator=layout.separator)

@@ -23,6 +23,7 @@ from aquatally.sources.schemas import (
     READINGS,
     RESULT_COLUMNS,
     RESULT_KEY,
+    SAMPLE_KEY,
     SUMMARY,
     SUMMARY_KEY,
     subset,
@@ -125,12 +126,10 @@ class AreaStore:
         """Version n + 1 of the summaries reflects the ledger up to its version n."""
         in_force = self.ledger.in_force
         pending = in_force.changes_from(self.summaries.latest_version())
-        # A result may have belonged to another system, in the original or in an earlier revision.
-        owners = self._readings.select("pwsid", *RESULT_KEY).union(
-            in_force.changes_from(0).select("pwsid", *RESULT_KEY)
-        )
-        revised = attach(owners, pending.select(*RESULT_KEY), RESULT_KEY, "left_semi")
-        touched = materialize(revised.select(*SUMMARY_KEY).dropna().distinct())
+        # A sample may have belonged to another system, in the original or in an earlier revision.
+        owners = self._readings.select(*SAMPLE_KEY).union(in_force.changes_from(0).select(*SAMPLE_KEY))
+        revised = attach(owners.dropna().distinct(), pending.select(*RESULT_KEY), ["sample_id"])
+        touched = materialize(revised.select(*SUMMARY_KEY).distinct())
 
         originals = attach(self._readings, touched, SUMMARY_KEY, "left_semi")
         revised_last = F.struct(F.col("origin") == "revision", "origin_id")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.functions.aggregates import POPULATION, sum_or_zero
-from aquatally.functions.places import is_region_code, zip3
+from aquatally.functions.places import is_region_code
 from aquatally.functions.values import is_one_of
-from aquatally.operators.geography import locate
+from aquatally.operators.geography import listed_prefixes, locate
 from aquatally.operators.registry import registry_numbers
 from aquatally.operators.summaries import summarize
 from aquatally.sources.schemas import SUMMARY_KEY
@@ -25,7 +25,7 @@ def count_attrition(
     has_key = F.isnotnull("pwsid") & F.isnotnull("contaminant")
     first = _stages(readings, 1, missing_key=(F.count("*"), F.count_if(has_key)))
 
-    prefixes = service_zips.dropna(subset="pwsid").select("pwsid", zip3().alias("zip3")).distinct()
+    prefixes = listed_prefixes(service_zips)
     entries = registry_numbers(water_systems).groupBy("pwsid").agg(
         F.count("*").alias("num_entries"), F.count_if("has_weight").alias("num_weighted")
     )
@@ -118,15 +118,20 @@ def find_registry_conflicts(water_systems: DataFrame, system_rows: DataFrame) ->
 
 def find_mixed_summaries(readings: DataFrame) -> DataFrame:
     """List the summaries whose readings differ in reporting limit, unit or state."""
-    variants = readings.dropna(subset=SUMMARY_KEY).groupBy(*SUMMARY_KEY, "mrl", "units", "state")
-    summaries = variants.count().groupBy(*SUMMARY_KEY).agg(
-        F.sum("count").alias("num_readings"),
-        F.count_distinct("mrl").alias("num_limits"),
-        F.size(F.collect_set("units")).cast("long").alias("num_units"),
-        F.count_distinct("state").alias("num_states"),
+    compared = ("mrl", "units", "state")
+    one_row_per_value = (
+        readings.dropna(subset=SUMMARY_KEY)
+        .groupingSets([[*SUMMARY_KEY, name] for name in compared], *SUMMARY_KEY, *compared)
+        .count()
+    )
+    summaries = one_row_per_value.groupBy(*SUMMARY_KEY).agg(
+        F.expr(f"sum(count) DIV {len(compared)}").alias("num_readings"),
+        F.count("mrl").alias("num_limits"),
+        F.count("units").alias("num_units"),
+        F.count("state").alias("num_states"),
         F.min("mrl").alias("min_mrl"),
         F.max("mrl").alias("max_mrl"),
-        F.sort_array(F.collect_set("units")).alias("unit_names"),
+        F.sort_array(F.collect_list("units")).alias("unit_names"),
     )
     return summaries.where(F.greatest("num_limits", "num_units", "num_states") > 1)
 

@@ -7,9 +7,14 @@ from aquatally.functions.places import is_region_code, zip3, zip5
 from aquatally.operators.joins import attach
 
 
+def listed_prefixes(service_zips: DataFrame) -> DataFrame:
+    """The distinct pairs of ``pwsid`` and ``zip3``, which is null for a missing ZIP code."""
+    return service_zips.dropna(subset="pwsid").select("pwsid", zip3().alias("zip3")).distinct()
+
+
 def served_prefixes(service_zips: DataFrame) -> DataFrame:
-    """The distinct pairs of ``pwsid`` and ``zip3``."""
-    return service_zips.select("pwsid", zip3().alias("zip3")).dropna().distinct()
+    """The distinct pairs of ``pwsid`` and known ``zip3``."""
+    return listed_prefixes(service_zips).dropna()
 
 
 def served_zips(service_zips: DataFrame) -> DataFrame:

@@ -76,9 +76,10 @@ def profile_raw_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _count_cells(table_name: str, table: DataFrame) -> DataFrame:
     """Count each value of each column. A row with a count of 0 keeps an empty column listed."""
     cells = ", ".join(_cell(place, *column) for place, column in enumerate(table.dtypes))
-    counts = table.selectExpr(f"inline(array({cells}))").groupBy("place", "text", "real", "whole")
+    stacked = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (place, text, real, whole)")
+    counts = stacked.groupBy(*stacked.columns).count()
     places = table.sparkSession.range(len(table.columns), numPartitions=1)
-    listed = counts.count().unionByName(
+    listed = counts.unionByName(
         places.selectExpr("int(id) AS place", "0L AS count"), allowMissingColumns=True
     )
     names = {"table_name": F.lit(table_name), "column_name": F.get(F.lit(table.columns), "place")}
@@ -98,5 +99,4 @@ def _cell(place: int, name: str, data_type: str) -> str:
         slots["whole"] = f"unix_micros(timestamp_seconds({seconds}))"
     else:
         slots["text"] = f"string({column})"
-    values = ", ".join(f"{value} AS {slot}" for slot, value in slots.items())
-    return f"struct({place} AS place, {values})"
+    return ", ".join([str(place), *slots.values()])

@@ -49,18 +49,20 @@ def apply_revisions(readings: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that turn ``old`` into ``new``: the new, the changed, and the vanished as deleted."""
+    """The rows that turn ``old`` into ``new``: new ones, changed ones, and deletions."""
+    values = {name: data_type for name, data_type in new.dtypes if name not in key}
 
-    def unchanged(name: str, data_type: str) -> str:
-        same = f"old.{name} <=> new.{name}"
-        close = f"abs(old.{name} - new.{name}) <= abs(old.{name}) * {_ROUNDING_NOISE}"
-        return f"({same} OR ({close}) IS TRUE)" if data_type == "double" else same
+    def listed(side: str, doubles: bool) -> str:
+        names = (name for name, data_type in values.items() if (data_type == "double") == doubles)
+        return ", ".join(f"{side}.{name}" for name in names)
 
-    values = {name: data_type for name, data_type in new.dtypes if name not in key}
-    alike = " AND ".join(unchanged(*value) for value in values.items())
+    same = f"struct({listed('old', False)}) <=> struct({listed('new', False)})"
+    close = f"""zip_with(
+        array({listed("old", True)}), array({listed("new", True)}),
+        (a, b) -> a <=> b OR (abs(a - b) <= abs(a) * {_ROUNDING_NOISE}) IS TRUE)"""
     return (
         _side_by_side(old, new, key)
-        .where(f"old IS NULL OR new IS NULL OR NOT ({alike})")
+        .where(f"old IS NULL OR new IS NULL OR NOT {same} OR array_contains({close}, false)")
         .selectExpr(*key, "new.*", f"new IS NULL AS {DELETED}")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquatally.functions.aggregates import POPULATION, strict_weighted_mean
+from aquatally.functions.aggregates import POPULATION
 from aquatally.functions.answers import combined_answer
 from aquatally.operators.registry import totals_by_water_source
 from aquatally.sources.schemas import AREA_KEY, AREA_TABLE
@@ -19,39 +19,55 @@ def roll_up_to_areas(system_table: DataFrame, water_systems: DataFrame) -> DataF
     """Build the area table from the system table.
 
     A system counts with its whole population in every prefix that it serves, and once for each of
-    its registry rows; systems without a population above 0 are left out. ``max_concentration`` is
-    the weighted mean of the systems' maxima. The limit and unit are those of the lowest system id.
+    its registry rows; systems without a population above 0 are left out. A weighted mean is null
+    if any system's value is, and ``max_concentration`` is the weighted mean of the systems' maxima.
+    The limit and unit are those of the lowest system id.
 
     Rows are first combined per area, state and water source. That leaves a handful of rows for
     even the largest area, among which the most frequent state and source are then found.
     """
-    entries = F.col("num_entries")
-    weighted = system_table.join(totals_by_water_source(water_systems), "pwsid").withColumns(
-        {
-            "num_samples": F.col("num_samples") * entries,
-            "num_detections": F.col("num_detections") * entries,
-            "num_systems": F.col("counts_system").cast("long"),
-            "first_system": F.struct("pwsid", "mrl", "units"),
-        }
-    )
-    measures = _combined_measures()
-    parts = weighted.groupBy(*AREA_KEY, *_VOTED).agg(*measures, F.sum(entries).alias("num_entries"))
-    tallied = parts.repartition(*AREA_KEY).withColumns(
-        {f"{name}_votes": F.sum(entries).over(Window.partitionBy(*AREA_KEY, name)) for name in _VOTED}
-    )
-    areas = tallied.groupBy(*AREA_KEY).agg(*measures, *map(_most_voted, _VOTED))
-    return areas.select("*", "first_system.*").selectExpr(*AREA_TABLE.names)
-
-
-def _combined_measures() -> list[Column]:
-    """Aggregates that give the same result when they are applied again to their own output."""
-    return [
-        *(strict_weighted_mean(name).alias(name) for name in _AVERAGED),
-        *(F.sum(name).alias(name) for name in _ADDED),
+    measures = [
+        *(F.expr(f"sum({name}) AS {name}") for name in (*_AVERAGED, *_ADDED, "num_entries")),
         *(combined_answer(name).alias(name) for name in _ANSWERED),
         F.max("has_pfas_treatment").alias("has_pfas_treatment"),
         F.min("first_system").alias("first_system"),
     ]
+    votes = {
+        f"{name}_votes": F.sum("num_entries").over(Window.partitionBy(*AREA_KEY, name))
+        for name in _VOTED
+    }
+    totals = (
+        _contributions(system_table, water_systems)
+        .groupBy(*AREA_KEY, *_VOTED)
+        .agg(*measures)
+        .repartition(*AREA_KEY)
+        .withColumns(votes)
+        .groupBy(*AREA_KEY)
+        .agg(*measures, *map(_most_voted, _VOTED))
+    )
+    finished = {
+        **{name: f"nanvl({name} / {POPULATION}, NULL)" for name in _AVERAGED},
+        **{name: f"first_system.{name}" for name in ("mrl", "units")},
+    }
+    return totals.selectExpr(*(f"{finished.get(name, name)} AS {name}" for name in AREA_TABLE.names))
+
+
+def _contributions(system_table: DataFrame, water_systems: DataFrame) -> DataFrame:
+    """What each system adds to its area. A missing value becomes NaN, which sums do not skip."""
+    return system_table.join(totals_by_water_source(water_systems), "pwsid").selectExpr(
+        *AREA_KEY,
+        *_VOTED,
+        *_ANSWERED,
+        *(f"coalesce({name}, double('NaN')) * {POPULATION} AS {name}" for name in _AVERAGED),
+        "num_samples * num_entries AS num_samples",
+        "num_detections * num_entries AS num_detections",
+        "bigint(counts_system) AS num_systems",
+        "struct(pwsid, mrl, units) AS first_system",
+        "has_pfas_treatment",
+        "num_entries",
+        POPULATION,
+        "service_connections",
+    )
 
 
 def _most_voted(name: str) -> Column:

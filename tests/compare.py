@@ -1,10 +1,11 @@
 """Comparing tables as multisets of rows, with room for floating-point rounding only."""
 
-import math
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aquatally.sources.schemas import TABLES
@@ -13,55 +14,70 @@ from aquatally.sources.tables import table_path
 _SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each table of a data folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-    return connection
-
-
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    """The rows of a SQL query over a data folder."""
-    with connect(data_dir) as connection:
+    """The rows of a DuckDB query over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.execute(sql).fetchall()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as plain tuples."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+def rows_of(table: DataFrame) -> list[tuple]:
+    """All rows as plain tuples, in the order in which Spark returns them."""
+    return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Check names, types and rows against a SQL query over a data folder."""
-    described = [(name, kind) for name, kind, *_ in sql_rows(data_dir, f"DESCRIBE {sql}")]
-    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind in described]
+    """Check names, types and rows against a DuckDB query over a data folder."""
+    described = sql_rows(data_dir, f"DESCRIBE {sql}")
+    assert result.dtypes == [(row[0], _SPARK_TYPES.get(row[1], row[1].lower())) for row in described]
     assert_same_rows(result, sql_rows(data_dir, sql))
 
 
 def assert_same_rows(
-    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], rel: float = 1e-9
+    actual: DataFrame, expected: DataFrame | Iterable[tuple], rel: float = 1e-9
 ) -> None:
     """Check that both sides hold the same rows, as often each, in any order."""
-    left, right = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key)
-        for side in (actual, expected)
+    got = actual.toArrow()
+    wanted = expected.toArrow() if isinstance(expected, DataFrame) else _like(got, list(expected))
+    assert got.column_names == wanted.column_names
+    got, wanted = _sorted(got), _sorted(wanted)
+    shared = min(len(got), len(wanted))
+    for name in got.column_names:
+        differing = np.flatnonzero(~_alike(got[name][:shared], wanted[name][:shared], rel))[:1]
+        assert not differing.size, (
+            f"{name} differs: got {got.take(differing).to_pylist()}, "
+            f"expected {wanted.take(differing).to_pylist()}"
+        )
+    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+
+
+def _like(table: pa.Table, rows: list[tuple]) -> pa.Table:
+    assert all(len(row) == table.num_columns for row in rows)
+    return pa.table(
+        {
+            field.name: pa.array([row[place] for row in rows], field.type)
+            for place, field in enumerate(table.schema)
+        }
     )
-    for row, other in zip(left, right):
-        alike = len(row) == len(other) and all(_alike(a, b, rel) for a, b in zip(row, other))
-        assert alike, f"got {row}, expected {other}"
-    assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
-def _alike(value, other, rel: float) -> bool:
-    if isinstance(value, float) and isinstance(other, int | float):
-        return math.isclose(value, other, rel_tol=rel, abs_tol=rel * 1e-3)
-    return value == other
+def _sorted(table: pa.Table) -> pa.Table:
+    """Order by exact columns first, so that rounding cannot pair up the wrong rows."""
+    exact = [_comparable(column) for column in table.columns if column.type != pa.float64()]
+    rounded = [pc.round(column, 9) for column in table.columns if column.type == pa.float64()]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    if pa.types.is_nested(column.type):
+        return pa.chunked_array([map(repr, column.to_pylist())], pa.string())
+    return column
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Order by texts and dates first, so that rounding cannot pair up the wrong rows."""
-    labels = [str(value) for value in row if not isinstance(value, int | float | None)]
-    numbers = [float(f"{value:.7g}") for value in row if isinstance(value, int | float)]
-    return labels, [value is None for value in row], numbers, str(row)
+def _alike(got: pa.ChunkedArray, wanted: pa.ChunkedArray, rel: float) -> np.ndarray:
+    both_null = pc.and_(got.is_null(), wanted.is_null()).to_numpy()
+    if got.type == pa.float64():
+        return both_null | np.isclose(got.to_numpy(), wanted.to_numpy(), rel, rel * 1e-3)
+    return both_null | pc.equal(_comparable(got), _comparable(wanted)).fill_null(False).to_numpy()
