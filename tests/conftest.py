@@ -36,12 +36,15 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +73,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["large_dir", "sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """The same, and tables large enough to judge the accuracy of estimates."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def make_inputs(spark, tmp_path_factory) -> Callable[..., Inputs]:
     """Build a data folder from lists of rows, given by table name."""
