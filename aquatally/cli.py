@@ -66,7 +66,13 @@ def _parser() -> argparse.ArgumentParser:
         "--drop-unresolved-states", action="store_true", help="drop rows without a known state"
     )
 
-    add("preview", _preview, "output_dir").add_argument("--rows", type=int, default=50)
+    preview = add("preview", _preview, "output_dir")
+    preview.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    for command in (job, preview):
+        command.add_argument(
+            "--title-case", action="store_true", help="the files' headers read MeanConcentration"
+        )
+
     add("export", _export, "data_dir", "input_dir")
     add("list", _list)
 
@@ -99,9 +105,8 @@ def _publish(options: argparse.Namespace) -> None:
         drop_unresolved_states=options.drop_unresolved_states,
     )
     file_names = {name: getattr(options, name) for name in INPUT_FILES}
-    reports = publish(
-        build_session(), options.input_dir, options.output_dir, rules, file_names, options.encoding
-    )
+    publication = Publication(build_session(), options.output_dir, options.title_case)
+    reports = publish(options.input_dir, publication, rules, file_names, options.encoding)
     for name, report in reports.items():
         print(name)
         report.show(100, truncate=False)
@@ -109,8 +114,8 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _preview(options: argparse.Namespace) -> None:
     """Print the first rows of a published area table."""
-    rows = Publication(build_session(), options.output_dir).preview(options.rows)
-    rows.show(options.rows, truncate=False)
+    publication = Publication(build_session(), options.output_dir, options.title_case)
+    publication.preview(options.rows).show(options.rows, truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:

@@ -45,10 +45,14 @@ def names_that_apply(**conditions: Column) -> Column:
     return F.array_remove(F.array(*names), "")
 
 
+def text_or_null_sql(name: str) -> str:
+    """The SQL of :func:`text_or_null`; wide projections are built much faster from text."""
+    return f"CASE WHEN {quoted(name)} NOT IN ({sql_list(MISSING_MARKERS)}) THEN {quoted(name)} END"
+
+
 def text_or_null(name: str) -> Column:
     """A text column with missing markers turned into null."""
-    column = quoted(name)
-    return F.expr(f"CASE WHEN {column} NOT IN ({sql_list(MISSING_MARKERS)}) THEN {column} END")
+    return F.expr(text_or_null_sql(name))
 
 
 def finite_or_null(number: Column) -> Column:

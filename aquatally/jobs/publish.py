@@ -1,11 +1,14 @@
 """The cleaning job: four delimited files in, the system table and the area table out as CSV."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from aquatally.functions.aggregates import POPULATION
 from aquatally.operators.answers import with_answer_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules, rank_by_detections
 from aquatally.operators.geography import locate, served_prefixes
@@ -15,7 +18,7 @@ from aquatally.operators.summaries import summarize
 from aquatally.sources.delimited import read_delimited, read_published, write_delimited
 from aquatally.sources.schemas import AREA_KEY, AREA_TABLE, SYSTEM_KEY, SYSTEM_TABLE, TABLES, subset
 from aquatally.sources.tables import read_raw_table
-from aquatally.workspace import materialize
+from aquatally.workspace import materialize, run_together
 
 
 class InputFile(NamedTuple):
@@ -56,22 +59,29 @@ INPUT_FILES = {
     ),
 }
 
+# The words of column names that title-case headers do not simply capitalise.
+_TITLE_WORDS = {"pwsid": "PWSID", "mrl": "MRL", "pfas": "PFAS", "wwtp": "WWTP", "src": "Src_"}
+
 
 class Publication:
-    """An output folder: the two tables as headed CSV in key order, and reports on them."""
+    """An output folder: the two tables as headed CSV in key order, and reports on them.
+
+    With ``title_case``, the two tables have headers such as ``MeanConcentration`` in their files.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, title_case: bool = False):
         self.spark = spark
         self.folder = folder
+        self._header = title_case_header if title_case else str
 
     def write_system_table(self, rows: DataFrame) -> DataFrame:
         """Replace the system table and return it as published."""
-        write_delimited(rows, f"{self.folder}/system_table", SYSTEM_KEY)
+        self._write("system_table", rows.orderBy(*SYSTEM_KEY))
         return self.system_table()
 
     def write_area_table(self, rows: DataFrame) -> DataFrame:
         """Replace the area table and return it as published."""
-        write_delimited(rows, f"{self.folder}/area_table", AREA_KEY)
+        self._write("area_table", rows.orderBy(*AREA_KEY))
         return self.area_table()
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -82,11 +92,11 @@ class Publication:
 
     def system_table(self) -> DataFrame:
         """One row per water system, contaminant and ZIP prefix."""
-        return read_published(self.spark, f"{self.folder}/system_table", SYSTEM_TABLE)
+        return self._read("system_table", SYSTEM_TABLE)
 
     def area_table(self) -> DataFrame:
         """One row per ZIP prefix and contaminant."""
-        return read_published(self.spark, f"{self.folder}/area_table", AREA_TABLE)
+        return self._read("area_table", AREA_TABLE)
 
     def preview(self, num_rows: int = 50) -> DataFrame:
         """The first rows of the area table, numbered from 1."""
@@ -108,11 +118,23 @@ class Publication:
             F.sum("mean_concentration").alias("sum_of_means"),
         )
 
+    def _write(self, name: str, rows: DataFrame) -> None:
+        write_delimited(rows.toDF(*map(self._header, rows.columns)), f"{self.folder}/{name}")
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        fields = [StructField(self._header(f.name), f.dataType, f.nullable) for f in schema]
+        rows = read_published(self.spark, f"{self.folder}/{name}", StructType(fields))
+        return rows.toDF(*schema.names)
+
+
+def title_case_header(column: str) -> str:
+    """Spell a column's name in title case, as in ``PriorPFAS`` and ``Src_MilitaryBase``."""
+    return "".join(_TITLE_WORDS.get(word, word.capitalize()) for word in column.split("_"))
+
 
 def publish(
-    spark: SparkSession,
     input_dir: str,
-    output_dir: str,
+    publication: Publication,
     rules: Rules = STANDARD_RULES,
     file_names: Mapping[str, str] | None = None,
     encoding: str = "UTF-8",
@@ -123,22 +145,36 @@ def publish(
     headers are checked before anything is written, and each is parsed once. Every output is
     replaced whole, so a run that was stopped can simply be started again.
     """
-    readings, service_zips, answers, water_systems = (
-        read_input(spark, input_dir, name, (file_names or {}).get(name), encoding)
-        for name in INPUT_FILES
-    )
-    located = locate(materialize(summarize(readings)), materialize(served_prefixes(service_zips)))
-    systems = materialize(with_answer_features(apply_rules(located, rules), answers))
+    spark = publication.spark
 
-    publication = Publication(spark, output_dir)
-    publication.write_system_table(systems)
-    areas = publication.write_area_table(roll_up_to_areas(systems, water_systems))
-    reports = {
-        "detection_ranking": rank_by_detections(located),
-        "area_table_profile": profile_table(areas, count_distinct=AREA_KEY),
-        "population_served": describe_column(areas, "population_served"),
-    }
-    return {name: publication.write_report(name, rows) for name, rows in reports.items()}
+    def read(name: str) -> DataFrame:
+        return read_input(spark, input_dir, name, (file_names or {}).get(name), encoding)
+
+    readings, service_zips, answers, water_systems = run_together(
+        spark, *(partial(read, name) for name in INPUT_FILES)
+    )
+    summary, prefixes = run_together(
+        spark,
+        lambda: materialize(summarize(readings)),
+        lambda: materialize(served_prefixes(service_zips)),
+    )
+    located = locate(summary, prefixes)
+    systems, ranking = run_together(
+        spark,
+        lambda: materialize(with_answer_features(apply_rules(located, rules), answers)),
+        lambda: publication.write_report("detection_ranking", rank_by_detections(located)),
+    )
+    areas, _ = run_together(
+        spark,
+        lambda: publication.write_area_table(roll_up_to_areas(systems, water_systems)),
+        lambda: publication.write_system_table(systems),
+    )
+    profile, population = run_together(
+        spark,
+        lambda: publication.write_report("area_table_profile", profile_table(areas, AREA_KEY)),
+        lambda: publication.write_report(POPULATION, describe_column(areas, POPULATION)),
+    )
+    return {"detection_ranking": ranking, "area_table_profile": profile, POPULATION: population}
 
 
 def read_input(
@@ -162,8 +198,11 @@ def export_inputs(
 
     Where the order of rows matters, it takes the place of the column that recorded it.
     """
-    for name in names:
+
+    def export(name: str) -> None:
         layout, rows = INPUT_FILES[name], read_raw_table(spark, data_dir, name)
         if layout.order_column:
             rows = rows.orderBy(layout.order_column).drop(layout.order_column)
-        write_delimited(rows, f"{input_dir}/{layout.file_name}", separator=layout.separator)
+        write_delimited(rows, f"{input_dir}/{layout.file_name}", layout.separator)
+
+    run_together(spark, *(partial(export, name) for name in names))

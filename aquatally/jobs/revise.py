@@ -29,7 +29,7 @@ from aquatally.sources.schemas import (
     subset,
 )
 from aquatally.sources.versioned import DELETED, VersionedTable
-from aquatally.workspace import materialize
+from aquatally.workspace import materialize, run_together
 
 
 class RevisionLedger:
@@ -116,8 +116,7 @@ class AreaStore:
 
         Each step starts from what is stored, so the next call completes a stopped one.
         """
-        self.build()
-        self.ledger.record(revisions)
+        run_together(self.areas.spark, self.build, lambda: self.ledger.record(revisions))
         self._update_summaries()
         current = self._roll_up(self.summaries.read())
         self.areas.commit(changed_rows(self.areas.read(), current, AREA_KEY))
@@ -127,7 +126,8 @@ class AreaStore:
         in_force = self.ledger.in_force
         pending = in_force.changes_from(self.summaries.latest_version())
         # A sample may have belonged to another system, in the original or in an earlier revision.
-        owners = self._readings.select(*SAMPLE_KEY).union(in_force.changes_from(0).select(*SAMPLE_KEY))
+        ever_applied = in_force.changes_from(0)
+        owners = self._readings.select(*SAMPLE_KEY).union(ever_applied.select(*SAMPLE_KEY))
         revised = attach(owners.dropna().distinct(), pending.select(*RESULT_KEY), ["sample_id"])
         touched = materialize(revised.select(*SUMMARY_KEY).distinct())
 

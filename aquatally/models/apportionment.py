@@ -35,33 +35,35 @@ def apportion_sources(
     share of a system's contamination, and ``reporting_share`` the share of the prefix's people
     whose system reports that type.
     """
-    systems = materialize(detected_amounts(readings).join(packed_features(answers), "pwsid", "left"))
-    mixes = systems.where("total > 0").select(each_axis("amounts[{axis}] / total").alias("mix"), "sources")
+    features = packed_features(answers).select("pwsid", "sources")
+    systems = materialize(detected_amounts(readings).join(features, "pwsid", "left"))
+    # Profiles are learned from proportions, so that a few extreme systems cannot dictate them.
+    mixes = systems.where("total > 0").withColumn("mix", each_axis("amounts[{axis}] / total"))
     profiles = learn_profiles(mixes.select("mix"), num_profiles)
-    correlations = _source_correlations(mixes.dropna(subset="sources"), profiles)
+    correlations = _source_correlations(mixes.select("mix", "sources").dropna(), profiles)
+    about = F.array(*map(_describe, profiles, correlations))[F.col("profile_id")]
 
-    split = systems.withColumn("parts", map_rows(lambda rows: contributions(rows, profiles), "amounts"))
+    parts = map_rows(lambda rows: contributions(rows, profiles), "amounts")
     explained = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
-    described = F.array(*map(_describe, range(num_profiles), profiles, correlations))
     rows = (
-        split.withColumn("unexplained", F.col("total") - explained)
+        systems.withColumn("parts", parts)
+        .withColumn("unexplained", F.col("total") - explained)
         .join(populations.join(prefixes, "pwsid"), "pwsid")
-        .select("*", F.posexplode("parts").alias("place", "contribution"))
-        .withColumn("reports", F.bit_get("sources", described[F.col("place")]["source_place"]))
-        .fillna(0, subset="reports")
+        .select("*", F.posexplode("parts").alias("profile_id", "contribution"))
+        .withColumn("reports", F.coalesce(F.bit_get("sources", about["source_place"]), F.lit(0)))
     )
-    areas = rows.groupBy("zip3", "place").agg(
-        F.count("*").alias("num_systems"),
-        F.sum(POPULATION).alias(POPULATION),
-        weighted_mean("total").alias("total_concentration"),
-        weighted_mean("unexplained").alias("unexplained"),
-        weighted_mean("contribution").alias("contribution"),
-        F.try_divide(weighted_mean("contribution"), weighted_mean("total")).alias("share"),
-        weighted_mean("reports").alias("reporting_share"),
-    )
-    figures = [name for name in areas.columns if name not in ("zip3", "place")]
-    labelled = areas.withColumn("about", described[F.col("place")])
-    return labelled.select("zip3", "about.*", *figures).drop("source_place")
+    figures = {
+        "num_systems": F.count("*"),
+        POPULATION: F.sum(POPULATION),
+        "total_concentration": weighted_mean("total"),
+        "unexplained": weighted_mean("unexplained"),
+        "contribution": weighted_mean("contribution"),
+        "share": F.try_divide(weighted_mean("contribution"), weighted_mean("total")),
+        "reporting_share": weighted_mean("reports"),
+    }
+    areas = rows.groupBy("zip3", "profile_id").agg(*(figures[n].alias(n) for n in figures))
+    described = areas.withColumn("about", about.dropFields("source_place"))
+    return described.select("zip3", F.col("profile_id").cast("long"), *figures, "about.*")
 
 
 def detected_amounts(readings: DataFrame) -> DataFrame:
@@ -152,7 +154,8 @@ def _source_correlations(mixes: DataFrame, profiles: np.ndarray) -> np.ndarray:
     return covariance[:size, size:] / np.outer(spread[:size], spread[size:])
 
 
-def _describe(profile_id: int, profile: np.ndarray, correlations: np.ndarray) -> Column:
+def _describe(profile: np.ndarray, correlations: np.ndarray) -> Column:
+    """A profile's shares and its likely source, which is null if none correlates with it."""
     best = int(correlations.round(9).argmax())
     related = F.lit(bool(correlations[best] > 1e-9))
     shares = (
@@ -160,7 +163,6 @@ def _describe(profile_id: int, profile: np.ndarray, correlations: np.ndarray) ->
         for name, share in zip(COMMON_CONTAMINANTS, profile)
     )
     return F.struct(
-        F.lit(profile_id).cast("long").alias("profile_id"),
         F.lit(COMMON_CONTAMINANTS[profile.argmax()]).alias("leading_contaminant"),
         *shares,
         F.when(related, best).alias("source_place"),

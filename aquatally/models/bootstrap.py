@@ -18,7 +18,7 @@ def area_intervals(
     num_resamples: int = 400,
     stratum_size: int = 4_096,
 ) -> DataFrame:
-    """Bootstrap ``lower_mean`` and ``upper_mean`` for each area and contaminant with enough systems.
+    """Bootstrap ``lower_mean`` and ``upper_mean`` for each area row with enough systems.
 
     An area with more than ``stratum_size`` systems is dealt at random into strata of about that
     size, which are resampled in different tasks and added up. No system is left out, and random
@@ -35,43 +35,52 @@ def area_intervals(
         )
     )
     eligible = areas.where(F.col("num_systems") >= min_systems).dropna(subset="mean_concentration")
-    stratum = F.pmod(F.xxhash64("pwsid"), F.ceil(F.col("num_systems") / stratum_size))
-    member = F.struct("pwsid", "mean_concentration", POPULATION)
-    strata = (
-        attach(rows, eligible.select(*AREA_KEY, "num_systems"), AREA_KEY)
-        .groupBy(*AREA_KEY, stratum.alias("stratum"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+    sized_rows = attach(rows, eligible.select(*AREA_KEY, "num_systems"), AREA_KEY)
+    resampled = _resampled_means(_strata(sized_rows, stratum_size), num_resamples)
+
+    def percentile(share: float) -> Column:
+        """Rounding must not carry a limit past the systems' own means."""
+        mean = F.col("means")[round(share * (num_resamples - 1))]
+        return F.when(mean.isNotNull(), F.least(F.greatest(mean, "lowest"), "highest"))
+
+    tail = (1 - coverage) / 2
+    return areas.join(resampled, list(AREA_KEY), "left").select(
+        *AREA_KEY,
+        "num_systems",
+        "mean_concentration",
+        percentile(tail).alias("lower_mean"),
+        percentile(1 - tail).alias("upper_mean"),
     )
 
+
+def _strata(rows: DataFrame, stratum_size: int) -> DataFrame:
+    """One row per stratum of each area, with its ``members`` in a fixed order."""
+    stratum = F.pmod(F.xxhash64("pwsid"), F.ceil(F.col("num_systems") / stratum_size))
+    members = F.collect_list(F.struct("pwsid", "mean_concentration", POPULATION))
+    strata = rows.groupBy(*AREA_KEY, stratum.alias("stratum"))
+    return strata.agg(F.sort_array(members).alias("members"))
+
+
+def _resampled_means(strata: DataFrame, num_resamples: int) -> DataFrame:
+    """One row per area with the sorted weighted ``means`` of its resamples."""
+
     @F.pandas_udf("amounts array<double>, weights array<double>")
     def resample(seeds: pd.Series, means: pd.Series, weights: pd.Series) -> pd.DataFrame:
         totals = [_resampled_totals(*each, num_resamples) for each in zip(seeds, means, weights)]
         return pd.DataFrame(totals, columns=["amounts", "weights"])
 
     seed = F.xxhash64(*AREA_KEY, "stratum")
-    drawn = resample(seed, "members.mean_concentration", f"members.{POPULATION}").alias("drawn")
-    tail = (1 - coverage) / 2
-    limits = (
-        strata.select(*AREA_KEY, drawn)
-        .select(*AREA_KEY, "drawn.weights", F.posexplode("drawn.amounts").alias("resample", "amount"))
+    drawn = resample(seed, "members.mean_concentration", f"members.{POPULATION}")
+    each_resample = F.posexplode(F.arrays_zip("drawn.amounts", "drawn.weights"))
+    return (
+        strata.withColumn("drawn", drawn)
+        .select(*AREA_KEY, each_resample.alias("resample", "totals"))
         .groupBy(*AREA_KEY, "resample")
-        .agg(F.expr("sum(amount) / sum(weights[resample])").alias("mean"))
+        .agg((F.sum("totals.amounts") / F.sum("totals.weights")).alias("mean"))
         .groupBy(*AREA_KEY)
         .agg(F.sort_array(F.collect_list("mean")).alias("means"))
     )
 
-    def limit(share: float) -> Column:
-        mean = F.col("means")[round(share * (num_resamples - 1))]
-        return F.when(mean.isNotNull(), F.least(F.greatest(mean, "lowest"), "highest"))
-
-    return areas.join(limits, list(AREA_KEY), "left").select(
-        *AREA_KEY,
-        "num_systems",
-        "mean_concentration",
-        limit(tail).alias("lower_mean"),
-        limit(1 - tail).alias("upper_mean"),
-    )
-
 
 def _resampled_totals(
     seed: int, means: np.ndarray, weights: np.ndarray, num_resamples: int

@@ -1,4 +1,4 @@
-"""Lognormal distributions fitted by maximum likelihood, with no substitute for censored readings."""
+"""Lognormal distributions by maximum likelihood, with no substitute for censored readings."""
 
 import math
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.functions.aggregates import weighted_mean
-from aquatally.functions.readings import concentration, is_censored
+from aquatally.functions.readings import is_censored, is_detection
 from aquatally.operators.joins import attach
 from aquatally.workspace import materialize
 
@@ -17,62 +17,75 @@ _KEYS = ("state", "contaminant")
 # Limits that differ by less than about a standard deviation over this are pooled at their mean.
 _BINS_PER_DEVIATION = 500
 
+# Distinct values can have equal logarithms; their spread is then taken to be this.
+_LEAST_SPREAD = 1e-15
+
+_MAX_NEWTON_STEPS = 200
+
 
 def fit_lognormals(readings: DataFrame, min_distinct_values: int = 5) -> DataFrame:
     """Fit a ``geometric_mean`` and ``sigma`` per state and contaminant with enough detections.
 
     The likelihood needs only the count, mean and spread of the observed logarithms, and a count of
-    the censored readings at each limit. Spark reduces every group to these. Limits are pooled on a
-    fine scale that widens in the tails, which bounds their number at any size of group and moves
-    the fit by less than a millionth.
+    the censored readings at each limit. Spark reduces every group to these, whatever its size, and
+    a few Newton steps on that small summary then finish the fit.
     """
-    levels = materialize(
-        readings.dropna(subset=_KEYS)
-        .groupBy(*_KEYS, is_censored().alias("censored"), concentration(divisor=1.0).alias("level"))
-        .count()
-        .where("level > 0")
-        .withColumn("log", F.log("level"))
-    )
-    observed = levels.where("NOT censored")
-    centres = observed.groupBy(*_KEYS).agg(
-        F.count("*").alias("num_values"),
-        F.sum("count").alias("num_observed"),
-        weighted_mean("log", "count").alias("centre"),
-    )
-    groups = (
-        attach(observed, centres.where(F.col("num_values") >= min_distinct_values), _KEYS)
-        .withColumn("square", F.pow(F.col("log") - F.col("centre"), 2))
-        .groupBy(*_KEYS, "num_observed", "centre")
-        .agg(F.greatest(F.sqrt(weighted_mean("square", "count")), F.lit(1e-15)).alias("spread"))
-    )
-    limits = (
-        attach(levels.where("censored"), groups, _KEYS)
-        .withColumn("score", (F.col("log") - F.col("centre")) / F.col("spread"))
-        .groupBy(*_KEYS, F.rint(F.asinh("score") * _BINS_PER_DEVIATION))
-        .agg(F.array(weighted_mean("score", "count"), F.sum("count")).alias("limit"))
-        .groupBy(*_KEYS)
-        .agg(F.flatten(F.collect_list("limit")).alias("limits"), F.sum(F.col("limit")[1]).alias("size"))
-    )
+    keyed = readings.dropna(subset=_KEYS)
+    groups = materialize(_observed_moments(keyed).where(F.col("num_values") >= min_distinct_values))
     fit = F.pandas_udf(_fit_groups, "mu double, sigma double")
-    fitted = groups.join(limits, list(_KEYS), "left").withColumn(
-        "fit", fit("num_observed", F.coalesce("limits", F.array()))
+    fitted = groups.join(_censored_limits(keyed, groups), list(_KEYS), "left").withColumn(
+        "fit", fit("num_observed", "limits.score", "limits.count")
     )
     return fitted.selectExpr(
         *_KEYS,
         "num_observed",
-        "bigint(coalesce(size, 0)) AS num_censored",
+        "coalesce(num_censored, 0) AS num_censored",
         "exp(centre + spread * fit.mu) AS geometric_mean",
         "spread * fit.sigma AS sigma",
     )
 
 
-def _fit_groups(num_observed: pd.Series, limits: pd.Series) -> pd.DataFrame:
-    fits = [fit_censored_normal(n, pairs[::2], pairs[1::2]) for n, pairs in zip(num_observed, limits)]
+def _observed_moments(readings: DataFrame) -> DataFrame:
+    value = F.col("analytical_result_value")
+    observed = readings.where(is_detection() & (value > 0))
+    return observed.groupBy(*_KEYS).agg(
+        F.count_distinct(value).alias("num_values"),
+        F.count("*").alias("num_observed"),
+        F.avg(F.log(value)).alias("centre"),
+        F.greatest(F.stddev_pop(F.log(value)), F.lit(_LEAST_SPREAD)).alias("spread"),
+    )
+
+
+def _censored_limits(readings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Count each group's censored readings by limit, in standard scores of its observed values.
+
+    Limits are pooled on a fine scale that widens in the tails. Real ones, which are few, each keep
+    a bin of their own; and even if every reading had its own limit, the array would stay short.
+    """
+    limits = readings.where(is_censored() & (F.col("mrl") > 0)).groupBy(*_KEYS, "mrl").count()
+    bins = (
+        attach(limits, groups, _KEYS)
+        .withColumn("score", (F.log("mrl") - F.col("centre")) / F.col("spread"))
+        .groupBy(*_KEYS, F.rint(F.asinh("score") * _BINS_PER_DEVIATION))
+        .agg(weighted_mean("score", "count").alias("score"), F.sum("count").alias("count"))
+    )
+    return bins.groupBy(*_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("score", "count"))).alias("limits"),
+        F.sum("count").alias("num_censored"),
+    )
+
+
+def _fit_groups(sizes: pd.Series, limits: pd.Series, counts: pd.Series) -> pd.DataFrame:
+    """Without censored readings, the observed values' own mean and spread are the fit."""
+    fits = [
+        (0.0, 1.0) if scores is None else fit_censored_normal(size, scores, weights)
+        for size, scores, weights in zip(sizes, limits, counts)
+    ]
     return pd.DataFrame(fits, columns=["mu", "sigma"])
 
 
 def fit_censored_normal(size: int, limits: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Fit a normal to ``size`` values of mean 0 and variance 1 and ``counts`` more below ``limits``.
+    """Fit a normal to ``size`` values of mean 0 and variance 1, and ``counts`` below ``limits``.
 
     In terms of mu / sigma and 1 / sigma the likelihood is concave (Olsen, 1978), so Newton's
     method with halved steps finds the one maximum.
@@ -85,7 +98,7 @@ def fit_censored_normal(size: int, limits: np.ndarray, counts: np.ndarray) -> tu
         return size * (math.log(point[1]) - point @ point / 2) + counts @ _log_cdf(point @ slopes)
 
     point = np.array([0.0, 1 / max(1.0, -limits.min(initial=0))])
-    for _ in range(200):
+    for _ in range(_MAX_NEWTON_STEPS):
         scores = point @ slopes
         hazard = np.exp(_log_pdf(scores) - _log_cdf(scores))
         gradient = size * (np.array([0, 1 / point[1]]) - point) + slopes @ (counts * hazard)

@@ -24,7 +24,7 @@ class Clustering(NamedTuple):
 
 
 def cluster_fingerprints(fingerprints: DataFrame, num_clusters: int = 4) -> DataFrame:
-    """Give each system a ``cluster_id`` and its ``distance`` from the cluster's mean fingerprint."""
+    """Give each system a ``cluster_id`` and its ``distance`` from the cluster's mean."""
     systems = materialize(fingerprints)
     clustering = fit_k_means(systems.select("fingerprint"), num_clusters)
     return systems.withColumn("placed", map_rows(clustering.place, "fingerprint")).selectExpr(
@@ -52,7 +52,8 @@ def fit_k_means(
         sizes, costs, means = _cluster_totals(points, centres)
         best = np.lexsort((costs.sum(1).astype(np.float32), (sizes == 0).sum(1)))[0]
         clustering = Clustering(centres[best], means[best])
-        if sizes[best] @ np.square(means[best] - centres[best]).sum(1) <= tolerance * costs[best].sum():
+        gain = sizes[best] @ np.square(means[best] - centres[best]).sum(1)
+        if gain <= tolerance * costs[best].sum():
             break
         centres = means
     in_order = np.lexsort(clustering.means.round(9).T)

@@ -2,7 +2,8 @@
 
 Spark cuts the space of profiles into cells, splitting again every cell that holds too many
 systems. Each system is searched for in its own cell first. That bounds how far its neighbours can
-be, and it is then sent to just those other cells that reach within this distance.
+be, and it is then sent to just those other cells that reach within this distance. A cell's name is
+its parent's with one more digit, and that of the whole space is empty.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquatally.models.profiles import NUM_AXES, each_axis, vector_sum
+from aquatally.models.profiles import each_axis, vector_sum
 from aquatally.models.vectors import squared_distances, to_numpy
 from aquatally.operators.joins import attach
 from aquatally.workspace import materialize
@@ -27,7 +28,7 @@ _CUTS = (-0.67, 0.0, 0.67)
 # Profiles are snapped to this grid, so that those which differ only by rounding become equal.
 _GRID = 2.0**-36
 
-_CANDIDATES = "pwsid string, neighbour_pwsid string, distance double"
+_CANDIDATES = pa.schema({"pwsid": "string", "neighbour_pwsid": "string", "distance": "double"})
 _SEEKERS_PER_CHUNK = 256
 
 
@@ -38,18 +39,20 @@ def nearest_systems(
     if max_cell_size <= 2 * num_neighbours + 2:
         raise ValueError("A cell must hold more than twice a system and its neighbours.")
     snapped = each_axis(f"rint(profile[{{axis}}] / {_GRID}D) * {_GRID}D")
-    systems = materialize(profiles.select("pwsid", snapped.alias("profile")))
+    whole_space = F.lit("").alias("cell")
+    systems = materialize(profiles.select("pwsid", snapped.alias("profile"), whole_space))
 
     # Of many equal profiles a few are enough to search: the rest take those as their neighbours.
     copy = F.row_number().over(Window.partitionBy("profile").orderBy("pwsid"))
-    points = materialize(systems.withColumn("copy", copy).where(F.col("copy") <= num_neighbours + 1))
+    enough = F.col("copy") <= num_neighbours + 1
+    points = materialize(systems.withColumn("copy", copy).where(enough).drop("copy"))
     twins = points.selectExpr("profile", "pwsid AS neighbour_pwsid", "0D AS distance")
     of_spares = attach(systems.join(points, "pwsid", "left_anti"), twins, ["profile"])
 
-    found = _search(points.drop("copy"), num_neighbours, max_cell_size)
+    found = _search(points, num_neighbours, max_cell_size)
     nearest_first = Window.partitionBy("pwsid").orderBy("distance", "neighbour_pwsid")
     return (
-        found.unionByName(of_spares.drop("profile"))
+        found.unionByName(of_spares.drop("profile", "cell"))
         .withColumn("neighbour_rank", F.row_number().over(nearest_first))
         .where(F.col("neighbour_rank") <= num_neighbours)
         .select("pwsid", F.col("neighbour_rank").cast("long"), "neighbour_pwsid", "distance")
@@ -58,21 +61,32 @@ def nearest_systems(
 
 def _search(points: DataFrame, num_neighbours: int, max_cell_size: int) -> DataFrame:
     """Candidates for each point, among which are its true nearest neighbours."""
-
-    def compare(seekers: DataFrame) -> DataFrame:
-        # A cogroup cannot tell two uses of one table apart unless their columns are new.
-        members = placed.selectExpr("cell AS cell", "pwsid AS pwsid", "profile AS profile")
-        both = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
-        return both.applyInArrow(lambda a, b: _nearest_in_cell(a, b, num_neighbours), _CANDIDATES)
-
     placed, levels = _place_in_cells(points, max_cell_size)
-    at_home = materialize(compare(placed))
+    at_home = _compare_within_cells(placed, placed, num_neighbours)
+    if not levels:
+        return at_home
+    at_home = materialize(at_home)
     worst = F.when(F.count("*") == num_neighbours, F.max("distance")).alias("worst")
     seekers = placed.join(at_home.groupBy("pwsid").agg(worst), "pwsid", "left").selectExpr(
         "pwsid", "profile", "cell AS home", "least(radius, worst) AS radius"
     )
     visits = _cells_in_reach(seekers.where("radius > 0"), levels).where("cell <> home")
-    return at_home.union(compare(visits.drop("home"))) if levels else at_home
+    return at_home.union(_compare_within_cells(visits.drop("home"), placed, num_neighbours))
+
+
+def _compare_within_cells(seekers: DataFrame, placed: DataFrame, num_neighbours: int) -> DataFrame:
+    """For each seeker, the nearest others that are placed in the cell which it is sent to."""
+
+    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        residents = residents.sort_by("pwsid")
+        chunks = visitors.to_batches(_SEEKERS_PER_CHUNK) if len(residents) else []
+        found = [_nearest(chunk, residents, num_neighbours) for chunk in filter(len, chunks)]
+        return pa.concat_tables([_CANDIDATES.empty_table(), *found])
+
+    # A cogroup cannot tell two uses of one table apart unless their columns are new.
+    members = placed.selectExpr("cell AS cell", "pwsid AS pwsid", "profile AS profile")
+    cells = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
+    return cells.applyInArrow(compare, "pwsid string, neighbour_pwsid string, distance double")
 
 
 def _place_in_cells(points: DataFrame, max_cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -81,7 +95,7 @@ def _place_in_cells(points: DataFrame, max_cell_size: int) -> tuple[DataFrame, l
     At least half of a split cell lies within the root of twice the mean squared distance from any
     point. That radius serves the points whose own cell turns out to hold too few others.
     """
-    placed = points.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
+    placed = points.withColumn("radius", F.lit(float("inf")))
     levels = []
     while not (splits := materialize(_split_large_cells(placed, max_cell_size))).isEmpty():
         levels.append(splits)
@@ -113,9 +127,12 @@ def _split_large_cells(placed: DataFrame, max_cell_size: int) -> DataFrame:
 
 def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Walk down the splits, following each part that lies within a seeker's radius."""
-    visits = seekers.withColumns({"cell": F.lit(""), "squares": F.lit([0.0] * NUM_AXES)})
+    whole_space = F.substring("home", 1, 0)
+    visits = seekers.withColumns({"cell": whole_space, "squares": each_axis("0D")})
     parts = F.expr(f"explode_outer(IF(axis IS NULL, NULL, sequence(0, {len(_CUTS)})))")
-    gap = F.expr("greatest(get(cuts, part - 1) - profile[axis], profile[axis] - get(cuts, part), 0)")
+    position = F.get("profile", "axis")
+    lower_edge, upper_edge = F.get("cuts", F.col("part") - 1), F.get("cuts", "part")
+    gap = F.greatest(lower_edge - position, position - upper_edge, F.lit(0))
     squares = each_axis("greatest(squares[{axis}], IF(axis = {axis}, gap * gap, 0))")
     for splits in levels:
         visits = (
@@ -129,28 +146,17 @@ def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFram
     return visits.drop("squares")
 
 
-def _nearest_in_cell(seekers: pa.Table, members: pa.Table, num_neighbours: int) -> pa.Table:
-    """For each seeker, its nearest other members of one cell, as far as they are in its radius."""
-    members = members.sort_by("pwsid")
-    rows, columns, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    for start in range(0, len(seekers) if len(members) else 0, _SEEKERS_PER_CHUNK):
-        chunk = seekers.slice(start, _SEEKERS_PER_CHUNK)
-        squares = squared_distances(to_numpy(chunk["profile"]), to_numpy(members["profile"]))
-        own_place = pc.index_in(chunk["pwsid"], members["pwsid"]).fill_null(-1).to_numpy()
-        squares[own_place >= 0, own_place[own_place >= 0]] = np.inf
-        each, radius = np.arange(len(chunk)), to_numpy(chunk["radius"])
-        for _ in range(num_neighbours):
-            nearest = squares.argmin(1)
-            distance = np.sqrt(squares[each, nearest])
-            squares[each, nearest] = np.inf
-            found = np.isfinite(distance) & (distance <= radius)
-            rows.append(start + each[found])
-            columns.append(nearest[found])
-            distances.append(distance[found])
-    return pa.table(
-        {
-            "pwsid": seekers["pwsid"].take(np.concatenate(rows)),
-            "neighbour_pwsid": members["pwsid"].take(np.concatenate(columns)),
-            "distance": np.concatenate(distances),
-        }
-    )
+def _nearest(seekers: pa.RecordBatch, members: pa.Table, num_neighbours: int) -> pa.Table:
+    """Each seeker's nearest members within its radius, itself excepted; ties go to the first."""
+    squares = squared_distances(to_numpy(seekers["profile"]), to_numpy(members["profile"]))
+    own_place = pc.index_in(seekers["pwsid"], members["pwsid"]).fill_null(-1).to_numpy()
+    squares[own_place >= 0, own_place[own_place >= 0]] = np.inf
+    rows, ranks = np.arange(len(seekers)), []
+    for _ in range(num_neighbours):
+        nearest = squares.argmin(1)
+        distance = np.sqrt(squares[rows, nearest])
+        squares[rows, nearest] = np.inf
+        columns = [seekers["pwsid"], members["pwsid"].take(nearest), distance]
+        in_reach = np.isfinite(distance) & (distance <= to_numpy(seekers["radius"]))
+        ranks.append(pa.table(columns, schema=_CANDIDATES).filter(in_reach))
+    return pa.concat_tables(ranks)

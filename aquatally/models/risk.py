@@ -22,7 +22,11 @@ _REGISTRY_CODES = {
     "owner_type_code": OWNER_TYPES,
     "pws_activity_code": (ACTIVE_SYSTEM,),
 }
-_CATEGORIES = {**_REGISTRY_CODES, "prior_pfas": RANKED_ANSWERS, "known_pfas_sources": RANKED_ANSWERS}
+_CATEGORIES = {
+    **_REGISTRY_CODES,
+    "prior_pfas": RANKED_ANSWERS,
+    "known_pfas_sources": RANKED_ANSWERS,
+}
 
 # Each predictor in SQL, null counting as 0, with the penalty on the square of its coefficient.
 # Single source types are rare, so they are held closer to the effect that all sources share.
@@ -84,7 +88,7 @@ def _largest(name: str) -> Column:
 def fit_logistic_folds(
     examples: DataFrame, penalties: np.ndarray, tolerance: float = 1e-3, max_passes: int = 50
 ) -> np.ndarray:
-    """Fit one row of coefficients per fold, each to the ``(fold, predictors, label)`` of the others.
+    """Fit a row of coefficients per fold to the ``(fold, predictors, label)`` of the other folds.
 
     Newton's method needs only a handful of passes, and all folds share them. Each model stops on
     its own steps alone, so not even the number of its passes depends on the labels it leaves out.

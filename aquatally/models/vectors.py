@@ -37,7 +37,7 @@ def sum_over_rows(rows: DataFrame, statistic: Callable[..., np.ndarray]) -> np.n
 
 
 def map_rows(transform: Callable[..., np.ndarray], *columns: Column | str) -> Column:
-    """An array column: the rows of the matrix that ``transform`` makes of batches of ``columns``."""
+    """An array column: the rows of the matrix that ``transform`` makes of each batch."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
         return to_arrow(transform(*map(to_numpy, arrays)))

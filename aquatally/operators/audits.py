@@ -93,7 +93,10 @@ def reconcile_system_keys(
         reduce(DataFrame.union, mentions)
         .dropna(subset="pwsid")
         .groupBy("pwsid")
-        .agg(*(num_rows(name).alias(name) for name in usable_rows), link_status.alias("link_status"))
+        .agg(
+            *(num_rows(name).alias(name) for name in usable_rows),
+            link_status.alias("link_status"),
+        )
     )
 
 

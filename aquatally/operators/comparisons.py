@@ -64,8 +64,9 @@ def contrast_source_types(summary: DataFrame, answers: DataFrame) -> DataFrame:
         "without_clear": ~reports & ~detects,
     }
     with_detected, with_clear, without_detected, without_clear = (F.col(c) + 0.5 for c in cells)
+    each_code = F.posexplode(F.lit(list(SOURCE_CODES))).alias("place", "source_code")
     return (
-        combinations.select("*", F.posexplode(F.lit(list(SOURCE_CODES))).alias("place", "source_code"))
+        combinations.select("*", each_code)
         .groupBy("contaminant", "source_code")
         .agg(*(sum_or_zero(F.when(cells[cell], F.col("count"))).alias(cell) for cell in cells))
         .withColumn("odds_ratio", with_detected * without_clear / (with_clear * without_detected))

@@ -1,4 +1,4 @@
-"""How concentrations are distributed, exactly or by sketches. No contaminant is sorted in one task."""
+"""How concentrations are distributed, exactly or by sketches, for groups of any size."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ SKETCH_PRECISION = 14
 
 
 def weighted_quantiles(summary: DataFrame, populations: DataFrame) -> DataFrame:
-    """Per contaminant, the lowest system means that 50, 90 and 99 percent of people don't exceed."""
+    """Per contaminant, the lowest system means that 50, 90 and 99% of people don't exceed."""
     keys, value = ["contaminant"], "mean_concentration"
     levels = (
         summary.dropna(subset=value)
@@ -32,13 +32,14 @@ def weighted_quantiles(summary: DataFrame, populations: DataFrame) -> DataFrame:
     )
     ranked = with_running_total(in_ordered_blocks(levels, keys, value), keys, value, POPULATION)
     share = (F.col("before") + F.col(POPULATION)) / F.col("total")
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(share >= percent / 100 * _ROUNDING_SLACK, F.col(value)))
+
     return ranked.groupBy(*keys).agg(
         F.sum("num_systems").alias("num_systems"),
         F.sum(POPULATION).alias(POPULATION),
-        *(
-            F.min(F.when(share >= percent / 100 * _ROUNDING_SLACK, F.col(value))).alias(f"p{percent}")
-            for percent in PERCENTS
-        ),
+        *(quantile(percent).alias(f"p{percent}") for percent in PERCENTS),
     )
 
 
@@ -84,7 +85,7 @@ def sketch_quantiles(readings: DataFrame) -> DataFrame:
 
 
 def sketch_reach(readings: DataFrame) -> DataFrame:
-    """Estimate the distinct samples and systems per contaminant and quarter, and systems to date."""
+    """Estimate distinct samples and systems per contaminant and quarter, and systems to date."""
     quarters = (
         readings.withColumn("quarter_start", collection_quarter())
         .dropna(subset=["contaminant", "quarter_start"])
@@ -100,7 +101,9 @@ def sketch_reach(readings: DataFrame) -> DataFrame:
         "contaminant",
         "quarter_start",
         "num_readings",
-        *(_estimate(name).alias(f"approx_{name}") for name in ("samples", "systems", "systems_to_date")),
+        _estimate("samples").alias("approx_samples"),
+        _estimate("systems").alias("approx_systems"),
+        _estimate("systems_to_date").alias("approx_systems_to_date"),
     )
 
 

@@ -13,8 +13,10 @@ from aquatally.functions.aggregates import (
 )
 from aquatally.functions.places import state_and_nation, zip3
 from aquatally.functions.readings import LIMIT_DIVISOR, concentration
+from aquatally.functions.values import position_in
 from aquatally.operators.joins import attach
 from aquatally.sources.schemas import AREA_KEY, SUMMARY_KEY
+from aquatally.vocabulary import MICROGRAMS_PER_UNIT
 from aquatally.workspace import materialize
 
 _RATES = ("mean_concentration", "detection_rate")
@@ -76,6 +78,30 @@ def compare_substitutions(weighted_rows: DataFrame) -> DataFrame:
     return areas.agg(*(strict_weighted_mean(name).alias(name) for name in means))
 
 
+def unit_corrected_measures() -> list[Column]:
+    """Further summary measures: the mean in micrograms per litre, and how many values it converts.
+
+    A reading with a missing or unknown unit is taken to be in micrograms per litre already.
+    """
+    factors = F.lit(list(MICROGRAMS_PER_UNIT.values()))
+    factor = F.get(factors, position_in("units", MICROGRAMS_PER_UNIT))
+    converted = concentration() * factor
+    return [
+        F.avg(F.coalesce(converted, concentration())).alias("corrected_mean"),
+        F.count(converted).alias("num_converted"),
+    ]
+
+
+def compare_unit_correction(weighted_rows: DataFrame) -> DataFrame:
+    """Roll system rows that carry :func:`unit_corrected_measures` up to areas."""
+    areas = weighted_rows.groupBy(*AREA_KEY).agg(
+        F.sum("num_converted").alias("num_converted"),
+        strict_weighted_mean("mean_concentration").alias("published_mean"),
+        strict_weighted_mean("corrected_mean").alias("corrected_mean"),
+    )
+    return areas.withColumn("inflation", F.try_divide("published_mean", "corrected_mean"))
+
+
 def screening_levels(contaminants: DataFrame) -> DataFrame:
     """The contaminants that have a level of concern, with that ``screening_level``."""
     return contaminants.where("screening_level > 0").select("contaminant", "screening_level")

@@ -1,4 +1,4 @@
-"""Placing systems in the areas they serve, and repairing their state codes from their neighbours."""
+"""Placing systems in the areas they serve, and repairing state codes from their neighbours."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -85,7 +85,8 @@ def _split_fields(record: Column) -> Column:
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split(record, ","))
 
 
 def sort_out_records(files: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def cooccurrence(readings: DataFrame) -> DataFrame:
         patterns.select("detected")
         .distinct()
         .selectExpr("detected", "posexplode(detected) AS (place, contaminant_a)")
-        .selectExpr("contaminant_a", "explode(slice(detected, place + 2, size(detected))) AS partner")
+        .withColumn("partner", F.expr("explode(slice(detected, place + 2, size(detected)))"))
         .groupBy("contaminant_a")
         .agg(F.collect_set("partner").alias("partners"))
     )

@@ -20,7 +20,7 @@ _HOPS_PER_MERGE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges ``(node, neighbour)`` the lowest node it reaches, its ``root``.
+    """Give each ``node`` of the edges ``(node, neighbour)`` its ``root``, the lowest it reaches.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of
     passes grows with the logarithm of a component's size and not with its diameter. Each step is
@@ -121,7 +121,9 @@ def spread_detection_rates(readings: DataFrame, zips: DataFrame, passes: int = 1
     links = materialize(zips.join(rates, "pwsid", "left"))
     sampled = links.dropna(subset="rate").withColumn("since", F.lit(0))
     fixed = materialize(
-        sampled.groupBy("zip5", "since").agg(F.sum("rate").alias("rate"), F.count("*").alias("votes"))
+        sampled.groupBy("zip5", "since").agg(
+            F.sum("rate").alias("rate"), F.count("*").alias("votes")
+        )
     )
     unsampled = links.where("rate IS NULL").drop("rate").repartition("pwsid")
     one_system = Window.partitionBy("pwsid")

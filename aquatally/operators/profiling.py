@@ -75,10 +75,11 @@ def profile_raw_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _count_cells(table_name: str, table: DataFrame) -> DataFrame:
     """Count each value of each column. A row with a count of 0 keeps an empty column listed."""
+    num_columns = len(table.columns)
     cells = ", ".join(_cell(place, *column) for place, column in enumerate(table.dtypes))
-    stacked = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (place, text, real, whole)")
+    stacked = table.selectExpr(f"stack({num_columns}, {cells}) AS (place, text, real, whole)")
     counts = stacked.groupBy(*stacked.columns).count()
-    places = table.sparkSession.range(len(table.columns), numPartitions=1)
+    places = table.sparkSession.range(num_columns, numPartitions=1)
     listed = counts.unionByName(
         places.selectExpr("int(id) AS place", "0L AS count"), allowMissingColumns=True
     )

@@ -24,7 +24,7 @@ def rejection_reason() -> Column:
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """The latest valid revision of each sample and contaminant. One without a time is the oldest."""
+    """The latest valid revision of each sample and contaminant. One without a time is oldest."""
     latest = F.max_by(F.struct(*revisions.columns), F.struct("revised_at", "revision_id"))
     valid = revisions.where(rejection_reason().isNull())
     return valid.groupBy(*RESULT_KEY).agg(latest.alias("latest")).select("latest.*")
@@ -71,7 +71,7 @@ def compare_area_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     """The main figures of two area tables next to each other, and which of them has each row."""
     figures = ("num_systems", "num_samples", "num_detections", "mean_concentration")
     presence = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("both")
-    pairs = _side_by_side(old.select(*AREA_KEY, *figures), new.select(*AREA_KEY, *figures), AREA_KEY)
+    pairs = _side_by_side(old, new.select(*AREA_KEY, *figures), AREA_KEY)
     return pairs.select(
         *AREA_KEY,
         presence.alias("presence"),

@@ -49,7 +49,8 @@ def roll_up_to_areas(system_table: DataFrame, water_systems: DataFrame) -> DataF
         **{name: f"nanvl({name} / {POPULATION}, NULL)" for name in _AVERAGED},
         **{name: f"first_system.{name}" for name in ("mrl", "units")},
     }
-    return totals.selectExpr(*(f"{finished.get(name, name)} AS {name}" for name in AREA_TABLE.names))
+    columns = [f"{finished.get(name, name)} AS {name}" for name in AREA_TABLE.names]
+    return totals.selectExpr(*columns)
 
 
 def _contributions(system_table: DataFrame, water_systems: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ from aquatally.operators.joins import attach
 from aquatally.sources.schemas import AREA_KEY, SAMPLE_KEY, SUMMARY_KEY
 
 _SERIES_KEY = ("pwsid", "facility_id", "contaminant")
+_DAYS_PER_YEAR = 365.25
+
+# Logarithms closer than this differ only by the rounding of the means behind them.
+_ROUNDING_NOISE = 1e-12
 
 
 def quarterly_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,6 +97,57 @@ def find_streaks(readings: DataFrame, min_dates: int = 2) -> DataFrame:
     )
 
 
+def fit_trends(readings: DataFrame, min_days: int = 4, min_span_days: int = 180) -> DataFrame:
+    """Fit a straight line to the log of each system's daily mean concentration over time.
+
+    ``annual_factor`` is what the concentration is multiplied by per year, and ``r_squared`` how
+    much of its variation that explains. A series needs detections on ``min_days`` days, so that a
+    changing reporting limit alone does not pass for a trend, and must span ``min_span_days``.
+    """
+    days = (
+        readings.withColumns({"day": collection_day(), "level": concentration()})
+        .where("level > 0")
+        .dropna(subset=[*SUMMARY_KEY, "day"])
+        .groupBy(*SUMMARY_KEY, "day")
+        .agg(F.log(F.avg("level")).alias("log"), F.bool_or(is_detection()).alias("positive"))
+    )
+    years = F.unix_date("day") / _DAYS_PER_YEAR
+    varies = F.max("log") - F.min("log") > _ROUNDING_NOISE
+    series = days.groupBy(*SUMMARY_KEY).agg(
+        F.count("*").alias("num_days"),
+        F.count_if("positive").alias("num_positive_days"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.exp(F.regr_slope("log", years)).alias("annual_factor"),
+        F.when(varies, F.regr_r2("log", years)).alias("r_squared"),
+    )
+    long_enough = F.datediff("last_date", "first_date") >= min_span_days
+    return series.where((F.col("num_positive_days") >= min_days) & long_enough)
+
+
+def delays_by_state(readings: DataFrame) -> DataFrame:
+    """How many days results take to arrive, per state and quarter of collection.
+
+    Readings dated after their arrival are left out. The quantiles are exact; they are taken from a
+    count per number of days, which the calendar keeps small.
+    """
+    delay = F.datediff(F.col("received_at").cast("date"), "day")
+    histogram = (
+        readings.dropna(subset="state")
+        .withColumn("day", collection_day())
+        .groupBy("state", F.trunc("day", "quarter").alias("quarter_start"), delay.alias("days"))
+        .count()
+        .where("days >= 0")
+    )
+    return histogram.groupBy("state", "quarter_start").agg(
+        F.sum("count").alias("num_readings"),
+        weighted_mean("days", "count").alias("mean_days"),
+        F.percentile("days", 0.5, F.col("count")).alias("median_days"),
+        F.percentile("days", 0.95, F.col("count")).alias("p95_days"),
+        F.max("days").cast("long").alias("max_days"),
+    )
+
+
 def compare_around_treatment(readings: DataFrame, answers: DataFrame) -> DataFrame:
     """Mean concentrations before and from the first sample that a system declared as treated."""
     dated = readings.withColumn("day", collection_day()).dropna(subset=[*SUMMARY_KEY, "day"])
@@ -125,7 +180,8 @@ def weigh_by_past_populations(readings: DataFrame, filings: DataFrame) -> DataFr
     quarter = quarter_number("quarter_start")
     filed_by_then = F.filter("timeline", lambda filing: filing["first_quarter"] <= quarter)
     in_force = F.array_max(filed_by_then)[POPULATION]
-    rows = means.join(_population_timelines(filings), "pwsid", "left").withColumn(POPULATION, in_force)
+    timelines = _population_timelines(filings)
+    rows = means.join(timelines, "pwsid", "left").withColumn(POPULATION, in_force)
     return rows.groupBy("contaminant", "quarter_start").agg(
         F.count(POPULATION).alias("num_weighted"),
         F.count_if(F.isnull(POPULATION)).alias("num_unweighted"),
@@ -135,7 +191,7 @@ def weigh_by_past_populations(readings: DataFrame, filings: DataFrame) -> DataFr
 
 
 def _population_timelines(filings: DataFrame) -> DataFrame:
-    """One array per system, with at most one entry per quarter: the filing in force at its start."""
+    """One array per system, with at most one entry per quarter: what is in force at its start."""
     day = F.col("effective_date")
     first_quarter = quarter_number("effective_date") + (day > F.trunc(day, "quarter")).cast("int")
     population = F.when(F.col("filed") > 0, F.col("filed"))

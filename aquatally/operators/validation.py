@@ -66,7 +66,8 @@ def find_outliers(
     Groups are measured first. Those that fit a task are handled by a window; larger ones get the
     same exact medians from ranks that are computed across tasks.
     """
-    values = materialize(readings.where(is_detection()).select("seq", *SUMMARY_KEY, _VALUE).dropna())
+    detections = readings.where(is_detection()).select("seq", *SUMMARY_KEY, _VALUE)
+    values = materialize(detections.dropna())
     sizes = values.groupBy(*SUMMARY_KEY).count()
     large = materialize(sizes.where(F.col("count") > max_values_per_task))
     if large.isEmpty():
@@ -87,7 +88,8 @@ def _medians_within_tasks(values: DataFrame) -> DataFrame:
     centred = values.withColumns(
         {"count": F.count("*").over(group), "median_value": F.median(_VALUE).over(group)}
     )
-    return _with_deviation(centred).withColumn("median_deviation", F.median("deviation").over(group))
+    median_deviation = F.median("deviation").over(group)
+    return _with_deviation(centred).withColumn("median_deviation", median_deviation)
 
 
 def _medians_across_tasks(values: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from aquatally.workspace import materialize, new_folder
 
 def clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole job from delimited files to CSV, and total what it published."""
-    input_dir, output = new_folder(spark, "delimited"), output or new_folder(spark, "published")
+    input_dir = new_folder(spark, "delimited")
     export_inputs(spark, data_dir, input_dir)
-    publish(spark, input_dir, output)
-    return Publication(spark, output).totals()
+    publication = Publication(spark, output or new_folder(spark, "published"))
+    publish(input_dir, publication)
+    return publication.totals()
 
 
 def system_table(

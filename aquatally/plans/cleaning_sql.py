@@ -58,7 +58,8 @@ def area_table_of(system_table: str) -> str:
         GROUP BY zip3, contaminant)"""
 
     def any_answer(name: str) -> str:
-        return f"""CASE WHEN bool_or({name} = 'Yes') THEN 'Yes' WHEN bool_or({name} = 'DK') THEN 'DK'
+        return f"""CASE WHEN bool_or({name} = 'Yes') THEN 'Yes'
+                        WHEN bool_or({name} = 'DK') THEN 'DK'
                         WHEN count({name}) > 0 THEN 'No' END AS {name}"""
 
     return f"""
@@ -180,7 +181,8 @@ stages(stage_number, stage, rows_in, rows_kept) AS (
     UNION ALL
     SELECT 2, 'missing_area', count(*), count(zip3)
     FROM ({SAMPLE_SUMMARY_SQL})
-    LEFT JOIN (SELECT DISTINCT pwsid, substr(zipcode, 1, 3) AS zip3 FROM {SERVICE_ZIPS}) USING (pwsid)
+    LEFT JOIN (SELECT DISTINCT pwsid, substr(zipcode, 1, 3) AS zip3 FROM {SERVICE_ZIPS})
+        USING (pwsid)
     UNION ALL
     SELECT 3, 'excluded_contaminant', count(*), count(*) FILTER (NOT {IS_RARE}) FROM located
     UNION ALL

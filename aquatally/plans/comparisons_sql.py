@@ -7,7 +7,8 @@ from aquatally.vocabulary import SOURCE_CODES
 
 def _answer_classes(question: str, name: str) -> str:
     return f"""(
-    SELECT pwsid, CASE WHEN bool_or(response = 'Yes') THEN 'Yes' WHEN bool_or(response = 'DK') THEN 'DK'
+    SELECT pwsid, CASE WHEN bool_or(response = 'Yes') THEN 'Yes'
+                       WHEN bool_or(response = 'DK') THEN 'DK'
                        WHEN bool_or(response = 'No') THEN 'No' ELSE 'other' END AS {name}
     FROM {ANSWERS} WHERE question = '{question}' AND response IS NOT NULL GROUP BY pwsid)"""
 
@@ -17,7 +18,8 @@ WITH systems AS (
     SELECT state_code, population, {SIZE_CLASS} AS size_class,
            pwsid IN (SELECT pwsid FROM {READINGS}) AS sampled
     FROM {WATER_SYSTEMS}
-    WHERE pwsid IS NOT NULL AND state_code IS NOT NULL AND pws_activity_code = 'A' AND population > 0
+    WHERE pwsid IS NOT NULL AND state_code IS NOT NULL
+      AND pws_activity_code = 'A' AND population > 0
     QUALIFY row_number() OVER (PARTITION BY pwsid ORDER BY population DESC, state_code) = 1)
 SELECT state_code, size_class, count(*) AS num_systems, sum(population) AS population_served,
        count(*) FILTER (sampled) AS num_sampled,

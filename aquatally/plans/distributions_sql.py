@@ -21,7 +21,8 @@ WITH levels AS (
     FROM {READINGS} WHERE contaminant IS NOT NULL AND detected_value > 0 GROUP BY 1, 2),
 counted AS (
     SELECT * EXCLUDE (n),
-           (sum(n) OVER (PARTITION BY contaminant ORDER BY detected_value))::BIGINT AS num_at_or_below
+           (sum(n) OVER (PARTITION BY contaminant ORDER BY detected_value))::BIGINT
+               AS num_at_or_below
     FROM levels)
 SELECT *, coalesce(product(1 - num_detections / num_at_or_below) OVER (
               PARTITION BY contaminant ORDER BY detected_value

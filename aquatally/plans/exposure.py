@@ -3,10 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aquatally.operators import exposure, rollup
-from aquatally.operators.exclusions import apply_rules
-from aquatally.operators.geography import locate
-from aquatally.operators.registry import counted_populations
-from aquatally.operators.summaries import summarize
 from aquatally.plans.inputs import Inputs
 
 
@@ -35,11 +31,14 @@ def area_contaminant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each area's mean depends on what is substituted for readings below the limit."""
-    inputs = Inputs(spark, data_dir)
-    summary = summarize(inputs.readings, *exposure.substituted_means())
-    rows = apply_rules(locate(summary, inputs.prefixes))
-    weights = counted_populations(inputs.water_systems)
-    return exposure.compare_substitutions(rows.join(weights, "pwsid"))
+    inputs = Inputs(spark, data_dir, more_measures=exposure.substituted_means())
+    return exposure.compare_substitutions(inputs.weighted_rows)
+
+
+def unit_corrected_area_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far readings in other units, which the job does not convert, inflate area means."""
+    inputs = Inputs(spark, data_dir, more_measures=exposure.unit_corrected_measures())
+    return exposure.compare_unit_correction(inputs.weighted_rows)
 
 
 def screening_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ _MEAN_COLUMNS = ", ".join(
 WEIGHTED_ROWS = f"""(
     SELECT zip3, contaminant, pwsid, mean_concentration, detection_rate,
            sum(population) AS population
-    FROM ({SYSTEM_TABLE_SQL}) JOIN {WATER_SYSTEMS} USING (pwsid) WHERE population > 0 GROUP BY ALL)"""
+    FROM ({SYSTEM_TABLE_SQL}) JOIN {WATER_SYSTEMS} USING (pwsid)
+    WHERE population > 0 GROUP BY ALL)"""
 
 STATE_EXPOSURE_ROLLUP_SQL = f"""
 WITH systems AS MATERIALIZED (
@@ -74,8 +75,21 @@ SELECT zip3, contaminant, {weighted("detection_rate")} AS detection_rate,
        {weighted("mean_concentration")} AS mean_sqrt2, {weighted("whole")} AS mean_limit
 FROM {WEIGHTED_ROWS} JOIN means USING (pwsid, contaminant) GROUP BY zip3, contaminant"""
 
+UNIT_CORRECTED_AREA_MEANS_SQL = f"""
+WITH means AS (
+    SELECT pwsid, contaminant, count(concentration) FILTER (units IN ('ng/L', 'mg/L')) AS converted,
+           avg(CASE units WHEN 'ng/L' THEN concentration / 1000
+                          WHEN 'mg/L' THEN concentration * 1000 ELSE concentration END) AS corrected
+    FROM {READINGS} GROUP BY pwsid, contaminant)
+SELECT zip3, contaminant, sum(converted)::BIGINT AS num_converted,
+       {weighted("mean_concentration")} AS published_mean,
+       {weighted("corrected")} AS corrected_mean,
+       published_mean / nullif(corrected_mean, 0) AS inflation
+FROM {WEIGHTED_ROWS} JOIN means USING (pwsid, contaminant) GROUP BY zip3, contaminant"""
+
 SCREENING_EXCEEDANCE_SQL = f"""
-SELECT zip3, contaminant, count(*) AS num_systems, coalesce(sum(population), 0) AS population_served,
+SELECT zip3, contaminant, count(*) AS num_systems,
+       coalesce(sum(population), 0) AS population_served,
        count(*) FILTER (mean_concentration > screening_level) AS num_above,
        coalesce(sum(population) FILTER (mean_concentration > screening_level), 0)
            AS population_above,
@@ -102,6 +116,7 @@ SELECT state, contaminant,
            AS system_rank,
        pwsid, max_concentration, mean_concentration, has_pfas_treatment,
        population AS population_served
-FROM (SELECT DISTINCT * EXCLUDE (zip3) FROM ({SYSTEM_TABLE_SQL})) LEFT JOIN {POPULATIONS} USING (pwsid)
+FROM (SELECT DISTINCT * EXCLUDE (zip3) FROM ({SYSTEM_TABLE_SQL}))
+LEFT JOIN {POPULATIONS} USING (pwsid)
 WHERE state IS NOT NULL AND max_concentration IS NOT NULL AND num_detections > 0
 QUALIFY system_rank <= 10"""

@@ -7,7 +7,7 @@ from aquatally.operators.registry import validity_periods
 from aquatally.operators.revisions import compare_area_tables
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
-from aquatally.workspace import new_folder
+from aquatally.workspace import new_folder, run_together
 
 
 def merge_reading_revisions(
@@ -16,8 +16,8 @@ def merge_reading_revisions(
     """Merge the labs' corrections, additions and withdrawals into the stored readings."""
     inputs = Inputs(spark, data_dir)
     store = ReadingStore(spark, f"{output or new_folder(spark, 'merged')}/reading_store")
-    store.load(inputs.readings)
-    store.merge(inputs.table("reading_revisions"))
+    revisions = inputs.table("reading_revisions")
+    run_together(spark, lambda: store.load(inputs.readings), lambda: store.merge(revisions))
     return store.read()
 
 

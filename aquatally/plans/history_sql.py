@@ -37,7 +37,8 @@ SELECT zip3, contaminant,
        o.num_systems AS old_num_systems, n.num_systems AS new_num_systems,
        o.num_samples AS old_num_samples, n.num_samples AS new_num_samples,
        o.num_detections AS old_num_detections, n.num_detections AS new_num_detections,
-       o.mean_concentration AS old_mean_concentration, n.mean_concentration AS new_mean_concentration
+       o.mean_concentration AS old_mean_concentration,
+       n.mean_concentration AS new_mean_concentration
 FROM ({AREA_TABLE_SQL}) o FULL JOIN ({REVISED_AREA_TABLE_SQL}) n USING (zip3, contaminant)"""
 
 REGISTRY_HISTORY_SQL = f"""

@@ -1,5 +1,7 @@
 """The tables of a data folder and the stages of the cleaning job, from which the queries start."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +18,17 @@ from aquatally.sources.tables import read_table
 from aquatally.vocabulary import COMMON_CONTAMINANTS
 
 
+@dataclass
 class Inputs:
-    """Lazy plans over one data folder. Nothing is read until an action needs it."""
+    """Lazy plans over one data folder. Nothing is read until an action needs it.
 
-    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.rules = rules
+    ``more_measures`` are added to the summary and travel with it as far as the system table.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    rules: Rules = STANDARD_RULES
+    more_measures: Sequence[Column] = ()
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """An input table, with null for every missing value."""
@@ -70,7 +76,7 @@ class Inputs:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return summarize(self.readings)
+        return summarize(self.readings, *self.more_measures)
 
     @cached_property
     def located(self) -> DataFrame:

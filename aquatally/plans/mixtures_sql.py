@@ -13,12 +13,14 @@ WITH ratios AS (
 SELECT pwsid, count(*) AS num_samples, avg(total) AS mean_index, max(total) AS max_index,
        count(*) FILTER (total > 1) AS num_above,
        count(*) FILTER (total > 1 AND highest <= 1) AS num_mixture_only
-FROM (SELECT pwsid, sum(ratio) AS total, max(ratio) AS highest FROM ratios GROUP BY pwsid, sample_id)
+FROM (SELECT pwsid, sum(ratio) AS total, max(ratio) AS highest
+      FROM ratios GROUP BY pwsid, sample_id)
 GROUP BY pwsid"""
 
 CONTAMINANT_COOCCURRENCE_SQL = f"""
 WITH tests AS MATERIALIZED (
-    SELECT pwsid, sample_id, contaminant, bool_or(detected) AS found FROM {_SAMPLED} GROUP BY 1, 2, 3)
+    SELECT pwsid, sample_id, contaminant, bool_or(detected) AS found
+    FROM {_SAMPLED} GROUP BY 1, 2, 3)
 SELECT a.contaminant AS contaminant_a, b.contaminant AS contaminant_b, count(*) AS num_tested,
        count(*) FILTER (a.found) AS num_a, count(*) FILTER (b.found) AS num_b,
        count(*) FILTER (a.found AND b.found) AS num_both,

@@ -51,7 +51,7 @@ def source_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group contaminated systems into four types by their mix of contaminants, whatever the amount."""
+    """Group contaminated systems into four types by their mix, whatever the amount."""
     return cluster_fingerprints(fingerprints(Inputs(spark, data_dir).common_readings))
 
 

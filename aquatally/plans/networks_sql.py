@@ -7,7 +7,8 @@ from aquatally.plans.quality_sql import UNREPAIRED_ROWS
 def _spreading_pass(number: int) -> str:
     return f"""
     pass_{number} AS MATERIALIZED (
-        SELECT pwsid, sampled, CASE WHEN sampled THEN detection_rate ELSE nearby END AS detection_rate,
+        SELECT pwsid, sampled,
+               CASE WHEN sampled THEN detection_rate ELSE nearby END AS detection_rate,
                coalesce(first_round, CASE WHEN nearby IS NOT NULL THEN {number} END) AS first_round
         FROM pass_{number - 1} JOIN (
             SELECT pwsid, avg(zip_rate) AS nearby
@@ -28,7 +29,8 @@ labelled AS (
 SELECT pwsid, network_id, count(*) OVER (PARTITION BY network_id) AS num_systems, num_zips,
        coalesce(sum(population) OVER (PARTITION BY network_id), 0) AS population_served
 FROM (SELECT DISTINCT pwsid, network_id FROM labelled)
-JOIN (SELECT network_id, count(DISTINCT zip5) AS num_zips FROM labelled GROUP BY 1) USING (network_id)
+JOIN (SELECT network_id, count(DISTINCT zip5) AS num_zips FROM labelled GROUP BY network_id)
+    USING (network_id)
 LEFT JOIN {POPULATIONS} USING (pwsid)"""
 
 PROPAGATE_STATE_CODES_SQL = f"""

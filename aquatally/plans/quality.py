@@ -1,4 +1,4 @@
-"""Loading what labs deliver, and finding what is wrong with the inputs before it is averaged away."""
+"""Loading what labs deliver, and finding faults in the inputs before they are averaged away."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ def validate_readings(spark: SparkSession, data_dir: str, output: str | None = N
     path = f"{output or new_folder(spark, 'validated')}/checked_readings"
     checked = validation.check_rules(inputs.readings, inputs.contaminants)
     failed = write_table(checked, path, partition_by=["outcome"]).where("outcome = 'quarantined'")
-    return failed.select("seq", F.explode("broken_rules").alias("rule_name"), "pwsid", "contaminant")
+    rule_name = F.explode("broken_rules").alias("rule_name")
+    return failed.select("seq", rule_name, "pwsid", "contaminant")
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ FROM (SELECT pwsid, count(*) AS n, count(contaminant) AS usable FROM {READINGS}
 FULL JOIN (SELECT pwsid, count(*) AS n, count(zipcode) AS usable FROM {SERVICE_ZIPS} GROUP BY 1) z
     USING (pwsid)
 FULL JOIN (SELECT pwsid, count(*) AS n FROM {ANSWERS} GROUP BY 1) a USING (pwsid)
-FULL JOIN (SELECT pwsid, count(*) AS n, max(population) AS largest FROM {WATER_SYSTEMS} GROUP BY 1) w
+FULL JOIN (SELECT pwsid, count(*) AS n, max(population) AS largest
+           FROM {WATER_SYSTEMS} GROUP BY 1) w
     USING (pwsid)
 WHERE pwsid IS NOT NULL"""
 
@@ -124,7 +125,8 @@ SURVEY_CONTRADICTIONS_SQL = f"""
 WITH given AS (
     SELECT pwsid, count(*) AS num_answers,
         list_distinct(list(CASE WHEN question = 'PFASOccurrence' THEN response END)) AS occurrence,
-        list_distinct(list(CASE WHEN question = 'PotentialPFASSources' THEN response END)) AS sources,
+        list_distinct(list(CASE WHEN question = 'PotentialPFASSources' THEN response END))
+            AS sources,
         list_distinct(list(CASE WHEN question = 'PotentialPFASSourcesDetail' THEN response END))
             AS codes,
         list_distinct(list(CASE WHEN question = 'PFASTreatment' THEN response END)) AS treatment,
@@ -134,8 +136,10 @@ SELECT * FROM (
     SELECT pwsid, unnest([
         CASE WHEN list_has_all(occurrence, ['Yes', 'No']) THEN 'occurrence_conflict' END,
         CASE WHEN list_has_all(sources, ['Yes', 'No']) THEN 'sources_conflict' END,
-        CASE WHEN NOT list_has_all(['Yes', 'DK', 'No'], occurrence || sources) THEN 'odd_answer' END,
-        CASE WHEN list_has_any(codes, [{listed(SOURCE_CODES)}]) AND NOT list_contains(sources, 'Yes')
+        CASE WHEN NOT list_has_all(['Yes', 'DK', 'No'], occurrence || sources)
+             THEN 'odd_answer' END,
+        CASE WHEN list_has_any(codes, [{listed(SOURCE_CODES)}])
+                  AND NOT list_contains(sources, 'Yes')
              THEN 'codes_without_yes' END,
         CASE WHEN NOT list_has_all([{listed(SOURCE_CODES)}], codes) THEN 'unknown_code' END,
         CASE WHEN list_contains(treatment, 'NMT') AND len(treatment) > 1
@@ -152,5 +156,6 @@ WITH samples AS (
 expected AS (SELECT *, unnest((SELECT list(c) FROM {CONTAMINANTS} c)) AS due FROM samples)
 SELECT pwsid, sample_id, due.lab_method AS lab_method, count(*) AS num_expected,
        count(*) FILTER (list_contains(tested, due.contaminant)) AS num_reported,
-       list_sort(list(due.contaminant) FILTER (NOT list_contains(tested, due.contaminant))) AS lacking
+       list_sort(list(due.contaminant) FILTER (NOT list_contains(tested, due.contaminant)))
+           AS lacking
 FROM expected GROUP BY 1, 2, 3 HAVING num_reported < num_expected"""

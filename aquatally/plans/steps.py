@@ -232,7 +232,7 @@ def registry_under_published_names(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def system_rows_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each system row with its usable registry entries, added up per water source, if it has any."""
+    """Each system row with its usable registry entries, if any, added up per water source."""
     inputs = Inputs(spark, data_dir)
     entries = registry.totals_by_water_source(inputs.water_systems).drop("counts_system")
     return inputs.system_rows.join(entries, "pwsid", "left")

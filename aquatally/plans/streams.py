@@ -4,6 +4,8 @@ To follow a landing folder instead, give the same jobs a stream from
 :func:`aquatally.streaming.sources.read_stream` and a folder of their own.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquatally.plans.inputs import Inputs
@@ -11,7 +13,7 @@ from aquatally.streaming.alerts import DetectionsDespiteTreatmentJob, Exceedance
 from aquatally.streaming.intake import DistinctReadingsJob, LabFileIntakeJob
 from aquatally.streaming.sources import Replay
 from aquatally.streaming.totals import AreaExposureJob, MonthlyDetectionsJob, SampleSummaryJob
-from aquatally.workspace import new_folder
+from aquatally.workspace import new_folder, run_together
 
 
 def stream_lab_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +56,13 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detections_despite_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving detections with arriving answers that declare their sample as treated."""
-    readings, answers = (Replay.of(spark, data_dir, name) for name in ("readings", "survey_answers"))
-    job = DetectionsDespiteTreatmentJob(
-        readings.stream(),
-        answers.stream(),
-        new_folder(spark, "treated"),
-        max_disorder=max(readings.disorder(), answers.disorder()),
+
+    def replay(name: str) -> tuple[DataFrame, timedelta]:
+        history = Replay.of(spark, data_dir, name)
+        return history.stream(), history.disorder()
+
+    (readings, reading_lag), (answers, answer_lag) = run_together(
+        spark, lambda: replay("readings"), lambda: replay("survey_answers")
     )
-    return job.catch_up()
+    folder, max_disorder = new_folder(spark, "treated"), max(reading_lag, answer_lag)
+    return DetectionsDespiteTreatmentJob(readings, answers, folder, max_disorder).catch_up()

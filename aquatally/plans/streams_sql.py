@@ -51,4 +51,5 @@ SELECT r.seq AS reading_seq, a.seq AS answer_seq, pwsid, sample_id, contaminant,
        analytical_result_value, response
 FROM {READINGS} r JOIN {ANSWERS} a USING (pwsid, sample_id)
 WHERE detected AND treats
-  AND a.received_at BETWEEN r.received_at - INTERVAL 720 HOUR AND r.received_at + INTERVAL 720 HOUR"""
+  AND a.received_at >= r.received_at - INTERVAL 720 HOUR
+  AND a.received_at <= r.received_at + INTERVAL 720 HOUR"""

@@ -23,6 +23,16 @@ def detection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.find_streaks(Inputs(spark, data_dir).readings)
 
 
+def concentration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate by what factor each repeatedly detected contaminant rises or falls per year."""
+    return trends.fit_trends(Inputs(spark, data_dir).readings)
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long results take to arrive, to judge when a period's figures are final."""
+    return trends.delays_by_state(Inputs(spark, data_dir).readings)
+
+
 def treatment_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each system's concentrations before and after it first reported treatment."""
     inputs = Inputs(spark, data_dir)

@@ -21,7 +21,8 @@ WITH quarters AS MATERIALIZED (
            {weighted("quarter_mean")} AS mean_concentration
     FROM {_QUARTER_MEANS} JOIN {PREFIXES} USING (pwsid) JOIN {POPULATIONS} USING (pwsid)
     GROUP BY 1, 2, 3)
-SELECT now.*, q.mean_concentration AS previous_quarter_mean, y.mean_concentration AS previous_year_mean
+SELECT now.*, q.mean_concentration AS previous_quarter_mean,
+       y.mean_concentration AS previous_year_mean
 FROM quarters now
 LEFT JOIN quarters q ON q.zip3 = now.zip3 AND q.contaminant = now.contaminant
     AND q.quarter_start = now.quarter_start - INTERVAL 3 MONTH
@@ -54,6 +55,22 @@ SELECT pwsid, facility_id, contaminant, min(day) AS first_date, max(day) AS last
        count(*) AS num_dates, max(peak) AS peak_value, max(day) = max(latest) AS ongoing
 FROM runs WHERE positive GROUP BY pwsid, facility_id, contaminant, run HAVING count(*) >= 2"""
 
+CONCENTRATION_TRENDS_SQL = f"""
+SELECT pwsid, contaminant, count(*) AS num_days, count(*) FILTER (positive) AS num_positive_days,
+       min(day) AS first_date, max(day) AS last_date,
+       exp(covar_pop(level, years) / var_pop(years)) AS annual_factor,
+       CASE WHEN max(level) - min(level) > 1e-12 THEN corr(level, years) ** 2 END AS r_squared
+FROM (SELECT pwsid, contaminant, day, (day - DATE '2000-01-01') / 365.25 AS years,
+             ln(avg(concentration)) AS level, bool_or(detected) AS positive
+      FROM {_DATED} WHERE concentration > 0 GROUP BY 1, 2, 3)
+GROUP BY pwsid, contaminant HAVING num_positive_days >= 4 AND last_date - first_date >= 180"""
+
+REPORTING_DELAYS_SQL = f"""
+SELECT state, quarter_start, count(*) AS num_readings, avg(days) AS mean_days,
+       median(days) AS median_days, quantile_cont(days, 0.95) AS p95_days, max(days) AS max_days
+FROM (SELECT *, received_at::DATE - day AS days FROM {READINGS})
+WHERE state IS NOT NULL AND days >= 0 GROUP BY state, quarter_start"""
+
 TREATMENT_BEFORE_AFTER_SQL = f"""
 WITH starts AS (
     SELECT pwsid, min(day) AS treatment_start

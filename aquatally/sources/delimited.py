@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from aquatally.functions.values import parse_number, quoted, text_or_null
+from aquatally.functions.values import parse_number, quoted, text_or_null, text_or_null_sql
 from aquatally.sources import folders
 from aquatally.sources.outputs import replacing
 from aquatally.sources.schemas import REAL, TEXT
-from aquatally.sources.tables import null_missing
 
 _DIALECT = {
     "header": True,
@@ -23,8 +23,8 @@ _DIALECT = {
 # A file larger than this is worth an extra scan to learn whether several tasks can share it.
 SPLIT_ABOVE_BYTES = 64 * 2**20
 
-# A listing of up to this many files is small enough to send to every task.
-MAX_BROADCAST_FILES = 500_000
+# Spark finds the lines of a split by single bytes, which fails for these encodings.
+_WIDE_ENCODINGS = ("UTF-16", "UTF-32")
 
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_BITS = 33
@@ -51,7 +51,11 @@ def read_delimited(
     sizes = _file_sizes(spark, path)
     if not sizes:
         raise ValueError(f"The input file {path} is empty; it needs at least a header.")
-    splittable = max(sizes.values()) > split_above_bytes and _has_one_record_per_line(spark, path)
+    splittable = (
+        max(sizes.values()) > split_above_bytes
+        and not encoding.upper().startswith(_WIDE_ENCODINGS)
+        and _has_one_record_per_line(spark, path)
+    )
     texts = spark.read.csv(
         path,
         sep=separator,
@@ -66,23 +70,28 @@ def read_delimited(
     return rows.withColumns({field.name: _typed(field) for field in schema})
 
 
-def write_delimited(
-    df: DataFrame, path: str, order_by: Sequence[str] = (), separator: str = ","
-) -> None:
+def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:
     """Replace the table at ``path`` with headed files; nulls become empty fields.
 
-    With ``order_by``, the files taken in the order of their names hold the rows in that order.
+    If ``df`` is sorted, the files taken in the order of their names hold the rows in that order.
     """
-    ordered = df.orderBy(*order_by) if order_by else df
-    replacing(ordered, path).csv(path, sep=separator, emptyValue="", lineSep="\n", **_DIALECT)
+    replacing(df, path).csv(path, sep=separator, emptyValue="", lineSep="\n", **_DIALECT)
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a table from :func:`write_delimited`; fail if it does not fit ``schema``."""
-    rows = spark.read.csv(
-        path, schema, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
-    return null_missing(rows, StructType([field for field in schema if field.dataType == TEXT]))
+    """Read back a table from :func:`write_delimited`; fail if its files do not fit ``schema``.
+
+    Missing markers become null only in columns that may be null: a ZIP prefix can spell one.
+    """
+
+    def typed(field: StructField) -> str:
+        text = text_or_null_sql(field.name) if field.nullable else quoted(field.name)
+        return f"CAST({text} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+    as_text = StructType([StructField(name, TEXT) for name in schema.names])
+    strictly = {"enforceSchema": False, "mode": "FAILFAST"}
+    texts = spark.read.csv(path, as_text, multiLine=True, lineSep="\n", **strictly, **_DIALECT)
+    return texts.selectExpr(*map(typed, schema))
 
 
 def _typed(field: StructField) -> Column:
@@ -124,10 +133,8 @@ def _in_file_order(
     the whole input to fit. The low bits count the rows of the task that reads the split.
     """
     step = sum(sizes.values()) // 2 ** (62 - _ROW_BITS) + 1
-    starts = accumulate((size // step + 1 for size in sizes.values()), initial=0)
-    files = texts.sparkSession.createDataFrame(
-        list(zip(sizes, starts)), "_file string, _file_start bigint"
-    )
+    starts = list(accumulate((size // step + 1 for size in sizes.values()), initial=0))
+    listing = pa.table({"_file": list(sizes), "_file_start": starts[:-1]})
     located = texts.select(
         *columns,
         F.col("_metadata.file_path").alias("_file"),
@@ -135,7 +142,6 @@ def _in_file_order(
         F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_row"),
     )
     place = F.shiftleft(F.col("_file_start") + F.col("_split_start"), _ROW_BITS) + F.col("_row")
-    if len(sizes) <= MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
+    files = texts.sparkSession.createDataFrame(listing)
     numbered = located.join(files, "_file").withColumn(name, place)
     return numbered.drop("_file", "_file_start", "_split_start", "_row")

@@ -16,6 +16,12 @@ from aquatally.vocabulary import SOURCE_COLUMNS
 TEXT, REAL, WHOLE = StringType(), DoubleType(), LongType()
 DAY, MOMENT = DateType(), TimestampNTZType()
 
+SAMPLE_KEY = ("pwsid", "sample_id")
+RESULT_KEY = ("sample_id", "contaminant")
+SUMMARY_KEY = ("pwsid", "contaminant")
+SYSTEM_KEY = ("pwsid", "contaminant", "zip3")
+AREA_KEY = ("zip3", "contaminant")
+
 
 def _schema(never_null: tuple[str, ...] = (), **types: DataType) -> StructType:
     return StructType([StructField(name, types[name], name not in never_null) for name in types])
@@ -98,6 +104,7 @@ TABLES = {
 
 SUMMARY = _schema(pwsid=TEXT, contaminant=TEXT, **_MEASURES, state=TEXT)
 SYSTEM_TABLE = _schema(
+    SYSTEM_KEY,
     pwsid=TEXT,
     contaminant=TEXT,
     **_MEASURES,
@@ -109,6 +116,7 @@ SYSTEM_TABLE = _schema(
     has_pfas_treatment=WHOLE,
 )
 AREA_TABLE = _schema(
+    AREA_KEY,
     zip3=TEXT,
     contaminant=TEXT,
     **_MEASURES,
@@ -122,9 +130,3 @@ AREA_TABLE = _schema(
     has_pfas_treatment=WHOLE,
     **dict.fromkeys(SOURCE_COLUMNS, REAL),
 )
-
-SAMPLE_KEY = ("pwsid", "sample_id")
-RESULT_KEY = ("sample_id", "contaminant")
-SUMMARY_KEY = ("pwsid", "contaminant")
-SYSTEM_KEY = ("pwsid", "contaminant", "zip3")
-AREA_KEY = ("zip3", "contaminant")

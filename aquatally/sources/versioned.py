@@ -30,8 +30,9 @@ class VersionedTable:
     of the same name under ``commits``. Readers see committed folders only, so a stopped step
     leaves the table as it was. No file is ever changed or removed.
 
-    With a ``key``, a row replaces the older row with that key; without one, rows accumulate.
-    After ``snapshot_every`` steps a keyed table is written out whole, which keeps reads short.
+    With a ``key``, which must never be null, a row replaces the older row with that key; without
+    one, rows accumulate. After ``snapshot_every`` steps a keyed table is written out whole, which
+    keeps reads short.
     """
 
     spark: SparkSession
@@ -47,10 +48,7 @@ class VersionedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of the table now, or as they were after the step ``as_of``."""
         commits = self._needed_for(as_of)
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        rows = self._merge(commits) if self.key and len(commits) > 1 else self._scan(commits)
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def changes_from(self, version: int) -> DataFrame:
@@ -92,6 +90,15 @@ class VersionedTable:
         snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
+    def _merge(self, commits: Sequence[_Commit]) -> DataFrame:
+        """Lay later changes over the first commit, which need not be shuffled if they are few."""
+        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        untouched = base.join(changes, list(self.key), "left_anti")
+        if len(commits) > 2:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return untouched.unionByName(changes)
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = StructType(list(self.schema)).add(DELETED, "boolean").add(_VERSION, "long")
         if not commits:

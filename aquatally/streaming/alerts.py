@@ -11,6 +11,7 @@ from aquatally.functions.readings import detected_value, is_detection
 from aquatally.operators.exposure import screening_levels
 from aquatally.sources.schemas import SAMPLE_KEY, SUMMARY_KEY
 from aquatally.streaming.job import AppendedRows, StreamingJob
+from aquatally.workspace import cached
 
 _VALUE = "analytical_result_value"
 
@@ -22,7 +23,7 @@ _ZONE_SLACK = timedelta(days=1)
 
 
 class ExceedanceAlertJob(StreamingJob):
-    """Opens an alert at a system's first value above a screening level; a second sample confirms it.
+    """Opens an alert at a system's first value above a screening level; another sample confirms it.
 
     An alert stores its first exceedance in each of its two earliest samples. These are weighed
     against every batch again, so an earlier result that is delivered late still takes its place.
@@ -55,19 +56,27 @@ class ExceedanceAlertJob(StreamingJob):
         )
 
     def _apply(self, exceedances: DataFrame, batch_id: int) -> None:
-        touched = exceedances.select(*SUMMARY_KEY).distinct()
-        known = self.alerts.read().join(touched, list(SUMMARY_KEY), "left_semi")
-        samples = (
-            exceedances.union(known.select(*SUMMARY_KEY, F.explode("events"), "peak_value"))
-            .groupBy(*SUMMARY_KEY, "event.sample_id")
-            .agg(F.min("event").alias("event"), F.max("peak_value").alias("peak_value"))
-        )
-        # Spark cuts a ranking down to its first rows within each task, before the shuffle.
-        place = F.row_number().over(Window.partitionBy(*SUMMARY_KEY).orderBy("event"))
-        earliest = samples.withColumn("place", place).where("place <= 2").groupBy(*SUMMARY_KEY)
-        events = earliest.agg(F.sort_array(F.collect_list("event")).alias("events"))
-        peaks = samples.groupBy(*SUMMARY_KEY).agg(F.max("peak_value").alias("peak_value"))
-        self.alerts.commit(events.join(peaks, list(SUMMARY_KEY)), batch_id)
+        with cached(exceedances):
+            touched = exceedances.select(*SUMMARY_KEY).distinct()
+            known = self.alerts.read().join(touched, list(SUMMARY_KEY), "left_semi")
+            remembered = known.select(*SUMMARY_KEY, F.explode("events"), "peak_value")
+            self.alerts.commit(_alerts_from(exceedances.union(remembered)), batch_id)
+
+
+def _alerts_from(exceedances: DataFrame) -> DataFrame:
+    """Spark cuts a ranking to its first rows within each task, so a busy system is no burden."""
+    peak = F.max("peak_value").alias("peak_value")
+    samples = exceedances.groupBy(*SUMMARY_KEY, "event.sample_id").agg(
+        F.min("event").alias("event")
+    )
+    place = F.row_number().over(Window.partitionBy(*SUMMARY_KEY).orderBy("event"))
+    return (
+        samples.withColumn("place", place)
+        .where("place <= 2")
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.sort_array(F.collect_list("event")).alias("events"))
+        .join(exceedances.groupBy(*SUMMARY_KEY).agg(peak), list(SUMMARY_KEY))
+    )
 
 
 class DetectionsDespiteTreatmentJob(StreamingJob):

@@ -20,7 +20,7 @@ from aquatally.streaming.job import AppendedRows, StreamingJob, drop_copies
 
 
 class DistinctReadingsJob(StreamingJob):
-    """Appends each distinct lab result to a table once. A re-analysis with a new value is no copy."""
+    """Appends each distinct lab result to a table once. A new value for a sample is no copy."""
 
     def __init__(self, readings: DataFrame, folder: str):
         super().__init__(readings.sparkSession, folder)

@@ -40,7 +40,9 @@ class AreaExposureJob(StreamingJob):
 
     _RATES = ("detection_rate", "mean_concentration")
 
-    def __init__(self, readings: DataFrame, prefixes: DataFrame, populations: DataFrame, folder: str):
+    def __init__(
+        self, readings: DataFrame, prefixes: DataFrame, populations: DataFrame, folder: str
+    ):
         super().__init__(readings.sparkSession, folder)
         self._summaries = summarize(readings).select(*SUMMARY_KEY, "num_samples", *self._RATES)
         self._weights = materialize(prefixes.join(populations, "pwsid"))
@@ -76,7 +78,9 @@ class MonthlyDetectionsJob(StreamingJob):
 
     _KEY = ("month_start", "state", "contaminant")
 
-    def __init__(self, readings: DataFrame, folder: str, days_until_closed: int = DAYS_UNTIL_CLOSED):
+    def __init__(
+        self, readings: DataFrame, folder: str, days_until_closed: int = DAYS_UNTIL_CLOSED
+    ):
         super().__init__(readings.sparkSession, folder)
         closed_from = F.date_add(F.add_months("month_start", 1), days_until_closed)
         is_late = F.col("received_at").cast("date") >= closed_from
@@ -94,7 +98,10 @@ class MonthlyDetectionsJob(StreamingJob):
         self.set_aside = AppendedRows(judged.dropna(subset="reason"), f"{folder}/set_aside")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"months": upserting(self._counts, self.months), "set_aside": self.set_aside.writer()}
+        return {
+            "months": upserting(self._counts, self.months),
+            "set_aside": self.set_aside.writer(),
+        }
 
     def result(self) -> DataFrame:
         return self.months.read()

@@ -27,6 +27,9 @@ MISSING_MARKERS = (
 BELOW_LIMIT_SIGN = "<"
 MEASURED_SIGN = "="
 
+# Micrograms per litre in one of each other unit that labs use.
+MICROGRAMS_PER_UNIT = {"ng/L": 0.001, "mg/L": 1000.0}
+
 # The contaminants that are found often enough to describe a system's contamination.
 COMMON_CONTAMINANTS = ("PFBA", "PFBS", "PFHpA", "PFHxA", "PFHxS", "PFOA", "PFOS", "PFPeA")
 

@@ -1,9 +1,14 @@
 """Where intermediate results live, so that jobs survive the loss of any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from aquatally.sources import folders
@@ -11,7 +16,8 @@ from aquatally.sources import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"aquatally-{uuid.uuid4().hex}"
-_prepared_scratch_folders: set[str] = set()
+_scratch_folders: set[str] = set()
+_scratch_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in this run's own scratch folder, which is removed when it ends."""
     scratch = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
-    if scratch not in _prepared_scratch_folders:
-        folders.create_until_exit(spark, scratch)
-        _prepared_scratch_folders.add(scratch)
+    with _scratch_lock:
+        if scratch not in _scratch_folders:
+            folders.create_until_exit(spark, scratch)
+            _scratch_folders.add(scratch)
     return f"{scratch}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -49,6 +56,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` while several steps read it, leaving no files behind. Lost blocks are redone."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that none waits for another's last tasks."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """Collect all rows of ``df``, or return None if it has more than ``max_rows``."""
     rows = df.limit(max_rows + 1).toArrow()

@@ -30,7 +30,8 @@ def rows_of(table: DataFrame) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Check names, types and rows against a DuckDB query over a data folder."""
     described = sql_rows(data_dir, f"DESCRIBE {sql}")
-    assert result.dtypes == [(row[0], _SPARK_TYPES.get(row[1], row[1].lower())) for row in described]
+    types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    assert result.dtypes == types
     assert_same_rows(result, sql_rows(data_dir, sql))
 
 

@@ -109,7 +109,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "reading_revisions": 2 * [dice.revision(number, readings) for number in range(150)],
         "lab_files": dice.lab_files(readings),
         "contaminants": [
-            {"contaminant": name, "lab_method": f"M{place % 3}", "screening_level": dice.choice(levels)}
+            {
+                "contaminant": name,
+                "lab_method": f"M{place % 3}",
+                "screening_level": dice.choice(levels),
+            }
             for place, name in enumerate(PANEL)
         ],
     }
@@ -154,7 +158,7 @@ class _Dice(random.Random):
             "pwsid": self.spoil(pwsid, chance=0.01),
             "contaminant": self.spoil(name, "pfoa", 'a "b", c', chance=0.01),
             "mrl": self.spoil(2.0, 1.0, 4.0, 0.0, -0.0, chance=0.1),
-            "units": self.spoil("ug/L", *AWKWARD_TEXTS, chance=0.2),
+            "units": self.spoil("ug/L", "ng/L", "mg/L", *AWKWARD_TEXTS, chance=0.2),
             "analytical_results_sign": self.spoil("=" if found else "<", "< ", "<=", chance=0.02),
             "analytical_result_value": value if found or self.random() < 0.05 else None,
             "state": self.spoil(state, *self.STATES, chance=0.01),
@@ -164,7 +168,8 @@ class _Dice(random.Random):
     def service_zip(self, systems: list[str]) -> dict:
         prefix = self.choice((6, 6, self.randrange(60), self.randrange(60), self.randrange(60)))
         odd = ("00000", "601", "1", " 0060", "00601-1234", "n/a x", 'a"b', "０" * 5)
-        zipcode = self.spoil(f"{prefix:03}{self.randrange(3 if prefix != 6 else 40):02}", *odd, chance=0.2)
+        ending = self.randrange(3 if prefix != 6 else 40)
+        zipcode = self.spoil(f"{prefix:03}{ending:02}", *odd, chance=0.2)
         return {"pwsid": self.spoil(self.choice(systems)), "zipcode": zipcode}
 
     def answer(self, about: dict) -> dict:
@@ -186,7 +191,9 @@ class _Dice(random.Random):
         )
 
     def registry_entry(self, systems: list[str]) -> dict:
-        counts = [self.spoil(self.choice(self.NUMBERS), *self.BAD_NUMBERS, chance=0.2) for _ in "ab"]
+        counts = [
+            self.spoil(self.choice(self.NUMBERS), *self.BAD_NUMBERS, chance=0.2) for _ in range(2)
+        ]
         source = self.spoil(self.choice(("GW", "SW")), "GU", "gw", chance=0.3)
         return {
             **registered(self.spoil(self.choice(systems)), counts[0], source, counts[1]),
@@ -213,7 +220,8 @@ class _Dice(random.Random):
     def lab_files(self, readings: list[dict]) -> list[dict]:
         bodies = [self.lab_file(readings) for _ in range(30)]
         header = ",".join(STANDARD_HEADERS)
-        bodies += [None, "", "NA", "\ufeff", "\r\n\n", "\r\n\n", " ", header, f'\n{header}\n""\n \n']
+        bodies += [None, "", "NA", "\ufeff", "\r\n\n", "\r\n\n", " "]
+        bodies += [header, f'\n{header}\n""\n \n']
         bodies += self.choices(bodies, k=8)
         return [{"file_name": f"{place}.csv", "body": body} for place, body in enumerate(bodies)]
 
@@ -226,5 +234,6 @@ class _Dice(random.Random):
         for row in self.choices(readings[:40], k=self.randrange(12)):
             fields = [row[STANDARD_HEADERS.get(header, "remark")] for header in headers] + [""]
             fields = [self.spoil(field, "1,200", " 1e3 ", chance=0.03) for field in fields]
-            writer.writerow(fields[: len(headers) + self.choice((0, 0, 0, 0, 1, -3, -len(headers)))])
+            surplus = self.choice((0, 0, 0, 0, 1, -3, -len(headers)))
+            writer.writerow(fields[: len(headers) + surplus])
         return self.choice(("", "\ufeff")) + text.getvalue()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from aquatally.sources.delimited import read_delimited, read_published, write_delimited
+from aquatally.sources.schemas import AREA_TABLE, subset
 from tests.compare import assert_same_rows, rows_of
 from tests.data import AWKWARD_TEXTS
 
@@ -20,10 +21,12 @@ def test_columns_bind_by_header_whatever_their_order_and_spelling(spark, tmp_pat
     assert rows_of(rows) == [("007", 1000.0), ('a "b", c', None), (None, None)]
 
 
-def test_other_encodings_and_separators(spark, tmp_path):
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-16"])
+def test_other_encodings_and_separators(spark, tmp_path, encoding):
     path = tmp_path / "results.txt"
-    path.write_bytes("PWSID\tRESULT_VALUE\nµ, é\t2\n".encode("latin-1"))
-    assert rows_of(read_delimited(spark, str(path), SCHEMA, "\t", "ISO-8859-1")) == [("µ, é", 2.0)]
+    path.write_bytes("PWSID\tRESULT_VALUE\nµ, é\t2\n".encode(encoding))
+    rows = read_delimited(spark, str(path), SCHEMA, "\t", encoding, split_above_bytes=1)
+    assert rows_of(rows) == [("µ, é", 2.0)]
 
 
 def test_an_absent_file_or_column_is_named(spark, tmp_path):
@@ -62,14 +65,20 @@ def test_file_order_holds_across_files_and_splits(spark, tmp_path, configure, na
 def test_a_round_trip_loses_nothing(spark, tmp_path, read):
     texts = (*AWKWARD_TEXTS, " ", '""', "end\r", "\rstart", "\n", "nul\0", "long" * 50_000, None)
     rows = [(text, value) for text in texts for value in (0.0003, 1 / 3, None)]
-    write_delimited(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "table"), ["pwsid"])
+    write_delimited(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "table"))
     assert_same_rows(read(spark, str(tmp_path / "table"), SCHEMA), rows, rel=0)
 
 
+def test_published_markers_are_null_except_in_keys(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("zip3,units,mrl\nn/a,n/a,NA\n006,,NaN\n")
+    rows = read_published(spark, str(tmp_path), subset(AREA_TABLE, "zip3", "units", "mrl"))
+    assert rows_of(rows) == [("n/a", None, None), ("006", None, None)]
+
+
 def test_parts_are_in_key_order_with_empty_fields_for_null(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.createDataFrame([(f"{n * 37 % 100:03}", None) for n in range(100)], SCHEMA)
-    write_delimited(rows, str(tmp_path), ["pwsid"])
+    write_delimited(rows.orderBy("pwsid"), str(tmp_path))
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("part-*"))]
     assert len(parts) > 1 and {lines[0] for lines in parts} == {"pwsid,result_value"}
     assert [line for lines in parts for line in lines[1:]] == [f"{n:03}," for n in range(100)]

@@ -123,7 +123,8 @@ def assert_maximum_likelihood(mu: float, sigma: float, values: np.ndarray, limit
 def test_lognormal_fits(spark, data_dir):
     groups = sql_rows(
         data_dir,
-        f"""SELECT state, contaminant, list(concentration) FILTER (detected AND concentration > 0) AS x,
+        f"""SELECT state, contaminant,
+               list(concentration) FILTER (detected AND concentration > 0) AS x,
                coalesce(list(mrl) FILTER (NOT detected AND mrl > 0), [])
         FROM {READINGS} WHERE state || contaminant IS NOT NULL
         GROUP BY state, contaminant HAVING list_unique(x) >= 5""",
@@ -139,7 +140,10 @@ def test_lognormal_fits(spark, data_dir):
 def test_a_lognormal_is_recovered_when_every_reading_has_its_own_limit(make_inputs):
     truths, limits = np.random.default_rng(2).lognormal(-5, 1.5, (2, 20_000))
     found = truths >= limits
-    rows = [reading("A", "PFOA", x if x >= limit else None, mrl=limit) for x, limit in zip(truths, limits)]
+    rows = [
+        reading("A", "PFOA", truth if truth >= limit else None, mrl=limit)
+        for truth, limit in zip(truths, limits)
+    ]
     fit = fit_lognormals(make_inputs(readings=rows).readings).first()
     mu = math.log(fit.geometric_mean)
     assert (mu, fit.sigma) == pytest.approx((-5, 1.5), abs=0.05)

@@ -24,8 +24,8 @@ def load(body: str | None) -> tuple[str, list[tuple], Counter]:
         return "missing_column" if lines else "empty", [], Counter()
     accepted, rejected = [], Counter()
     for line in lines[1:]:
-        record = {name: field for name, field in zip(lines[0], line) if field not in MISSING_MARKERS}
-        numbers = {name: record[name] for name in ("MRL", "AnalyticalResultValue") if name in record}
+        record = {name: text for name, text in zip(lines[0], line) if text not in MISSING_MARKERS}
+        numbers = {name: record[name] for name in record.keys() & {"MRL", "AnalyticalResultValue"}}
         if len(line) > len(lines[0]):
             rejected["too_long"] += 1
         elif not all(NUMBER.fullmatch(n) and math.isfinite(float(n)) for n in numbers.values()):
@@ -61,7 +61,8 @@ def test_streamed_totals_count_each_body_once(spark, data_dir):
     for body in set(bodies(data_dir).values()):
         for pwsid, _, _, contaminant, mrl, _, sign, value, _ in load(body)[1]:
             substitute = None if mrl is None else mrl / math.sqrt(2)
-            groups[pwsid, contaminant].append((body, sign != "<", substitute if sign == "<" else value))
+            concentration = substitute if sign == "<" else value
+            groups[pwsid, contaminant].append((body, sign != "<", concentration))
     expected = []
     for key, records in groups.items():
         files, detections, values = zip(*records)

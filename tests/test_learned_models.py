@@ -61,9 +61,11 @@ def test_a_systems_own_label_does_not_move_its_risk(spark, odd_dir):
 
 def test_predicted_means_beat_the_average(spark, any_dir):
     predictions = models.predict_unmeasured_contaminants(spark, any_dir)
-    observed = f"""WITH known AS (FROM ({SAMPLE_SUMMARY_SQL}) WHERE {IS_COMMON} AND mean_concentration > 0)
+    observed = f"""
+        WITH known AS (FROM ({SAMPLE_SUMMARY_SQL}) WHERE {IS_COMMON} AND mean_concentration > 0)
         SELECT pwsid, contaminant, mean_concentration
-        FROM (SELECT DISTINCT pwsid, unnest([{listed(COMMON_CONTAMINANTS)}]) AS contaminant FROM known)
+        FROM (SELECT DISTINCT pwsid, unnest([{listed(COMMON_CONTAMINANTS)}]) AS contaminant
+              FROM known)
         LEFT JOIN known USING (pwsid, contaminant)"""
     positive = predictions.where("predicted_mean > 0 AND predicted_mean < double('inf')")
     assert_same_rows(positive.drop("predicted_mean"), sql_rows(any_dir, observed))
@@ -72,15 +74,18 @@ def test_predicted_means_beat_the_average(spark, any_dir):
     if rows.pwsid.nunique() >= 300:
         truth = np.log(rows.observed_mean)
         error = np.linalg.norm(truth - np.log(rows.predicted_mean))
-        assert error <= 0.7 * np.linalg.norm(truth - truth.groupby(rows.contaminant).transform("mean"))
+        averages = truth.groupby(rows.contaminant).transform("mean")
+        assert error <= 0.7 * np.linalg.norm(truth - averages)
 
 
 def test_a_measured_value_does_not_move_its_own_prediction(spark, sample_dir):
     readings = Inputs(spark, sample_dir).common_readings
-    pwsid = readings.where("contaminant = 'PFOA' AND analytical_result_value > 0").dropna(subset="pwsid").first().pwsid
+    measured = readings.where("contaminant = 'PFOA' AND analytical_result_value > 0")
+    pwsid = measured.dropna(subset="pwsid").first().pwsid
     own = F.col("pwsid").eqNullSafe(pwsid) & (F.col("contaminant") == "PFOA")
     with_it, without_it = (
-        predict_means(log_profiles(rows)).where(own).first() for rows in (readings, readings.where(~own))
+        predict_means(log_profiles(rows)).where(own).first()
+        for rows in (readings, readings.where(~own))
     )
     assert with_it.observed_mean > 0 and without_it.observed_mean is None
     assert with_it.predicted_mean == pytest.approx(without_it.predicted_mean, rel=1e-10)
@@ -119,7 +124,7 @@ def test_clusters_do_not_depend_on_partitions(spark, sample_dir):
 
 
 @pytest.mark.parametrize("num_kinds", [1, 3, 4])
-def test_every_rare_fingerprint_gets_a_cluster_while_there_are_enough(spark, make_inputs, num_kinds):
+def test_rare_fingerprints_get_clusters_while_there_are_enough(spark, make_inputs, num_kinds):
     rows = [reading(f"common{number}", "PFOA", 1.0 + number) for number in range(500)]
     rows += [reading(name, name, 1.0) for name in COMMON_CONTAMINANTS[: num_kinds - 1]]
     found = models.fingerprint_clusters(spark, make_inputs(readings=rows).data_dir)
@@ -168,7 +173,7 @@ def test_an_area_split_into_strata_keeps_its_interval_on_any_partitions(spark):
 def test_contributions_add_up_to_each_areas_contamination(spark, data_dir):
     totals = f"""SELECT zip3, count(*), 4, {weighted("total")}, {weighted("total")}
         FROM (SELECT pwsid, sum(amount) AS total
-              FROM (SELECT pwsid, avg(if(detected AND concentration > 0, concentration, 0)) AS amount
+              FROM (SELECT pwsid, avg(if(detected, greatest(concentration, 0), 0)) AS amount
                     FROM {READINGS} WHERE {IS_COMMON} GROUP BY pwsid, contaminant) GROUP BY pwsid)
         JOIN {PREFIXES} USING (pwsid) JOIN {POPULATIONS} USING (pwsid) GROUP BY zip3"""
     parts = models.source_apportionment(spark, data_dir).where("contribution >= 0")

@@ -79,8 +79,8 @@ def input_dir(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def published(spark, input_dir, tmp_path_factory) -> tuple[Publication, dict]:
-    folder = str(tmp_path_factory.mktemp("published"))
-    return Publication(spark, folder), publish(spark, str(input_dir), folder)
+    publication = Publication(spark, str(tmp_path_factory.mktemp("published")))
+    return publication, publish(str(input_dir), publication)
 
 
 def test_system_table(published):
@@ -162,6 +162,14 @@ def test_preview_command_keeps_leading_zeros(published, capsys):
     ]
 
 
+def test_title_case_headers(spark, published, tmp_path):
+    systems = published[0].system_table()
+    assert_same_rows(Publication(spark, str(tmp_path), True).write_system_table(systems), systems)
+    header = min(tmp_path.glob("system_table/part-*")).read_text().splitlines()[0].split(",")
+    assert header[:5] == ["PWSID", "Contaminant", "MeanConcentration", "MaxConcentration", "MRL"]
+    assert {"Zip3", "KnownPFASSources", "Src_UpstreamWWTP", "Src_PFASSpill"} < set(header)
+
+
 def test_a_rerun_with_switches_replaces_a_stopped_run(spark, input_dir, published, tmp_path):
     output = shutil.copytree(published[0].folder, tmp_path / "published")
     (output / "area_table" / "_temporary").mkdir()

@@ -13,14 +13,16 @@ from tests.compare import assert_same_rows, rows_of, sql_rows
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, any_dir):
     groups = sql_rows(
         any_dir,
-        f"""WITH found AS (FROM {READINGS} WHERE detected AND contaminant || concentration IS NOT NULL)
+        f"""
+        WITH found AS (FROM {READINGS} WHERE detected AND contaminant || concentration IS NOT NULL)
         SELECT 'state', state, contaminant, list(concentration ORDER BY concentration)
         FROM found WHERE state IS NOT NULL GROUP BY ALL
         UNION ALL SELECT 'nation', 'ALL', contaminant, list(concentration ORDER BY concentration)
         FROM found GROUP BY ALL""",
     )
     exact = {group[:3]: group[3] for group in groups}
-    estimates = {row[:3]: row[3:] for row in rows_of(approx_concentration_quantiles(spark, any_dir))}
+    result = approx_concentration_quantiles(spark, any_dir)
+    estimates = {row[:3]: row[3:] for row in rows_of(result)}
     assert estimates.keys() == exact.keys()
     for key, (size, *quantiles) in estimates.items():
         assert size == len(exact[key]) and quantiles == sorted(quantiles)
@@ -34,7 +36,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
     quarters = sql_rows(
         any_dir,
         f"""WITH dated AS (
-            SELECT *, count(DISTINCT pwsid) OVER (PARTITION BY contaminant ORDER BY quarter_start) AS n
+            SELECT *, count(DISTINCT pwsid)
+                          OVER (PARTITION BY contaminant ORDER BY quarter_start) AS n
             FROM {READINGS} WHERE contaminant IS NOT NULL AND day IS NOT NULL)
         SELECT contaminant, quarter_start, count(*), count(DISTINCT sample_id),
                count(DISTINCT pwsid), max(n)

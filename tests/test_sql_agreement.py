@@ -25,7 +25,8 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["folder"]): pool.submit(

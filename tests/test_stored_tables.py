@@ -106,7 +106,8 @@ def test_validation_stores_every_reading_exactly_once(spark, odd_dir, tmp_path):
         for outcome in ("passed", "quarantined")
     )
     assert_same_rows(quarantined.select("seq"), broken.select("seq").distinct())
-    assert_same_rows(passed.union(quarantined).drop("broken_rules"), Inputs(spark, odd_dir).readings)
+    stored = passed.union(quarantined).drop("broken_rules")
+    assert_same_rows(stored, Inputs(spark, odd_dir).readings)
 
 
 def test_only_often_detected_contaminants_are_stored(spark, sample_dir, tmp_path):

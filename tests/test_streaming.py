@@ -43,7 +43,12 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     ("job_class", "static_tables", "last_table", "sql"),
     [
         (SampleSummaryJob, (), "summaries", streams_sql.STREAM_SAMPLE_SUMMARY_SQL),
-        (AreaExposureJob, ("prefixes", "populations"), "areas", streams_sql.STREAM_AREA_EXPOSURE_SQL),
+        (
+            AreaExposureJob,
+            ("prefixes", "populations"),
+            "areas",
+            streams_sql.STREAM_AREA_EXPOSURE_SQL,
+        ),
         (MonthlyDetectionsJob, (), "months", streams_sql.STREAM_MONTHLY_DETECTIONS_SQL),
         (ExceedanceAlertJob, ("contaminants",), "alerts", streams_sql.STREAM_EXCEEDANCE_ALERTS_SQL),
     ],
@@ -101,7 +106,8 @@ def test_one_stream_may_run_years_ahead_and_old_state_is_dropped(spark, tmp_path
 
     def job() -> DetectionsDespiteTreatmentJob:
         folder = str(tmp_path / "job")
-        return DetectionsDespiteTreatmentJob(readings.stream(), answers.stream(), folder, timedelta(0))
+        streams = readings.stream(), answers.stream()
+        return DetectionsDespiteTreatmentJob(*streams, folder, max_disorder=timedelta(0))
 
     readings.deliver([reading("A", "PFOA", 1.0, sample_id=s, received_at=times[s]) for s in times])
     assert job().catch_up().isEmpty()
@@ -142,7 +148,11 @@ def test_loose_lab_files_are_loaded_once_across_a_stop(spark, tmp_path):
     assert_same_rows(job().accepted().select("file_name"), [("first.csv",), ("second.csv",)])
     assert_same_rows(
         job().quarantined().select("file_name", "reason"),
-        [("first.csv", "bad_number"), ("second.csv", "bad_number"), ("other.csv", "missing_column")],
+        [
+            ("first.csv", "bad_number"),
+            ("second.csv", "bad_number"),
+            ("other.csv", "missing_column"),
+        ],
     )
 
 
