@@ -8,7 +8,6 @@ from aquatally.vocabulary import (
     NOT_TREATING,
     RANKED_ANSWERS,
     SOURCE_CODES,
-    SOURCE_COLUMNS,
     SOURCE_DETAIL_QUESTION,
     TREATMENT_QUESTION,
 )
@@ -49,11 +48,3 @@ def reported_sources() -> Column:
     """Aggregate: the set of known source codes reported, one bit each, in a single number."""
     place = F.when(asks(SOURCE_DETAIL_QUESTION), position_in("response", SOURCE_CODES))
     return F.coalesce(F.bit_or(F.call_function("shiftleft", F.lit(1), place)), F.lit(0))
-
-
-def source_flags(name: str) -> list[Column]:
-    """Spread the result of :func:`reported_sources` over one 0/1 column per source type."""
-    return [
-        F.expr(f"bigint(bit_get({name}, {place})) AS {column}")
-        for place, column in enumerate(SOURCE_COLUMNS)
-    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aquatally.functions.aggregates import POPULATION
-from aquatally.operators.answers import with_answer_features
+from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules, rank_by_detections
 from aquatally.operators.geography import locate, served_prefixes
 from aquatally.operators.profiling import describe_column, profile_table
@@ -153,21 +153,23 @@ def publish(
     readings, service_zips, answers, water_systems = run_together(
         spark, *(partial(read, name) for name in INPUT_FILES)
     )
-    summary, prefixes = run_together(
+    summary, prefixes, features = run_together(
         spark,
         lambda: materialize(summarize(readings)),
         lambda: materialize(served_prefixes(service_zips)),
+        lambda: materialize(packed_features(answers)),
     )
     located = locate(summary, prefixes)
-    systems, ranking = run_together(
+    rows, ranking = run_together(
         spark,
-        lambda: materialize(with_answer_features(apply_rules(located, rules), answers)),
+        lambda: materialize(apply_rules(located, rules)),
         lambda: publication.write_report("detection_ranking", rank_by_detections(located)),
     )
-    areas, _ = run_together(
+    system_table = unpack_sources(with_packed_features(rows, features))
+    _, areas = run_together(
         spark,
-        lambda: publication.write_area_table(roll_up_to_areas(systems, water_systems)),
-        lambda: publication.write_system_table(systems),
+        lambda: publication.write_system_table(system_table),
+        lambda: publication.write_area_table(roll_up_to_areas(rows, features, water_systems)),
     )
     profile, population = run_together(
         spark,

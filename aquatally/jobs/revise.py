@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aquatally.operators.answers import with_answer_features
+from aquatally.operators.answers import packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules
 from aquatally.operators.geography import locate, served_prefixes
 from aquatally.operators.joins import attach
@@ -100,7 +100,7 @@ class AreaStore:
         self.areas = VersionedTable(spark, f"{folder}/areas", AREA_TABLE, AREA_KEY)
         self._readings = readings
         self._prefixes = served_prefixes(service_zips)
-        self._answers = answers
+        self._features = packed_features(answers)
         self._water_systems = water_systems
         self._rules = rules
 
@@ -141,4 +141,4 @@ class AreaStore:
 
     def _roll_up(self, summary: DataFrame) -> DataFrame:
         published = apply_rules(locate(summary, self._prefixes), self._rules)
-        return roll_up_to_areas(with_answer_features(published, self._answers), self._water_systems)
+        return roll_up_to_areas(published, self._features, self._water_systems)

@@ -8,7 +8,6 @@ from aquatally.functions.answers import (
     declares_treatment,
     most_telling_response,
     reported_sources,
-    source_flags,
 )
 from aquatally.functions.values import is_one_of, names_that_apply
 from aquatally.vocabulary import (
@@ -16,6 +15,7 @@ from aquatally.vocabulary import (
     OCCURRENCE_QUESTION,
     RANKED_ANSWERS,
     SOURCE_CODES,
+    SOURCE_COLUMNS,
     SOURCE_DETAIL_QUESTION,
     SOURCES_QUESTION,
     TREATMENT_QUESTION,
@@ -37,20 +37,22 @@ def packed_features(answers: DataFrame, *more_measures: Column) -> DataFrame:
     )
 
 
-def answer_features(answers: DataFrame) -> DataFrame:
-    """One row per system that answered: two ranked answers, 24 source flags and treatment."""
-    return _unpack(packed_features(answers))
-
-
-def with_answer_features(rows: DataFrame, answers: DataFrame) -> DataFrame:
+def with_packed_features(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Add each system's features. One that never answered gets null answers and 0 in all flags."""
-    joined = rows.join(packed_features(answers), "pwsid", "left")
-    return _unpack(joined.fillna(0, subset=["sources", "has_pfas_treatment"]))
+    joined = rows.join(features, "pwsid", "left")
+    return joined.fillna(0, subset=["sources", "has_pfas_treatment"])
 
 
-def _unpack(rows: DataFrame) -> DataFrame:
+def unpack_sources(rows: DataFrame) -> DataFrame:
+    """Replace the packed ``sources`` by one 0/1 column per source type, as they are published."""
     others = [name for name in rows.columns if name not in ("sources", "has_pfas_treatment")]
-    return rows.select(*others, *source_flags("sources"), "has_pfas_treatment")
+    flags = (f"bigint(bit_get(sources, {i})) AS {name}" for i, name in enumerate(SOURCE_COLUMNS))
+    return rows.selectExpr(*others, *flags, "has_pfas_treatment")
+
+
+def answer_features(answers: DataFrame) -> DataFrame:
+    """One row per system that answered: two ranked answers, 24 source flags and treatment."""
+    return unpack_sources(packed_features(answers))
 
 
 def find_contradictions(answers: DataFrame) -> DataFrame:

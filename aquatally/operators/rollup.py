@@ -5,18 +5,34 @@ from pyspark.sql import functions as F
 
 from aquatally.functions.aggregates import POPULATION
 from aquatally.functions.answers import combined_answer
+from aquatally.operators.answers import with_packed_features
 from aquatally.operators.registry import totals_by_water_source
 from aquatally.sources.schemas import AREA_KEY, AREA_TABLE
 from aquatally.vocabulary import COMMON_CONTAMINANTS, SOURCE_COLUMNS
 
-_AVERAGED = ("mean_concentration", "max_concentration", "detection_rate", *SOURCE_COLUMNS)
-_ADDED = ("num_samples", "num_detections", "num_systems", POPULATION, "service_connections")
-_ANSWERED = ("prior_pfas", "known_pfas_sources")
+_MEASURED = ("mean_concentration", "max_concentration", "detection_rate")
 _VOTED = ("state", "water_source_type")
 
+# The values whose weighted means are published. A missing one becomes NaN, which sums do not skip.
+_AVERAGED = {
+    **{name: f"coalesce({name}, double('NaN'))" for name in _MEASURED},
+    **{name: f"bit_get(sources, {place})" for place, name in enumerate(SOURCE_COLUMNS)},
+}
 
-def roll_up_to_areas(system_table: DataFrame, water_systems: DataFrame) -> DataFrame:
-    """Build the area table from the system table.
+# What a system adds to each of its area's totals.
+_TOTALS = {
+    **{name: f"{value} * {POPULATION}" for name, value in _AVERAGED.items()},
+    "num_samples": "num_samples * num_entries",
+    "num_detections": "num_detections * num_entries",
+    "num_systems": "int(counts_system)",
+    **{name: name for name in ("num_entries", POPULATION, "service_connections")},
+}
+
+
+def roll_up_to_areas(
+    system_rows: DataFrame, features: DataFrame, water_systems: DataFrame
+) -> DataFrame:
+    """Build the area table from the published rows and the systems' packed answer features.
 
     A system counts with its whole population in every prefix that it serves, and once for each of
     its registry rows; systems without a population above 0 are left out. A weighted mean is null
@@ -26,49 +42,37 @@ def roll_up_to_areas(system_table: DataFrame, water_systems: DataFrame) -> DataF
     Rows are first combined per area, state and water source. That leaves a handful of rows for
     even the largest area, among which the most frequent state and source are then found.
     """
-    measures = [
-        *(F.expr(f"sum({name}) AS {name}") for name in (*_AVERAGED, *_ADDED, "num_entries")),
-        *(combined_answer(name).alias(name) for name in _ANSWERED),
+    systems = with_packed_features(system_rows, features).join(
+        totals_by_water_source(water_systems), "pwsid"
+    )
+    extremes = [
+        combined_answer("prior_pfas").alias("prior_pfas"),
+        combined_answer("known_pfas_sources").alias("known_pfas_sources"),
         F.max("has_pfas_treatment").alias("has_pfas_treatment"),
         F.min("first_system").alias("first_system"),
     ]
-    votes = {
-        f"{name}_votes": F.sum("num_entries").over(Window.partitionBy(*AREA_KEY, name))
-        for name in _VOTED
-    }
-    totals = (
-        _contributions(system_table, water_systems)
+    parts = (
+        systems.withColumn("first_system", F.struct("pwsid", "mrl", "units"))
         .groupBy(*AREA_KEY, *_VOTED)
-        .agg(*measures)
-        .repartition(*AREA_KEY)
-        .withColumns(votes)
-        .groupBy(*AREA_KEY)
-        .agg(*measures, *map(_most_voted, _VOTED))
+        .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in _TOTALS.items()), *extremes)
     )
-    finished = {
-        **{name: f"nanvl({name} / {POPULATION}, NULL)" for name in _AVERAGED},
-        **{name: f"first_system.{name}" for name in ("mrl", "units")},
-    }
-    columns = [f"{finished.get(name, name)} AS {name}" for name in AREA_TABLE.names]
-    return totals.selectExpr(*columns)
-
-
-def _contributions(system_table: DataFrame, water_systems: DataFrame) -> DataFrame:
-    """What each system adds to its area. A missing value becomes NaN, which sums do not skip."""
-    return system_table.join(totals_by_water_source(water_systems), "pwsid").selectExpr(
-        *AREA_KEY,
-        *_VOTED,
-        *_ANSWERED,
-        *(f"coalesce({name}, double('NaN')) * {POPULATION} AS {name}" for name in _AVERAGED),
-        "num_samples * num_entries AS num_samples",
-        "num_detections * num_entries AS num_detections",
-        "bigint(counts_system) AS num_systems",
-        "struct(pwsid, mrl, units) AS first_system",
-        "has_pfas_treatment",
-        "num_entries",
-        POPULATION,
-        "service_connections",
+    areas = (
+        parts.repartition(*AREA_KEY)
+        .withColumns({f"{name}_votes": _votes_for(name) for name in _VOTED})
+        .groupBy(*AREA_KEY)
+        .agg(*(F.expr(f"sum({n}) AS {n}") for n in _TOTALS), *extremes, *map(_most_voted, _VOTED))
     )
+    return areas.selectExpr(*(f"{_finished(name)} AS {name}" for name in AREA_TABLE.names))
+
+
+def _finished(name: str) -> str:
+    if name in _AVERAGED:
+        return f"nanvl({name} / {POPULATION}, NULL)"
+    return f"first_system.{name}" if name in ("mrl", "units") else name
+
+
+def _votes_for(name: str) -> Column:
+    return F.sum("num_entries").over(Window.partitionBy(*AREA_KEY, name))
 
 
 def _most_voted(name: str) -> Column:

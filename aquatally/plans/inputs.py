@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.functions.readings import is_detection
-from aquatally.operators.answers import with_answer_features
+from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules
 from aquatally.operators.geography import locate, served_prefixes, served_zips
 from aquatally.operators.registry import counted_populations, largest_populations
@@ -74,6 +74,10 @@ class Inputs:
     def populations(self) -> DataFrame:
         return largest_populations(self.water_systems)
 
+    @cached_property
+    def features(self) -> DataFrame:
+        return packed_features(self.answers)
+
     @cached_property
     def summary(self) -> DataFrame:
         return summarize(self.readings, *self.more_measures)
@@ -94,8 +98,8 @@ class Inputs:
 
     @cached_property
     def system_table(self) -> DataFrame:
-        return with_answer_features(self.system_rows, self.answers)
+        return unpack_sources(with_packed_features(self.system_rows, self.features))
 
     @cached_property
     def area_table(self) -> DataFrame:
-        return roll_up_to_areas(self.system_table, self.water_systems)
+        return roll_up_to_areas(self.system_rows, self.features, self.water_systems)
