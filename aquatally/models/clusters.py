@@ -64,9 +64,8 @@ def _starting_centres(points: DataFrame, num_clusters: int, num_starts: int) ->
     (name,) = points.columns
     picked = points.distinct().orderBy(F.xxhash64(name), name).take(num_starts * num_clusters)
     seeds = np.array([row[name] for row in picked]).reshape(-1, NUM_AXES)
-    if len(seeds) < num_clusters:
-        return seeds[np.newaxis]
-    return seeds[: len(seeds) - len(seeds) % num_clusters].reshape(-1, num_clusters, NUM_AXES)
+    random, size = np.random.default_rng(0), min(num_clusters, len(seeds))
+    return np.array([random.choice(seeds, size, replace=False) for _ in range(num_starts)])
 
 
 def _cluster_totals(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, ...]:

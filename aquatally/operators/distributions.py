@@ -24,9 +24,10 @@ SKETCH_PRECISION = 14
 def weighted_quantiles(summary: DataFrame, populations: DataFrame) -> DataFrame:
     """Per contaminant, the lowest system means that 50, 90 and 99% of people don't exceed."""
     keys, value = ["contaminant"], "mean_concentration"
+    systems = summary.dropna(subset=value).join(populations, "pwsid")
+    # The means become shuffle keys, and one that a retried task sums again could round otherwise.
     levels = (
-        summary.dropna(subset=value)
-        .join(populations, "pwsid")
+        materialize(systems.select(*keys, value, POPULATION))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("num_systems"), F.sum(POPULATION).alias(POPULATION))
     )

@@ -71,7 +71,7 @@ def detection_totals(located: DataFrame) -> DataFrame:
 
 
 def rank_by_detections(located: DataFrame) -> DataFrame:
-    """Rank the contaminants from the most detected; ties share a rank."""
+    """Rank the contaminants' totals, one row each, from the largest; ties share a rank."""
     rank = F.rank().over(Window.orderBy(F.desc("num_detections"))).cast("long")
     ranked = detection_totals(located).withColumn("detection_rank", rank)
     return ranked.orderBy("detection_rank", "contaminant")

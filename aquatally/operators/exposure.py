@@ -47,8 +47,9 @@ def _weighted_figures(rows: DataFrame, place: Sequence[str], *more_measures: Col
 def by_state_and_nation(system_rows: DataFrame, populations: DataFrame) -> DataFrame:
     """Weighted figures per state and for the nation, counting a system once in each."""
     weighted = system_rows.join(populations, "pwsid")
-    once_each = weighted.select(state_and_nation(), *SUMMARY_KEY, *_RATES, POPULATION).distinct()
-    return _weighted_figures(once_each, ["rollup_level", "state"])
+    rows = weighted.select(state_and_nation(), *SUMMARY_KEY, *_RATES, POPULATION)
+    place = ["rollup_level", "state"]
+    return _weighted_figures(rows.dropDuplicates([*place, *SUMMARY_KEY]), place)
 
 
 def by_apportioned_prefix(summary: DataFrame, zips: DataFrame, populations: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def rank_systems(system_table: DataFrame, populations: DataFrame, top: int = 10)
         system_table.where("num_detections > 0")
         .dropna(subset=["state", "max_concentration"])
         .select("state", *SUMMARY_KEY, *figures)
-        .distinct()
+        .dropDuplicates(["state", *SUMMARY_KEY])
         .withColumn("system_rank", F.row_number().over(highest_first))
         .where(F.col("system_rank") <= top)
     )

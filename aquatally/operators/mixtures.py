@@ -1,11 +1,13 @@
 """Whole samples: which contaminants they were tested for, and which turn up together.
 
-A sample may have any number of readings, but it is always reduced to its distinct contaminant
-names before the shuffle, so no array here is longer than the list of names.
+A sample may have any number of readings under any number of names. Each report first narrows the
+names to those that can appear in its result, and only these are gathered per sample.
 """
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.functions.aggregates import sum_or_zero
@@ -16,28 +18,20 @@ from aquatally.sources.schemas import SAMPLE_KEY
 from aquatally.workspace import materialize
 
 
-def sample_contents(readings: DataFrame) -> DataFrame:
-    """One row per sample with the sorted arrays of contaminants ``tested`` and ``detected``."""
-    found = F.when(is_detection(), F.col("contaminant"))
-    return (
-        readings.dropna(subset=SAMPLE_KEY)
-        .groupBy(*SAMPLE_KEY)
-        .agg(
-            F.sort_array(F.collect_set("contaminant")).alias("tested"),
-            F.sort_array(F.collect_set(found)).alias("detected"),
-        )
-    )
+def _names_where(condition: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(condition, F.col("contaminant"))))
 
 
 def find_panel_gaps(readings: DataFrame, contaminants: DataFrame) -> DataFrame:
     """One row per sample and lab method for which some monitored contaminant has no reading."""
-    panels = contaminants.groupBy("lab_method").agg(
-        F.sort_array(F.collect_set("contaminant")).alias("expected")
-    )
+    listed_names = _names_where(F.isnotnull("lab_method"))
+    panels = contaminants.groupBy("lab_method").agg(listed_names.alias("expected"))
     all_panels = panels.agg(F.collect_list(F.struct("lab_method", "expected"))).scalar()
     gaps = (
-        sample_contents(readings)
-        .select(*SAMPLE_KEY, "tested", all_panels.alias("panels"))
+        attach(readings.dropna(subset=SAMPLE_KEY), contaminants, ["contaminant"], "left")
+        .groupBy(*SAMPLE_KEY)
+        .agg(listed_names.alias("tested"))
+        .withColumn("panels", all_panels)
         .select(*SAMPLE_KEY, "tested", F.inline("panels"))
         .withColumn("lacking", F.array_except("expected", "tested"))
         .where(F.size("lacking") > 0)
@@ -81,17 +75,20 @@ def cooccurrence(readings: DataFrame) -> DataFrame:
     on the number of patterns, not of samples. A pattern then adds only to the pairs that are in
     the result: each name is looked up among the partners that it has been detected with.
     """
-    patterns = materialize(sample_contents(readings).groupBy("tested", "detected").count())
-    partners = (
-        patterns.select("detected")
-        .distinct()
-        .selectExpr("detected", "posexplode(detected) AS (place, contaminant_a)")
-        .withColumn("partner", F.expr("explode(slice(detected, place + 2, size(detected)))"))
-        .groupBy("contaminant_a")
-        .agg(F.collect_set("partner").alias("partners"))
+    sampled = readings.dropna(subset=[*SAMPLE_KEY, "contaminant"])
+    ever_detected = materialize(sampled.where(is_detection()).select("contaminant").distinct())
+    patterns = materialize(
+        attach(sampled, ever_detected, ["contaminant"], "left_semi")
+        .groupBy(*SAMPLE_KEY)
+        .agg(
+            _names_where(F.lit(True)).alias("tested"),
+            _names_where(is_detection()).alias("detected"),
+        )
+        .groupBy("tested", "detected")
+        .count()
     )
     names = patterns.withColumn("contaminant_a", F.explode("tested"))
-    pairs = attach(names, partners, ["contaminant_a"]).withColumn(
+    pairs = attach(names, _later_partners(patterns), ["contaminant_a"]).withColumn(
         "contaminant_b", F.explode(F.array_intersect("partners", "tested"))
     )
     found_a, found_b = (F.array_contains("detected", F.col(f"contaminant_{x}")) for x in "ab")
@@ -109,24 +106,47 @@ def cooccurrence(readings: DataFrame) -> DataFrame:
     )
 
 
+def _later_partners(patterns: DataFrame) -> DataFrame:
+    """For each name, the later names that it has been detected with."""
+    return (
+        patterns.select("detected")
+        .distinct()
+        .selectExpr("detected", "posexplode(detected) AS (place, contaminant_a)")
+        .withColumn("partner", F.expr("explode(slice(detected, place + 2, size(detected)))"))
+        .groupBy("contaminant_a")
+        .agg(F.collect_set("partner").alias("partners"))
+    )
+
+
 def frequent_sets(readings: DataFrame, min_percent: int = 1, min_samples: int = 2) -> DataFrame:
     """Every set of contaminants detected together in enough samples, found by parallel FP-growth.
 
     A set needs ``min_samples`` and ``min_percent`` of all samples, clean ones included.
     """
-    mixtures = materialize(sample_contents(readings).select("detected"))
-    # FP-growth needs a row and a support of at most 1; with fewer samples nothing is frequent.
-    num_samples = mixtures.count()
-    needed = max(min_samples, -(-num_samples * min_percent // 100))
-    if num_samples < needed:
-        found = mixtures.selectExpr("detected AS items", "0L AS freq").where("false")
-    else:
-        # The support is rounded up to a count, so aim between two counts to be safe from rounding.
-        search = FPGrowth(itemsCol="detected", minSupport=(needed - 0.5) / num_samples)
-        found = search.fit(mixtures).freqItemsets
-    return found.select(
+    sampled = readings.dropna(subset=SAMPLE_KEY)
+    num_samples = sampled.select(*SAMPLE_KEY).distinct().count()
+    needed = max(min_samples, math.ceil(num_samples * min_percent / 100))
+
+    found = sampled.where(is_detection()).select(*SAMPLE_KEY, "contaminant")
+    detections = materialize(found.dropna().distinct())
+    frequent = detections.groupBy("contaminant").count().where(F.col("count") >= needed)
+    mixtures = materialize(
+        attach(detections, frequent, ["contaminant"], "left_semi")
+        .groupBy(*SAMPLE_KEY)
+        .agg(F.collect_list("contaminant").alias("items"))
+        .select("items")
+    )
+    return _itemsets(mixtures, needed).select(
         F.array_join(F.sort_array("items"), " + ").alias("mixture"),
         F.size("items").cast("long").alias("num_contaminants"),
         F.col("freq").alias("num_samples"),
         F.try_divide("freq", F.lit(num_samples)).alias("support"),
     )
+
+
+def _itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
+    num_baskets = baskets.count()
+    if num_baskets == 0:
+        return baskets.withColumn("freq", F.lit(0).cast("long"))
+    # The support is rounded up to a count, so aim between two counts to be safe from rounding.
+    return FPGrowth(minSupport=(min_count - 0.5) / num_baskets).fit(baskets).freqItemsets

@@ -22,6 +22,7 @@ from aquatally.functions.values import parse_number, quarter_number
 from aquatally.operators.exposure import screening_levels
 from aquatally.operators.joins import attach
 from aquatally.sources.schemas import AREA_KEY, SAMPLE_KEY, SUMMARY_KEY
+from aquatally.workspace import materialize
 
 _SERIES_KEY = ("pwsid", "facility_id", "contaminant")
 _DAYS_PER_YEAR = 365.25
@@ -70,11 +71,19 @@ def annual_averages(readings: DataFrame, contaminants: DataFrame) -> DataFrame:
     return averaged.withColumn("above_level", above_level).drop("quarter", "screening_level")
 
 
+def _in_detected_series(readings: DataFrame, keys: Sequence[str], min_detections: int) -> DataFrame:
+    """Keep the series with enough detections to give a result. Most have none and are spared."""
+    counts = readings.where(is_detection()).dropna(subset=keys).groupBy(*keys).count()
+    series = materialize(counts.where(F.col("count") >= min_detections).drop("count"))
+    return attach(readings, series, keys, "left_semi")
+
+
 def find_streaks(readings: DataFrame, min_dates: int = 2) -> DataFrame:
     """Runs of consecutive sampling days on which a facility had a detection of a contaminant."""
     days = (
-        readings.withColumn("day", collection_day())
-        .dropna(subset=[*_SERIES_KEY, "day"])
+        _in_detected_series(readings, _SERIES_KEY, min_dates)
+        .withColumn("day", collection_day())
+        .dropna(subset="day")
         .groupBy(*_SERIES_KEY, "day")
         .agg(F.bool_or(is_detection()).alias("positive"), F.max(detected_value()).alias("peak"))
     )
@@ -105,9 +114,9 @@ def fit_trends(readings: DataFrame, min_days: int = 4, min_span_days: int = 180)
     changing reporting limit alone does not pass for a trend, and must span ``min_span_days``.
     """
     days = (
-        readings.withColumns({"day": collection_day(), "level": concentration()})
-        .where("level > 0")
-        .dropna(subset=[*SUMMARY_KEY, "day"])
+        _in_detected_series(readings, SUMMARY_KEY, min_days)
+        .withColumns({"day": collection_day(), "level": concentration()})
+        .where("day IS NOT NULL AND level > 0")
         .groupBy(*SUMMARY_KEY, "day")
         .agg(F.log(F.avg("level")).alias("log"), F.bool_or(is_detection()).alias("positive"))
     )
@@ -152,7 +161,7 @@ def compare_around_treatment(readings: DataFrame, answers: DataFrame) -> DataFra
     """Mean concentrations before and from the first sample that a system declared as treated."""
     dated = readings.withColumn("day", collection_day()).dropna(subset=[*SUMMARY_KEY, "day"])
     treated = answers.where(declares_treatment()).select(*SAMPLE_KEY).dropna().distinct()
-    starts = (
+    starts = materialize(
         dated.groupBy(*SAMPLE_KEY)
         .agg(F.min("day").alias("day"))
         .join(treated, list(SAMPLE_KEY))

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aquatally.operators.distributions import reverse_kaplan_meier, weighted_quantiles
 from aquatally.operators.joins import attach
+from aquatally.operators.mixtures import cooccurrence, find_panel_gaps, frequent_sets
 from aquatally.operators.networks import find_networks, propagate_states, spread_detection_rates
 from aquatally.operators.ordering import BLOCK, exact_quantiles, ranked_values
 from aquatally.operators.validation import find_outliers
@@ -102,6 +104,17 @@ def test_states_and_rates_travel_along_a_chain(make_inputs):
     assert_same_rows(rates, reached + [(f"S{hop}", False, None, None) for hop in range(11, 19)])
 
 
+def test_a_sample_with_very_many_stray_names_changes_no_mixture(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    sample = inputs.readings.dropna(subset=["pwsid", "sample_id"]).orderBy("seq").limit(1)
+    strays = sample.withColumn("contaminant", F.expr("explode(sequence(1, 50000))")).withColumns(
+        {"contaminant": F.col("contaminant").cast("string"), "analytical_results_sign": F.lit("<")}
+    )
+    gaps = partial(find_panel_gaps, contaminants=inputs.contaminants)
+    for report in (cooccurrence, frequent_sets, gaps):
+        assert_same_rows(report(inputs.readings.union(strays)), report(inputs.readings))
+
+
 def test_the_area_table_needs_no_python_no_cross_join_and_no_free_text(spark, sample_dir):
     plan = plan_of(Inputs(spark, sample_dir).area_table)
     for costly in ("Python", "Cartesian", "NestedLoop", "SinglePartition", "remark", "other_text"):
