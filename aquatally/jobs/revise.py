@@ -46,8 +46,8 @@ class RevisionLedger:
 
     def record(self, revisions: DataFrame) -> None:
         """Take in a batch. Doing so again, or after a stop, leaves the same rows."""
-        judged = revisions.withColumn("reason", rejection_reason())
-        self.quarantine.commit(judged.dropna(subset="reason").distinct())
+        marked = revisions.withColumn("reason", rejection_reason())
+        self.quarantine.commit(marked.dropna(subset="reason").distinct())
         self.in_force.commit(superseding_revisions(revisions, self.in_force.read()))
 
 

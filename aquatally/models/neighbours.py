@@ -22,6 +22,9 @@ from aquatally.workspace import materialize
 # The most systems that one cell, and so one comparison in a task, may hold.
 MAX_CELL_SIZE = 1_024
 
+# A task compares a cell with about this many times as many systems from other cells, at most.
+_VISITORS_PER_MEMBER = 4
+
 # A cell is cut across its widest axis, at these multiples of the deviation from the mean.
 _CUTS = (-0.67, 0.0, 0.67)
 
@@ -71,7 +74,9 @@ def _search(points: DataFrame, num_neighbours: int, max_cell_size: int) -> DataF
         "pwsid", "profile", "cell AS home", "least(radius, worst) AS radius"
     )
     visits = _cells_in_reach(seekers.where("radius > 0"), levels).where("cell <> home")
-    return at_home.union(_compare_within_cells(visits.drop("home"), placed, num_neighbours))
+    visits = materialize(_near_members(visits, placed))
+    visitors, hosts = _split_crowds(visits, placed, _VISITORS_PER_MEMBER * max_cell_size)
+    return at_home.union(_compare_within_cells(visitors, hosts, num_neighbours))
 
 
 def _compare_within_cells(seekers: DataFrame, placed: DataFrame, num_neighbours: int) -> DataFrame:
@@ -146,6 +151,37 @@ def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFram
     return visits.drop("squares")
 
 
+def _near_members(visits: DataFrame, placed: DataFrame) -> DataFrame:
+    """Drop the visits to empty cells, and to cells whose members' bounding box is out of reach."""
+    boxes = placed.groupBy("cell").agg(
+        each_axis("min(profile[{axis}])").alias("low"),
+        each_axis("max(profile[{axis}])").alias("high"),
+    )
+    gap = "greatest(low[{axis}] - profile[{axis}], profile[{axis}] - high[{axis}], 0)"
+    return (
+        attach(visits, boxes, ["cell"])
+        .withColumn("squares", each_axis(f"pow({gap}, 2)"))
+        .where(F.sqrt(vector_sum("squares")) <= F.col("radius"))
+        .select(*placed.columns)
+    )
+
+
+def _split_crowds(
+    visits: DataFrame, placed: DataFrame, max_visitors: int
+) -> tuple[DataFrame, DataFrame]:
+    """Salt the cells: one with too many visitors deals them out to several copies of itself."""
+    crowds = visits.groupBy("cell").agg(F.ceil(F.count("*") / max_visitors).alias("copies"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        dealt = attach(rows, crowds, ["cell"]).withColumn("salt", F.expr(salt))
+        return dealt.withColumn("cell", F.concat_ws("/", "cell", "salt")).select(*rows.columns)
+
+    return (
+        salted(visits, "pmod(xxhash64(pwsid), copies)"),
+        salted(placed, "explode(sequence(0, copies - 1))"),
+    )
+
+
 def _nearest(seekers: pa.RecordBatch, members: pa.Table, num_neighbours: int) -> pa.Table:
     """Each seeker's nearest members within its radius, itself excepted; ties go to the first."""
     squares = squared_distances(to_numpy(seekers["profile"]), to_numpy(members["profile"]))

@@ -34,7 +34,7 @@ def log_profiles(readings: DataFrame) -> DataFrame:
         .withColumn("concentration", concentration())
         .groupBy("pwsid")
         .agg(
-            each_axis(f"IF({mean} > 0, {mean}, NULL)").alias("means"),
+            each_axis(f"IF({mean} > 0 AND {mean} < double('inf'), {mean}, NULL)").alias("means"),
             F.bool_or(is_detection()).alias("has_detection"),
         )
         .withColumn("profile", each_axis("ln(means[{axis}])"))

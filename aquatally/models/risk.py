@@ -1,4 +1,4 @@
-"""How likely a system is to have a detection, judged from its registry entry and its answers."""
+"""How likely a system is to have a detection, going by its registry entry and its answers."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame

@@ -74,8 +74,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.when(F.size("fields") > F.col("width"), "too_long"),
         F.when(bad_limit | bad_value, "bad_number"),
     )
-    judged = texts.select("file_name", *columns, "record", "refusal", reason.alias("reason"))
-    return judged.withColumns({column: parse_number(column) for column in _NUMBER_COLUMNS})
+    marked = texts.select("file_name", *columns, "record", "refusal", reason.alias("reason"))
+    return marked.withColumns({column: parse_number(column) for column in _NUMBER_COLUMNS})
 
 
 def _split_fields(record: Column) -> Column:

@@ -8,7 +8,7 @@ from aquatally.operators.exclusions import STANDARD_RULES, STRICT_RULES, Rules
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import AREA_KEY, SYSTEM_KEY
-from aquatally.workspace import materialize, new_folder
+from aquatally.workspace import materialize, new_folder, output_folder
 
 
 def clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def published_area_preview(
 
 def imputed_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every reading with its imputed concentration and a detection flag."""
-    path = f"{output or new_folder(spark, 'imputed')}/imputed_readings"
+    path = output_folder(spark, output, "imputed_readings")
     return write_table(summaries.impute(Inputs(spark, data_dir).readings), path)
 
 
@@ -92,7 +92,7 @@ def filter_low_detection(
 ) -> DataFrame:
     """Flag the located rows of contaminants with 1,000 detections or more, and store those."""
     flagged = exclusions.flag_often_detected(materialize(Inputs(spark, data_dir).located))
-    write_table(flagged.where("kept"), f"{output or new_folder(spark, 'kept')}/often_detected")
+    write_table(flagged.where("kept"), output_folder(spark, output, "often_detected"))
     return flagged
 
 

@@ -7,7 +7,7 @@ from aquatally.operators.registry import validity_periods
 from aquatally.operators.revisions import compare_area_tables
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
-from aquatally.workspace import new_folder, run_together
+from aquatally.workspace import output_folder, run_together
 
 
 def merge_reading_revisions(
@@ -15,7 +15,7 @@ def merge_reading_revisions(
 ) -> DataFrame:
     """Merge the labs' corrections, additions and withdrawals into the stored readings."""
     inputs = Inputs(spark, data_dir)
-    store = ReadingStore(spark, f"{output or new_folder(spark, 'merged')}/reading_store")
+    store = ReadingStore(spark, output_folder(spark, output, "reading_store"))
     revisions = inputs.table("reading_revisions")
     run_together(spark, lambda: store.load(inputs.readings), lambda: store.merge(revisions))
     return store.read()
@@ -24,7 +24,7 @@ def merge_reading_revisions(
 def refresh_area_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored area table up to date with the revisions; show it before and after."""
     inputs = Inputs(spark, data_dir)
-    folder = f"{output or new_folder(spark, 'refreshed')}/area_store"
+    folder = output_folder(spark, output, "area_store")
     store = AreaStore(
         folder, inputs.readings, inputs.service_zips, inputs.answers, inputs.water_systems
     )
@@ -35,4 +35,4 @@ def refresh_area_table(spark: SparkSession, data_dir: str, output: str | None =
 def registry_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the periods in which each system's population, source and connections were valid."""
     periods = validity_periods(Inputs(spark, data_dir).table("registry_filings"))
-    return write_table(periods, f"{output or new_folder(spark, 'history')}/registry_history")
+    return write_table(periods, output_folder(spark, output, "registry_history"))

@@ -8,13 +8,13 @@ from aquatally.operators import answers, audits, lab_files, mixtures, profiling,
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
 from aquatally.sources.tables import read_raw_table
-from aquatally.workspace import new_folder
+from aquatally.workspace import output_folder
 
 
 def load_lab_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered lab files into typed readings, and quarantine what cannot be loaded."""
     outcomes = lab_files.sort_out_records(Inputs(spark, data_dir).table("lab_files"))
-    path = f"{output or new_folder(spark, 'loaded')}/lab_records"
+    path = output_folder(spark, output, "lab_records")
     return lab_files.accepted_records(write_table(outcomes, path, partition_by=["outcome"]))
 
 
@@ -32,7 +32,7 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each reading as passed or quarantined, in one write, and list the rules broken."""
     inputs = Inputs(spark, data_dir)
-    path = f"{output or new_folder(spark, 'validated')}/checked_readings"
+    path = output_folder(spark, output, "checked_readings")
     checked = validation.check_rules(inputs.readings, inputs.contaminants)
     failed = write_table(checked, path, partition_by=["outcome"]).where("outcome = 'quarantined'")
     rule_name = F.explode("broken_rules").alias("rule_name")

@@ -1,11 +1,9 @@
 """Backfills: each streaming job run over a whole stored table, in several batches.
 
-To follow a landing folder instead, give the same jobs a stream from
-:func:`aquatally.streaming.sources.read_stream` and a folder of their own.
+Given the same ``output`` folder again, a backfill that was stopped goes on where it was. To follow
+a landing folder instead, give the jobs a stream from :mod:`aquatally.streaming.sources`.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aquatally.plans.inputs import Inputs
@@ -13,56 +11,75 @@ from aquatally.streaming.alerts import DetectionsDespiteTreatmentJob, Exceedance
 from aquatally.streaming.intake import DistinctReadingsJob, LabFileIntakeJob
 from aquatally.streaming.sources import Replay
 from aquatally.streaming.totals import AreaExposureJob, MonthlyDetectionsJob, SampleSummaryJob
-from aquatally.workspace import new_folder, run_together
+from aquatally.workspace import output_folder, run_together
 
 
-def stream_lab_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lab_file_intake(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load each distinct lab file once as it lands, and total what was loaded per system."""
-    files = Replay.of(spark, data_dir, "lab_files").stream()
-    return LabFileIntakeJob(files, new_folder(spark, "intake")).catch_up()
+    folder = output_folder(spark, output, "lab_file_intake")
+    files = Replay.of(spark, data_dir, "lab_files", folder)
+    return LabFileIntakeJob(files.stream(), folder).catch_up(files.useful_partitions)
 
 
-def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pass each reading on once as it arrives, dropping the copies that labs send again."""
-    readings = Replay.of(spark, data_dir, "readings").stream()
-    return DistinctReadingsJob(readings, new_folder(spark, "distinct")).catch_up()
+    folder = output_folder(spark, output, "distinct_readings")
+    readings = Replay.of(spark, data_dir, "readings", folder)
+    return DistinctReadingsJob(readings.stream(), folder).catch_up(readings.useful_partitions)
 
 
-def stream_sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sample_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the summary per system and contaminant current as readings arrive."""
-    readings = Replay.of(spark, data_dir, "readings").stream()
-    return SampleSummaryJob(readings, new_folder(spark, "summary")).catch_up()
+    folder = output_folder(spark, output, "sample_summary")
+    readings = Replay.of(spark, data_dir, "readings", folder)
+    return SampleSummaryJob(readings.stream(), folder).catch_up(readings.useful_partitions)
 
 
-def stream_area_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_exposure(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep population-weighted concentrations per ZIP prefix current as readings arrive."""
-    readings, inputs = Replay.of(spark, data_dir, "readings").stream(), Inputs(spark, data_dir)
-    folder = new_folder(spark, "exposure")
-    return AreaExposureJob(readings, inputs.prefixes, inputs.populations, folder).catch_up()
+    folder, inputs = output_folder(spark, output, "area_exposure"), Inputs(spark, data_dir)
+    readings = Replay.of(spark, data_dir, "readings", folder)
+    job = AreaExposureJob(readings.stream(), inputs.prefixes, inputs.populations, folder)
+    return job.catch_up(readings.useful_partitions)
 
 
-def stream_monthly_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count detections per collection month, setting results aside that come 90 days too late."""
-    readings = Replay.of(spark, data_dir, "readings").stream()
-    return MonthlyDetectionsJob(readings, new_folder(spark, "monthly")).catch_up()
+def stream_monthly_detections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Count detections per collection month, and set aside results that come after it closes."""
+    folder = output_folder(spark, output, "monthly_detections")
+    readings = Replay.of(spark, data_dir, "readings", folder)
+    return MonthlyDetectionsJob(readings.stream(), folder).catch_up(readings.useful_partitions)
 
 
-def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_exceedance_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raise an alert when a reading exceeds a screening level; a second sample confirms it."""
-    readings = Replay.of(spark, data_dir, "readings").stream()
-    contaminants = Inputs(spark, data_dir).contaminants
-    return ExceedanceAlertJob(readings, contaminants, new_folder(spark, "alerts")).catch_up()
+    folder = output_folder(spark, output, "exceedance_alerts")
+    readings = Replay.of(spark, data_dir, "readings", folder)
+    job = ExceedanceAlertJob(readings.stream(), Inputs(spark, data_dir).contaminants, folder)
+    return job.catch_up(readings.useful_partitions)
 
 
-def stream_detections_despite_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detections_despite_treatment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Match arriving detections with arriving answers that declare their sample as treated."""
-
-    def replay(name: str) -> tuple[DataFrame, timedelta]:
-        history = Replay.of(spark, data_dir, name)
-        return history.stream(), history.disorder()
-
-    (readings, reading_lag), (answers, answer_lag) = run_together(
-        spark, lambda: replay("readings"), lambda: replay("survey_answers")
+    folder = output_folder(spark, output, "detections_despite_treatment")
+    readings, answers = run_together(
+        spark,
+        lambda: Replay.of(spark, data_dir, "readings", folder),
+        lambda: Replay.of(spark, data_dir, "survey_answers", folder),
     )
-    folder, max_disorder = new_folder(spark, "treated"), max(reading_lag, answer_lag)
-    return DetectionsDespiteTreatmentJob(readings, answers, folder, max_disorder).catch_up()
+    disorder = max(run_together(spark, readings.disorder, answers.disorder))
+    job = DetectionsDespiteTreatmentJob(readings.stream(), answers.stream(), folder, disorder)
+    return job.catch_up(readings.useful_partitions)

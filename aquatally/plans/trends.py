@@ -29,7 +29,7 @@ def concentration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long results take to arrive, to judge when a period's figures are final."""
+    """Measure how long results take to arrive, to tell when a period's figures are final."""
     return trends.delays_by_state(Inputs(spark, data_dir).readings)
 
 

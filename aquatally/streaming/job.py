@@ -1,7 +1,9 @@
 """What all streaming jobs share: a folder, checkpoints, and sinks that take each row once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,9 @@ from pyspark.sql.types import StructType
 from aquatally.sources import folders
 from aquatally.sources.versioned import VersionedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
+
 
 class StreamingJob(ABC):
     """Streaming queries that keep the tables in one folder current.
@@ -38,9 +43,14 @@ class StreamingJob(ABC):
             for name, writer in self.writers().items()
         ]
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived so far, stop, and return the result."""
-        queries = self.start(availableNow=True)
+    def catch_up(self, max_state_partitions: int | None = None) -> DataFrame:
+        """Process everything that has arrived so far, stop, and return the result.
+
+        A job's first run fixes the number of its state partitions for good, at the session's
+        shuffle partitions. Each is saved in every batch, so a small job is faster with fewer.
+        """
+        with _shuffle_partitions_at_most(self.spark, max_state_partitions):
+            queries = self.start(availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -54,6 +64,18 @@ class StreamingJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
 
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back at once."""
+    with _settings_lock:
+        configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, limit or configured))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 class AppendedRows:
     """A Parquet table that receives every row of a stream exactly once."""
 

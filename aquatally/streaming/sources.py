@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from aquatally.sources import folders
+from aquatally.sources.outputs import replacing
 from aquatally.sources.schemas import LAB_FILES, TABLES
 from aquatally.sources.tables import null_missing, read_raw_table, table_path
-from aquatally.workspace import new_folder
 
-# A replayed table is not cut into files smaller than this, unless it has too few rows for that.
-_MIN_ROWS_PER_FILE = 25_000
+# Fewer rows than this are not worth a file or a state partition of their own.
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def read_stream(
@@ -34,7 +35,8 @@ def read_loose_lab_files(
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limit)
+    # By default Spark skips a file that lands with a timestamp a week older than the newest.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 @dataclass(frozen=True)
@@ -45,20 +47,31 @@ class Replay:
     landing_dir: str
     name: str
     files_per_batch: int
+    useful_partitions: int
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, name: str, num_batches: int = 3) -> "Replay":
-        """Use the table's own files if it has enough, and otherwise a copy cut into more."""
-        table = read_raw_table(spark, data_dir, name)
-        landing_dir = table_path(data_dir, name)
+    def of(
+        cls, spark: SparkSession, data_dir: str, name: str, folder: str, num_batches: int = 3
+    ) -> "Replay":
+        """Use the table's own files if it has enough, or else a copy in ``folder`` with more.
+
+        The copy is made only once, since a job that resumes recognises files by their names.
+        """
+        table, landing_dir = read_raw_table(spark, data_dir, name), table_path(data_dir, name)
+        num_rows, num_cores = table.count(), spark.sparkContext.defaultParallelism
         if len(table.inputFiles()) < max(num_batches, 2):
-            batch_rows = ceil(table.count() / num_batches)
-            parts = min(batch_rows // _MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
-            landing_dir = new_folder(spark, f"landing-{name}")
-            writer = table.write.option("maxRecordsPerFile", ceil(batch_rows / max(parts, 1)))
-            writer.parquet(landing_dir)
+            batch_rows = ceil(num_rows / num_batches)
+            parts = max(min(batch_rows // _MIN_ROWS_PER_TASK, num_cores), 1)
+            landing_dir = f"{folder}/landing/{name}"
+            _copy_once(table, landing_dir, rows_per_file=ceil(batch_rows / parts))
         num_files = len(spark.read.schema(TABLES[name]).parquet(landing_dir).inputFiles())
-        return cls(spark, landing_dir, name, max(ceil(num_files / num_batches), 1))
+        return cls(
+            spark,
+            landing_dir,
+            name,
+            files_per_batch=max(ceil(num_files / num_batches), 1),
+            useful_partitions=max(num_rows // _MIN_ROWS_PER_TASK, num_cores),
+        )
 
     def stream(self) -> DataFrame:
         """The table's rows as a stream of several batches."""
@@ -75,3 +88,10 @@ class Replay:
         )
         lag = F.max("last").over(Window.orderBy("landed")) - F.col("first")
         return files.select(lag.alias("lag")).agg(F.max("lag")).first()[0] or timedelta(0)
+
+
+def _copy_once(table: DataFrame, path: str, rows_per_file: int) -> None:
+    marker = f"{path}/_complete"
+    if not folders.exists(table.sparkSession, marker):
+        replacing(table, path).option("maxRecordsPerFile", rows_per_file).parquet(path)
+        folders.create_empty_file(table.sparkSession, marker)

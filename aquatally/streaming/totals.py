@@ -94,8 +94,8 @@ class MonthlyDetectionsJob(StreamingJob):
             F.count_if(is_late).alias("num_late"),
         )
         self.months = self.table("months", self._counts.schema, self._KEY)
-        judged = dated.select(*readings.columns, reason.alias("reason"))
-        self.set_aside = AppendedRows(judged.dropna(subset="reason"), f"{folder}/set_aside")
+        marked = dated.select(*readings.columns, reason.alias("reason"))
+        self.set_aside = AppendedRows(marked.dropna(subset="reason"), f"{folder}/set_aside")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {

@@ -45,6 +45,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Return the subfolder ``name`` of ``output``, or without one a path in the scratch folder."""
+    return f"{output}/{name}" if output else new_folder(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors.
 

@@ -75,7 +75,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(params=["large_dir", "sample_dir", "odd_dir", "empty_dir"])
 def any_dir(request) -> str:
-    """The same, and tables large enough to judge the accuracy of estimates."""
+    """The same, and tables large enough to measure the accuracy of estimates."""
     return request.getfixturevalue(request.param)
 
 

@@ -69,6 +69,14 @@ def test_a_round_trip_loses_nothing(spark, tmp_path, read):
     assert_same_rows(read(spark, str(tmp_path / "table"), SCHEMA), rows, rel=0)
 
 
+def test_a_file_that_is_split_reads_like_one_that_is_not(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    rows = [(text, 1.0) for text in AWKWARD_TEXTS if "\n" not in text]
+    with open(tmp_path / "results.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([SCHEMA.names, *rows])
+    assert_same_rows(read_delimited(spark, str(tmp_path), SCHEMA, split_above_bytes=1), rows)
+
+
 def test_published_markers_are_null_except_in_keys(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("zip3,units,mrl\nn/a,n/a,NA\n006,,NaN\n")
     rows = read_published(spark, str(tmp_path), subset(AREA_TABLE, "zip3", "units", "mrl"))

@@ -54,7 +54,7 @@ def test_neighbours_stay_exact_across_many_cells_with_copies_and_outliers(spark,
     profiles = {f"S{number}": point for number, point in enumerate(points)}
     rows = [(pwsid, point.tolist()) for pwsid, point in profiles.items()]
     table = spark.createDataFrame(rows, "pwsid string, profile array<double>")
-    assert_true_neighbours(rows_of(nearest_systems(table, max_cell_size=100)), profiles)
+    assert_true_neighbours(rows_of(nearest_systems(table, max_cell_size=30)), profiles)
 
 
 def test_principal_components(spark, data_dir):

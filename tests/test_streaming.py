@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from aquatally.plans import streams_sql
 from aquatally.plans.inputs import Inputs
+from aquatally.plans.streams import stream_sample_summary
 from aquatally.sources.tables import table_path
 from aquatally.streaming.alerts import DetectionsDespiteTreatmentJob, ExceedanceAlertJob
 from aquatally.streaming.intake import DistinctReadingsJob, LabFileIntakeJob
@@ -126,7 +127,7 @@ def test_one_stream_may_run_years_ahead_and_old_state_is_dropped(spark, tmp_path
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) > 0
 
 
-def test_loose_lab_files_are_loaded_once_across_a_stop(spark, tmp_path):
+def test_loose_lab_files_however_old_are_loaded_once_across_a_stop(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     header = "State,PWSID,CollectionDate,Contaminant,MRL,Units,AnalyticalResultsSign,"
@@ -141,6 +142,7 @@ def test_loose_lab_files_are_loaded_once_across_a_stop(spark, tmp_path):
     (landing / "again.csv").write_text(body, newline="")
     (landing / "second.csv").write_text(body.replace(",5", ",7"), newline="")
     (landing / "other.csv").write_text("some,other,header")
+    os.utime(landing / "second.csv", (1, 1))
     with stopping_before_commit("totals"), pytest.raises(StreamingQueryException):
         job().catch_up()
 
@@ -157,13 +159,24 @@ def test_loose_lab_files_are_loaded_once_across_a_stop(spark, tmp_path):
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, odd_dir, tmp_path):
-    job = SampleSummaryJob(Replay.of(spark, odd_dir, "readings").stream(), str(tmp_path))
-    (query,) = job.start(availableNow=True)
+    replay = Replay.of(spark, odd_dir, "readings", str(tmp_path))
+    (query,) = SampleSummaryJob(replay.stream(), str(tmp_path)).start(availableNow=True)
     query.awaitTermination()
     sizes = [batch.numInputRows for batch in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(stored_rows(odd_dir, "readings"))
 
 
+def test_a_backfill_resumes_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    with stopping_before_commit("summaries"), pytest.raises(StreamingQueryException):
+        stream_sample_summary(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        result = stream_sample_summary(spark, odd_dir, str(tmp_path))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert not list(tmp_path.glob("*/checkpoints/*/state/0/1999"))
+    assert_matches_sql(result, odd_dir, streams_sql.STREAM_SAMPLE_SUMMARY_SQL)
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
     table = Path(table_path(str(tmp_path), "readings"))
     table.mkdir()
@@ -171,6 +184,6 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
         rows = [reading("A", "PFOA", received_at=ARRIVAL + timedelta(days=day)) for day in days]
         write_rows(table / f"{number}.parquet", "readings", rows)
         os.utime(table / f"{number}.parquet", (number + 1, number + 1))
-    replay = Replay.of(spark, str(tmp_path), "readings")
+    replay = Replay.of(spark, str(tmp_path), "readings", str(tmp_path / "unused"))
     assert replay.landing_dir == str(table)
     assert replay.disorder() == timedelta(days=13)
