@@ -55,10 +55,10 @@ def text_or_null(name: str) -> Column:
     return F.expr(text_or_null_sql(name))
 
 
-def finite_or_null(number: Column) -> Column:
-    """A double with NaN and the infinities turned into null."""
+def finite_or_null_sql(name: str) -> str:
+    """The SQL for a double column with NaN and the infinities turned into null."""
     # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.when(F.abs(number) < float("inf"), number)
+    return f"CASE WHEN abs({quoted(name)}) < double('inf') THEN {quoted(name)} END"
 
 
 def parse_number(name: str) -> Column:
@@ -66,8 +66,9 @@ def parse_number(name: str) -> Column:
 
     A bare cast is too lenient: it accepts ``12d``, ``0x1p3`` and ``NaN``.
     """
-    text = F.col(name)
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    number = f"try_cast({quoted(name)} AS DOUBLE)"
+    readable = f"{quoted(name)} RLIKE {sql_text(_NUMBER)} AND abs({number}) < double('inf')"
+    return F.expr(f"CASE WHEN {readable} THEN {number} END")
 
 
 def parse_date(name: str) -> Column:

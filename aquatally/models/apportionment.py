@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aquatally.functions.aggregates import POPULATION, weighted_mean
 from aquatally.functions.readings import detected_value
-from aquatally.models.profiles import NUM_AXES, each_axis, on_axes, vector_sum
+from aquatally.models.profiles import NUM_AXES, each_axis, on_axes, sum_over_axes
 from aquatally.models.vectors import map_rows, sum_over_rows
 from aquatally.operators.answers import packed_features
 from aquatally.vocabulary import COMMON_CONTAMINANTS, SOURCE_CODES
@@ -73,7 +73,7 @@ def detected_amounts(readings: DataFrame) -> DataFrame:
         .withColumn("amount", F.greatest(detected_value(), F.lit(0.0)))
         .groupBy("pwsid")
         .agg(each_axis("coalesce(avg(IF(axis = {axis}, amount, NULL)), 0)").alias("amounts"))
-        .withColumn("total", vector_sum("amounts"))
+        .withColumn("total", sum_over_axes("amounts[{axis}]"))
     )
 
 

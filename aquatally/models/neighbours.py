@@ -6,15 +6,13 @@ be, and it is then sent to just those other cells that reach within this distanc
 its parent's with one more digit, and that of the whole space is empty.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquatally.models.profiles import each_axis, vector_sum
+from aquatally.models.profiles import each_axis, sum_over_axes
 from aquatally.models.vectors import squared_distances, to_numpy
 from aquatally.operators.joins import attach
 from aquatally.workspace import materialize
@@ -31,8 +29,10 @@ _CUTS = (-0.67, 0.0, 0.67)
 # Profiles are snapped to this grid, so that those which differ only by rounding become equal.
 _GRID = 2.0**-36
 
+# Distances are computed for this many systems at a time, so that they stay in the CPU's cache.
+_CHUNK_SIZE = 64
+
 _CANDIDATES = pa.schema({"pwsid": "string", "neighbour_pwsid": "string", "distance": "double"})
-_SEEKERS_PER_CHUNK = 256
 
 
 def nearest_systems(
@@ -64,56 +64,38 @@ def nearest_systems(
 
 def _search(points: DataFrame, num_neighbours: int, max_cell_size: int) -> DataFrame:
     """Candidates for each point, among which are its true nearest neighbours."""
-    placed, levels = _place_in_cells(points, max_cell_size)
+    placed, depth = _place_in_cells(points, max_cell_size)
     at_home = _compare_within_cells(placed, placed, num_neighbours)
-    if not levels:
+    if depth == 0:
         return at_home
     at_home = materialize(at_home)
     worst = F.when(F.count("*") == num_neighbours, F.max("distance")).alias("worst")
     seekers = placed.join(at_home.groupBy("pwsid").agg(worst), "pwsid", "left").selectExpr(
         "pwsid", "profile", "cell AS home", "least(radius, worst) AS radius"
     )
-    visits = _cells_in_reach(seekers.where("radius > 0"), levels).where("cell <> home")
-    visits = materialize(_near_members(visits, placed))
+    visits = _other_cells_in_reach(seekers.where("radius > 0"), placed, depth)
     visitors, hosts = _split_crowds(visits, placed, _VISITORS_PER_MEMBER * max_cell_size)
     return at_home.union(_compare_within_cells(visitors, hosts, num_neighbours))
 
 
-def _compare_within_cells(seekers: DataFrame, placed: DataFrame, num_neighbours: int) -> DataFrame:
-    """For each seeker, the nearest others that are placed in the cell which it is sent to."""
-
-    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("pwsid")
-        chunks = visitors.to_batches(_SEEKERS_PER_CHUNK) if len(residents) else []
-        found = [_nearest(chunk, residents, num_neighbours) for chunk in filter(len, chunks)]
-        return pa.concat_tables([_CANDIDATES.empty_table(), *found])
-
-    # A cogroup cannot tell two uses of one table apart unless their columns are new.
-    members = placed.selectExpr("cell AS cell", "pwsid AS pwsid", "profile AS profile")
-    cells = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
-    return cells.applyInArrow(compare, "pwsid string, neighbour_pwsid string, distance double")
-
-
-def _place_in_cells(points: DataFrame, max_cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point a ``cell`` and a first ``radius``, and return the splits of each level.
+def _place_in_cells(points: DataFrame, max_cell_size: int) -> tuple[DataFrame, int]:
+    """Give each point a ``cell`` and a first ``radius``, and count the levels of splits.
 
     At least half of a split cell lies within the root of twice the mean squared distance from any
     point. That radius serves the points whose own cell turns out to hold too few others.
     """
-    placed = points.withColumn("radius", F.lit(float("inf")))
-    levels = []
+    part = " + ".join(f"int(profile[axis] > cuts[{cut}])" for cut in range(len(_CUTS)))
+    mean_square = sum_over_axes("pow(profile[{axis}] - means[{axis}], 2) + variances[{axis}]")
+    placed, depth = points.withColumn("radius", F.lit(float("inf"))), 0
     while not (splits := materialize(_split_large_cells(placed, max_cell_size))).isEmpty():
-        levels.append(splits)
-        part = " + ".join(f"int(profile[axis] > cuts[{cut}])" for cut in range(len(_CUTS)))
-        squares = each_axis("pow(profile[{axis}] - means[{axis}], 2) + variances[{axis}]")
-        moved = attach(placed, splits, ["cell"], "left").withColumn("squares", squares).select(
+        moved = attach(placed, splits, ["cell"], "left").select(
             "pwsid",
             "profile",
             F.expr(f"concat_ws('', cell, string({part}))").alias("cell"),
-            F.least("radius", F.sqrt(2 * vector_sum("squares"))).alias("radius"),
+            F.least("radius", F.sqrt(2 * mean_square)).alias("radius"),
         )
-        placed = materialize(moved)
-    return placed, levels
+        placed, depth = materialize(moved), depth + 1
+    return placed, depth
 
 
 def _split_large_cells(placed: DataFrame, max_cell_size: int) -> DataFrame:
@@ -130,47 +112,35 @@ def _split_large_cells(placed: DataFrame, max_cell_size: int) -> DataFrame:
     )
 
 
-def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Walk down the splits, following each part that lies within a seeker's radius."""
-    whole_space = F.substring("home", 1, 0)
-    visits = seekers.withColumns({"cell": whole_space, "squares": each_axis("0D")})
-    parts = F.expr(f"explode_outer(IF(axis IS NULL, NULL, sequence(0, {len(_CUTS)})))")
-    position = F.get("profile", "axis")
-    lower_edge, upper_edge = F.get("cuts", F.col("part") - 1), F.get("cuts", "part")
-    gap = F.greatest(lower_edge - position, position - upper_edge, F.lit(0))
-    squares = each_axis("greatest(squares[{axis}], IF(axis = {axis}, gap * gap, 0))")
-    for splits in levels:
-        visits = (
-            attach(visits, splits.select("cell", "axis", "cuts"), ["cell"], "left")
-            .withColumn("part", parts)
-            .withColumn("gap", gap)
-            .withColumns({"cell": F.expr("concat_ws('', cell, string(part))"), "squares": squares})
-            .where(F.sqrt(vector_sum("squares")) <= F.col("radius"))
-            .drop("axis", "cuts", "part", "gap")
-        )
-    return visits.drop("squares")
-
+def _other_cells_in_reach(seekers: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
+    """Walk down from the whole space into each part whose members' bounding box is in reach.
 
-def _near_members(visits: DataFrame, placed: DataFrame) -> DataFrame:
-    """Drop the visits to empty cells, and to cells whose members' bounding box is out of reach."""
-    boxes = placed.groupBy("cell").agg(
-        each_axis("min(profile[{axis}])").alias("low"),
-        each_axis("max(profile[{axis}])").alias("high"),
+    Each level is stored. Fused into one stage, their code grows too long for the JVM to compile.
+    """
+    bounds = (
+        each_axis("min(low[{axis}])").alias("low"),
+        each_axis("max(high[{axis}])").alias("high"),
     )
+    corners = placed.selectExpr("cell", "profile AS low", "profile AS high")
+    boxes = materialize(corners.groupBy("cell").agg(*bounds))
     gap = "greatest(low[{axis}] - profile[{axis}], profile[{axis}] - high[{axis}], 0)"
-    return (
-        attach(visits, boxes, ["cell"])
-        .withColumn("squares", each_axis(f"pow({gap}, 2)"))
-        .where(F.sqrt(vector_sum("squares")) <= F.col("radius"))
-        .select(*placed.columns)
-    )
+    in_reach = F.sqrt(sum_over_axes(f"pow({gap}, 2)")) <= F.col("radius")
+
+    visits = seekers.withColumn("cell", F.substring("home", 1, 0))
+    for level in range(depth):
+        parent, part = F.substring("cell", 1, level), F.substring("cell", 1, level + 1)
+        parts = boxes.groupBy(parent.alias("cell"), part.alias("part")).agg(*bounds)
+        reached = attach(visits, parts, ["cell"]).where(in_reach)
+        visits = materialize(reached.selectExpr(*seekers.columns, "part AS cell"))
+    return visits.where("cell <> home").drop("home")
 
 
 def _split_crowds(
     visits: DataFrame, placed: DataFrame, max_visitors: int
 ) -> tuple[DataFrame, DataFrame]:
     """Salt the cells: one with too many visitors deals them out to several copies of itself."""
-    crowds = visits.groupBy("cell").agg(F.ceil(F.count("*") / max_visitors).alias("copies"))
+    copies = F.ceil(F.count("*") / max_visitors).alias("copies")
+    crowds = materialize(visits.groupBy("cell").agg(copies))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         dealt = attach(rows, crowds, ["cell"]).withColumn("salt", F.expr(salt))
@@ -182,17 +152,38 @@ def _split_crowds(
     )
 
 
-def _nearest(seekers: pa.RecordBatch, members: pa.Table, num_neighbours: int) -> pa.Table:
-    """Each seeker's nearest members within its radius, itself excepted; ties go to the first."""
-    squares = squared_distances(to_numpy(seekers["profile"]), to_numpy(members["profile"]))
-    own_place = pc.index_in(seekers["pwsid"], members["pwsid"]).fill_null(-1).to_numpy()
-    squares[own_place >= 0, own_place[own_place >= 0]] = np.inf
-    rows, ranks = np.arange(len(seekers)), []
-    for _ in range(num_neighbours):
-        nearest = squares.argmin(1)
-        distance = np.sqrt(squares[rows, nearest])
-        squares[rows, nearest] = np.inf
-        columns = [seekers["pwsid"], members["pwsid"].take(nearest), distance]
-        in_reach = np.isfinite(distance) & (distance <= to_numpy(seekers["radius"]))
-        ranks.append(pa.table(columns, schema=_CANDIDATES).filter(in_reach))
-    return pa.concat_tables(ranks)
+def _compare_within_cells(seekers: DataFrame, placed: DataFrame, num_neighbours: int) -> DataFrame:
+    """For each seeker, the nearest others within its radius in the cell that it is sent to."""
+
+    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not len(visitors):
+            return _CANDIDATES.empty_table()
+        residents = residents.sort_by("pwsid")
+        own_places = pc.index_in(visitors["pwsid"], residents["pwsid"]).fill_null(-1).to_numpy()
+        points, others = to_numpy(visitors["profile"]), to_numpy(residents["profile"])
+        places, distances = _nearest(points, others, own_places, num_neighbours)
+        found = np.isfinite(distances) & (distances <= to_numpy(visitors["radius"])[:, np.newaxis])
+        names = visitors["pwsid"].take(found.nonzero()[0]), residents["pwsid"].take(places[found])
+        return pa.table([*names, distances[found]], schema=_CANDIDATES)
+
+    # A cogroup cannot tell two uses of one table apart unless their columns are new.
+    members = placed.selectExpr("cell AS cell", "pwsid AS pwsid", "profile AS profile")
+    cells = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
+    return cells.applyInArrow(compare, "pwsid string, neighbour_pwsid string, distance double")
+
+
+def _nearest(
+    points: np.ndarray, others: np.ndarray, own_places: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and distances of each point's nearest others but itself; ties go to the first."""
+    places, distances = np.empty((len(points), count), int), np.empty((len(points), count))
+    for start in range(0, len(points), _CHUNK_SIZE):
+        chunk = slice(start, start + _CHUNK_SIZE)
+        squares = squared_distances(points[chunk], others)
+        rows, own = np.arange(len(squares)), own_places[chunk]
+        squares[rows[own >= 0], own[own >= 0]] = np.inf
+        for rank in range(count):
+            places[chunk, rank] = nearest = squares.argmin(1)
+            distances[chunk, rank] = np.sqrt(squares[rows, nearest])
+            squares[rows, nearest] = np.inf
+    return places, distances

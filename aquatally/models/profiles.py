@@ -15,9 +15,9 @@ def each_axis(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(axis=axis) for axis in range(NUM_AXES))})")
 
 
-def vector_sum(name: str) -> Column:
-    """The sum of a vector's entries."""
-    return F.expr(" + ".join(f"{name}[{axis}]" for axis in range(NUM_AXES)))
+def sum_over_axes(template: str) -> Column:
+    """The sum of such an expression over all axes."""
+    return F.expr(" + ".join(template.format(axis=axis) for axis in range(NUM_AXES)))
 
 
 def on_axes(readings: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def log_profiles(readings: DataFrame) -> DataFrame:
 
 def complete_log_profiles(readings: DataFrame) -> DataFrame:
     """The ``profile`` of each system that has a mean above 0 for every common contaminant."""
-    return log_profiles(readings).where(vector_sum("profile").isNotNull()).drop("means")
+    is_complete = sum_over_axes("profile[{axis}]").isNotNull()
+    return log_profiles(readings).where(is_complete).drop("means")
 
 
 def fingerprints(readings: DataFrame) -> DataFrame:
@@ -54,6 +55,6 @@ def fingerprints(readings: DataFrame) -> DataFrame:
         .where(detected_value() > 0)
         .groupBy("pwsid")
         .agg(each_axis(peak).alias("peaks"))
-        .withColumn("total_peak", vector_sum("peaks"))
+        .withColumn("total_peak", sum_over_axes("peaks[{axis}]"))
         .select("pwsid", "total_peak", each_axis("peaks[{axis}] / total_peak").alias("fingerprint"))
     )

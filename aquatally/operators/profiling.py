@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.functions.aggregates import sum_or_zero
-from aquatally.functions.values import finite_or_null, quoted, sql_text, text_or_null
+from aquatally.functions.values import finite_or_null_sql, quoted, sql_text, text_or_null
 from aquatally.operators.ordering import exact_quantiles
 from aquatally.workspace import materialize
 
@@ -61,7 +61,7 @@ def profile_raw_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells = reduce(DataFrame.union, (_count_cells(name, table) for name, table in tables.items()))
     is_given = F.expr("text IS NOT NULL OR real IS NOT NULL OR whole IS NOT NULL")
     cleaned = cells.withColumn("was_given", is_given).withColumns(
-        {"text": text_or_null("text"), "real": finite_or_null(F.col("real"))}
+        {"text": text_or_null("text"), "real": F.expr(finite_or_null_sql("real"))}
     )
     count = F.col("count")
     return cleaned.groupBy(*column_key).agg(

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from aquatally.functions.values import parse_number, quoted, text_or_null, text_or_null_sql
+from aquatally.functions.values import parse_number, quoted, text_or_null
 from aquatally.sources import folders
 from aquatally.sources.outputs import replacing
-from aquatally.sources.schemas import REAL, TEXT
+from aquatally.sources.schemas import REAL
+from aquatally.sources.tables import null_missing
 
 _DIALECT = {
     "header": True,
@@ -79,19 +80,12 @@ def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a table from :func:`write_delimited`; fail if its files do not fit ``schema``.
+    """Read back a table from :func:`write_delimited`; fail if its header is not ``schema``'s.
 
     Missing markers become null only in columns that may be null: a ZIP prefix can spell one.
     """
-
-    def typed(field: StructField) -> str:
-        text = text_or_null_sql(field.name) if field.nullable else quoted(field.name)
-        return f"CAST({text} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-
-    as_text = StructType([StructField(name, TEXT) for name in schema.names])
-    strictly = {"enforceSchema": False, "mode": "FAILFAST"}
-    texts = spark.read.csv(path, as_text, multiLine=True, lineSep="\n", **strictly, **_DIALECT)
-    return texts.selectExpr(*map(typed, schema))
+    options = {"multiLine": True, "lineSep": "\n", "enforceSchema": False, **_DIALECT}
+    return null_missing(spark.read.csv(path, schema, **options), schema)
 
 
 def _typed(field: StructField) -> Column:

@@ -1,22 +1,22 @@
 """The Parquet input tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from aquatally.functions.values import finite_or_null, text_or_null
+from aquatally.functions.values import finite_or_null_sql, quoted, text_or_null_sql
 from aquatally.sources.schemas import REAL, TABLES, TEXT
 
+_CLEANERS = {TEXT: text_or_null_sql, REAL: finite_or_null_sql}
+
 
 def null_missing(df: DataFrame, schema: StructType) -> DataFrame:
-    """Turn missing markers into null in the columns that ``schema`` allows to be null."""
-    cleaned = {}
-    for field in schema:
-        if field.nullable and field.dataType == TEXT:
-            cleaned[field.name] = text_or_null(field.name)
-        elif field.nullable and field.dataType == REAL:
-            cleaned[field.name] = finite_or_null(F.col(field.name))
-    return df.withColumns(cleaned)
+    """Select the columns of ``schema``, with null for markers in those that may be null."""
+
+    def cleaned(field: StructField) -> str:
+        clean = _CLEANERS.get(field.dataType) if field.nullable else None
+        return f"{clean(field.name)} AS {quoted(field.name)}" if clean else quoted(field.name)
+
+    return df.selectExpr(*map(cleaned, schema))
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from aquatally.cli import main
+from aquatally.cli import STREAMING_JOBS, main
 from aquatally.plans import history_sql, streams_sql
 from aquatally.plans.catalog import QUERIES
 from aquatally.session import STATE_ON_DISK
@@ -36,6 +36,15 @@ def test_following_a_folder_twice_loads_each_reading_once(spark, odd_dir, tmp_pa
     assert_matches_sql(stored, odd_dir, streams_sql.STREAM_DISTINCT_READINGS_SQL)
 
 
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_every_job_starts_before_anything_has_landed(spark, odd_dir, tmp_path, configure, job):
+    configure(STATE_ON_DISK)
+    for name in ("readings", "survey_answers", "lab_files"):
+        (tmp_path / name).mkdir()
+    main(["follow", job, str(tmp_path), str(tmp_path / "tables"), "--data-dir", odd_dir])
+    assert (tmp_path / "tables" / job / "checkpoints").exists()
+
+
 def test_a_job_that_needs_static_tables_says_so(spark, tmp_path, configure):
     configure(STATE_ON_DISK)
     with pytest.raises(SystemExit, match="needs --data-dir"):

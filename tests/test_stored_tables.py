@@ -1,6 +1,7 @@
 """Stored tables take each change once, however it is batched and wherever a run stops."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from aquatally.plans.cleaning import filter_low_detection
 from aquatally.plans.inputs import Inputs
 from aquatally.plans.quality import validate_readings
 from aquatally.sources.versioned import VersionedTable
-from aquatally.workspace import materialize
+from aquatally.workspace import materialize, shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import reading, registered, revision, serves
 from tests.faults import Stopped, stopping_before_commit
@@ -119,3 +120,11 @@ def test_only_often_detected_contaminants_are_stored(spark, sample_dir, tmp_path
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
