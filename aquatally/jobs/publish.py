@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from aquatally.functions.aggregates import POPULATION
 from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules, rank_by_detections
-from aquatally.operators.geography import locate, served_prefixes
+from aquatally.operators.geography import fan_out, locate, served_prefixes
 from aquatally.operators.profiling import describe_column, profile_table
 from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
@@ -159,24 +158,20 @@ def publish(
         lambda: materialize(served_prefixes(service_zips)),
         lambda: materialize(packed_features(answers)),
     )
-    located = locate(summary, prefixes)
-    rows, ranking = run_together(
-        spark,
-        lambda: materialize(apply_rules(located, rules)),
-        lambda: publication.write_report("detection_ranking", rank_by_detections(located)),
-    )
+    rows = materialize(apply_rules(locate(summary, prefixes), rules))
     system_table = unpack_sources(with_packed_features(rows, features))
     _, areas = run_together(
         spark,
         lambda: publication.write_system_table(system_table),
         lambda: publication.write_area_table(roll_up_to_areas(rows, features, water_systems)),
     )
-    profile, population = run_together(
-        spark,
-        lambda: publication.write_report("area_table_profile", profile_table(areas, AREA_KEY)),
-        lambda: publication.write_report(POPULATION, describe_column(areas, POPULATION)),
-    )
-    return {"detection_ranking": ranking, "area_table_profile": profile, POPULATION: population}
+    reports = {
+        "detection_ranking": rank_by_detections(fan_out(summary, prefixes)),
+        "area_table_profile": profile_table(areas, count_distinct=AREA_KEY),
+        "population_served": describe_column(areas, "population_served"),
+    }
+    writes = (partial(publication.write_report, *report) for report in reports.items())
+    return dict(zip(reports, run_together(spark, *writes)))
 
 
 def read_input(

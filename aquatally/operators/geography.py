@@ -28,14 +28,21 @@ def prefix_states(summary: DataFrame, prefixes: DataFrame) -> DataFrame:
     return lowest.join(prefixes, "pwsid").groupBy("zip3").agg(F.min("state").alias("prefix_state"))
 
 
+def fan_out(summary: DataFrame, prefixes: DataFrame, keep_unplaced: bool = False) -> DataFrame:
+    """Copy each summary row into every prefix that its system serves.
+
+    Counts are copied whole, so they cannot be added across prefixes.
+    """
+    return summary.join(prefixes, "pwsid", "left" if keep_unplaced else "inner")
+
+
 def locate(summary: DataFrame, prefixes: DataFrame, keep_unplaced: bool = False) -> DataFrame:
-    """Copy each summary row into every prefix that its system serves and repair its state.
+    """Fan the summary out, and replace each numeric region code by its prefix's state or by null.
 
-    A numeric region code gives way to the state of the prefix, or to null if it has none. Counts
-    are copied whole, so they cannot be added across prefixes. The states join the small table of
-    prefixes, which spares the summary a shuffle on ``zip3``, where one city may dominate.
+    The states join the table of prefixes, which spares the far larger summary a shuffle on
+    ``zip3``, where one city may dominate.
     """
     places = attach(prefixes, prefix_states(summary, prefixes), ["zip3"], "left")
     repaired = F.when(is_region_code(), F.col("prefix_state")).otherwise(F.col("state"))
-    placed = summary.join(places, "pwsid", "left" if keep_unplaced else "inner")
+    placed = fan_out(summary, places, keep_unplaced)
     return placed.withColumn("state", repaired).drop("prefix_state")

@@ -78,7 +78,7 @@ def registry_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each located row how many contaminants its system was tested for."""
-    counted = exclusions.with_panel_size(Inputs(spark, data_dir).located)
+    counted = exclusions.with_panel_size(Inputs(spark, data_dir).placed)
     return counted.select(*SYSTEM_KEY, "num_samples", "num_contaminants")
 
 
@@ -103,7 +103,7 @@ def drop_unresolved_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all contaminants by detections, to show which are too rare to publish."""
-    return exclusions.rank_by_detections(Inputs(spark, data_dir).located)
+    return exclusions.rank_by_detections(Inputs(spark, data_dir).placed)
 
 
 def area_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

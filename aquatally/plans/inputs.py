@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aquatally.functions.readings import is_detection
 from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules
-from aquatally.operators.geography import locate, served_prefixes, served_zips
+from aquatally.operators.geography import fan_out, locate, served_prefixes, served_zips
 from aquatally.operators.registry import counted_populations, largest_populations
 from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
@@ -82,6 +82,11 @@ class Inputs:
     def summary(self) -> DataFrame:
         return summarize(self.readings, *self.more_measures)
 
+    @cached_property
+    def placed(self) -> DataFrame:
+        """The located rows before the repair of states, which takes a second pass."""
+        return fan_out(self.summary, self.prefixes)
+
     @cached_property
     def located(self) -> DataFrame:
         return locate(self.summary, self.prefixes)

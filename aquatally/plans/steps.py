@@ -122,12 +122,13 @@ def system_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fanned_out_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary row once per listed prefix, or once without one, before any repair."""
     inputs = Inputs(spark, data_dir)
-    return inputs.summary.join(geography.listed_prefixes(inputs.service_zips), "pwsid", "left")
+    prefixes = geography.listed_prefixes(inputs.service_zips)
+    return geography.fan_out(inputs.summary, prefixes, keep_unplaced=True)
 
 
 def placed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fanned-out rows that have a prefix."""
-    return fanned_out_summary(spark, data_dir).dropna(subset="zip3")
+    return Inputs(spark, data_dir).placed
 
 
 def region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def chosen_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detections of each contaminant over all located rows."""
-    return exclusions.detection_totals(Inputs(spark, data_dir).located)
+    return exclusions.detection_totals(Inputs(spark, data_dir).placed)
 
 
 def without_rare_contaminants(spark: SparkSession, data_dir: str) -> DataFrame:

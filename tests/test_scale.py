@@ -16,7 +16,7 @@ from aquatally.operators.mixtures import cooccurrence, find_panel_gaps, frequent
 from aquatally.operators.networks import find_networks, propagate_states, spread_detection_rates
 from aquatally.operators.ordering import BLOCK, exact_quantiles, ranked_values
 from aquatally.operators.validation import find_outliers
-from aquatally.plans import distributions_sql, exposure, quality_sql
+from aquatally.plans import cleaning, distributions_sql, exposure, quality_sql
 from aquatally.plans.inputs import Inputs
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import reading, serves
@@ -122,6 +122,11 @@ def test_the_area_table_needs_no_python_no_cross_join_and_no_free_text(spark, sa
     assert plan.count("survey_answers.parquet") == plan.count("water_systems.parquet") == 1
 
 
+def test_reports_read_only_what_they_use(spark, sample_dir):
+    assert plan_of(cleaning.detection_ranking(spark, sample_dir)).count("readings.parquet") == 1
+    assert "survey_answers" not in plan_of(exposure.area_contaminant_matrix(spark, sample_dir))
+
+
 def test_filters_on_readings_reach_the_scan(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     assert "PushedFilters: [In(contaminant" in plan_of(inputs.common_readings)
