@@ -45,29 +45,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``reason`` says why a whole file (``empty``, ``missing_column``) or a record (``too_long``,
     ``bad_number``) cannot be loaded, and is null otherwise. Short records are padded with nulls.
     """
-    text = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
-    headed = files.select("file_name", lines.alias("lines")).withColumn(
-        "header", _split_fields(F.get("lines", 0))
-    )
-    lacks_header = F.expr(f"size(array_except(array({sql_list(REQUIRED_HEADERS)}), header)) > 0")
-    checked = headed.select(
-        "file_name",
-        "lines",
-        F.when(F.isnull("header"), "empty").when(lacks_header, "missing_column").alias("refusal"),
-        F.size("header").alias("width"),
-        *(
-            F.expr(f"int(array_position(header, '{header}')) - 1 AS {column}")
-            for header, column in STANDARD_HEADERS.items()
-        ),
-    )
-    records = checked.selectExpr(
-        "*", "explode_outer(IF(refusal IS NULL, slice(lines, 2, size(lines)), NULL)) AS record"
-    ).withColumn("fields", _split_fields(F.col("record")))
-
+    each_record = "explode_outer(IF(refusal IS NULL, slice(lines, 2, size(lines)), NULL))"
     columns = STANDARD_HEADERS.values()
-    picked = records.withColumns({column: F.get("fields", column) for column in columns})
-    texts = picked.withColumns({column: text_or_null(column) for column in columns})
+    texts = (
+        _read_headers(files)
+        .withColumn("record", F.expr(each_record))
+        .withColumn("fields", _split_fields(F.col("record")))
+        .withColumns({column: F.get("fields", f"{column}_place") for column in columns})
+        .withColumns({column: text_or_null(column) for column in columns})
+    )
     bad_limit, bad_value = (F.isnotnull(n) & parse_number(n).isNull() for n in _NUMBER_COLUMNS)
     reason = F.coalesce(
         "refusal",
@@ -78,6 +64,23 @@ def parse_files(files: DataFrame) -> DataFrame:
     return marked.withColumns({column: parse_number(column) for column in _NUMBER_COLUMNS})
 
 
+def _read_headers(files: DataFrame) -> DataFrame:
+    """Cut each file into ``lines``, and find the place of every column in its header, or -1."""
+    text = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+    lacks_header = F.expr(f"size(array_except(array({sql_list(REQUIRED_HEADERS)}), header)) > 0")
+    refusal = F.when(F.isnull("header"), "empty").when(lacks_header, "missing_column")
+    places = {
+        f"{column}_place": F.expr(f"int(array_position(header, '{header}')) - 1")
+        for header, column in STANDARD_HEADERS.items()
+    }
+    return (
+        files.select("file_name", lines.alias("lines"))
+        .withColumn("header", _split_fields(F.get("lines", 0)))
+        .withColumns({"refusal": refusal, "width": F.size("header"), **places})
+    )
+
+
 def _split_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = field.substr(F.lit(2), F.length(field) - 2)

@@ -13,7 +13,7 @@ from aquatally.functions.aggregates import POPULATION, sum_or_zero
 from aquatally.functions.readings import is_detection
 from aquatally.operators.geography import prefix_states
 from aquatally.operators.joins import attach
-from aquatally.workspace import materialize
+from aquatally.workspace import cached, materialize
 
 # The prefixes reached so far are merged this often, to keep the plan of a long search short.
 _HOPS_PER_MERGE = 16
@@ -118,30 +118,35 @@ def spread_detection_rates(readings: DataFrame, zips: DataFrame, passes: int = 1
     partitioned by system throughout, while the table of ZIPs, under 100,000 rows, is broadcast.
     """
     rates = readings.groupBy("pwsid").agg(F.avg(is_detection().cast("int")).alias("rate"))
-    links = materialize(zips.join(rates, "pwsid", "left"))
-    sampled = links.dropna(subset="rate").withColumn("since", F.lit(0))
-    fixed = materialize(
-        sampled.groupBy("zip5", "since").agg(
-            F.sum("rate").alias("rate"), F.count("*").alias("votes")
-        )
+    links = materialize(
+        zips.join(rates, "pwsid", "left").withColumn("since", F.when(F.isnotnull("rate"), 0))
     )
-    unsampled = links.where("rate IS NULL").drop("rate").repartition("pwsid")
+    sampled = links.where("rate IS NOT NULL")
+    fixed_votes = materialize(_tally(_as_votes(sampled)))
     one_system = Window.partitionBy("pwsid")
-
-    estimates = unsampled.selectExpr("*", "double(NULL) AS rate", "int(NULL) AS since")
-    for _ in range(passes):
-        voters = fixed.unionByName(
-            estimates.selectExpr("zip5", "since", "rate", "IF(rate IS NULL, 0L, 1L) AS votes")
-        )
-        zip_rates = voters.groupBy("zip5").agg(
-            F.try_divide(F.sum("rate"), F.sum("votes")).alias("rate"),
-            (F.min("since") + 1).alias("since"),
-        )
-        estimates = unsampled.join(F.broadcast(zip_rates), "zip5", "left").withColumns(
-            {"rate": F.avg("rate").over(one_system), "since": F.min("since").over(one_system)}
-        )
-    return sampled.unionByName(estimates).groupBy("pwsid").agg(
+    adopted = {
+        "rate": F.avg(F.try_divide("total", "votes")).over(one_system),
+        "since": F.min("since").over(one_system) + 1,
+    }
+    with cached(links.where("rate IS NULL").repartition("pwsid")) as unsampled:
+        estimates = unsampled
+        for _ in range(passes):
+            votes = materialize(_tally(fixed_votes.unionByName(_as_votes(estimates))))
+            offers = unsampled.select("pwsid", "zip5").join(F.broadcast(votes), "zip5", "left")
+            estimates = offers.withColumns(adopted).select(*links.columns)
+    return sampled.union(estimates).groupBy("pwsid").agg(
         F.min("since").eqNullSafe(0).alias("sampled"),
         F.min("rate").alias("detection_rate"),
         F.min("since").cast("long").alias("first_round"),
     )
+
+
+def _as_votes(links: DataFrame) -> DataFrame:
+    return links.dropna(subset="rate").selectExpr("zip5", "rate AS total", "1L AS votes", "since")
+
+
+def _tally(votes: DataFrame) -> DataFrame:
+    """Per ZIP, the sum and number of its systems' rates, and the pass since which any has one."""
+    return votes.groupBy("zip5").agg(
+        F.sum("total").alias("total"), F.sum("votes").alias("votes"), F.min("since").alias("since")
+    )
