@@ -104,6 +104,22 @@ def test_states_and_rates_travel_along_a_chain(make_inputs):
     assert_same_rows(rates, reached + [(f"S{hop}", False, None, None) for hop in range(11, 19)])
 
 
+def test_the_nearest_state_wins_then_the_lowest_and_islands_get_none(make_inputs):
+    anchors = {"VT": ["10001"], "NY": ["20001"], "AL": ["30001"]}
+    coded = {"a": ["10001", "50001"], "b": ["20001", "50001"], "island": ["90001", "90101"]}
+    coded |= {"c": ["30001", "40001"], "d": ["40001", "50001"]}
+    systems = {**anchors, **coded}
+    inputs = make_inputs(
+        readings=[reading(name, "PFOA", state="01" if name in coded else name) for name in systems],
+        service_zips=[row for name in systems for row in serves(name, *systems[name])]
+        + serves("unsampled", "10001", "90001"),
+    )
+    assert_same_rows(
+        propagate_states(inputs.summary, inputs.prefixes).where("zip3 > '300'"),
+        [("400", "AL", 1), ("500", "NY", 1), ("900", None, None), ("901", None, None)],
+    )
+
+
 def test_a_sample_with_very_many_stray_names_changes_no_mixture(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     sample = inputs.readings.dropna(subset=["pwsid", "sample_id"]).orderBy("seq").limit(1)

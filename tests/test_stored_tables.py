@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aquatally.jobs.revise import AreaStore, ReadingStore
+from aquatally.operators.revisions import compare_area_tables
 from aquatally.plans import history_sql
 from aquatally.plans.cleaning import filter_low_detection
 from aquatally.plans.inputs import Inputs
@@ -98,6 +99,8 @@ def test_a_result_that_moves_between_systems_takes_its_area_along(make_inputs, t
     for number, area in {1: ("200", 2.0), 2: ("300", 3.0)}.items():
         store.refresh(inputs.table("reading_revisions").where(F.col("revision_id") == number))
         assert_same_rows(store.areas.read().select("zip3", "mean_concentration"), [area])
+    compared = compare_area_tables(store.areas.read(as_of=0), store.areas.read())
+    assert_same_rows(compared.select("zip3", "presence"), [("100", "removed"), ("300", "added")])
 
 
 def test_validation_stores_every_reading_exactly_once(spark, odd_dir, tmp_path):
