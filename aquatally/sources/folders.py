@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+_made_until_exit: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same place to every machine and library."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -28,6 +36,12 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_until_exit(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends; fail if it exists."""
     file_system, location = _resolve(spark, path)
@@ -35,3 +49,12 @@ def create_until_exit(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_until_exit.add(location.toString())
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder inside one that this run made with :func:`create_until_exit`."""
+    file_system, location = _resolve(spark, path)
+    if location.getParent().toString() not in _made_until_exit:
+        raise PermissionError(f"{path} is not a scratch folder of this run.")
+    file_system.delete(location, True)

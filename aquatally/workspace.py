@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,19 +19,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCRATCH_NAME = f"aquatally-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
 _scratch_lock = threading.Lock()
+_stored_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives each of them.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only a session on a single machine may leave
+    A cluster names it in ``spark.checkpoint.dir``. Only a session in a single process may leave
     that unset, and then gets the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return tempfile.gettempdir()
 
@@ -50,15 +52,27 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{output}/{name}" if output else new_folder(spark, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors.
 
     A Parquet table serves better than an RDD checkpoint: its readers prune columns, and joins
     are planned from its real size rather than from an estimate that grows with each iteration.
     """
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression=compression)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files behind results of :func:`materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may release the table that it started from.
+    """
+    for table in tables:
+        if path := _stored_at.pop(table, None):
+            folders.remove_scratch(table.sparkSession, path)
 
 
 @contextmanager
