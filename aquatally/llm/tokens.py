@@ -14,7 +14,7 @@ _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _SPACE = 0x20
 # The white space characters of Unicode beyond ASCII.
-_WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
 class Encoder:
