@@ -51,9 +51,9 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     min_histogram_chars: int = 100
-    max_char_distance: float = 0.25
+    max_char_distance: float = 0.18
     min_histogram_words: int = 30
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.15
 
 
 def fit_references(

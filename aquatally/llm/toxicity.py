@@ -76,7 +76,7 @@ def fit_toxicity(
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     counterfactual_weight: float = 1.0,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
+    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the ``(doc_id, text)`` rows that have a ``(doc_id, toxic)`` row in ``labels``.
 
