@@ -8,6 +8,7 @@ with built-in string functions instead, in the task that reads it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aquatally.functions.fields import record_pattern, split_fields
 from aquatally.functions.values import parse_number, sql_list, text_or_null
 from aquatally.operators.joins import attach
 
@@ -28,9 +29,6 @@ _NUMBER_COLUMNS = ("mrl", "analytical_result_value")
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -50,7 +48,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     texts = (
         _read_headers(files)
         .withColumn("record", F.expr(each_record))
-        .withColumn("fields", _split_fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
         .withColumns({column: F.get("fields", f"{column}_place") for column in columns})
         .withColumns({column: text_or_null(column) for column in columns})
     )
@@ -67,7 +65,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def _read_headers(files: DataFrame) -> DataFrame:
     """Cut each file into ``lines``, and find the place of every column in its header, or -1."""
     text = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(record_pattern()), 0), "")
     lacks_header = F.expr(f"size(array_except(array({sql_list(REQUIRED_HEADERS)}), header)) > 0")
     refusal = F.when(F.isnull("header"), "empty").when(lacks_header, "missing_column")
     places = {
@@ -76,22 +74,11 @@ def _read_headers(files: DataFrame) -> DataFrame:
     }
     return (
         files.select("file_name", lines.alias("lines"))
-        .withColumn("header", _split_fields(F.get("lines", 0)))
+        .withColumn("header", split_fields(F.get("lines", 0)))
         .withColumns({"refusal": refusal, "width": F.size("header"), **places})
     )
 
 
-def _split_fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    has_quotes = record.contains('"')
-    return F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split(record, ","))
-
-
 def sort_out_records(files: DataFrame) -> DataFrame:
     """Give each record and each refused file an ``outcome``; only rejects keep their raw text."""
     rejected = F.col("reason").isNotNull()

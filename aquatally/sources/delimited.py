@@ -1,16 +1,15 @@
 """Headed comma- and tab-separated files, with quotes doubled inside quoted fields."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from aquatally.functions.values import parse_number, quoted, text_or_null
-from aquatally.sources import folders
+from aquatally.functions.fields import split_fields
+from aquatally.functions.values import parse_number, text_or_null
 from aquatally.sources.outputs import replacing
+from aquatally.sources.records import read_records
 from aquatally.sources.schemas import REAL
 from aquatally.sources.tables import null_missing
 
@@ -21,15 +20,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file larger than this is worth an extra scan to learn whether several tasks can share it.
-SPLIT_ABOVE_BYTES = 64 * 2**20
-
-# Spark finds the lines of a split by single bytes, which fails for these encodings.
-_WIDE_ENCODINGS = ("UTF-16", "UTF-32")
-
-# monotonically_increasing_id() counts the rows of a task in this many low bits.
-_ROW_BITS = 33
-
 
 def read_delimited(
     spark: SparkSession,
@@ -38,7 +28,6 @@ def read_delimited(
     separator: str = ",",
     encoding: str = "UTF-8",
     order_column: str | None = None,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Read the columns of ``schema`` from a file, or from a folder of files with one header.
 
@@ -46,28 +35,22 @@ def read_delimited(
     ``analytical_result_value``; other columns are ignored. Text keeps its leading zeros and
     spaces. Missing markers and unreadable numbers become null. If ``order_column`` is given, it
     is added and rises with each row's place in the input, files taken in the order of their names.
+
+    Records may end in LF or CRLF, in any mix. A short record is padded with nulls; one with more
+    fields than the header fails the job, since its values may have slipped into wrong columns.
     """
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"The input file {path} does not exist.")
-    sizes = _file_sizes(spark, path)
-    if not sizes:
-        raise ValueError(f"The input file {path} is empty; it needs at least a header.")
-    splittable = (
-        max(sizes.values()) > split_above_bytes
-        and not encoding.upper().startswith(_WIDE_ENCODINGS)
-        and _has_one_record_per_line(spark, path)
+    headers, records = read_records(spark, path, separator, encoding)
+    places = _bind_headers(headers, schema.names, path)
+    complaint = F.concat(
+        F.lit(f"A record of {path} has more fields than the header: "), F.left("record", F.lit(200))
     )
-    texts = spark.read.csv(
-        path,
-        sep=separator,
-        encoding=encoding,
-        multiLine=not splittable,
-        enforceSchema=False,
-        **_DIALECT,
+    checked = F.when(F.size("fields") > len(headers), F.raise_error(complaint))
+    # Exploding an array of one splits each record once, however many filters use its fields.
+    fields = F.explode(F.array(split_fields(F.col("record"), separator)))
+    rows = records.withColumn("fields", fields).select(
+        *(F.get(checked.otherwise(F.col("fields")), places[name]).alias(name) for name in places),
+        *([F.col("place").alias(order_column)] if order_column else []),
     )
-    headers = _bind_headers(texts.columns, schema.names, path)
-    columns = [F.col(quoted(headers[name])).alias(name) for name in schema.names]
-    rows = _in_file_order(texts, columns, sizes, order_column) if order_column else texts[columns]
     return rows.withColumns({field.name: _typed(field) for field in schema})
 
 
@@ -94,7 +77,7 @@ def _typed(field: StructField) -> Column:
     return text_or_null(field.name).try_cast(field.dataType)
 
 
-def _bind_headers(headers: Sequence[str], names: Sequence[str], path: str) -> dict[str, str]:
+def _bind_headers(headers: Sequence[str], names: Sequence[str], path: str) -> dict[str, int]:
     def loosely(name: str) -> str:
         return name.replace("_", "").lower()
 
@@ -103,39 +86,4 @@ def _bind_headers(headers: Sequence[str], names: Sequence[str], path: str) -> di
     absent = [name for name, header in bound.items() if header is None]
     if absent:
         raise ValueError(f"The input file {path} lacks the column(s) {', '.join(absent)}.")
-    return bound
-
-
-def _file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """The listing of non-empty files that Spark already holds to plan a scan, in name order."""
-    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
-    return dict(sorted(listing.where("length > 0").collect()))
-
-
-def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
-    """A quoted field that runs over the end of a line leaves an odd number of quotes on it."""
-    num_quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return spark.read.text(path).where(f"({num_quotes}) % 2 = 1").isEmpty()
-
-
-def _in_file_order(
-    texts: DataFrame, columns: Sequence[Column], sizes: dict[str, int], name: str
-) -> DataFrame:
-    """Select ``columns`` and number the rows without sorting or counting them.
-
-    The high bits tell where in the input the row's split starts, in steps just coarse enough for
-    the whole input to fit. The low bits count the rows of the task that reads the split.
-    """
-    step = sum(sizes.values()) // 2 ** (62 - _ROW_BITS) + 1
-    starts = list(accumulate((size // step + 1 for size in sizes.values()), initial=0))
-    listing = pa.table({"_file": list(sizes), "_file_start": starts[:-1]})
-    located = texts.select(
-        *columns,
-        F.col("_metadata.file_path").alias("_file"),
-        F.expr(f"_metadata.file_block_start DIV {step}").alias("_split_start"),
-        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_row"),
-    )
-    place = F.shiftleft(F.col("_file_start") + F.col("_split_start"), _ROW_BITS) + F.col("_row")
-    files = texts.sparkSession.createDataFrame(listing)
-    numbered = located.join(files, "_file").withColumn(name, place)
-    return numbered.drop("_file", "_file_start", "_split_start", "_row")
+    return {name: headers.index(header) for name, header in bound.items()}

@@ -1,6 +1,8 @@
 """Delimited files are bound by header, keep their order, and survive a round trip."""
 
 import csv
+import io
+import random
 
 import pytest
 from pyspark.sql.types import StructType
@@ -25,7 +27,7 @@ def test_columns_bind_by_header_whatever_their_order_and_spelling(spark, tmp_pat
 def test_other_encodings_and_separators(spark, tmp_path, encoding):
     path = tmp_path / "results.txt"
     path.write_bytes("PWSID\tRESULT_VALUE\nµ, é\t2\n".encode(encoding))
-    rows = read_delimited(spark, str(path), SCHEMA, "\t", encoding, split_above_bytes=1)
+    rows = read_delimited(spark, str(path), SCHEMA, "\t", encoding)
     assert rows_of(rows) == [("µ, é", 2.0)]
 
 
@@ -44,19 +46,20 @@ def test_an_absent_file_or_column_is_named(spark, tmp_path):
 def test_parts_with_another_header_are_not_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text("pwsid,result_value\n1,2\n")
     (tmp_path / "b.csv").write_text("result_value,pwsid\n3,4\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="same one-line header"):
         read_delimited(spark, str(tmp_path), SCHEMA).collect()
 
 
-@pytest.mark.parametrize(("name", "is_split"), [("plain", True), ("two\nlines", False)])
-def test_file_order_holds_across_files_and_splits(spark, tmp_path, configure, name, is_split):
+@pytest.mark.parametrize("name", ["plain", "two\nlines"])
+def test_file_order_holds_across_files_and_splits(spark, tmp_path, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
     for file_name, numbers in {"a 1.csv": range(10), "b%2.csv": range(10, 1_000)}.items():
         with open(tmp_path / file_name, "w", newline="") as file:
             records = [SCHEMA.names, *((name, number) for number in numbers)]
             csv.writer(file, lineterminator="\n").writerows(records)
-    rows = read_delimited(spark, str(tmp_path), SCHEMA, order_column="seq", split_above_bytes=100)
-    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 2) == is_split
+    rows = read_delimited(spark, str(tmp_path), SCHEMA, order_column="seq")
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
     assert rows_of(rows.orderBy("seq").drop("seq")) == [(name, n) for n in range(1_000)]
     assert rows.select("seq").distinct().count() == 1_000
 
@@ -71,10 +74,59 @@ def test_a_round_trip_loses_nothing(spark, tmp_path, read):
 
 def test_a_file_that_is_split_reads_like_one_that_is_not(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
-    rows = [(text, 1.0) for text in AWKWARD_TEXTS if "\n" not in text]
+    rows = [(text, 1.0) for text in AWKWARD_TEXTS]
     with open(tmp_path / "results.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([SCHEMA.names, *rows])
-    assert_same_rows(read_delimited(spark, str(tmp_path), SCHEMA, split_above_bytes=1), rows)
+    assert_same_rows(read_delimited(spark, str(tmp_path), SCHEMA), rows)
+
+
+def read_in_order(spark, folder, text: str, names: str, separator: str = ",") -> list[tuple]:
+    (folder / "input.csv").write_text(text, newline="")
+    schema = StructType.fromDDL(", ".join(f"{name} string" for name in names))
+    rows = read_delimited(spark, str(folder / "input.csv"), schema, separator, order_column="seq")
+    return rows_of(rows.orderBy("seq").drop("seq"))
+
+
+@pytest.mark.parametrize("split_bytes", ["8", "128m"])
+@pytest.mark.parametrize(
+    ("text", "separator", "expected"),
+    [
+        ("a,b\r\nA,NY\r\nB,CT\nC,VT\r\n", ",", [("A", "NY"), ("B", "CT"), ("C", "VT")]),
+        ("a,b\nA,PR\r\n\r\na,b\r\nB,01\r\nC", ",", [("A", "PR"), ("B", "01"), ("C", None)]),
+        ('x,a,y,b\n5" main,"one\ntwo",2" tap,NY\n', ",", [("one\ntwo", "NY")]),
+        ("a\tb\n\t\n \t \n", "\t", [(None, None), (" ", " ")]),
+    ],
+    ids=["mixed endings", "joined deliveries", "stray quotes", "blank fields"],
+)
+def test_records_mean_the_same_in_splits_of_any_size(
+    spark, tmp_path, configure, split_bytes, text, separator, expected
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    assert read_in_order(spark, tmp_path, text, "ab", separator) == expected
+
+
+def test_quotes_and_breaks_in_any_place_read_as_the_csv_module_reads_them(
+    spark, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    draw = random.Random(0)
+
+    def field() -> str:
+        inside = draw.choices(["x", ",", '""', "\n", "\r\n", "no quote\n" * 40], [9] * 5 + [1], k=4)
+        return draw.choice(["", 'x"', "é", f'"{"".join(inside)}"', f'"{inside[0]}"x"'])
+
+    records = (f"{field()},{field()},{field()}" + draw.choice(["\n", "\r\n"]) for _ in range(150))
+    text = "a,b,c\n" + "".join(records)
+    _, *parsed = csv.reader(io.StringIO(text, newline=""))
+    expected = [tuple(value or None for value in record) for record in parsed]
+    assert read_in_order(spark, tmp_path, text, "abc") == expected
+
+
+def test_surplus_fields_and_unclosed_quotes_fail(spark, tmp_path):
+    with pytest.raises(Exception, match="more fields than the header: 1,2,3"):
+        read_in_order(spark, tmp_path, "a,b\n1,2\n1,2,3\n", "a")
+    with pytest.raises(ValueError, match="ends inside a quoted field"):
+        read_in_order(spark, tmp_path, 'a,b\n1,"2\n3,4\n', "a")
 
 
 def test_published_markers_are_null_except_in_keys(spark, tmp_path):
