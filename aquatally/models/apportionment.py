@@ -4,6 +4,8 @@ Each kind of source releases contaminants in its own proportions, its profile. A
 concentrations are modelled as a sum of a few such profiles, with amounts that cannot be negative.
 """
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,11 @@ from pyspark.sql import functions as F
 from aquatally.functions.aggregates import POPULATION, weighted_mean
 from aquatally.functions.readings import detected_value
 from aquatally.models.profiles import NUM_AXES, each_axis, on_axes, sum_over_axes
-from aquatally.models.vectors import map_rows, sum_over_rows
+from aquatally.models.vectors import NotConverged, map_rows, sum_over_rows
 from aquatally.operators.answers import packed_features
 from aquatally.vocabulary import COMMON_CONTAMINANTS, SOURCE_CODES
 from aquatally.workspace import materialize
 
-_DESCENT_SWEEPS = 50
-
 
 def apportion_sources(
     readings: DataFrame,
@@ -78,7 +78,7 @@ def detected_amounts(readings: DataFrame) -> DataFrame:
 
 
 def learn_profiles(
-    mixes: DataFrame, num_profiles: int, tolerance: float = 2e-3, max_passes: int = 50
+    mixes: DataFrame, num_profiles: int, tolerance: float = 2e-3, max_passes: int = 2_000
 ) -> np.ndarray:
     """Fit profiles, each adding up to 1, to a column of vectors by alternating least squares.
 
@@ -93,9 +93,9 @@ def learn_profiles(
     for _ in range(max_passes):
         profiles, error = _improve_profiles(mixes, profiles)
         if error >= (1 - tolerance) * last_error or error <= 1e-9 * gram.trace():
-            break
+            return profiles[np.argsort(profiles.argmax(1), kind="stable")]
         last_error = error
-    return profiles[np.argsort(profiles.argmax(1), kind="stable")]
+    raise NotConverged(f"The source profiles did not settle in {max_passes} passes.")
 
 
 def contributions(rows: np.ndarray, profiles: np.ndarray) -> np.ndarray:
@@ -127,12 +127,18 @@ def _improve_profiles(mixes: DataFrame, profiles: np.ndarray) -> tuple[np.ndarra
 
 
 def _non_negative_solution(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Coordinate descent on the normal equations ``solution @ gram = targets``, row by row."""
-    solution = np.zeros_like(targets)
-    for _ in range(_DESCENT_SWEEPS):
-        for axis in np.flatnonzero(gram.diagonal() > 0):
-            step = (targets[:, axis] - solution @ gram[axis]) / gram[axis, axis]
-            solution[:, axis] = (solution[:, axis] + step).clip(0)
+    """The exact non-negative least squares for ``solution @ gram = targets``, row by row.
+
+    The optimum is the unconstrained one for some subset of the few unknowns, so all are tried.
+    """
+    solution, explained = np.zeros_like(targets), np.zeros(len(targets))
+    for size in range(1, len(gram) + 1):
+        for subset in map(list, combinations(range(len(gram)), size)):
+            amounts = targets[:, subset] @ np.linalg.pinv(gram[np.ix_(subset, subset)], 1e-12)
+            gain = (amounts * targets[:, subset]).sum(1)
+            better = np.flatnonzero((amounts >= 0).all(1) & (gain > explained * (1 + 1e-12)))
+            solution[better], explained[better] = 0, gain[better]
+            solution[np.ix_(better, subset)] = amounts[better]
     return solution
 
 

@@ -16,14 +16,14 @@ def area_intervals(
     coverage: float = 0.9,
     min_systems: int = 10,
     num_resamples: int = 400,
-    stratum_size: int = 4_096,
+    block_size: int = 4_096,
 ) -> DataFrame:
     """Bootstrap ``lower_mean`` and ``upper_mean`` for each area row with enough systems.
 
-    An area with more than ``stratum_size`` systems is dealt at random into strata of about that
-    size, which are resampled in different tasks and added up. No system is left out, and random
-    strata this large change the variance by less than a thousandth. All draws follow from hashes
-    of the keys, so a rerun, or a task that is retried, gives the same limits.
+    An area's systems are dealt into blocks of about ``block_size``, which different tasks handle.
+    One multinomial draw per resample says how many picks fall in each block, so a resample is the
+    plain bootstrap's at every size. All draws follow from hashes of the keys, so a rerun, or a task
+    that is retried, gives the same limits.
     """
     rows = materialize(weighted_rows.select(*AREA_KEY, "pwsid", "mean_concentration", POPULATION))
     areas = materialize(
@@ -36,7 +36,7 @@ def area_intervals(
     )
     eligible = areas.where(F.col("num_systems") >= min_systems).dropna(subset="mean_concentration")
     sized_rows = attach(rows, eligible.select(*AREA_KEY, "num_systems"), AREA_KEY)
-    resampled = _resampled_means(_strata(sized_rows, stratum_size), num_resamples)
+    resampled = _resampled_means(_blocks(sized_rows, block_size), num_resamples)
 
     def percentile(share: float) -> Column:
         """Rounding must not carry a limit past the systems' own means."""
@@ -53,27 +53,30 @@ def area_intervals(
     )
 
 
-def _strata(rows: DataFrame, stratum_size: int) -> DataFrame:
-    """One row per stratum of each area, with its ``members`` in a fixed order."""
-    stratum = F.pmod(F.xxhash64("pwsid"), F.ceil(F.col("num_systems") / stratum_size))
-    members = F.collect_list(F.struct("pwsid", "mean_concentration", POPULATION))
-    strata = rows.groupBy(*AREA_KEY, stratum.alias("stratum"))
-    return strata.agg(F.sort_array(members).alias("members"))
+def _blocks(rows: DataFrame, block_size: int) -> DataFrame:
+    """One row per block, with its ``members`` in a fixed order and the ``layout`` of its area."""
+    block = F.pmod(F.xxhash64("pwsid"), F.ceil(F.col("num_systems") / block_size))
+    grouped = rows.groupBy(*AREA_KEY, block.alias("block"))
+    members = F.sort_array(F.collect_list(F.struct("pwsid", "mean_concentration", POPULATION)))
+    layout = F.sort_array(F.collect_list(F.struct("block", "count")))
+    layouts = grouped.count().groupBy(*AREA_KEY).agg(layout.alias("layout"))
+    return attach(grouped.agg(members.alias("members")), layouts, AREA_KEY)
 
 
-def _resampled_means(strata: DataFrame, num_resamples: int) -> DataFrame:
+def _resampled_means(blocks: DataFrame, num_resamples: int) -> DataFrame:
     """One row per area with the sorted weighted ``means`` of its resamples."""
 
     @F.pandas_udf("amounts array<double>, weights array<double>")
-    def resample(seeds: pd.Series, means: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        totals = [_resampled_totals(*each, num_resamples) for each in zip(seeds, means, weights)]
+    def resample(*columns: pd.Series) -> pd.DataFrame:
+        totals = [_resampled_totals(*block, num_resamples) for block in zip(*columns)]
         return pd.DataFrame(totals, columns=["amounts", "weights"])
 
-    seed = F.xxhash64(*AREA_KEY, "stratum")
-    drawn = resample(seed, "members.mean_concentration", f"members.{POPULATION}")
+    place = F.array_position("layout.block", F.col("block")) - 1
+    members = "members.mean_concentration", f"members.{POPULATION}"
+    drawn = resample(F.xxhash64(*AREA_KEY), "layout.count", place, *members)
     each_resample = F.posexplode(F.arrays_zip("drawn.amounts", "drawn.weights"))
     return (
-        strata.withColumn("drawn", drawn)
+        blocks.withColumn("drawn", drawn)
         .select(*AREA_KEY, each_resample.alias("resample", "totals"))
         .groupBy(*AREA_KEY, "resample")
         .agg((F.sum("totals.amounts") / F.sum("totals.weights")).alias("mean"))
@@ -83,7 +86,17 @@ def _resampled_means(strata: DataFrame, num_resamples: int) -> DataFrame:
 
 
 def _resampled_totals(
-    seed: int, means: np.ndarray, weights: np.ndarray, num_resamples: int
-) -> tuple[np.ndarray, np.ndarray]:
-    draws = np.random.default_rng(abs(seed)).integers(len(means), size=(num_resamples, len(means)))
-    return (means * weights)[draws].sum(1), weights[draws].sum(1)
+    seed: int,
+    sizes: np.ndarray,
+    place: int,
+    means: np.ndarray,
+    weights: np.ndarray,
+    num_resamples: int,
+) -> tuple[np.ndarray, ...]:
+    """Every block of an area makes the same multinomial draws, and fills its own column of them."""
+    shared, own = (np.random.default_rng([abs(seed), stream]) for stream in (0, place + 1))
+    picks = shared.multinomial(sizes.sum(), sizes / sizes.sum(), num_resamples)[:, place]
+    resample = np.repeat(np.arange(num_resamples), picks)
+    picked = own.integers(len(means), size=len(resample))
+    summands = (means * weights)[picked], weights[picked]
+    return tuple(np.bincount(resample, values, num_resamples) for values in summands)

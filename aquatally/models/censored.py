@@ -1,47 +1,50 @@
 """Lognormal distributions by maximum likelihood, with no substitute for censored readings."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.functions.aggregates import weighted_mean
 from aquatally.functions.readings import is_censored, is_detection
+from aquatally.models.vectors import NotConverged
 from aquatally.operators.joins import attach
-from aquatally.workspace import materialize
+from aquatally.workspace import materialize, release
 
 _KEYS = ("state", "contaminant")
-
-# Limits that differ by less than about a standard deviation over this are pooled at their mean.
-_BINS_PER_DEVIATION = 500
+_GROUP = (*_KEYS, "num_observed", "num_censored")
 
 # Distinct values can have equal logarithms; their spread is then taken to be this.
 _LEAST_SPREAD = 1e-15
 
-_MAX_NEWTON_STEPS = 200
+# A fit that needs more steps than this raises an error; real ones need a few dozen at most.
+MAX_NEWTON_STEPS = 1_000
+
+# A search is the point to try next, the best point so far, its log-likelihood, and 1 once done.
+_TRIAL, _BEST, _LIKELIHOOD, _DONE = slice(0, 2), slice(2, 4), 4, 5
 
 
-def fit_lognormals(readings: DataFrame, min_distinct_values: int = 5) -> DataFrame:
+def fit_lognormals(
+    readings: DataFrame, min_distinct_values: int = 5, block_size: int = 10_000
+) -> DataFrame:
     """Fit a ``geometric_mean`` and ``sigma`` per state and contaminant with enough detections.
 
     The likelihood needs only the count, mean and spread of the observed logarithms, and a count of
-    the censored readings at each limit. Spark reduces every group to these, whatever its size, and
-    a few Newton steps on that small summary then finish the fit.
+    the censored readings at each distinct limit. A group's limits are dealt into blocks of about
+    ``block_size``, and Spark adds up the blocks' terms for each Newton step. The steps start from
+    the mean of what each block suggests alone, so one or two of them usually suffice.
     """
     keyed = readings.dropna(subset=_KEYS)
     groups = materialize(_observed_moments(keyed).where(F.col("num_values") >= min_distinct_values))
-    fit = F.pandas_udf(_fit_groups, "mu double, sigma double")
-    fitted = groups.join(_censored_limits(keyed, groups), list(_KEYS), "left").withColumn(
-        "fit", fit("num_observed", "limits.score", "limits.count")
-    )
-    return fitted.selectExpr(
+    blocks = materialize(_blocks_of_limits(keyed, groups, block_size))
+    return groups.join(_maximise(blocks).drop("num_observed"), list(_KEYS), "left").selectExpr(
         *_KEYS,
         "num_observed",
         "coalesce(num_censored, 0) AS num_censored",
-        "exp(centre + spread * fit.mu) AS geometric_mean",
-        "spread * fit.sigma AS sigma",
+        "exp(centre + spread * coalesce(search[0] / search[1], 0)) AS geometric_mean",
+        "spread / coalesce(search[1], 1) AS sigma",
     )
 
 
@@ -56,60 +59,95 @@ def _observed_moments(readings: DataFrame) -> DataFrame:
     )
 
 
-def _censored_limits(readings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Count each group's censored readings by limit, in standard scores of its observed values.
-
-    Limits are pooled on a fine scale that widens in the tails. Real ones, which are few, each keep
-    a bin of their own; and even if every reading had its own limit, the array would stay short.
-    """
+def _blocks_of_limits(readings: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
+    """Count each group's censored readings by limit, in standard scores of its observed values."""
     limits = readings.where(is_censored() & (F.col("mrl") > 0)).groupBy(*_KEYS, "mrl").count()
-    bins = (
-        attach(limits, groups, _KEYS)
-        .withColumn("score", (F.log("mrl") - F.col("centre")) / F.col("spread"))
-        .groupBy(*_KEYS, F.rint(F.asinh("score") * _BINS_PER_DEVIATION))
-        .agg(weighted_mean("score", "count").alias("score"), F.sum("count").alias("count"))
+    sizes = limits.groupBy(*_KEYS).agg(
+        F.ceil(F.count("*") / block_size).alias("num_blocks"), F.sum("count").alias("num_censored")
     )
-    return bins.groupBy(*_KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("score", "count"))).alias("limits"),
-        F.sum("count").alias("num_censored"),
+    return (
+        attach(limits, groups.join(sizes, list(_KEYS)), _KEYS)
+        .withColumn("score", (F.log("mrl") - F.col("centre")) / F.col("spread"))
+        .groupBy(*_GROUP, F.pmod(F.xxhash64("mrl"), "num_blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("score", "count"))).alias("limits"))
     )
 
 
-def _fit_groups(sizes: pd.Series, limits: pd.Series, counts: pd.Series) -> pd.DataFrame:
-    """Without censored readings, the observed values' own mean and spread are the fit."""
-    fits = [
-        (0.0, 1.0) if scores is None else fit_censored_normal(size, scores, weights)
-        for size, scores, weights in zip(sizes, limits, counts)
-    ]
-    return pd.DataFrame(fits, columns=["mu", "sigma"])
+def _maximise(blocks: DataFrame) -> DataFrame:
+    """Each group's finished ``search``."""
+
+    def suggestion(size: int, censored: int, limits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        mu, sigma = fit_censored_normal(size, limits, counts * (censored / counts.sum()))
+        return _new_search([mu / sigma, 1 / sigma])
+
+    def per_group(rows: DataFrame, array: Column, combine: Callable, *more_keys: str) -> DataFrame:
+        combined = F.array(*(combine(F.col("array")[place]) for place in range(6)))
+        return rows.withColumn("array", array).groupBy(*_GROUP, *more_keys).agg(combined)
+
+    limits = "limits.score", "limits.count"
+    suggested = _each_row(suggestion, "num_observed", "num_censored", *limits)
+    searches, finished = per_group(blocks, suggested, F.avg).toDF(*_GROUP, "search"), None
+    for _ in range(MAX_NEWTON_STEPS):
+        tried = attach(blocks, searches.select(*_KEYS, "search"), _KEYS)
+        summed = per_group(tried, _each_row(_censored_terms, "search", *limits), F.sum, "search")
+        advanced = _each_row(_advance, "search", "num_observed", "terms").alias("search")
+        stepped = materialize(summed.toDF(*_GROUP, "search", "terms").select(*_GROUP, advanced))
+        done, searches = (stepped.where(F.col("search")[_DONE] == flag) for flag in (1, 0))
+        finished = done if finished is None else finished.union(done)
+        if searches.isEmpty():
+            release(blocks)
+            return finished
+    raise NotConverged(f"A lognormal fit did not converge in {MAX_NEWTON_STEPS} steps.")
+
+
+def _each_row(compute: Callable[..., np.ndarray], *columns: str) -> Column:
+    def over_batch(*values: pd.Series) -> pd.Series:
+        return pd.Series([compute(*row) for row in zip(*values)])
+
+    return F.pandas_udf(over_batch, "array<double>")(*columns)
 
 
 def fit_censored_normal(size: int, limits: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Fit a normal to ``size`` values of mean 0 and variance 1, and ``counts`` below ``limits``.
 
-    In terms of mu / sigma and 1 / sigma the likelihood is concave (Olsen, 1978), so Newton's
-    method with halved steps finds the one maximum.
+    In terms of the point (mu / sigma, 1 / sigma) the likelihood is concave (Olsen, 1978), so
+    Newton's method with halved steps finds the one maximum.
     """
-    slopes = np.stack([-np.ones_like(limits), limits])
-
-    def log_likelihood(point: np.ndarray) -> float:
-        if point[1] <= 0:
-            return -math.inf
-        return size * (math.log(point[1]) - point @ point / 2) + counts @ _log_cdf(point @ slopes)
-
-    point = np.array([0.0, 1 / max(1.0, -limits.min(initial=0))])
-    for _ in range(_MAX_NEWTON_STEPS):
-        scores = point @ slopes
-        hazard = np.exp(_log_pdf(scores) - _log_cdf(scores))
-        gradient = size * (np.array([0, 1 / point[1]]) - point) + slopes @ (counts * hazard)
-        curvature = (slopes * counts * hazard * (scores + hazard)) @ slopes.T
-        step = np.linalg.solve(curvature + size * np.diag([1, 1 + point[1] ** -2]), gradient)
-        if gradient @ step < 1e-13 * size:
-            break
-        while log_likelihood(point + step) < log_likelihood(point):
-            step /= 2
-        point = point + step
-    return point[0] / point[1], 1 / point[1]
+    search = _new_search([0.0, 1 / max(1.0, -limits.min(initial=0))])
+    for _ in range(MAX_NEWTON_STEPS):
+        search = _advance(search, size, _censored_terms(search, limits, counts))
+        if search[_DONE]:
+            return search[0] / search[1], 1 / search[1]
+    raise NotConverged(f"A lognormal fit did not converge in {MAX_NEWTON_STEPS} steps.")
+
+
+def _new_search(point: list[float]) -> np.ndarray:
+    return np.array([*point, *point, -math.inf, 0])
+
+
+def _censored_terms(search: np.ndarray, limits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What some limits add at the trial point: log-likelihood, gradient (2) and curvature (3)."""
+    scores = search[1] * limits - search[0]
+    log_below = _log_cdf(scores)
+    hazard = np.exp(_log_pdf(scores) - log_below)
+    bend = hazard * (scores + hazard)
+    terms = [log_below, -hazard, hazard * limits, bend, -bend * limits, bend * limits**2]
+    return np.array(terms) @ counts
+
+
+def _advance(search: np.ndarray, size: int, terms: np.ndarray) -> np.ndarray:
+    """Halve the last step if it made the fit worse, or else take the next one."""
+    point = search[_TRIAL]
+    likelihood = size * (math.log(point[1]) - point @ point / 2) + terms[0]
+    if likelihood < search[_LIKELIHOOD] - 1e-13 * abs(likelihood):
+        return np.append((point + search[_BEST]) / 2, search[_TRIAL.stop :])
+    gradient = size * (np.array([0, 1 / point[1]]) - point) + terms[1:3]
+    curvature = size * np.diag([1, 1 + point[1] ** -2]) + terms[[[3, 4], [4, 5]]]
+    step = np.linalg.solve(curvature, gradient)
+    done = gradient @ step < 1e-13 * size
+    while point[1] + step[1] <= 0:
+        step /= 2
+    return np.array([*(point + step), *point, likelihood, done])
 
 
 def _log_pdf(scores: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.models.profiles import NUM_AXES
-from aquatally.models.vectors import map_rows, squared_distances, sum_over_rows
+from aquatally.models.vectors import NotConverged, map_rows, squared_distances, sum_over_rows
 from aquatally.workspace import materialize
 
 
@@ -37,7 +37,7 @@ def fit_k_means(
     num_clusters: int,
     num_starts: int = 16,
     tolerance: float = 1e-4,
-    max_passes: int = 100,
+    max_passes: int = 1_000,
 ) -> Clustering:
     """Run Lloyd's algorithm on a column of vectors from several starts at once, and keep the best.
 
@@ -56,6 +56,8 @@ def fit_k_means(
         if gain <= tolerance * costs[best].sum():
             break
         centres = means
+    else:
+        raise NotConverged(f"The clusters did not settle in {max_passes} passes.")
     in_order = np.lexsort(clustering.means.round(9).T)
     return Clustering(clustering.centres[in_order], clustering.means[in_order])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aquatally.models.profiles import each_axis, sum_over_axes
 from aquatally.models.vectors import squared_distances, to_numpy
 from aquatally.operators.joins import attach
-from aquatally.workspace import materialize
+from aquatally.workspace import materialize, release
 
 # The most systems that one cell, and so one comparison in a task, may hold.
 MAX_CELL_SIZE = 1_024
@@ -94,7 +94,8 @@ def _place_in_cells(points: DataFrame, max_cell_size: int) -> tuple[DataFrame, i
             F.expr(f"concat_ws('', cell, string({part}))").alias("cell"),
             F.least("radius", F.sqrt(2 * mean_square)).alias("radius"),
         )
-        placed, depth = materialize(moved), depth + 1
+        previous, placed, depth = placed, materialize(moved), depth + 1
+        release(previous, splits)
     return placed, depth
 
 
@@ -131,7 +132,8 @@ def _other_cells_in_reach(seekers: DataFrame, placed: DataFrame, depth: int) ->
         parent, part = F.substring("cell", 1, level), F.substring("cell", 1, level + 1)
         parts = boxes.groupBy(parent.alias("cell"), part.alias("part")).agg(*bounds)
         reached = attach(visits, parts, ["cell"]).where(in_reach)
-        visits = materialize(reached.selectExpr(*seekers.columns, "part AS cell"))
+        previous, visits = visits, materialize(reached.selectExpr(*seekers.columns, "part AS cell"))
+        release(previous)
     return visits.where("cell <> home").drop("home")
 
 

@@ -9,7 +9,7 @@ from aquatally.functions.places import size_class
 from aquatally.functions.values import parse_number
 from aquatally.operators.comparisons import sampled_systems
 from aquatally.operators.joins import attach
-from aquatally.workspace import collect_if_small, materialize
+from aquatally.workspace import collect_if_small, materialize, release
 
 MARGINS = ("state_code", "gw_sw_code", "size_class")
 
@@ -65,5 +65,7 @@ def _rake_with_spark(cells: DataFrame, passes: int) -> DataFrame:
     factor = F.try_divide(F.sum("num_frame"), F.sum(F.col("weight") * F.col("num_sampled")))
     for margin in MARGINS * passes:
         scaled = attach(cells, cells.groupBy(margin).agg(factor.alias("factor")), [margin])
-        cells = materialize(scaled.withColumn("weight", F.expr("weight * factor")).drop("factor"))
+        scaled = scaled.withColumn("weight", F.expr("weight * factor")).drop("factor")
+        previous, cells = cells, materialize(scaled)
+        release(previous)
     return cells

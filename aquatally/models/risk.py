@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aquatally.functions.readings import is_detection
 from aquatally.functions.values import parse_number, sql_text
-from aquatally.models.vectors import NUM_FOLDS, fold_of, map_rows, sum_over_rows
+from aquatally.models.vectors import NUM_FOLDS, NotConverged, fold_of, map_rows, sum_over_rows
 from aquatally.operators.answers import packed_features
 from aquatally.vocabulary import (
     ACTIVE_SYSTEM,
@@ -86,7 +86,7 @@ def _largest(name: str) -> Column:
 
 
 def fit_logistic_folds(
-    examples: DataFrame, penalties: np.ndarray, tolerance: float = 1e-3, max_passes: int = 50
+    examples: DataFrame, penalties: np.ndarray, tolerance: float = 1e-3, max_passes: int = 500
 ) -> np.ndarray:
     """Fit a row of coefficients per fold to the ``(fold, predictors, label)`` of the other folds.
 
@@ -98,7 +98,7 @@ def fit_logistic_folds(
     for _ in range(max_passes):
         totals = sum_over_rows(examples, lambda *batch: _newton_terms(models, *batch))
         if totals is None:
-            break
+            return models
         terms = totals.reshape(NUM_FOLDS, len(penalties), -1)
         gradients = terms[..., -1:] - (penalties * models)[..., np.newaxis]
         steps = np.linalg.solve(terms[..., :-1] + np.diag(penalties), gradients)[..., 0]
@@ -106,8 +106,8 @@ def fit_logistic_folds(
         models[moving] += (steps / np.maximum(lengths / _MAX_STEP, 1)[:, np.newaxis])[moving]
         moving &= lengths > tolerance
         if not moving.any():
-            break
-    return models
+            return models
+    raise NotConverged(f"The risk model did not converge in {max_passes} passes.")
 
 
 def _newton_terms(

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 NUM_FOLDS = 10
 
 
+class NotConverged(ArithmeticError):
+    """A fit reached its safety limit of passes. It fails rather than pass for a result."""
+
+
 def fold_of(name: str = "pwsid") -> Column:
     """Assign rows to folds by their key alone, so that no measurement affects the assignment."""
     return F.pmod(F.xxhash64(name), F.lit(NUM_FOLDS))

@@ -13,7 +13,7 @@ from aquatally.functions.aggregates import POPULATION, sum_or_zero
 from aquatally.functions.readings import is_detection
 from aquatally.operators.geography import prefix_states
 from aquatally.operators.joins import attach
-from aquatally.workspace import cached, materialize
+from aquatally.workspace import cached, materialize, release
 
 # The prefixes reached so far are merged this often, to keep the plan of a long search short.
 _HOPS_PER_MERGE = 16
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = _neighbourhoods(edges)
     while True:
+        previous = graph
         graph = materialize(_small_star(_large_star(_small_star(_large_star(graph)))))
+        release(previous)
         if graph.where("root < node AND size(neighbours) > 1").isEmpty():
             return graph.select("node", "root")
 
@@ -129,9 +131,11 @@ def spread_detection_rates(readings: DataFrame, zips: DataFrame, passes: int = 1
         "since": F.min("since").over(one_system) + 1,
     }
     with cached(links.where("rate IS NULL").repartition("pwsid")) as unsampled:
-        estimates = unsampled
+        estimates, votes = unsampled, fixed_votes.limit(0)
         for _ in range(passes):
+            previous = votes
             votes = materialize(_tally(fixed_votes.unionByName(_as_votes(estimates))))
+            release(previous)
             offers = unsampled.select("pwsid", "zip5").join(F.broadcast(votes), "zip5", "left")
             estimates = offers.withColumns(adopted).select(*links.columns)
     return sampled.union(estimates).groupBy("pwsid").agg(

@@ -6,10 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from aquatally.models import censored
 from aquatally.models.censored import fit_censored_normal, fit_lognormals
 from aquatally.models.neighbours import nearest_systems
 from aquatally.models.raking import rake_weights
 from aquatally.models.source_effects import TERMS
+from aquatally.models.vectors import NotConverged
 from aquatally.plans import models
 from aquatally.plans.cleaning_sql import SAMPLE_SUMMARY_SQL, SURVEY_FEATURES_SQL
 from aquatally.plans.inputs import Inputs
@@ -144,7 +146,7 @@ def test_a_lognormal_is_recovered_when_every_reading_has_its_own_limit(make_inpu
         reading("A", "PFOA", truth if truth >= limit else None, mrl=limit)
         for truth, limit in zip(truths, limits)
     ]
-    fit = fit_lognormals(make_inputs(readings=rows).readings).first()
+    fit = fit_lognormals(make_inputs(readings=rows).readings, block_size=50).first()
     mu = math.log(fit.geometric_mean)
     assert (mu, fit.sigma) == pytest.approx((-5, 1.5), abs=0.05)
     assert_maximum_likelihood(mu, fit.sigma, np.log(truths[found]), np.log(limits[~found]))
@@ -156,3 +158,9 @@ def test_the_fit_converges_however_far_and_many_the_limits(limit, count):
     values = np.array([-1.0, 1.0] * 3)
     mu, sigma = fit_censored_normal(len(values), np.array([limit]), np.array([float(count)]))
     assert_maximum_likelihood(mu, sigma, values, np.full(count, limit))
+
+
+def test_a_fit_that_runs_out_of_steps_fails(monkeypatch):
+    monkeypatch.setattr(censored, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(NotConverged):
+        fit_censored_normal(6, np.array([0.0]), np.array([100.0]))

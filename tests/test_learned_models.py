@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aquatally.models.apportionment import learn_profiles
 from aquatally.models.bootstrap import area_intervals
-from aquatally.models.clusters import cluster_fingerprints
+from aquatally.models.clusters import cluster_fingerprints, fit_k_means
 from aquatally.models.gap_filling import predict_means
 from aquatally.models.profiles import fingerprints, log_profiles
-from aquatally.models.risk import score_detection_risk
+from aquatally.models.risk import fit_logistic_folds, score_detection_risk
+from aquatally.models.vectors import NotConverged
 from aquatally.plans import models
 from aquatally.plans.cleaning_sql import SAMPLE_SUMMARY_SQL
 from aquatally.plans.exposure_sql import WEIGHTED_ROWS
@@ -159,15 +161,28 @@ def test_intervals_match_a_plain_bootstrap(spark, any_dir):
     assert sum(verdicts) >= 0.95 * len(verdicts)
 
 
-def test_an_area_split_into_strata_keeps_its_interval_on_any_partitions(spark):
+@pytest.mark.parametrize("block_size", [100, 2])
+def test_an_area_split_into_blocks_keeps_its_interval_on_any_partitions(spark, block_size):
     means, weights = np.random.default_rng(3).lognormal(size=(2, 900)).tolist()
     rows = spark.createDataFrame(
         [("100", "PFOA", f"S{number}", *each) for number, each in enumerate(zip(means, weights))],
         ["zip3", "contaminant", "pwsid", "mean_concentration", "population_served"],
     )
-    interval = area_intervals(rows, stratum_size=100)
+    interval = area_intervals(rows, block_size=block_size)
     assert is_near_true_limits(*interval.first()[-2:], means, weights)
-    assert_same_rows(area_intervals(rows.repartition(3), stratum_size=100), interval)
+    assert_same_rows(area_intervals(rows.repartition(3), block_size=block_size), interval)
+
+
+def test_fits_that_run_out_of_passes_fail(spark):
+    points = np.random.default_rng(0).random((200, 8)).tolist()
+    rows = [(number % 10, point, int(point[0] > 0.5)) for number, point in enumerate(points)]
+    examples = spark.createDataFrame(rows, "fold long, point array<double>, label long")
+    with pytest.raises(NotConverged):
+        fit_k_means(examples.select("point"), 4, max_passes=1)
+    with pytest.raises(NotConverged):
+        learn_profiles(examples.select("point"), 4, max_passes=1)
+    with pytest.raises(NotConverged):
+        fit_logistic_folds(examples, np.ones(8), max_passes=1)
 
 
 def test_contributions_add_up_to_each_areas_contamination(spark, data_dir):
