@@ -1,12 +1,15 @@
 """Stored readings that take in revisions, and a stored area table that follows them."""
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aquatally.operators.answers import packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules
-from aquatally.operators.geography import locate, served_prefixes
+from aquatally.operators.geography import locate, prefix_states, served_prefixes
 from aquatally.operators.joins import attach
 from aquatally.operators.revisions import (
     apply_revisions,
@@ -16,6 +19,7 @@ from aquatally.operators.revisions import (
 )
 from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
+from aquatally.sources.origins import content_digest, require_origin
 from aquatally.sources.schemas import (
     AREA_KEY,
     AREA_TABLE,
@@ -23,13 +27,12 @@ from aquatally.sources.schemas import (
     READINGS,
     RESULT_COLUMNS,
     RESULT_KEY,
-    SAMPLE_KEY,
     SUMMARY,
     SUMMARY_KEY,
     subset,
 )
 from aquatally.sources.versioned import DELETED, VersionedTable
-from aquatally.workspace import materialize, run_together
+from aquatally.workspace import materialize, release, run_together
 
 
 class RevisionLedger:
@@ -47,8 +50,11 @@ class RevisionLedger:
     def record(self, revisions: DataFrame) -> None:
         """Take in a batch. Doing so again, or after a stop, leaves the same rows."""
         marked = revisions.withColumn("reason", rejection_reason())
-        self.quarantine.commit(marked.dropna(subset="reason").distinct())
-        self.in_force.commit(superseding_revisions(revisions, self.in_force.read()))
+        run_together(
+            revisions.sparkSession,
+            lambda: self.quarantine.commit(marked.dropna(subset="reason").distinct()),
+            lambda: self.in_force.commit(superseding_revisions(revisions, self.in_force.read())),
+        )
 
 
 class ReadingStore:
@@ -62,9 +68,11 @@ class ReadingStore:
         schema = subset(READINGS, "seq", *RESULT_COLUMNS)
         self.originals = VersionedTable(spark, f"{folder}/readings", schema)
         self.ledger = RevisionLedger(spark, folder)
+        self._folder = folder
 
     def load(self, readings: DataFrame) -> None:
-        """Store the original readings, unless an earlier run already has."""
+        """Store the original readings, unless an earlier run has; refuse different ones."""
+        require_origin(self.originals.spark, self._folder, "readings", content_digest(readings))
         if self.originals.latest_version() is None:
             self.originals.commit(readings)
 
@@ -80,9 +88,9 @@ class ReadingStore:
 class AreaStore:
     """The area table as a stored table, beside the summaries from which it is rolled up.
 
-    Only summaries that a revision touches are computed again. Areas are rolled up from all stored
-    summaries, since one system's new state can repair its neighbours', and only the rows that
-    differ are written. Version 0 always holds the table as it was before any revision.
+    Only the summaries that a revision touches are computed again, and only the areas that those
+    touch are rolled up again. Version n + 1 of both tables reflects the ledger up to its version n,
+    and version 0 holds them as they were before any revision.
     """
 
     def __init__(
@@ -98,38 +106,53 @@ class AreaStore:
         self.ledger = RevisionLedger(spark, folder)
         self.summaries = VersionedTable(spark, f"{folder}/summaries", SUMMARY, SUMMARY_KEY)
         self.areas = VersionedTable(spark, f"{folder}/areas", AREA_TABLE, AREA_KEY)
-        self._readings = readings
+        self._folder = folder
+        self._readings = readings.select("seq", *RESULT_COLUMNS)
         self._prefixes = served_prefixes(service_zips)
         self._features = packed_features(answers)
         self._water_systems = water_systems
         self._rules = rules
+        self._is_built = False
 
     def build(self) -> None:
-        """Store the tables of the original readings, as far as no earlier run has."""
+        """Store the tables of the original readings, as far as no earlier run has.
+
+        Tables that an earlier run built from other inputs or rules are refused.
+        """
+        if self._is_built:
+            return
+        spark = self.areas.spark
+        self._prefixes, self._features = run_together(
+            spark, *(partial(materialize, table) for table in (self._prefixes, self._features))
+        )
+        inputs = (self._readings, self._prefixes, self._features, self._water_systems)
+        digests = run_together(spark, *(partial(content_digest, table) for table in inputs))
+        identity = hashlib.sha256(repr((digests, self._rules)).encode()).hexdigest()
+        require_origin(spark, self._folder, "tables", identity)
         if self.summaries.latest_version() is None:
             self.summaries.commit(summarize(self._readings))
         if self.areas.latest_version() is None:
-            self.areas.commit(self._roll_up(self.summaries.read()))
+            self.areas.commit(self._roll_up(self._published(self.summaries.read())))
+        self._is_built = True
 
     def refresh(self, revisions: DataFrame) -> None:
         """Take in a batch of revisions and bring the area table up to date.
 
         Each step starts from what is stored, so the next call completes a stopped one.
         """
-        run_together(self.areas.spark, self.build, lambda: self.ledger.record(revisions))
+        self.build()
+        self.ledger.record(revisions)
         self._update_summaries()
-        current = self._roll_up(self.summaries.read())
-        self.areas.commit(changed_rows(self.areas.read(), current, AREA_KEY))
+        self._update_areas()
 
     def _update_summaries(self) -> None:
-        """Version n + 1 of the summaries reflects the ledger up to its version n."""
         in_force = self.ledger.in_force
-        pending = in_force.changes_from(self.summaries.latest_version())
-        # A sample may have belonged to another system, in the original or in an earlier revision.
-        ever_applied = in_force.changes_from(0)
-        owners = self._readings.select(*SAMPLE_KEY).union(ever_applied.select(*SAMPLE_KEY))
-        revised = attach(owners.dropna().distinct(), pending.select(*RESULT_KEY), ["sample_id"])
-        touched = materialize(revised.select(*SUMMARY_KEY).distinct())
+        pending = in_force.changes_from(self.summaries.latest_version()).select(*RESULT_KEY)
+        # A result may have belonged to another system, in the original or in an earlier revision.
+        columns = ["pwsid", *RESULT_KEY]
+        owners = self._readings[columns].union(in_force.changes_from(0)[columns])
+        revised = attach(owners, pending, RESULT_KEY, "left_semi")
+        touched = materialize(revised.select(*SUMMARY_KEY).dropna().distinct())
 
         originals = attach(self._readings, touched, SUMMARY_KEY, "left_semi")
         revised_last = F.struct(F.col("origin") == "revision", "origin_id")
@@ -138,7 +161,31 @@ class AreaStore:
         self.summaries.commit(
             changes.withColumn(DELETED, F.isnull("num_samples")), in_force.latest_version() + 1
         )
-
-    def _roll_up(self, summary: DataFrame) -> DataFrame:
-        published = apply_rules(locate(summary, self._prefixes), self._rules)
+        release(touched)
+
+    def _update_areas(self) -> None:
+        """A changed summary touches its areas, and all of a prefix whose repair it changes."""
+        version, summary = self.areas.latest_version(), self.summaries.read()
+        changed = self.summaries.changes_from(version + 1, with_deleted=True)
+        # Two optional rules let a row decide about others of its system or its contaminant.
+        spreading = {"pwsid": self._rules.panel_size, "contaminant": self._rules.min_detections}
+        for key in (key for key, rule in spreading.items() if rule is not None):
+            changed = changed.union(attach(summary, changed[[key]].distinct(), [key], "left_semi"))
+        states = materialize(prefix_states(summary, self._prefixes))
+        old_states = prefix_states(self.summaries.read(as_of=version), self._prefixes)
+        restated = states.union(old_states).groupBy(*states.columns).count().where("count = 1")
+        neighbours = attach(self._prefixes, restated, ["zip3"], "left_semi")
+        reached = changed.join(self._prefixes, "pwsid").union(summary.join(neighbours, "pwsid"))
+        touched = materialize(reached.select(*AREA_KEY).distinct())
+
+        published = self._published(summary, states)
+        current = self._roll_up(attach(published, touched, AREA_KEY, "left_semi"))
+        stored = self.areas.read().join(touched, list(AREA_KEY), "left_semi")
+        self.areas.commit(changed_rows(stored, current, AREA_KEY), self.summaries.latest_version())
+        release(states, touched)
+
+    def _published(self, summary: DataFrame, states: DataFrame | None = None) -> DataFrame:
+        return apply_rules(locate(summary, self._prefixes, states=states), self._rules)
+
+    def _roll_up(self, published: DataFrame) -> DataFrame:
         return roll_up_to_areas(published, self._features, self._water_systems)

@@ -36,13 +36,19 @@ def fan_out(summary: DataFrame, prefixes: DataFrame, keep_unplaced: bool = False
     return summary.join(prefixes, "pwsid", "left" if keep_unplaced else "inner")
 
 
-def locate(summary: DataFrame, prefixes: DataFrame, keep_unplaced: bool = False) -> DataFrame:
+def locate(
+    summary: DataFrame,
+    prefixes: DataFrame,
+    keep_unplaced: bool = False,
+    states: DataFrame | None = None,
+) -> DataFrame:
     """Fan the summary out, and replace each numeric region code by its prefix's state or by null.
 
     The states join the table of prefixes, which spares the far larger summary a shuffle on
-    ``zip3``, where one city may dominate.
+    ``zip3``, where one city may dominate. ``states`` may give the :func:`prefix_states` ready-made.
     """
-    places = attach(prefixes, prefix_states(summary, prefixes), ["zip3"], "left")
+    states = prefix_states(summary, prefixes) if states is None else states
+    places = attach(prefixes, states, ["zip3"], "left")
     repaired = F.when(is_region_code(), F.col("prefix_state")).otherwise(F.col("state"))
     placed = fan_out(summary, places, keep_unplaced)
     return placed.withColumn("state", repaired).drop("prefix_state")

@@ -1,7 +1,8 @@
 """A Parquet table that changes in numbered steps, each of which happens once or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,8 +32,9 @@ class VersionedTable:
     leaves the table as it was. No file is ever changed or removed.
 
     With a ``key``, which must never be null, a row replaces the older row with that key; without
-    one, rows accumulate. After ``snapshot_every`` steps a keyed table is written out whole, which
-    keeps reads short.
+    one, rows accumulate. After ``snapshot_every`` steps a new generation of commits opens with a
+    snapshot: of the whole table if it has a key, or else of the rows that those steps added. A step
+    lists only the newest generation, however long the table's history is.
     """
 
     spark: SparkSession
@@ -43,52 +45,74 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The number of the last committed step; None for a table that was never written."""
-        return max((commit.version for commit in self._commits()), default=None)
+        return max((commit.version for commit in next(self._generations())), default=None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of the table now, or as they were after the step ``as_of``."""
-        commits = self._needed_for(as_of)
+        commits = []
+        for generation in self._generations():
+            if commits:
+                commits += [commit for commit in generation if commit.kind == _SNAPSHOT]
+            else:
+                commits = [each for each in generation if as_of is None or each.version <= as_of]
+            if commits and self.key:
+                break
         rows = self._merge(commits) if self.key and len(commits) > 1 else self._scan(commits)
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
-    def changes_from(self, version: int) -> DataFrame:
-        """The rows that the step ``version`` and all later ones added or replaced."""
-        steps = [commit for commit in self._commits() if commit.kind == _CHANGES]
-        rows = self._scan([commit for commit in steps if commit.version >= version])
-        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+    def changes_from(self, version: int, with_deleted: bool = False) -> DataFrame:
+        """The rows that the step ``version`` and all later ones added, replaced or deleted."""
+        steps = []
+        for generation in self._generations():
+            steps += [c for c in generation if c.kind == _CHANGES and c.version >= version]
+            if any(commit.version < version for commit in generation):
+                break
+        rows = self._scan(steps).where(F.lit(with_deleted) | ~F.col(DELETED))
+        return rows.select(*self.schema.names)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Apply ``rows``, at most one per key. A true ``_deleted`` column removes the row's key.
 
         A stream passes its batch number as ``version``; a replayed batch then changes nothing.
         """
-        commits = self._needed_for(None)
+        generation = self._newest_generation()
+        commits = self._commits(generation)
         latest = commits[-1].version if commits else -1
         version = latest + 1 if version is None else version
-        if version <= latest:
+        if version < latest:
+            raise ValueError(f"{self.path} is at step {latest} and cannot go back to {version}.")
+        if version == latest:
             # A stream's state moves on only when its batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        self._write(rows, version, _CHANGES)
-        if self.key and len(commits) >= self.snapshot_every:
-            self._write(self.read(), version, _SNAPSHOT)
+        self._write(rows, generation, version, _CHANGES)
+        if len(commits) >= self.snapshot_every:
+            first_step = commits[0].version + (commits[0].kind == _SNAPSHOT)
+            merged = self.read() if self.key else self.changes_from(first_step)
+            self._write(merged, generation + 1, version, _SNAPSHOT)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, generation: int, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         deleted = DELETED if DELETED in rows.columns else "false"
         bookkeeping = f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}"
         rows.selectExpr(*self.schema.names, *bookkeeping).write.parquet(f"{self.path}/data/{name}")
-        folders.create_empty_file(self.spark, f"{self.path}/commits/{name}")
+        folders.create_empty_file(self.spark, f"{self.path}/commits/{generation}/{name}")
 
-    def _commits(self) -> list[_Commit]:
-        """All commits, oldest first; a snapshot follows the changes that it includes."""
-        names = folders.list_names(self.spark, f"{self.path}/commits")
+    def _commits(self, generation: int) -> list[_Commit]:
+        names = folders.list_names(self.spark, f"{self.path}/commits/{generation}")
         return [_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
-    def _needed_for(self, as_of: int | None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _newest_generation(self) -> int:
+        """Generations are numbered without gaps, so a few probes find the last."""
+        beyond = 1
+        while self._commits(beyond):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._commits(n))
+
+    def _generations(self) -> Iterator[list[_Commit]]:
+        """The commits of each generation, oldest first; the generations come newest first."""
+        return map(self._commits, range(self._newest_generation(), -1, -1))
 
     def _merge(self, commits: Sequence[_Commit]) -> DataFrame:
         """Lay later changes over the first commit, which need not be shuffled if they are few."""

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aquatally.jobs.revise import AreaStore, ReadingStore
+from aquatally.operators.exclusions import Rules
 from aquatally.operators.revisions import compare_area_tables
 from aquatally.plans import history_sql
 from aquatally.plans.cleaning import filter_low_detection
 from aquatally.plans.inputs import Inputs
 from aquatally.plans.quality import validate_readings
+from aquatally.sources import folders
 from aquatally.sources.versioned import VersionedTable
-from aquatally.workspace import materialize, shared_folder
+from aquatally.workspace import materialize, release, shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import reading, registered, revision, serves
 from tests.faults import Stopped, stopping_before_commit
@@ -24,7 +26,7 @@ SCHEMA = StructType().add("name", "string").add("amount", "long")
 
 def area_store(inputs: Inputs, folder: Path) -> AreaStore:
     tables = (inputs.readings, inputs.service_zips, inputs.answers, inputs.water_systems)
-    return AreaStore(str(folder), *tables)
+    return AreaStore(str(folder), *tables, inputs.rules)
 
 
 def test_upserts_deletions_replays_and_snapshots(spark, tmp_path):
@@ -45,6 +47,64 @@ def test_upserts_deletions_replays_and_snapshots(spark, tmp_path):
     assert_same_rows(table.changes_from(2), [("c", 4)])
 
 
+def test_appends_are_compacted_and_old_steps_are_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema, snapshot_every=3)
+    for step in range(8):
+        table.commit(spark.range(step, step + 1, numPartitions=1))
+    assert_same_rows(table.read(), spark.range(8))
+    assert_same_rows(table.read(as_of=3), spark.range(4))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    with pytest.raises(ValueError, match="cannot go back"):
+        table.commit(spark.range(1), version=0)
+
+
+def test_a_step_does_not_list_the_whole_history(spark, tmp_path):
+    for generation in range(3_000):
+        commits = tmp_path / "commits" / str(generation)
+        commits.mkdir(parents=True)
+        (commits / f"{16 * generation:012d}-snapshot-0").touch()
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema)
+    with mock.patch.object(folders, "list_names", wraps=folders.list_names) as listing:
+        table.commit(spark.range(1))
+    listed = [Path(call.args[1]).name for call in listing.call_args_list]
+    assert len(listed) < 30 and "commits" not in listed
+    assert table.latest_version() == 16 * 2_999 + 1
+
+
+def test_stores_refuse_other_readings(spark, odd_dir, tmp_path):
+    inputs, fewer = Inputs(spark, odd_dir), Inputs(spark, odd_dir)
+    fewer.readings = inputs.readings.where("seq > 0")
+    ReadingStore(spark, str(tmp_path / "readings")).load(inputs.readings)
+    area_store(inputs, tmp_path / "areas").build()
+    area_store(inputs, tmp_path / "areas").build()
+    with pytest.raises(ValueError, match="use a new folder"):
+        ReadingStore(spark, str(tmp_path / "readings")).load(fewer.readings)
+    with pytest.raises(ValueError, match="use a new folder"):
+        area_store(fewer, tmp_path / "areas").build()
+
+
+def test_a_refresh_reaches_the_areas_that_a_revision_changes_indirectly(make_inputs, tmp_path):
+    inputs = make_inputs(
+        readings=[
+            *(reading("A", name, 1.0) for name in ("PFOA", "PFOS")),
+            *(reading("coded", name, 1.0, state="01") for name in ("PFBA", "PFBS")),
+            reading("incomplete", "PFOA", 1.0),
+        ],
+        service_zips=serves("A", "10001") + serves("coded", "10002") + serves("incomplete", "200"),
+        water_systems=[registered(pwsid, "10") for pwsid in ("coded", "incomplete")],
+        reading_revisions=[
+            revision(1, "upsert", 1, reading("A", "PFOA", 1.0, state="CT")),
+            revision(2, "upsert", 1, reading("incomplete", "PFOS", 1.0)),
+        ],
+    )
+    inputs.rules = Rules(panel_size=2)
+    store = area_store(inputs, tmp_path)
+    store.refresh(inputs.table("reading_revisions"))
+    repaired = [("100", name, "CT") for name in ("PFBA", "PFBS")]
+    completed = [("200", name, "NY") for name in ("PFOA", "PFOS")]
+    assert_same_rows(store.areas.read()["zip3", "contaminant", "state"], repaired + completed)
+
+
 def test_an_unfinished_step_is_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "rows"), SCHEMA)
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
@@ -125,9 +185,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_a_runs_own_intermediate_results_are_removed(spark, tmp_path):
+    stored = materialize(spark.range(1, numPartitions=1))
+    (path,) = stored.inputFiles()
+    release(spark.read.parquet(path))
+    assert folders.exists(spark, path)
+    release(stored)
+    assert not folders.exists(spark, path)
+    with pytest.raises(PermissionError):
+        folders.remove_scratch(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
