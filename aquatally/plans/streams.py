@@ -80,6 +80,5 @@ def stream_detections_despite_treatment(
         lambda: Replay.of(spark, data_dir, "readings", folder),
         lambda: Replay.of(spark, data_dir, "survey_answers", folder),
     )
-    disorder = max(run_together(spark, readings.disorder, answers.disorder))
-    job = DetectionsDespiteTreatmentJob(readings.stream(), answers.stream(), folder, disorder)
+    job = DetectionsDespiteTreatmentJob(readings.stream(), answers.stream(), folder)
     return job.catch_up(readings.useful_partitions)

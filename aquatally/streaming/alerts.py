@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from aquatally.functions.answers import declares_treatment
 from aquatally.functions.readings import detected_value, is_detection
 from aquatally.operators.exposure import screening_levels
 from aquatally.sources.schemas import SAMPLE_KEY, SUMMARY_KEY
-from aquatally.streaming.job import AppendedRows, StreamingJob
+from aquatally.streaming.job import AppendedRows, Batches, StreamingJob
 from aquatally.workspace import cached
 
 _VALUE = "analytical_result_value"
@@ -41,8 +40,8 @@ class ExceedanceAlertJob(StreamingJob):
         stored = self._exceedances.selectExpr(*SUMMARY_KEY, "array(event) AS events", "peak_value")
         self.alerts = self.table("alerts", stored.schema, SUMMARY_KEY)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"alerts": self._exceedances.writeStream.foreachBatch(self._apply)}
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
+        return {"alerts": Batches(self._exceedances, self._apply)}
 
     def result(self) -> DataFrame:
         first, second = F.get("events", 0), F.get("events", 1)
@@ -82,9 +81,11 @@ def _alerts_from(exceedances: DataFrame) -> DataFrame:
 class DetectionsDespiteTreatmentJob(StreamingJob):
     """Pairs each detection with the answers that declare its sample as treated.
 
-    Either stream may run ahead of the other by any amount. ``max_disorder`` is how far a row may
-    lag behind rows of its own stream; it lets the join forget rows that can no longer match. With
-    None nothing is forgotten. A sample's detections are spread over ``num_salts`` tasks.
+    Either stream may run ahead of the other by any amount, and by default a row finds its matches
+    however late it comes. ``max_disorder`` is a promise of how far a row may lag behind earlier
+    batches of its own stream; it lets the join forget rows that can no longer match. Rows that
+    break the promise may miss matches, and are stored in ``late_rows`` for someone to follow up.
+    A sample's detections are spread over ``num_salts`` tasks.
     """
 
     def __init__(
@@ -109,14 +110,37 @@ class DetectionsDespiteTreatmentJob(StreamingJob):
             .where(F.expr("abs(reading_received_at - answer_received_at)") <= F.lit(MATCH_WITHIN))
             .select("reading_seq", "answer_seq", *SAMPLE_KEY, "contaminant", _VALUE, "response")
         )
-        self.matches = AppendedRows(matches, f"{folder}/matches")
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"matches": self.matches.writer()}
+        arrivals = _arrivals(detections, "reading").union(_arrivals(declarations, "answer"))
+        self._matches, self._arrivals, self._max_disorder = matches, arrivals, max_disorder
+        self.matches = self.table("matches", matches.schema)
+        self.late_rows = self.table("late_rows", arrivals.schema)
+        self._newest = self.table("newest", arrivals["side", "received_at"].schema, ["side"])
+
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
+        if self._max_disorder is None:
+            return {"matches": Batches(self._matches, self.matches.commit)}
+        both = self._matches.unionByName(self._arrivals, allowMissingColumns=True)
+        return {"matches": Batches(both, self._apply)}
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._newest.read(as_of=batch_id - 1)
+        with cached(batch):
+            self.matches.commit(batch.where("side IS NULL"), batch_id)
+            arrivals = batch.where("side IS NOT NULL")
+            compared = arrivals.join(F.broadcast(before.toDF("side", "newest")), "side")
+            is_late = F.col("received_at") < F.col("newest") - F.lit(self._max_disorder)
+            self.late_rows.commit(compared.where(is_late), batch_id)
+            moments = before.union(arrivals.select(*before.columns)).groupBy("side")
+            self._newest.commit(moments.agg(F.max("received_at").alias("received_at")), batch_id)
+
+
+def _arrivals(side: DataFrame, prefix: str) -> DataFrame:
+    own_columns = (f"{prefix}_{name} AS {name}" for name in ("seq", "received_at"))
+    return side.selectExpr(f"'{prefix}' AS side", *own_columns, *SAMPLE_KEY)
+
 
 def _join_side(rows: DataFrame, prefix: str, max_disorder: timedelta | None) -> DataFrame:
     """Name a stream's own columns apart and give it the zoned event time that watermarks need."""

@@ -1,12 +1,11 @@
 """Taking in what labs send, once each, however often they send it.
 
-A copy may come at any time, so what has been seen is remembered for good. Use the RocksDB state
-store for long histories: it keeps that memory on disk.
+A copy may come at any time, so what has been seen is remembered for good: one digest per reading or
+file, on the executors' disks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from aquatally.functions.readings import concentration, is_detection
 from aquatally.operators.lab_files import (
@@ -16,7 +15,7 @@ from aquatally.operators.lab_files import (
     sort_out_records,
 )
 from aquatally.sources.schemas import RESULT_COLUMNS, SUMMARY_KEY
-from aquatally.streaming.job import AppendedRows, StreamingJob, drop_copies
+from aquatally.streaming.job import AppendedRows, Batches, StreamingJob, drop_copies
 
 
 class DistinctReadingsJob(StreamingJob):
@@ -24,13 +23,15 @@ class DistinctReadingsJob(StreamingJob):
 
     def __init__(self, readings: DataFrame, folder: str):
         super().__init__(readings.sparkSession, folder)
-        # State is compared bit by bit, and adding zero turns -0.0 into 0.0.
+        # Digests tell the two zeros apart, and adding zero turns -0.0 into 0.0.
         numbers = {name: F.col(name) + 0.0 for name in ("mrl", "analytical_result_value")}
         results = readings.select(*RESULT_COLUMNS).withColumns(numbers)
-        self.distinct = AppendedRows(drop_copies(results, RESULT_COLUMNS), f"{folder}/readings")
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*RESULT_COLUMNS)), 256))
+        firsts = drop_copies(results.withColumn("digest", digest), ["digest"]).drop("digest")
+        self.distinct = AppendedRows(firsts, f"{folder}/readings")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"readings": self.distinct.writer()}
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
+        return {"readings": self.distinct}
 
     def result(self) -> DataFrame:
         return self.distinct.read()
@@ -46,8 +47,8 @@ class LabFileIntakeJob(StreamingJob):
         self.records = self.table("records", self._outcomes.schema)
         self.totals = self.table("totals", _file_totals(self.accepted()).schema, SUMMARY_KEY)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"records": self._outcomes.writeStream.foreachBatch(self._apply)}
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
+        return {"records": Batches(self._outcomes, self._apply)}
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -1,9 +1,9 @@
 """What all streaming jobs share: a folder, checkpoints, and sinks that take each row once."""
 
-import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from aquatally.session import STATE_ON_DISK
 from aquatally.sources import folders
+from aquatally.sources.origins import require_origin
 from aquatally.sources.versioned import VersionedTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_settings_lock = threading.Lock()
+_QUERY_ID = "sql.streaming.queryId"
+
+
+class Batches(NamedTuple):
+    """A stream whose batches ``apply`` commits to versioned tables, under their numbers."""
+
+    stream: DataFrame
+    apply: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
+
+
+class AppendedRows(NamedTuple):
+    """A stream for Spark's Parquet sink, whose own log hides the files of unfinished batches."""
+
+    stream: DataFrame
+    path: str
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        spark, schema = self.stream.sparkSession, self.stream.schema
+        if not folders.exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
 
 class StreamingJob(ABC):
     """Streaming queries that keep the tables in one folder current.
 
     A job that is created again on the same folder and inputs goes on where the last one stopped.
+    Its queries run in a session of their own and keep their state on disk, unless the caller's
+    session chooses a state store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,75 +55,91 @@ class StreamingJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
         """The job's queries, each under the name of its checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the queries with a trigger such as ``processingTime="1 minute"``."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers().items()
-        ]
-
-    def catch_up(self, max_state_partitions: int | None = None) -> DataFrame:
-        """Process everything that has arrived so far, stop, and return the result.
+    def start(self, max_state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start the queries with a trigger such as ``processingTime="1 minute"``.
 
         A job's first run fixes the number of its state partitions for good, at the session's
         shuffle partitions. Each is saved in every batch, so a small job is faster with fewer.
         """
-        with _shuffle_partitions_at_most(self.spark, max_state_partitions):
-            queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        session = _own_session(self.spark, max_state_partitions)
+        outputs = self.outputs()
+        for name in outputs:
+            self._require_checkpoint(name, outputs[name])
+        return [
+            self._writer(session, name, output)
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            for name, output in outputs.items()
+        ]
+
+    def catch_up(self, max_state_partitions: int | None = None) -> DataFrame:
+        """Process everything that has arrived so far, stop, and return the result."""
+        run_to_end(self.start(max_state_partitions, availableNow=True))
         return self.result()
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> VersionedTable:
         """One of the job's tables, to which it commits under the numbers of its batches."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    with _settings_lock:
-        configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, limit or configured))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-
-
-class AppendedRows:
-    """A Parquet table that receives every row of a stream exactly once."""
-
-    def __init__(self, stream: DataFrame, path: str):
-        self._stream = stream
-        self._path = path
-
-    def writer(self) -> DataStreamWriter:
-        """Spark's file sink, whose own log hides the files of unfinished batches."""
-        return self._stream.writeStream.format("parquet").option("path", self._path)
-
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        spark, schema = self._stream.sparkSession, self._stream.schema
-        if not folders.exists(spark, self._path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self._path)
-
-
-def upserting(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Write the rows of a streaming aggregate that each batch changes into a keyed table."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(table.commit)
+    def _require_checkpoint(self, name: str, output: Batches | AppendedRows) -> None:
+        """A new checkpoint counts batches from 0 again, and sinks would skip them as replays."""
+        has_rows = isinstance(output, AppendedRows) and folders.list_names(
+            self.spark, f"{output.path}/_spark_metadata"
+        )
+        if has_rows and not folders.exists(self.spark, f"{self.folder}/checkpoints/{name}"):
+            raise ValueError(f"{output.path} has lost its checkpoint; use a new folder.")
+
+    def _writer(
+        self, session: SparkSession, name: str, output: Batches | AppendedRows
+    ) -> DataStreamWriter:
+        writer = _in_session(session, output.stream).writeStream
+        if isinstance(output, AppendedRows):
+            return writer.format("parquet").option("path", output.path)
+
+        def apply_own_batch(batch: DataFrame, number: int) -> None:
+            query_id = session.sparkContext.getLocalProperty(_QUERY_ID)
+            require_origin(session, self.folder, f"{name}-checkpoint", query_id)
+            output.apply(batch, number)
+
+        return writer.outputMode(output.output_mode).foreachBatch(apply_own_batch)
+
+
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all queries. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _own_session(spark: SparkSession, max_state_partitions: int | None) -> SparkSession:
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    partitions = {_SHUFFLE_PARTITIONS: min(configured, max_state_partitions or configured)}
+    session = spark.newSession()
+    wanted = STATE_ON_DISK | spark.conf.getAll | partitions
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _in_session(session: SparkSession, stream: DataFrame) -> DataFrame:
+    """The same plan in another session; only a global view can carry it there."""
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

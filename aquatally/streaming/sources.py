@@ -1,14 +1,15 @@
 """Streams of input rows: from a landing folder as files arrive, or replayed from a stored table."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from aquatally.functions.aggregates import sum_or_zero
 from aquatally.sources import folders
+from aquatally.sources.origins import require_origin
 from aquatally.sources.outputs import replacing
 from aquatally.sources.schemas import LAB_FILES, TABLES
 from aquatally.sources.tables import null_missing, read_raw_table, table_path
@@ -16,27 +17,40 @@ from aquatally.sources.tables import null_missing, read_raw_table, table_path
 # Fewer rows than this are not worth a file or a state partition of their own.
 _MIN_ROWS_PER_TASK = 25_000
 
+# A batch takes files up to this size for each core, but always at least one file.
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_stream(
-    spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, landing_dir: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files with rows of the input table ``name`` land."""
-    rows = _reader(spark, files_per_batch).schema(TABLES[name]).parquet(landing_dir)
+    rows = _reader(spark, bytes_per_batch).schema(TABLES[name]).parquet(landing_dir)
     return null_missing(rows, TABLES[name])
 
 
 def read_loose_lab_files(
-    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None
+    spark: SparkSession, landing_dir: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which labs drop CSV files; each becomes a ``file_name`` and a ``body``."""
-    texts = _reader(spark, files_per_batch).text(landing_dir, wholetext=True)
+    texts = _reader(spark, bytes_per_batch).text(landing_dir, wholetext=True)
     return null_missing(texts.selectExpr("_metadata.file_name", "value AS body"), LAB_FILES)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _reader(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
+    limit = bytes_per_batch or _full_batch_bytes(spark)
     # By default Spark skips a file that lands with a timestamp a week older than the newest.
-    return spark.readStream.options(maxFileAge="36500d", **limit)
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=limit)
+
+
+def _full_batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _count_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at a path and their total size."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.agg(F.count("*"), sum_or_zero("length")).first()
 
 
 @dataclass(frozen=True)
@@ -46,48 +60,43 @@ class Replay:
     spark: SparkSession
     landing_dir: str
     name: str
-    files_per_batch: int
+    bytes_per_batch: int
     useful_partitions: int
 
     @classmethod
     def of(
-        cls, spark: SparkSession, data_dir: str, name: str, folder: str, num_batches: int = 3
+        cls, spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 3
     ) -> "Replay":
         """Use the table's own files if it has enough, or else a copy in ``folder`` with more.
 
         The copy is made only once, since a job that resumes recognises files by their names.
+        A table that has changed in size since it was copied is therefore refused.
         """
         table, landing_dir = read_raw_table(spark, data_dir, name), table_path(data_dir, name)
         num_rows, num_cores = table.count(), spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) < max(num_batches, 2):
-            batch_rows = ceil(num_rows / num_batches)
+        num_files, num_bytes = _count_files(spark, landing_dir)
+        if num_files < max(min_batches, 2):
+            batch_rows = ceil(num_rows / min_batches)
             parts = max(min(batch_rows // _MIN_ROWS_PER_TASK, num_cores), 1)
             landing_dir = f"{folder}/landing/{name}"
+            require_origin(spark, folder, name, f"copy-{num_rows}-{num_bytes}")
             _copy_once(table, landing_dir, rows_per_file=ceil(batch_rows / parts))
-        num_files = len(spark.read.schema(TABLES[name]).parquet(landing_dir).inputFiles())
+            num_files, num_bytes = _count_files(spark, landing_dir)
+        else:
+            require_origin(spark, folder, name, "in-place")
+        # Half a file of slack keeps files of uneven size from making one more, tiny batch.
+        share = ceil(num_bytes / min_batches + num_bytes / max(num_files, 1) / 2)
         return cls(
             spark,
             landing_dir,
             name,
-            files_per_batch=max(ceil(num_files / num_batches), 1),
+            bytes_per_batch=min(share, _full_batch_bytes(spark)),
             useful_partitions=max(num_rows // _MIN_ROWS_PER_TASK, num_cores),
         )
 
     def stream(self) -> DataFrame:
-        """The table's rows as a stream of several batches."""
-        return read_stream(self.spark, self.landing_dir, self.name, self.files_per_batch)
-
-    def disorder(self) -> timedelta:
-        """The most by which a row's ``received_at`` can lag behind rows that are read before it.
-
-        Files are read oldest first, so this follows from one row of extremes per file.
-        """
-        rows = self.spark.read.schema(TABLES[self.name]).parquet(self.landing_dir)
-        files = rows.groupBy(F.col("_metadata.file_modification_time").alias("landed")).agg(
-            F.min("received_at").alias("first"), F.max("received_at").alias("last")
-        )
-        lag = F.max("last").over(Window.orderBy("landed")) - F.col("first")
-        return files.select(lag.alias("lag")).agg(F.max("lag")).first()[0] or timedelta(0)
+        """The table's rows as a stream of several batches of bounded size."""
+        return read_stream(self.spark, self.landing_dir, self.name, self.bytes_per_batch)
 
 
 def _copy_once(table: DataFrame, path: str, rows_per_file: int) -> None:

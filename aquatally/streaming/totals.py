@@ -4,17 +4,18 @@ Each is a streaming aggregate, combined within tasks before the shuffle, with on
 per row of its table. None has a watermark, because a reading counts however late it comes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from aquatally.functions.aggregates import strict_weighted_mean
-from aquatally.functions.readings import collection_day, detected_value, is_detection
-from aquatally.operators.joins import attach
+from aquatally.functions.aggregates import POPULATION
+from aquatally.functions.readings import collection_day, concentration, detected_value, is_detection
 from aquatally.operators.summaries import summarize
-from aquatally.sources.schemas import AREA_KEY, AREA_TABLE, SUMMARY, SUMMARY_KEY, subset
-from aquatally.streaming.job import AppendedRows, StreamingJob, upserting
-from aquatally.workspace import materialize
+from aquatally.sources.origins import content_digest, require_origin
+from aquatally.sources.schemas import AREA_KEY, SUMMARY, SUMMARY_KEY
+from aquatally.streaming.job import AppendedRows, Batches, StreamingJob
+from aquatally.workspace import cached, materialize
 
 # A month is closed this many days after it ends.
 DAYS_UNTIL_CLOSED = 90
@@ -28,45 +29,85 @@ class SampleSummaryJob(StreamingJob):
         self._readings = readings
         self.summaries = self.table("summaries", SUMMARY, SUMMARY_KEY)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"summaries": upserting(summarize(self._readings), self.summaries)}
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
+        return {"summaries": Batches(summarize(self._readings), self.summaries.commit, "update")}
 
     def result(self) -> DataFrame:
         return self.summaries.read()
 
 
 class AreaExposureJob(StreamingJob):
-    """Keeps population-weighted figures per ZIP prefix, redoing only the areas a batch touches."""
+    """Keeps population-weighted figures per ZIP prefix, as sums to which each batch adds.
+
+    The state gives a system's new totals, and taking the batch's own readings off them gives the
+    old ones. The difference in what the two contribute goes to the system's areas, so a batch
+    never reads the systems that it does not touch.
+    """
 
-    _RATES = ("detection_rate", "mean_concentration")
+    # What a system with certain totals contributes to each of its areas.
+    _SUMS = {
+        "num_systems": "bigint({0}.samples > 0)",
+        "num_measured": "bigint({0}.values > 0)",
+        "num_samples": "{0}.samples",
+        "people": f"int({{0}}.samples > 0) * {POPULATION}",
+        "weighted_rates": f"{{0}}.detections / greatest({{0}}.samples, 1) * {POPULATION}",
+        "weighted_means": f"IF({{0}}.values > 0, {{0}}.amount / {{0}}.values, 0) * {POPULATION}",
+    }
 
     def __init__(
         self, readings: DataFrame, prefixes: DataFrame, populations: DataFrame, folder: str
     ):
         super().__init__(readings.sparkSession, folder)
-        self._summaries = summarize(readings).select(*SUMMARY_KEY, "num_samples", *self._RATES)
+        self._tallies = readings.dropna(subset=SUMMARY_KEY).select(
+            *SUMMARY_KEY,
+            F.lit(1).alias("samples"),
+            is_detection().cast("int").alias("detections"),
+            F.isnotnull(concentration()).cast("int").alias("values"),
+            F.coalesce(concentration(), F.lit(0.0)).alias("amount"),
+        )
+        self._measures = self._tallies.drop(*SUMMARY_KEY).columns
         self._weights = materialize(prefixes.join(populations, "pwsid"))
-        self.summaries = self.table("summaries", self._summaries.schema, SUMMARY_KEY)
-        schema = subset(AREA_TABLE, *AREA_KEY, "num_systems", "num_samples", *self._RATES)
-        self.areas = self.table("areas", schema, AREA_KEY)
+        require_origin(self.spark, folder, "weights", content_digest(self._weights))
+        no_rows = self.spark.createDataFrame([], self._totals_and_readings().schema)
+        self.areas = self.table("areas", self._changes(no_rows).schema, AREA_KEY)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"areas": self._summaries.writeStream.outputMode("update").foreachBatch(self._apply)}
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
+        return {"areas": Batches(self._totals_and_readings(), self._apply, "update")}
 
     def result(self) -> DataFrame:
-        return self.areas.read()
-
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.summaries.commit(changed, batch_id)
-        touched = self.summaries.changes_from(batch_id).join(self._weights, "pwsid")
-        everywhere = self.summaries.read().join(self._weights, "pwsid")
-        rows = attach(everywhere, touched.select(*AREA_KEY).distinct(), AREA_KEY, "left_semi")
-        areas = rows.groupBy(*AREA_KEY).agg(
-            F.count("*").alias("num_systems"),
-            F.sum("num_samples").alias("num_samples"),
-            *(strict_weighted_mean(name).alias(name) for name in self._RATES),
+        return self.areas.read().selectExpr(
+            *AREA_KEY,
+            "num_systems",
+            "num_samples",
+            "weighted_rates / people AS detection_rate",
+            "IF(num_measured = num_systems, weighted_means / people, NULL) AS mean_concentration",
         )
-        self.areas.commit(areas, batch_id)
+
+    def _totals_and_readings(self) -> DataFrame:
+        totals = _summed(self._tallies, SUMMARY_KEY).withColumn("is_total", F.lit(True))
+        return totals.union(self._tallies.withColumn("is_total", F.lit(False)))
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        def totals(reading_counts: int) -> Column:
+            factor = F.when(F.col("is_total"), 1).otherwise(reading_counts)
+            return F.struct(*(F.sum(factor * F.col(name)).alias(name) for name in self._measures))
+
+        systems = batch.groupBy(*SUMMARY_KEY).agg(totals(0).alias("new"), totals(-1).alias("old"))
+        differences = (
+            f"{term.format('new')} - {term.format('old')} AS {name}"
+            for name, term in self._SUMS.items()
+        )
+        shares = systems.join(self._weights, "pwsid").selectExpr(*AREA_KEY, *differences)
+        return _summed(shares, AREA_KEY)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._changes(batch)) as changes:
+            earlier = self.areas.read().join(changes, list(AREA_KEY), "left_semi")
+            self.areas.commit(_summed(changes.unionByName(earlier), AREA_KEY), batch_id)
+
+
+def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.drop(*key).columns))
 
 
 class MonthlyDetectionsJob(StreamingJob):
@@ -97,10 +138,10 @@ class MonthlyDetectionsJob(StreamingJob):
         marked = dated.select(*readings.columns, reason.alias("reason"))
         self.set_aside = AppendedRows(marked.dropna(subset="reason"), f"{folder}/set_aside")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def outputs(self) -> dict[str, Batches | AppendedRows]:
         return {
-            "months": upserting(self._counts, self.months),
-            "set_aside": self.set_aside.writer(),
+            "months": Batches(self._counts, self.months.commit, "update"),
+            "set_aside": self.set_aside,
         }
 
     def result(self) -> DataFrame:

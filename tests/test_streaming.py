@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result whatever the deliveries, and across stops and restarts."""
 
 import os
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from aquatally.plans import streams_sql
 from aquatally.plans.inputs import Inputs
-from aquatally.plans.streams import stream_sample_summary
+from aquatally.plans.streams import stream_detections_despite_treatment, stream_sample_summary
 from aquatally.sources.tables import table_path
+from aquatally.streaming import sources
 from aquatally.streaming.alerts import DetectionsDespiteTreatmentJob, ExceedanceAlertJob
 from aquatally.streaming.intake import DistinctReadingsJob, LabFileIntakeJob
 from aquatally.streaming.sources import Replay, read_loose_lab_files, read_stream
@@ -33,7 +35,7 @@ class Landing:
         write_rows(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.name, rows)
 
     def stream(self) -> DataFrame:
-        return read_stream(self.spark, str(self.folder), self.name, files_per_batch=1)
+        return read_stream(self.spark, str(self.folder), self.name, bytes_per_batch=1)
 
 
 def stored_rows(data_dir: str, name: str) -> list[dict]:
@@ -126,6 +128,38 @@ def test_one_stream_may_run_years_ahead_and_old_state_is_dropped(spark, tmp_path
     assert_same_rows(job().result().select("reading_seq", "answer_seq"), [(0, 0), (1, 2), (2, 4)])
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) > 0
 
+    readings.deliver([reading("A", "PFOA", 1.0, seq=4, sample_id="s0", received_at=times["s0"])])
+    job().catch_up()
+    assert_same_rows(job().late_rows.read(), [("reading", 4, times["s0"], "A", "s0")])
+
+
+def test_a_resumed_backfill_matches_rows_that_are_older_than_all_it_has_seen(spark, tmp_path):
+    def land(day: int) -> None:
+        event = {"seq": day, "sample_id": f"s{day}", "received_at": ARRIVAL + timedelta(days=day)}
+        rows = reading("A", "PFOA", 1.0, **event), answer("A", "PFASTreatment", "GAC", **event)
+        for name, row in zip(("readings", "survey_answers"), rows):
+            table = Path(table_path(str(tmp_path), name))
+            table.mkdir(exist_ok=True)
+            write_rows(table / f"{day}.parquet", name, [row])
+
+    for days in ((0, 100, 200), (50,)):
+        for day in days:
+            land(day)
+        matches = stream_detections_despite_treatment(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(matches.select("answer_seq"), [(0,), (50,), (100,), (200,)])
+
+
+@pytest.mark.parametrize("job_class", [SampleSummaryJob, DistinctReadingsJob])
+def test_tables_refuse_a_new_checkpoint(spark, tmp_path, job_class):
+    landing = Landing(spark, tmp_path, "readings")
+    landing.deliver([reading("A", "PFOA")])
+    job_class(landing.stream(), str(tmp_path / "job")).catch_up()
+    without_checkpoints = shutil.ignore_patterns("checkpoints")
+    copy = shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=without_checkpoints)
+    landing.deliver([reading("B", "PFOA")])
+    with pytest.raises((ValueError, StreamingQueryException), match="checkpoint.*use a new folder"):
+        job_class(landing.stream(), str(copy)).catch_up()
+
 
 def test_loose_lab_files_however_old_are_loaded_once_across_a_stop(spark, tmp_path):
     landing = tmp_path / "landing"
@@ -173,17 +207,27 @@ def test_a_backfill_resumes_and_leaves_the_session_as_it_was(spark, odd_dir, tmp
     for _ in range(2):
         result = stream_sample_summary(spark, odd_dir, str(tmp_path))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert not list(tmp_path.glob("*/checkpoints/*/state/0/1999"))
+    assert list(tmp_path.glob("*/checkpoints/*/state/0/0/*.changelog"))
     assert_matches_sql(result, odd_dir, streams_sql.STREAM_SAMPLE_SUMMARY_SQL)
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
+def test_many_files_are_replayed_in_place_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "_BATCH_BYTES_PER_CORE", 1)
     table = Path(table_path(str(tmp_path), "readings"))
     table.mkdir()
-    for number, days in enumerate([(0, 10), (7, 20), (30, 31)]):
-        rows = [reading("A", "PFOA", received_at=ARRIVAL + timedelta(days=day)) for day in days]
-        write_rows(table / f"{number}.parquet", "readings", rows)
-        os.utime(table / f"{number}.parquet", (number + 1, number + 1))
-    replay = Replay.of(spark, str(tmp_path), "readings", str(tmp_path / "unused"))
+    for number in range(6):
+        write_rows(table / f"{number}.parquet", "readings", [reading("A", "PFOA")])
+    replay = Replay.of(spark, str(tmp_path), "readings", str(tmp_path / "job"))
     assert replay.landing_dir == str(table)
-    assert replay.disorder() == timedelta(days=13)
+    writer = replay.stream().writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1] * 6
+
+
+def test_a_replay_refuses_a_table_that_changed_since_its_copy(spark, odd_dir, sample_dir, tmp_path):
+    Replay.of(spark, odd_dir, "readings", str(tmp_path))
+    with pytest.raises(ValueError, match="different readings"):
+        Replay.of(spark, sample_dir, "readings", str(tmp_path))
