@@ -7,15 +7,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aquatally.jobs.publish import INPUT_FILES, Publication, export_inputs, publish
+from aquatally.jobs.publish import INPUT_FILES, Publication, export_inputs, load_readings, publish
 from aquatally.operators.exclusions import Rules
 from aquatally.plans.catalog import QUERIES
 from aquatally.plans.inputs import Inputs
-from aquatally.session import STATE_ON_DISK, build_session
+from aquatally.session import build_session
 from aquatally.sources.outputs import write_table
 from aquatally.streaming.alerts import DetectionsDespiteTreatmentJob, ExceedanceAlertJob
 from aquatally.streaming.intake import DistinctReadingsJob, LabFileIntakeJob
-from aquatally.streaming.job import StreamingJob
+from aquatally.streaming.job import StreamingJob, run_to_end
 from aquatally.streaming.sources import read_loose_lab_files, read_stream
 from aquatally.streaming.totals import AreaExposureJob, MonthlyDetectionsJob, SampleSummaryJob
 from aquatally.vocabulary import FULL_PANEL_SIZE, RARE_CONTAMINANTS
@@ -73,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
             "--title-case", action="store_true", help="the files' headers read MeanConcentration"
         )
 
+    load = add("load", _load, "readings_file", "table_dir")
+    load.add_argument("--encoding", default="UTF-8", help="encoding of the file")
+
     add("export", _export, "data_dir", "input_dir")
     add("list", _list)
 
@@ -91,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument(
         "--max-disorder-days",
         type=lambda days: timedelta(days=float(days)),
-        help="for treated: how far rows can arrive out of order; lets old state be dropped",
+        help="for treated: drop old state, and set aside rows that are further out of order",
     )
     return parser
 
@@ -118,6 +121,11 @@ def _preview(options: argparse.Namespace) -> None:
     publication.preview(options.rows).show(options.rows, truncate=False)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Load a CSV file of readings into a typed Parquet table that keeps the file's order."""
+    load_readings(build_session(), options.readings_file, options.table_dir, options.encoding)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write the Parquet tables of a data folder as the delimited files that publish reads."""
     export_inputs(build_session(), options.data_dir, options.input_dir)
@@ -142,11 +150,9 @@ def _query(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have landed since it last ran."""
-    spark = build_session(settings=STATE_ON_DISK)
-    job = _streaming_job(spark, options)
+    job = _streaming_job(build_session(), options)
     if options.every:
-        job.start(processingTime=options.every)
-        spark.streams.awaitAnyTermination()
+        run_to_end(job.start(processingTime=options.every))
     else:
         job.catch_up().show(truncate=False)
 

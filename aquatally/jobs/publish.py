@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from aquatally.functions.values import text_or_null
 from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules, rank_by_detections
 from aquatally.operators.geography import fan_out, locate, served_prefixes
+from aquatally.operators.ordering import with_positions
 from aquatally.operators.profiling import describe_column, profile_table
 from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
 from aquatally.sources.delimited import read_delimited, read_published, write_delimited
+from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import AREA_KEY, AREA_TABLE, SYSTEM_KEY, SYSTEM_TABLE, TABLES, subset
 from aquatally.sources.tables import read_raw_table
 from aquatally.workspace import materialize, run_together
@@ -58,6 +61,20 @@ INPUT_FILES = {
     ),
 }
 
+MAIN_AREA_COLUMNS = (
+    *AREA_KEY,
+    "mean_concentration",
+    "max_concentration",
+    "state",
+    "num_systems",
+    "population_served",
+)
+
+_REGISTRY_COLUMNS = ("population_served", "water_source_type", "service_connections")
+_ANALYSIS_TABLE = StructType(
+    [*SYSTEM_TABLE, *(StructField(name, AREA_TABLE[name].dataType) for name in _REGISTRY_COLUMNS)]
+)
+
 # The words of column names that title-case headers do not simply capitalise.
 _TITLE_WORDS = {"pwsid": "PWSID", "mrl": "MRL", "pfas": "PFAS", "wwtp": "WWTP", "src": "Src_"}
 
@@ -83,6 +100,11 @@ class Publication:
         self._write("area_table", rows.orderBy(*AREA_KEY))
         return self.area_table()
 
+    def write_analysis_table(self, rows: DataFrame) -> DataFrame:
+        """Replace the system table's version with registry columns and return it as published."""
+        self._write("system_analysis_table", rows.orderBy(*SYSTEM_KEY))
+        return self._read("system_analysis_table", _ANALYSIS_TABLE)
+
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report and return it as published."""
         path = f"{self.folder}/reports/{name}"
@@ -98,10 +120,15 @@ class Publication:
         return self._read("area_table", AREA_TABLE)
 
     def preview(self, num_rows: int = 50) -> DataFrame:
-        """The first rows of the area table, numbered from 1."""
+        """The first rows of the area table, numbered from 1, with null for any missing marker."""
         position = F.row_number().over(Window.orderBy(*AREA_KEY)).cast("long")
         first_rows = self.area_table().orderBy(*AREA_KEY).limit(num_rows)
-        return first_rows.select(position.alias("row_position"), "*")
+        numbered = first_rows.select(position.alias("row_position"), "*")
+        return numbered.withColumns({name: text_or_null(name) for name in AREA_KEY})
+
+    def first_areas(self) -> DataFrame:
+        """The main columns of the area table's first five rows, to check a run at a glance."""
+        return self.area_table().select(*MAIN_AREA_COLUMNS).orderBy(*AREA_KEY).limit(5)
 
     def totals(self) -> DataFrame:
         """Control totals per published table and contaminant, to check a delivery against."""
@@ -169,6 +196,7 @@ def publish(
         "detection_ranking": rank_by_detections(fan_out(summary, prefixes)),
         "area_table_profile": profile_table(areas, count_distinct=AREA_KEY),
         "population_served": describe_column(areas, "population_served"),
+        "first_areas": publication.first_areas(),
     }
     writes = (partial(publication.write_report, *report) for report in reports.items())
     return dict(zip(reports, run_together(spark, *writes)))
@@ -188,6 +216,19 @@ def read_input(
     return read_delimited(spark, path, schema, layout.separator, encoding, layout.order_column)
 
 
+def load_readings(
+    spark: SparkSession, input_path: str, table_path: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Replace a typed Parquet table with the records of a CSV file of readings, and return it.
+
+    ``row_position`` numbers the records from 1 in the order of the file.
+    """
+    delivered = [name for name in TABLES["readings"].names if name not in ("seq", "received_at")]
+    schema = subset(TABLES["readings"], *delivered)
+    records = read_delimited(spark, input_path, schema, encoding=encoding, order_column="place")
+    return write_table(with_positions(materialize(records), ["place"]).drop("place"), table_path)
+
+
 def export_inputs(
     spark: SparkSession, data_dir: str, input_dir: str, names: Iterable[str] = INPUT_FILES
 ) -> None:

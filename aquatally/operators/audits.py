@@ -5,14 +5,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.functions.aggregates import POPULATION, sum_or_zero
+from aquatally.functions.aggregates import POPULATION, first_non_null, sum_or_zero
 from aquatally.functions.places import is_region_code
 from aquatally.functions.values import is_one_of
 from aquatally.operators.geography import listed_prefixes, locate
 from aquatally.operators.registry import registry_numbers
-from aquatally.operators.summaries import summarize
 from aquatally.sources.schemas import SUMMARY_KEY
 from aquatally.vocabulary import RARE_CONTAMINANTS, TERRITORIES
+from aquatally.workspace import materialize
 
 
 def count_attrition(
@@ -20,16 +20,21 @@ def count_attrition(
 ) -> DataFrame:
     """Count the rows that enter, leave and survive each of the cleaning job's five filters.
 
-    The last four are counted in one pass, by asking of each row how far it would get.
+    The readings are scanned once, into groups that keep null keys. The last four filters are
+    counted in one pass, by asking of each row how far it would get.
     """
+    measures = F.count("*").alias("count"), first_non_null("state").alias("state")
+    groups = materialize(readings.groupBy(*SUMMARY_KEY).agg(*measures))
     has_key = F.isnotnull("pwsid") & F.isnotnull("contaminant")
-    first = _stages(readings, 1, missing_key=(F.count("*"), F.count_if(has_key)))
+    with_key = sum_or_zero(F.when(has_key, F.col("count")))
+    first = _stages(groups, 1, missing_key=(sum_or_zero("count"), with_key))
 
     prefixes = listed_prefixes(service_zips)
     entries = registry_numbers(water_systems).groupBy("pwsid").agg(
         F.count("*").alias("num_entries"), F.count_if("has_weight").alias("num_weighted")
     )
-    rows = locate(summarize(readings), prefixes, keep_unplaced=True).join(entries, "pwsid", "left")
+    located = locate(groups.where(has_key), prefixes, keep_unplaced=True)
+    rows = located.join(entries, "pwsid", "left")
     placed = F.isnotnull("zip3")
     common = placed & ~is_one_of("contaminant", RARE_CONTAMINANTS)
     published = common & ~is_one_of("state", TERRITORIES)

@@ -46,6 +46,13 @@ def with_running_total(
     return blocks.join(offsets, block_key).withColumn("before", before)
 
 
+def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Put ``row_position`` first: each row's place from 1 by ``order``, a unique key."""
+    counted = rows.select("*", F.struct(*order).alias("_order"), F.lit(1).alias("_one"))
+    numbered = with_running_total(in_ordered_blocks(counted, [], "_order"), [], "_order", "_one")
+    return numbered.select((F.col("before") + 1).alias("row_position"), *rows.columns)
+
+
 def ranked_values(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:

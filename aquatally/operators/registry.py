@@ -1,7 +1,7 @@
 """The registry of water systems: how many people each serves, now and in the past.
 
-A system may be registered any number of times, so every table here is reduced per system before
-anything joins it.
+A system may be registered any number of times, so wherever a result allows it, the registry is
+reduced per system before anything joins it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +25,11 @@ def registry_numbers(water_systems: DataFrame) -> DataFrame:
     return water_systems.select("pwsid", *_registry_values()).withColumn("has_weight", has_weight)
 
 
+def with_registry_entries(rows: DataFrame, water_systems: DataFrame) -> DataFrame:
+    """Pair each row with every registry row of its system, or with nulls if there is none."""
+    return rows.join(water_systems.select("pwsid", *_registry_values()), "pwsid", "left")
+
+
 def populated_entries(water_systems: DataFrame) -> DataFrame:
     """The registry rows that name a system and a population above 0, with their numbers added."""
     entries = water_systems.dropna(subset="pwsid").select("*", *_registry_values())

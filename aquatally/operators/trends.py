@@ -137,19 +137,20 @@ def fit_trends(readings: DataFrame, min_days: int = 4, min_span_days: int = 180)
 def delays_by_state(readings: DataFrame) -> DataFrame:
     """How many days results take to arrive, per state and quarter of collection.
 
-    Readings dated after their arrival are left out. The quantiles are exact; they are taken from a
-    count per number of days, which the calendar keeps small.
+    Every reading is counted: a missing state or date makes a group of its own, and readings that
+    are undated or dated after their arrival count as ``num_without_delay``. The quantiles are
+    exact; they are taken from a count per number of days, which the calendar keeps small.
     """
-    delay = F.datediff(F.col("received_at").cast("date"), "day")
+    days = F.datediff(F.col("received_at").cast("date"), "day")
+    delay = F.when(days >= 0, days)
     histogram = (
-        readings.dropna(subset="state")
-        .withColumn("day", collection_day())
+        readings.withColumn("day", collection_day())
         .groupBy("state", F.trunc("day", "quarter").alias("quarter_start"), delay.alias("days"))
         .count()
-        .where("days >= 0")
     )
     return histogram.groupBy("state", "quarter_start").agg(
         F.sum("count").alias("num_readings"),
+        F.sum(F.expr("IF(days IS NULL, count, 0)")).alias("num_without_delay"),
         weighted_mean("days", "count").alias("mean_days"),
         F.percentile("days", 0.5, F.col("count")).alias("median_days"),
         F.percentile("days", 0.95, F.col("count")).alias("p95_days"),

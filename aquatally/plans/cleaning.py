@@ -8,7 +8,7 @@ from aquatally.operators.exclusions import STANDARD_RULES, STRICT_RULES, Rules
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import AREA_KEY, SYSTEM_KEY
-from aquatally.workspace import materialize, new_folder, output_folder
+from aquatally.workspace import new_folder, output_folder
 
 
 def clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,6 +28,14 @@ def system_table(
     return publication.write_system_table(Inputs(spark, data_dir, rules).system_table)
 
 
+def system_analysis_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish each system row once per registry entry, with population, source and connections."""
+    publication = Publication(spark, output or new_folder(spark, "published"))
+    return publication.write_analysis_table(Inputs(spark, data_dir).analysis_table)
+
+
 def area_table(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -44,10 +52,11 @@ def area_table_strict(spark: SparkSession, data_dir: str, output: str | None = N
 def published_area_preview(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the area table and read its first 50 rows back from the files."""
-    output = output or new_folder(spark, "published")
-    area_table(spark, data_dir, output)
-    return Publication(spark, output).preview()
+    """Publish the area table, report its first five rows, and read the first 50 back."""
+    publication = Publication(spark, output or new_folder(spark, "published"))
+    area_table(spark, data_dir, publication.folder)
+    publication.write_report("first_areas", publication.first_areas())
+    return publication.preview()
 
 
 def imputed_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,7 +100,7 @@ def filter_low_detection(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Flag the located rows of contaminants with 1,000 detections or more, and store those."""
-    flagged = exclusions.flag_often_detected(materialize(Inputs(spark, data_dir).located))
+    flagged = exclusions.flag_often_detected(Inputs(spark, data_dir).located)
     write_table(flagged.where("kept"), output_folder(spark, output, "often_detected"))
     return flagged
 

@@ -7,6 +7,7 @@ from aquatally.plans.inputs_sql import (
     SERVICE_ZIPS,
     WATER_SYSTEMS,
     listed,
+    text,
     weighted,
 )
 from aquatally.sources.schemas import AREA_KEY, AREA_TABLE
@@ -146,8 +147,13 @@ AREA_TABLE_STRICT_SQL = area_table_of(
 )
 
 PUBLISHED_AREA_PREVIEW_SQL = f"""
-SELECT row_number() OVER (ORDER BY zip3, contaminant) AS row_position, *
-FROM ({AREA_TABLE_SQL}) QUALIFY row_position <= 50"""
+SELECT * REPLACE ({text("zip3")} AS zip3)
+FROM (SELECT row_number() OVER (ORDER BY zip3, contaminant) AS row_position, *
+      FROM ({AREA_TABLE_SQL}) QUALIFY row_position <= 50)"""
+
+SYSTEM_ANALYSIS_TABLE_SQL = f"""
+SELECT * EXCLUDE (has_weight)
+FROM ({SYSTEM_TABLE_SQL}) LEFT JOIN ({REGISTRY_NUMBERS_SQL}) USING (pwsid)"""
 
 CLEAN_AND_PUBLISH_SQL = f"""
 SELECT output_name, contaminant, count(*) AS num_rows, count(DISTINCT zip3) AS num_areas,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aquatally.operators import comparisons
+from aquatally.operators import area_statistics, comparisons
 from aquatally.plans.inputs import Inputs
 
 
@@ -28,3 +28,14 @@ def self_report_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check what systems say about earlier findings and sources against what labs measured."""
     inputs = Inputs(spark, data_dir)
     return comparisons.compare_with_self_reports(inputs.summary, inputs.answers)
+
+
+def detection_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the prefixes where more systems detect a contaminant than chance explains."""
+    inputs = Inputs(spark, data_dir)
+    return area_statistics.find_hotspots(inputs.summary, inputs.prefixes)
+
+
+def area_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the variation in people's water lies between prefixes, not within."""
+    return area_statistics.split_variance(Inputs(spark, data_dir).weighted_rows)

@@ -1,6 +1,10 @@
 """The results of :mod:`aquatally.plans.comparisons` in DuckDB SQL."""
 
-from aquatally.plans.cleaning_sql import SAMPLE_SUMMARY_SQL
+from aquatally.plans.cleaning_sql import (
+    LOCATED_SUMMARY_SQL,
+    SAMPLE_SUMMARY_SQL,
+    SYSTEM_ANALYSIS_TABLE_SQL,
+)
 from aquatally.plans.inputs_sql import ANSWERS, READINGS, SIZE_CLASS, WATER_SYSTEMS, listed
 from aquatally.vocabulary import SOURCE_CODES
 
@@ -65,3 +69,39 @@ FROM ({SAMPLE_SUMMARY_SQL})
 LEFT JOIN {_answer_classes("PFASOccurrence", "earlier")} USING (pwsid)
 LEFT JOIN {_answer_classes("PotentialPFASSources", "nearby")} USING (pwsid)
 GROUP BY 1, 2, 3"""
+
+DETECTION_HOTSPOTS_SQL = f"""
+WITH located AS MATERIALIZED (SELECT *, num_detections > 0 AS detects FROM ({LOCATED_SUMMARY_SQL})),
+shares AS (
+    SELECT contaminant, avg(detects::INT) AS p
+    FROM (SELECT DISTINCT contaminant, pwsid, detects FROM located) GROUP BY contaminant),
+tested AS (
+    SELECT zip3, contaminant, n AS num_systems, k AS num_detecting, p AS overall_share,
+           CASE WHEN k = 0 OR p = 1 THEN 1 ELSE least(1, greatest(1e-100, list_sum([
+               exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1)
+                   + i * ln(p) + (n - i) * ln(1 - p)) FOR i IN range(k, n + 1)]))) END AS p_value
+    FROM (SELECT zip3, contaminant, count(*) AS n, count(*) FILTER (detects) AS k
+          FROM located GROUP BY ALL) JOIN shares USING (contaminant)),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY contaminant) AS m,
+           row_number() OVER (PARTITION BY contaminant ORDER BY p_value) AS place
+    FROM tested)
+SELECT * EXCLUDE (m, place),
+       min(p_value * m / place) OVER (PARTITION BY contaminant ORDER BY place DESC) AS q_value,
+       q_value < 0.05 AS hotspot
+FROM ranked"""
+
+AREA_VARIANCE_SHARES_SQL = f"""
+WITH pairs AS (
+    SELECT *, sum(level * w) OVER area / sum(w) OVER area AS area_level,
+           sum(level * w) OVER everywhere / sum(w) OVER everywhere AS overall_level
+    FROM (SELECT pwsid, zip3, contaminant, population_served AS w, ln(mean_concentration) AS level
+          FROM ({SYSTEM_ANALYSIS_TABLE_SQL}) WHERE population_served > 0 AND mean_concentration > 0)
+    WINDOW area AS (PARTITION BY contaminant, zip3), everywhere AS (PARTITION BY contaminant))
+SELECT contaminant, num_areas, num_systems, if(among < 1e-9, 0, among) AS between_variance,
+       if(inside < 1e-9, 0, inside) AS within_variance,
+       between_variance / nullif(between_variance + within_variance, 0) AS between_share
+FROM (SELECT contaminant, count(DISTINCT zip3) AS num_areas, count(DISTINCT pwsid) AS num_systems,
+             sum(w * (area_level - overall_level) ^ 2) / sum(w) AS among,
+             sum(w * (level - area_level) ^ 2) / sum(w) AS inside
+      FROM pairs GROUP BY contaminant)"""

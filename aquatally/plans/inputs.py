@@ -11,16 +11,21 @@ from aquatally.functions.readings import is_detection
 from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules
 from aquatally.operators.geography import fan_out, locate, served_prefixes, served_zips
-from aquatally.operators.registry import counted_populations, largest_populations
+from aquatally.operators.registry import (
+    counted_populations,
+    largest_populations,
+    with_registry_entries,
+)
 from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
 from aquatally.sources.tables import read_table
 from aquatally.vocabulary import COMMON_CONTAMINANTS
+from aquatally.workspace import materialize
 
 
 @dataclass
 class Inputs:
-    """Lazy plans over one data folder. Nothing is read until an action needs it.
+    """Plans over one data folder. They are lazy, except that locating rows stores the summary.
 
     ``more_measures`` are added to the summary and travel with it as far as the system table.
     """
@@ -89,7 +94,8 @@ class Inputs:
 
     @cached_property
     def located(self) -> DataFrame:
-        return locate(self.summary, self.prefixes)
+        """The repair of states uses the summary twice; storing it saves a scan of readings."""
+        return locate(materialize(self.summary), self.prefixes)
 
     @cached_property
     def system_rows(self) -> DataFrame:
@@ -105,6 +111,10 @@ class Inputs:
     def system_table(self) -> DataFrame:
         return unpack_sources(with_packed_features(self.system_rows, self.features))
 
+    @cached_property
+    def analysis_table(self) -> DataFrame:
+        return with_registry_entries(self.system_table, self.water_systems)
+
     @cached_property
     def area_table(self) -> DataFrame:
         return roll_up_to_areas(self.system_rows, self.features, self.water_systems)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from aquatally.jobs.publish import INPUT_FILES
 from aquatally.operators import answers, audits, lab_files, mixtures, profiling, validation
+from aquatally.operators.identifiers import recover_identifiers, with_recovered
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
 from aquatally.sources.tables import read_raw_table
-from aquatally.workspace import output_folder
+from aquatally.workspace import materialize, output_folder
 
 
 def load_lab_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,6 +58,15 @@ def system_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_system_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the readings with missing and miswritten system ids repaired, and list each attempt."""
+    inputs = Inputs(spark, data_dir)
+    attempts = materialize(recover_identifiers(inputs.readings, inputs.water_systems))
+    path = output_folder(spark, output, "repaired_readings")
+    write_table(with_recovered(inputs.readings, attempts), path)
+    return attempts
+
+
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far systems that are registered repeatedly inflate the area table's weights."""
     inputs = Inputs(spark, data_dir)

@@ -1,5 +1,7 @@
 """The results of :mod:`aquatally.plans.quality` in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from aquatally.plans.cleaning_sql import SAMPLE_SUMMARY_SQL, SYSTEM_TABLE_SQL
 from aquatally.plans.inputs_sql import (
     ANSWERS,
@@ -159,3 +161,23 @@ SELECT pwsid, sample_id, due.lab_method AS lab_method, count(*) AS num_expected,
        list_sort(list(due.contaminant) FILTER (NOT list_contains(tested, due.contaminant)))
            AS lacking
 FROM expected GROUP BY 1, 2, 3 HAVING num_reported < num_expected"""
+
+_PLAIN_FORM = f"translate(trim(pwsid, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+RECOVER_SYSTEM_IDS_SQL = f"""
+WITH registered AS (SELECT DISTINCT pwsid FROM {WATER_SYSTEMS} WHERE pwsid IS NOT NULL),
+forms AS (
+    SELECT {_PLAIN_FORM} AS form, min(pwsid) AS respelled FROM registered
+    GROUP BY form HAVING count(*) = 1),
+named AS (
+    SELECT seq, pwsid, sample_id, known IS NOT NULL AS is_registered,
+           coalesce(known, respelled) AS system
+    FROM {READINGS} LEFT JOIN registered r(known) ON known = pwsid
+    LEFT JOIN forms ON form = {_PLAIN_FORM}),
+samples AS (
+    SELECT sample_id, min(system) AS owner FROM named
+    GROUP BY sample_id HAVING count(DISTINCT system) = 1)
+SELECT seq, pwsid, sample_id, CASE WHEN pwsid IS NULL THEN owner ELSE system END AS recovered_pwsid,
+       CASE WHEN recovered_pwsid IS NULL THEN 'unresolved' WHEN pwsid IS NULL THEN 'sample'
+            ELSE 'spelling' END AS outcome
+FROM named LEFT JOIN samples USING (sample_id) WHERE NOT is_registered"""

@@ -12,8 +12,9 @@ from aquatally.functions.answers import answer_rank, asks, declares_treatment
 from aquatally.functions.places import is_region_code, zip3
 from aquatally.functions.readings import substitute_value
 from aquatally.functions.values import parse_number
-from aquatally.jobs.publish import INPUT_FILES, export_inputs, read_input
+from aquatally.jobs.publish import INPUT_FILES, MAIN_AREA_COLUMNS, export_inputs, read_input
 from aquatally.operators import answers, exclusions, geography, registry, summaries
+from aquatally.operators.ordering import with_positions
 from aquatally.plans import cleaning
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.schemas import AREA_KEY, SUMMARY_KEY, SYSTEM_KEY
@@ -233,15 +234,13 @@ def registry_under_published_names(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def system_rows_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each system row with its usable registry entries, if any, added up per water source."""
-    inputs = Inputs(spark, data_dir)
-    entries = registry.totals_by_water_source(inputs.water_systems).drop("counts_system")
-    return inputs.system_rows.join(entries, "pwsid", "left")
+    """Each system row once per registry row of its system, or once with nulls if it has none."""
+    return Inputs(spark, data_dir).analysis_table
 
 
 def weighted_system_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The system rows that have a population above 0, and their weights."""
-    return Inputs(spark, data_dir).weighted_rows
+    """The pairs of a system row and a registry row that have a population above 0."""
+    return system_rows_with_registry(spark, data_dir).where(F.col(POPULATION) > 0)
 
 
 def area_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,9 +295,9 @@ def area_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the area table, in the order in which it is published."""
-    columns = ("mean_concentration", "max_concentration", "state", "num_systems", POPULATION)
-    return _per_area(spark, data_dir, *columns).orderBy(*AREA_KEY)
+    """The main columns of the area table, with each row's position in the published order."""
+    areas = Inputs(spark, data_dir).area_table.select(*MAIN_AREA_COLUMNS)
+    return with_positions(areas, AREA_KEY).orderBy("row_position")
 
 
 def area_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

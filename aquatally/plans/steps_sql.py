@@ -11,6 +11,7 @@ from aquatally.plans.cleaning_sql import (
     REGISTRY_NUMBERS_SQL,
     SAMPLE_SUMMARY_SQL,
     SURVEY_FEATURES_SQL,
+    SYSTEM_ANALYSIS_TABLE_SQL,
     SYSTEM_TABLE_SQL,
 )
 from aquatally.plans.inputs_sql import ANSWERS, PREFIXES, READINGS, SERVICE_ZIPS, WATER_SYSTEMS
@@ -19,7 +20,6 @@ from aquatally.vocabulary import SOURCE_COLUMNS
 
 _USED = "pwsid, contaminant, mrl, units, analytical_results_sign, analytical_result_value, state"
 _FLAGS = ", ".join(SOURCE_COLUMNS)
-_SYSTEM_ROWS = f"(FROM ({LOCATED_SUMMARY_SQL}) WHERE NOT {IS_RARE} AND NOT {IS_TERRITORY})"
 
 
 def _per_system(columns: str) -> str:
@@ -88,16 +88,8 @@ SELECT pwsid, contaminant, zip3, {_FLAGS}, has_pfas_treatment FROM ({SYSTEM_TABL
 PARSED_POPULATIONS_SQL = f"""
 SELECT pwsid, population_served_count, population AS population_served FROM {WATER_SYSTEMS}"""
 REGISTRY_UNDER_PUBLISHED_NAMES_SQL = f"SELECT * EXCLUDE (has_weight) FROM ({REGISTRY_NUMBERS_SQL})"
-SYSTEM_ROWS_WITH_REGISTRY_SQL = f"""
-SELECT * FROM {_SYSTEM_ROWS}
-LEFT JOIN (SELECT pwsid, gw_sw_code AS water_source_type, count(*) AS num_entries,
-                  sum(population) AS population_served,
-                  coalesce(sum(connections), 0) AS service_connections
-           FROM {WATER_SYSTEMS} WHERE population > 0 GROUP BY 1, 2) USING (pwsid)"""
-WEIGHTED_SYSTEM_ROWS_SQL = f"""
-SELECT * FROM {_SYSTEM_ROWS}
-JOIN (SELECT pwsid, sum(population) AS population_served
-      FROM {WATER_SYSTEMS} WHERE population > 0 GROUP BY pwsid) USING (pwsid)"""
+SYSTEM_ROWS_WITH_REGISTRY_SQL = SYSTEM_ANALYSIS_TABLE_SQL
+WEIGHTED_SYSTEM_ROWS_SQL = f"FROM ({SYSTEM_ANALYSIS_TABLE_SQL}) WHERE population_served > 0"
 
 AREA_ROWS_SQL = AREA_TABLE_SQL
 AREA_MEANS_SQL = _per_area("mean_concentration, max_concentration, detection_rate")
@@ -109,9 +101,10 @@ AREA_STATES_SQL = _per_area("state")
 AREA_WATER_SOURCES_SQL = _per_area("water_source_type")
 AREA_ANSWERS_SQL = _per_area("prior_pfas, known_pfas_sources")
 AREA_TREATMENT_SQL = _per_area("has_pfas_treatment")
-AREA_OVERVIEW_SQL = _per_area(
-    "mean_concentration, max_concentration, state, num_systems, population_served"
-)
+AREA_OVERVIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY zip3, contaminant) AS row_position, zip3, contaminant,
+       mean_concentration, max_concentration, state, num_systems, population_served
+FROM ({AREA_TABLE_SQL})"""
 
 AREA_TABLE_SHAPE_SQL = f"SELECT DISTINCT num_rows, num_columns FROM ({AREA_TABLE_PROFILE_SQL})"
 AREA_TABLE_COLUMNS_SQL = f"""

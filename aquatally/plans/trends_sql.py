@@ -66,10 +66,12 @@ FROM (SELECT pwsid, contaminant, day, (day - DATE '2000-01-01') / 365.25 AS year
 GROUP BY pwsid, contaminant HAVING num_positive_days >= 4 AND last_date - first_date >= 180"""
 
 REPORTING_DELAYS_SQL = f"""
-SELECT state, quarter_start, count(*) AS num_readings, avg(days) AS mean_days,
-       median(days) AS median_days, quantile_cont(days, 0.95) AS p95_days, max(days) AS max_days
-FROM (SELECT *, received_at::DATE - day AS days FROM {READINGS})
-WHERE state IS NOT NULL AND days >= 0 GROUP BY state, quarter_start"""
+SELECT state, quarter_start, count(*) AS num_readings, count(*) - count(days) AS num_without_delay,
+       avg(days) AS mean_days, median(days) AS median_days, quantile_cont(days, 0.95) AS p95_days,
+       max(days) AS max_days
+FROM (SELECT *, CASE WHEN received_at >= day THEN received_at::DATE - day END AS days
+      FROM {READINGS})
+GROUP BY state, quarter_start"""
 
 TREATMENT_BEFORE_AFTER_SQL = f"""
 WITH starts AS (

@@ -47,14 +47,28 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+def supplied_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def damaged_dir() -> str:
+    """The realistic tables with nulls, repeated rows and repeated keys, if they are there."""
+    if not os.path.isdir(supplied_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd.")
+    return supplied_folder("odd")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

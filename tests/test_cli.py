@@ -7,7 +7,6 @@ import pytest
 from aquatally.cli import STREAMING_JOBS, main
 from aquatally.plans import history_sql, streams_sql
 from aquatally.plans.catalog import QUERIES
-from aquatally.session import STATE_ON_DISK
 from aquatally.sources.tables import table_path
 from tests.compare import assert_matches_sql
 
@@ -25,8 +24,7 @@ def test_a_query_stores_its_result_and_its_tables(spark, odd_dir, tmp_path):
         assert_matches_sql(stored, odd_dir, history_sql.REGISTRY_HISTORY_SQL)
 
 
-def test_following_a_folder_twice_loads_each_reading_once(spark, odd_dir, tmp_path, configure):
-    configure(STATE_ON_DISK)
+def test_following_a_folder_twice_loads_each_reading_once(spark, odd_dir, tmp_path):
     landing = tmp_path / "landing" / "readings"
     landing.mkdir(parents=True)
     for name in ("first.parquet", "resent.parquet"):
@@ -37,15 +35,13 @@ def test_following_a_folder_twice_loads_each_reading_once(spark, odd_dir, tmp_pa
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
-def test_every_job_starts_before_anything_has_landed(spark, odd_dir, tmp_path, configure, job):
-    configure(STATE_ON_DISK)
+def test_every_job_starts_before_anything_has_landed(spark, odd_dir, tmp_path, job):
     for name in ("readings", "survey_answers", "lab_files"):
         (tmp_path / name).mkdir()
     main(["follow", job, str(tmp_path), str(tmp_path / "tables"), "--data-dir", odd_dir])
     assert (tmp_path / "tables" / job / "checkpoints").exists()
 
 
-def test_a_job_that_needs_static_tables_says_so(spark, tmp_path, configure):
-    configure(STATE_ON_DISK)
+def test_a_job_that_needs_static_tables_says_so(spark, tmp_path):
     with pytest.raises(SystemExit, match="needs --data-dir"):
         main(["follow", "alerts", str(tmp_path), str(tmp_path)])

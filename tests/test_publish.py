@@ -1,5 +1,6 @@
 """The whole cleaning job, from files to files, against figures worked out by hand."""
 
+import csv
 import math
 import shutil
 from pathlib import Path
@@ -8,7 +9,10 @@ import pytest
 
 from aquatally.cli import main
 from aquatally.jobs.publish import Publication, publish
+from aquatally.plans.catalog import QUERIES
+from aquatally.sources.schemas import AREA_KEY, SYSTEM_KEY
 from tests.compare import assert_same_rows, rows_of
+from tests.data import reading, registered, serves
 
 # These systems, results and answers are made up for the test.
 FILES = {
@@ -153,6 +157,60 @@ def test_reports(published):
     assert_same_rows(reports["population_served"], [(4, 400, spread, 100, 100, 250, 550, 1000)])
 
 
+def test_the_first_areas_are_reported(published):
+    first_areas = published[1]["first_areas"].drop("mean_concentration", "max_concentration")
+    assert rows_of(first_areas) == [
+        ("063", "C0", "CT", 4, 1000),
+        ("063", "C1", "NY", 2, 400),
+        ("100", "C0", "NY", 1, 100),
+        ("100", "C1", "NY", 1, 100),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [("system_table", SYSTEM_KEY), ("system_analysis_table", SYSTEM_KEY), ("area_table", AREA_KEY)],
+)
+def test_part_files_follow_each_other_in_key_order(spark, odd_dir, tmp_path, configure, name, key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    QUERIES[name](spark, odd_dir, str(tmp_path))
+    parts, keys = sorted((tmp_path / name).glob("part-*")), []
+    for part in parts:
+        with part.open(newline="") as file:
+            keys += [[row[column] for column in key] for row in csv.DictReader(file)]
+    assert len(parts) > 2 and keys == sorted(keys)
+
+
+def test_the_overview_comes_in_the_order_of_its_positions(spark, odd_dir):
+    rows = rows_of(QUERIES["area_overview"](spark, odd_dir)["row_position", *AREA_KEY])
+    keys = sorted(row[1:] for row in rows)
+    assert rows == [(position, *key) for position, key in enumerate(keys, 1)]
+
+
+def test_a_prefix_that_spells_a_marker_is_previewed_as_null_in_its_place(spark, make_inputs):
+    inputs = make_inputs(
+        readings=[reading("A", "PFOA", 1.0)],
+        service_zips=serves("A", "10001", "n/a x", "nan x", "zzz"),
+        water_systems=[registered("A", "10")],
+    )
+    preview = QUERIES["published_area_preview"](spark, inputs.data_dir)
+    assert rows_of(preview["row_position", "zip3"]) == [*enumerate(["100", None, None, "zzz"], 1)]
+
+
+def test_loading_numbers_the_records_and_replaces_the_table(spark, tmp_path):
+    header = "Remark,SampleID,CollectionDate," + FILES["readings.csv"].splitlines()[0]
+    records = '"two\nlines",s,,007,1,C0,4,u,=,1e3,PR\r\n', "NA,s,,007,1,C0,4,u,<,,01\n"
+    (tmp_path / "all.csv").write_text(header + "\n" + "".join(records * 2), newline="")
+    for _ in range(2):
+        main(["load", str(tmp_path / "all.csv"), str(tmp_path / "table")])
+    table = spark.read.parquet(str(tmp_path / "table"))
+    rows = [("two\nlines", "007", 1000.0, "PR"), (None, "007", None, "01")] * 2
+    assert_same_rows(
+        table.select("row_position", "remark", "pwsid", "analytical_result_value", "state"),
+        [(position, *row) for position, row in enumerate(rows, 1)],
+    )
+
+
 def test_preview_command_keeps_leading_zeros(published, capsys):
     main(["preview", published[0].folder, "--rows", "2"])
     rows = [line.split("|")[1:4] for line in capsys.readouterr().out.splitlines() if "|" in line]

@@ -138,6 +138,20 @@ def test_the_area_table_needs_no_python_no_cross_join_and_no_free_text(spark, sa
     assert plan.count("survey_answers.parquet") == plan.count("water_systems.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["area_table", "system_table", "row_attrition"])
+def test_all_jobs_of_a_query_together_scan_the_readings_once(spark, odd_dir, monkeypatch, name):
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def recording_writer(df: DataFrame):
+        plans.append(plan_of(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(frame, "write", property(recording_writer))
+    getattr(cleaning, name)(spark, odd_dir).write.format("noop").mode("append").save()
+    assert "".join(plans).count("readings.parquet") == 1
+
+
 def test_reports_read_only_what_they_use(spark, sample_dir):
     assert plan_of(cleaning.detection_ranking(spark, sample_dir)).count("readings.parquet") == 1
     assert "survey_answers" not in plan_of(exposure.area_contaminant_matrix(spark, sample_dir))

@@ -26,7 +26,7 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
 
     items = request.session.items
-    selected = [item.callspec.params for item in items if item.module is request.module]
+    selected = [item.callspec.params for item in items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["folder"]): pool.submit(
@@ -41,3 +41,10 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
 def test_query_agrees_with_sql(comparisons, name, folder):
     comparisons[name, folder].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["clean_and_publish", "system_analysis_table", "area_table", "recover_system_ids"]
+)
+def test_the_main_jobs_agree_on_damaged_realistic_tables(spark, damaged_dir, name):
+    assert_matches_sql(QUERIES[name](spark, damaged_dir), damaged_dir, sql_for(name))

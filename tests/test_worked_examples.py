@@ -1,9 +1,14 @@
 """Analyses on a few rows, against results worked out by hand. Most sit right on a boundary."""
 
+import math
 from datetime import date, timedelta
 
+import pytest
+
 from aquatally.operators import distributions, exposure, mixtures, registry, trends, validation
+from aquatally.operators.area_statistics import binomial_tail
 from aquatally.operators.revisions import apply_revisions, winning_revisions
+from aquatally.plans.catalog import QUERIES
 from tests.compare import assert_same_rows
 from tests.data import ARRIVAL, reading, registered, revision, serves
 
@@ -16,6 +21,10 @@ def filed(day: date, population: str) -> dict:
     return {**registered("A", population), "effective_date": day}
 
 
+def run(name: str, inputs, *arguments):
+    return QUERIES[name](inputs.spark, inputs.data_dir, *arguments)
+
+
 def test_only_a_clean_sampling_day_ends_a_streak(make_inputs):
     first_streak = [on("2020-01-01", 1.0), on("1/1/2020"), on("2023-06-01", 5.0)]
     second_streak = [on("2023-08-01", 2.0), on("9/1/2023", 3.0)]
@@ -133,3 +142,79 @@ def test_revisions_win_by_time_and_then_by_number(make_inputs):
         merged.select("origin", "origin_id", "pwsid", "analytical_result_value"),
         [("revision", 1, "A", 2.0), ("reading", 3, "C", 1.0)],
     )
+
+
+def test_every_registry_row_pairs_and_only_populations_above_zero_weigh(make_inputs):
+    inputs = make_inputs(
+        readings=[reading(pwsid, "PFOA", 1.0) for pwsid in "ABC"],
+        service_zips=[row for pwsid in "ABC" for row in serves(pwsid, "10001")],
+        water_systems=[*[registered("A", "10")] * 2, registered("B", "0", "SW", "1,200")],
+    )
+    columns = ("pwsid", "population_served", "water_source_type", "service_connections")
+    weighted = [("A", 10.0, "GW", 1.0)] * 2
+    unweighted = [("B", 0.0, "SW", None), ("C", None, None, None)]
+    assert_same_rows(run("system_analysis_table", inputs).select(*columns), weighted + unweighted)
+    assert_same_rows(run("weighted_system_rows", inputs).select(*columns), weighted)
+
+
+def test_delays_account_for_every_reading(make_inputs):
+    days = ("2024-01-31", "2024-01-29", "2024-01-21", "2024-02-02", "pending")
+    inputs = make_inputs(readings=[*map(on, days), {**on("2024-02-01"), "state": None}])
+    assert_same_rows(
+        run("reporting_delays", inputs),
+        [
+            ("NY", date(2024, 1, 1), 4, 1, 5.0, 3.0, 10.2, 11),
+            ("NY", None, 1, 1, None, None, None, None),
+            (None, date(2024, 1, 1), 1, 0, 0.0, 0.0, 0.0, 0),
+        ],
+    )
+
+
+def test_one_reading_in_nanograms_inflates_its_area(make_inputs):
+    inputs = make_inputs(
+        readings=[
+            reading("A", "PFOA", 3000.0, units="ng/L"),
+            reading("A", "PFOA", 1.0, units=None),
+            reading("B", "PFOA", 6.0),
+        ],
+        service_zips=serves("A", "10001") + serves("B", "10002"),
+        water_systems=[registered("A", "100"), registered("B", "300")],
+    )
+    published, corrected = (1500.5 + 3 * 6) / 4, (2 + 3 * 6) / 4
+    expected = [("100", "PFOA", 1, published, corrected, published / corrected)]
+    assert_same_rows(run("unit_corrected_area_means", inputs), expected)
+
+
+def test_only_unambiguous_identifiers_are_recovered(spark, make_inputs, tmp_path):
+    named = [(" a1", "s"), (None, "s"), ("b2 ", "t"), ("A1", "u"), ("B2", "u"), (None, "u")]
+    inputs = make_inputs(
+        readings=[reading(pwsid, "PFOA", sample_id=sample) for pwsid, sample in named],
+        water_systems=[registered(pwsid, "1") for pwsid in ("A1", "A1", "B2", "b2")],
+    )
+    assert_same_rows(
+        run("recover_system_ids", inputs, str(tmp_path)).select("seq", "outcome"),
+        [(0, "spelling"), (1, "sample"), (2, "unresolved"), (5, "unresolved")],
+    )
+    stored = spark.read.parquet(str(tmp_path / "repaired_readings"))
+    assert_same_rows(stored["seq", "pwsid"], enumerate(["A1", "A1", "b2 ", "A1", "B2", None]))
+    assert_same_rows(stored.drop("pwsid"), inputs.readings.drop("pwsid"))
+
+
+def test_a_prefix_in_which_all_detect_is_a_hotspot_and_holds_all_variance(make_inputs):
+    systems = {f"S{number}": number < 6 for number in range(12)}
+    inputs = make_inputs(
+        readings=[reading(name, "PFOA", 9.0 if found else None) for name, found in systems.items()],
+        service_zips=[serves(name, "100" if systems[name] else "200")[0] for name in systems],
+        water_systems=[registered(name, "5") for name in systems],
+    )
+    assert_same_rows(
+        run("detection_hotspots", inputs).drop("contaminant"),
+        [("100", 6, 6, 0.5, 1 / 64, 2 / 64, True), ("200", 6, 0, 0.5, 1.0, 1.0, False)],
+    )
+    half_gap = math.log(9 / (4 / math.sqrt(2))) / 2
+    assert_same_rows(run("area_variance_shares", inputs), [("PFOA", 2, 12, half_gap**2, 0.0, 1.0)])
+
+
+def test_binomial_tails_are_exact_far_out_and_for_many_trials():
+    assert binomial_tail(300, 299, 0.5) == pytest.approx(301 / 2**300, rel=1e-10, abs=0)
+    assert binomial_tail(10**8 + 1, 5 * 10**7 + 1, 0.5) == pytest.approx(0.5, rel=1e-9)
