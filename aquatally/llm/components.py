@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     join that can be split, so no node's neighbours are ever gathered. Between passes each batch of
     links is reduced to :func:`stars`, which drops repeats and saves most passes.
     """
-    links = _reduced(links)
+    downwards = "greatest(node, parent) AS node", "least(node, parent) AS parent"
+    links = materialize(links.where("node <> parent").selectExpr(*downwards))
     while not _is_forest_of_stars(links):
         previous, links = links, _reduced(_small_star(_large_star(links)))
         release(previous)
