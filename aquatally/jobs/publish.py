@@ -167,9 +167,9 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Clean the files in ``input_dir``, publish both tables and return the reports by name.
 
-    ``file_names`` overrides the file name of any of :data:`INPUT_FILES`. All four files and their
-    headers are checked before anything is written, and each is parsed once. Every output is
-    replaced whole, so a run that was stopped can simply be started again.
+    ``file_names`` overrides the file name of any of :data:`INPUT_FILES`. All four files are parsed
+    once, and found sound, before anything is published. Every output is replaced whole, so a run
+    that was stopped can simply be started again.
     """
     spark = publication.spark
 
@@ -179,18 +179,19 @@ def publish(
     readings, service_zips, answers, water_systems = run_together(
         spark, *(partial(read, name) for name in INPUT_FILES)
     )
-    summary, prefixes, features = run_together(
+    summary, prefixes, features, registry = run_together(
         spark,
         lambda: materialize(summarize(readings)),
         lambda: materialize(served_prefixes(service_zips)),
         lambda: materialize(packed_features(answers)),
+        lambda: materialize(water_systems),
     )
     rows = materialize(apply_rules(locate(summary, prefixes), rules))
     system_table = unpack_sources(with_packed_features(rows, features))
     _, areas = run_together(
         spark,
         lambda: publication.write_system_table(system_table),
-        lambda: publication.write_area_table(roll_up_to_areas(rows, features, water_systems)),
+        lambda: publication.write_area_table(roll_up_to_areas(rows, features, registry)),
     )
     reports = {
         "detection_ranking": rank_by_detections(fan_out(summary, prefixes)),

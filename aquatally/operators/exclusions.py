@@ -53,10 +53,10 @@ def keep_known_states(located: DataFrame) -> DataFrame:
     return located.dropna(subset="state")
 
 
-def with_panel_size(located: DataFrame) -> DataFrame:
-    """Add ``num_contaminants``, the number of contaminants that the row's system was tested for."""
-    one_row_per_contaminant = Window.partitionBy("pwsid", "zip3")
-    return located.withColumn("num_contaminants", F.count("*").over(one_row_per_contaminant))
+def with_panel_size(rows: DataFrame) -> DataFrame:
+    """Add to summary or located rows the ``num_contaminants`` that their system was tested for."""
+    panel = Window.partitionBy(*(key for key in ("pwsid", "zip3") if key in rows.columns))
+    return rows.withColumn("num_contaminants", F.count("*").over(panel))
 
 
 def keep_complete_panels(located: DataFrame, panel_size: int = FULL_PANEL_SIZE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aquatally.functions.fields import record_pattern, split_fields
 from aquatally.functions.values import parse_number, sql_list, text_or_null
 from aquatally.operators.joins import attach
+from aquatally.workspace import materialize
 
 # The standard headers of a lab file, and the column that each fills.
 STANDARD_HEADERS = {
@@ -111,7 +112,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         F.count_if(reason == "bad_number").alias("num_bad_number"),
         F.count_if(reason.isNull() & F.isnotnull("record")).alias("num_accepted"),
     )
-    digests = files.dropna(subset="body").select("file_name", body_digest().alias("digest"))
+    bodies = files.dropna(subset="body")
+    digests = materialize(bodies.select("file_name", body_digest().alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("file_name").alias("copy_of"))
     copies = attach(digests, originals, ["digest"]).where("file_name <> copy_of")
     load_status = F.coalesce("refusal", F.lit("loaded"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aquatally.jobs.publish import Publication, export_inputs, publish
 from aquatally.operators import answers, audits, exclusions, profiling, registry, summaries
 from aquatally.operators.exclusions import STANDARD_RULES, STRICT_RULES, Rules
+from aquatally.operators.geography import fan_out
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import AREA_KEY, SYSTEM_KEY
@@ -87,7 +88,8 @@ def registry_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each located row how many contaminants its system was tested for."""
-    counted = exclusions.with_panel_size(Inputs(spark, data_dir).placed)
+    inputs = Inputs(spark, data_dir)
+    counted = fan_out(exclusions.with_panel_size(inputs.summary), inputs.prefixes)
     return counted.select(*SYSTEM_KEY, "num_samples", "num_contaminants")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aquatally.operators import exposure, rollup
+from aquatally.operators.summaries import summarize
 from aquatally.plans.inputs import Inputs
 
 
@@ -44,8 +45,9 @@ def unit_corrected_area_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the systems and people in each prefix whose mean is above a screening level."""
     inputs = Inputs(spark, data_dir)
+    summary = summarize(inputs.screened_readings)
     return exposure.count_exceedances(
-        inputs.summary, inputs.prefixes, inputs.populations, inputs.contaminants
+        summary, inputs.prefixes, inputs.populations, inputs.contaminants
     )
 
 

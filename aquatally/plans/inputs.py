@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aquatally.functions.readings import is_detection
 from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules
+from aquatally.operators.exposure import screening_levels
 from aquatally.operators.geography import fan_out, locate, served_prefixes, served_zips
 from aquatally.operators.registry import (
     counted_populations,
@@ -20,7 +21,9 @@ from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
 from aquatally.sources.tables import read_table
 from aquatally.vocabulary import COMMON_CONTAMINANTS
-from aquatally.workspace import materialize
+from aquatally.workspace import collect_if_small, materialize
+
+_MAX_NAMES_IN_FILTER = 1_000
 
 
 @dataclass
@@ -51,6 +54,15 @@ class Inputs:
     def common_readings(self) -> DataFrame:
         return self.table("readings", where=F.col("contaminant").isin(*COMMON_CONTAMINANTS))
 
+    @cached_property
+    def screened_readings(self) -> DataFrame:
+        """At least the readings that have a screening level; the scan skips others if it can."""
+        screened = collect_if_small(screening_levels(self.contaminants), _MAX_NAMES_IN_FILTER)
+        if screened is None:
+            return self.readings
+        names = screened["contaminant"].to_pylist()
+        return self.table("readings", where=F.col("contaminant").isin(names))
+
     @cached_property
     def service_zips(self) -> DataFrame:
         return self.table("service_zips")

@@ -15,7 +15,7 @@ def quarterly_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_annual_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each facility's average over four calendar quarters against the screening level."""
     inputs = Inputs(spark, data_dir)
-    return trends.annual_averages(inputs.readings, inputs.contaminants)
+    return trends.annual_averages(inputs.screened_readings, inputs.contaminants)
 
 
 def detection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
