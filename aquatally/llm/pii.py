@@ -71,7 +71,7 @@ BASE_KINDS = tuple(_BASE_SCANS)
 _CANDIDATE = "candidate"
 _CANDIDATE_SCAN = _Scan(
     r"(?<![\p{L}\p{N}@_.%+/-])(?:"
-    r"\(?[0-9]++(?:\)?[\x20./-][0-9]++)++(?![\p{L}@_])"
+    r"\(?[0-9]++(?:\)?[\x20./-][0-9]++){1,8}+(?![\p{L}@_])"
     r"|(?=[\p{L}.%+/-]*+[\p{N}@_])[@+]?[\p{L}\p{N}]++(?:[@_.%+/-]++[\p{L}\p{N}]++)*+)",
     "[0-9@_]",
     _is_identifier,
