@@ -80,11 +80,16 @@ def packed_pieces(
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all pages to WARC archives, and report each page as it is read back from them."""
+    """Write all pages to WARC archives, and report each page as it is read back from them.
+
+    A gap in archives that were only just written means lost pages, so it fails the job.
+    """
     folder = output_folder(spark, output, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    complaint = F.concat_ws(" ", "problem", F.lit("at byte"), "offset", F.lit("of"), "path")
+    is_sound = F.assert_true(F.isnull("problem"), complaint).isNull()
     captures = warc.resolve_revisits(
-        warc.read_archives(spark, folder),
+        warc.read_archives(spark, folder).where(is_sound),
         payload_bytes=F.length("payload").cast("long"),
         payload_digest=warc.sha1_base32("payload"),
     )

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -77,6 +78,16 @@ def test_archived_pages_come_back(spark, sample_dir):
     assert_same_rows(read_back.drop("record_type", "refers_to"), expected)
 
 
+def test_a_gap_in_fresh_archives_fails_the_job(spark, sample_dir, tmp_path, monkeypatch):
+    def write_garbage(pages, folder, **options):
+        Path(folder).mkdir()
+        Path(folder, "part-0.warc.gz").write_text("made-up damage")
+
+    monkeypatch.setattr(queries.warc, "write_archives", write_garbage)
+    with pytest.raises(Exception, match="no version line at byte 0"):
+        queries.archived_pages(spark, sample_dir, str(tmp_path))
+
+
 def test_mixed_sources_meet_their_targets(spark, sample_dir, texts):
     usage = queries.mixed_sources(spark, sample_dir).collect()
     assert {row.doc_id: row.size for row in usage} == {n: len(words_of(texts[n])) for n in texts}
