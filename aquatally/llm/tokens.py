@@ -1,11 +1,13 @@
 """Turning texts into token ids inside a task."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from aquatally.llm.arrays import offsets_of, ranges
 from aquatally.llm.texts import from_bytes, numbered, places_in, to_bytes
@@ -25,10 +27,14 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task per core, and the library's caches per thread are never freed.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _byte_lengths(json.loads(definition))
+        if isinstance(self._tokenizer.model, BPE):
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
