@@ -151,7 +151,8 @@ def _join_blocks(rows: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     block_start = F.col("block") * block_words
     start = F.greatest("before", block_start)
     stop = F.least(F.col("before") + F.col("size"), block_start + F.col("block_taken"))
-    pieces = blocks.join(slots, ["source_number", "block"]).where(stop > start)
+    # Spark sizes the slots by the few shard numbers that they come from, and would broadcast them.
+    pieces = blocks.join(slots.hint("merge"), ["source_number", "block"]).where(stop > start)
     return pieces.select(
         *("shard", "slot", (start - block_start).alias("offset"), "source", "epoch", "block"),
         *("doc_id", *ROW_KEY, "row_number", "size"),
