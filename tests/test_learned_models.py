@@ -161,9 +161,9 @@ def test_intervals_match_a_plain_bootstrap(spark, any_dir):
     assert sum(verdicts) >= 0.95 * len(verdicts)
 
 
-@pytest.mark.parametrize("block_size", [100, 2])
-def test_an_area_split_into_blocks_keeps_its_interval_on_any_partitions(spark, block_size):
-    means, weights = np.random.default_rng(3).lognormal(size=(2, 900)).tolist()
+@pytest.mark.parametrize(("size", "block_size"), [(900, 100), (100, 1)])
+def test_an_area_split_into_blocks_keeps_its_interval_on_any_partitions(spark, size, block_size):
+    means, weights = np.random.default_rng(3).lognormal(size=(2, size)).tolist()
     rows = spark.createDataFrame(
         [("100", "PFOA", f"S{number}", *each) for number, each in enumerate(zip(means, weights))],
         ["zip3", "contaminant", "pwsid", "mean_concentration", "population_served"],
