@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from aquatally.llm.arrays import owners
 from aquatally.llm.text_counts import CHARACTER_CLASSES, base_counts, character_histograms
 from aquatally.llm.texts import chunks, numbered, places_in, plain_words, text_function
+from aquatally.workspace import materialize, release
 
 # Shares of character classes are counted in steps of one over this, to find their medians.
 _SHARE_STEPS = 500
@@ -69,18 +70,18 @@ def fit_references(
     sizes = labelled.groupBy("lang").count().where(F.col("count") >= min_documents)
     largest = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     texts = labelled.where(F.col("lang").isin([row.lang for row in largest]))
-    tallies = (
+    tallies = materialize(
         texts.withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(_tally, _TALLIES)
         .groupBy("lang", "feature", "value")
         .agg(F.sum("count").alias("count"))
     )
     # Spark applies a limit on a rank within each task first, so no task gets a whole vocabulary.
-    most_common = Window.partitionBy("lang", "feature").orderBy(F.desc("count"), "value")
-    ranked = tallies.withColumn("rank", F.row_number().over(most_common))
-    ranked = ranked.where(F.col("rank") <= max(common_words, _SHARE_STEPS) + 1)
-    wanted = (F.col("feature") != _WORD_FEATURE) | (F.col("rank") <= common_words + 1)
-    table = ranked.where(wanted).toArrow().sort_by("rank")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "value"))
+    is_word = F.col("feature") == _WORD_FEATURE
+    words = tallies.where(is_word).withColumn("rank", rank).where(f"rank <= {common_words + 1}")
+    table = tallies.where(~is_word).unionByName(words, True).toArrow().sort_by("rank")
+    release(tallies)
     languages = sorted(set(table["lang"].to_pylist()))
     return [_reference(lang, table.filter(pc.field("lang") == lang)) for lang in languages]
 
