@@ -68,13 +68,14 @@ class ReadingStore:
         schema = subset(READINGS, "seq", *RESULT_COLUMNS)
         self.originals = VersionedTable(spark, f"{folder}/readings", schema)
         self.ledger = RevisionLedger(spark, folder)
-        self._folder = folder
 
     def load(self, readings: DataFrame) -> None:
         """Store the original readings, unless an earlier run has; refuse different ones."""
-        require_origin(self.originals.spark, self._folder, "readings", content_digest(readings))
-        if self.originals.latest_version() is None:
-            self.originals.commit(readings)
+        table = self.originals
+        if table.latest_version() is None:
+            table.commit(readings)
+        elif content_digest(readings[table.schema.names]) != content_digest(table.read()):
+            raise ValueError(f"{table.path} holds different readings; use a new folder.")
 
     def merge(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions and quarantine the invalid ones."""

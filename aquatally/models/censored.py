@@ -81,6 +81,7 @@ def _maximise(blocks: DataFrame) -> DataFrame:
         return _new_search([mu / sigma, 1 / sigma])
 
     def per_group(rows: DataFrame, array: Column, combine: Callable, *more_keys: str) -> DataFrame:
+        """Combine searches or terms, which both have six numbers, place by place."""
         combined = F.array(*(combine(F.col("array")[place]) for place in range(6)))
         return rows.withColumn("array", array).groupBy(*_GROUP, *more_keys).agg(combined)
 
