@@ -77,8 +77,8 @@ def test_base_spans_match_the_plain_patterns(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["1 " * 100_000 + "1a", "a" * 200_000 + " @", "a@b" + ".c" * 50_000, "é a@b.c " * 20_000]
-    found = spans_by_id(spark, texts)
+    texts = ["1 " * 100_000 + "1a", "a" * 200_000 + " @", "a@b" + ".c" * 50_000]
+    found = spans_by_id(spark, [*texts, "é a@b.c " * 20_000])
     assert [len(found[doc_id]) for doc_id in range(4)] == [0, 0, 1, 20_000]
     assert found[3][-1] == ("email", 159_994, 159_999)
 
