@@ -5,32 +5,31 @@ number of words. The mix is a series of shards with a fixed number of slots. A m
 decides how many slots of a shard each source fills, and the source's n-th slot overall takes the
 block that a pseudorandom permutation puts in place n. So no block is repeated before all others of
 its source have been used. Blocks are joined to slots by number; a large source is just more blocks.
+The sources' weights and targets are a table like any other, so there may be any number of them.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle, islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.llm.arrays import combine, owners, ranges
+from aquatally.llm.arrays import combine
+from aquatally.llm.interleaving import interleave
 from aquatally.llm.rows import ROW_KEY, keyed, with_text
 from aquatally.llm.texts import WORD
 from aquatally.operators.joins import attach
-from aquatally.operators.ordering import in_ordered_blocks, with_running_total
-from aquatally.workspace import collect_if_small, materialize, release
-
-MAX_SOURCES = 100_000
+from aquatally.operators.ordering import in_ordered_blocks, with_positions, with_running_total
+from aquatally.workspace import materialize, release
 
 _FEISTEL_ROUNDS = 4
 _SLOTS = "shard long, slot long, source_number long, epoch long, block long, block_taken long"
 
-type Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Iterable[float]]
+type Weights = Mapping[str | None, float] | Column
 
 
 @dataclass(frozen=True)
@@ -73,25 +72,29 @@ class Mix:
         return with_text(taken, F.coalesce(cut, "row.text"))
 
 
-def repeating(*weights: float) -> Weights:
+def repeating(*weights: float) -> Column:
     """Weights that repeat along the sources, taken in the order of their code points, null last."""
-    return lambda sources: islice(cycle(weights), len(sources))
+    place = (F.col("source_number") % len(weights)).cast("int")
+    return F.get(F.lit([float(weight) for weight in weights]), place)
 
 
-def capped_targets(
-    weights: Sequence[float], caps: Sequence[float], budget: float
-) -> list[Fraction]:
-    """Share a budget by weight, sharing again what exceeds a cap for as long as any has room."""
-    if any(not 0 <= weight < math.inf for weight in weights):
-        raise ValueError("Weights must be finite and not negative.")
-    weights, targets = [Fraction(weight) for weight in weights], [Fraction(0)] * len(weights)
-    budget, weight_left = Fraction(budget), sum(weights)
-    wanted = (number for number, weight in enumerate(weights) if weight)
-    for number in sorted(wanted, key=lambda number: Fraction(caps[number]) / weights[number]):
-        targets[number] = min(Fraction(caps[number]), budget * weights[number] / weight_left)
-        budget -= targets[number]
-        weight_left -= weights[number]
-    return targets
+def capped_targets(sources: DataFrame, budget: float) -> DataFrame:
+    """Add ``target``: the budget shared by ``weight``, with what exceeds a ``cap`` shared again.
+
+    Each pass is one aggregate over the sources, and the passes end when no further source fills up.
+    """
+    target, open_before = F.lit(0.0), math.inf
+    while True:
+        has_room = (target < F.col("cap")) & (F.col("weight") > 0)
+        still_open, open_weight, spent = sources.agg(
+            F.count_if(has_room),
+            F.sum(F.when(has_room, F.col("weight"))),
+            F.sum(F.when(has_room, 0.0).otherwise(target)),
+        ).first()
+        if not 0 < still_open < open_before:
+            return sources.withColumn("target", target)
+        target = F.least("cap", (budget - spent) * F.col("weight") / open_weight)
+        open_before = still_open
 
 
 def mix_sources(
@@ -102,17 +105,19 @@ def mix_sources(
     block_words: int = 1024,
     shard_blocks: int = 1024,
     seed: int = 0,
+    sources_per_draw: int = 1024,
 ) -> Mix:
     """Mix ``(doc_id, text, source)`` rows into ``share`` times as many words as they hold.
 
-    ``weights`` maps sources to weights (0 if absent), or is a function of the sorted sources. No
+    ``weights`` maps sources to weights (0 if absent), or is an expression over ``source``, its
+    words ``source_size`` and its place ``source_number``, such as ``F.sqrt("source_size")``. No
     target exceeds ``max_epochs`` times its source's size, and each is met to the nearest word.
     Null is a source like any other. A null or empty text has size 0 and is never taken. Repeated
-    rows and rows without an id all count. The mix depends only on the rows and the ``seed``.
+    rows and rows without an id all count. Partitioning does not affect the mix.
 
-    The weights are a plan made in one place, so more than ``MAX_SOURCES`` sources are an error.
+    ``sources_per_draw`` bounds what a task holds. It can change the order of the slots, but never
+    which words are taken.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     row_number = F.monotonically_increasing_id().alias("row_number")
     source = F.col("row.source").cast("string").alias("source")
@@ -120,29 +125,53 @@ def mix_sources(
     plan = _plan_sources(sized, weights, share, max_epochs)
 
     shuffled = F.struct(F.xxhash64(*ROW_KEY, F.lit(seed)), "row_number").alias("order")
-    planned = attach(sized, F.broadcast(spark.createDataFrame(plan)), ["source"])
+    planned = attach(sized, plan, ["source"])
     in_order = in_ordered_blocks(planned.select("*", shuffled), ["source_number"], "order")
     placed = with_running_total(in_order, ["source_number"], "order", "size")
     rows = materialize(placed.select(*planned.columns, "before"))
     release(sized, in_order)
 
-    words = np.rint(plan["target"].to_numpy()).astype(np.int64)
-    schedule = _Schedule(plan["source_size"].to_numpy(), words, block_words, shard_blocks, seed)
-    slots = spark.range(schedule.shards).mapInArrow(schedule.fill_shards, _SLOTS)
+    wanted = plan.selectExpr("source_number AS member", "source_size", "bigint(rint(target)) words")
+    quotas = wanted.select("member", _slots_needed(block_words).alias("quota"))
+    turns = interleave(quotas, shard_blocks, seed, sources_per_draw)
+    choose = partial(_choose_blocks, block_words=block_words, shard_blocks=shard_blocks, seed=seed)
+    # In a left join only the sources can be broadcast, never the turns.
+    slots = attach(turns, wanted, ["member"], "left").mapInArrow(choose, _SLOTS)
     return Mix(docs, rows, _join_blocks(rows, slots, block_words))
 
 
-def _plan_sources(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> pa.Table:
+def _plan_sources(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    if (plan := collect_if_small(totals, MAX_SOURCES)) is None:
-        raise ValueError(f"There are over {MAX_SOURCES} sources; group them before mixing.")
-    plan = plan.sort_by("source")
-    sources, sizes = plan["source"].to_pylist(), plan["source_size"].to_pylist()
-    chosen = weights(sources) if callable(weights) else (weights.get(name, 0) for name in sources)
-    caps = [max_epochs * size for size in sizes]
-    targets = capped_targets(list(chosen), caps, Fraction(share) * sum(sizes))
-    plan = plan.append_column("target", pa.array(map(float, targets), pa.float64()))
-    return plan.append_column("source_number", pa.array(range(len(plan)), pa.int64()))
+    numbered = with_positions(totals.withColumn("last", F.isnull("source")), ["last", "source"])
+    sources = materialize(
+        numbered.selectExpr("source", "source_size", "row_position - 1 AS source_number")
+        .withColumn("weight", _weight(weights).cast("double"))
+        .withColumn("cap", max_epochs * F.col("source_size"))
+    )
+    is_valid = (F.col("weight") >= 0) & (F.col("weight") < math.inf)
+    words, invalid = sources.agg(F.sum("source_size"), F.count_if(~is_valid)).first()
+    if invalid:
+        raise ValueError("Weights must be finite and not negative.")
+    return capped_targets(sources, share * (words or 0)).drop("weight", "cap")
+
+
+def _weight(weights: Weights) -> Column:
+    if isinstance(weights, Column):
+        return F.coalesce(weights, F.lit(0))
+    named = {name: float(weight) for name, weight in weights.items() if name is not None}
+    names = F.lit(list(named)).cast("array<string>")
+    listed = F.try_element_at(F.map_from_arrays(names, F.lit(list(named.values()))), "source")
+    return F.when(F.isnull("source"), weights.get(None, 0)).otherwise(_weight(listed))
+
+
+def _slots_needed(block_words: int) -> Column:
+    """The slots that hold a source's ``words``; each pass over the source starts a new one."""
+
+    def blocks(words: str) -> Column:
+        return F.expr(f"({words} + {block_words - 1}) div {block_words}")
+
+    whole_passes = F.expr("words div source_size") * blocks("source_size")
+    return F.when(F.col("words") > 0, whole_passes + blocks("words % source_size")).otherwise(0)
 
 
 def _join_blocks(rows: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
@@ -151,7 +180,7 @@ def _join_blocks(rows: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     block_start = F.col("block") * block_words
     start = F.greatest("before", block_start)
     stop = F.least(F.col("before") + F.col("size"), block_start + F.col("block_taken"))
-    # Spark sizes the slots by the few shard numbers that they come from, and would broadcast them.
+    # Spark sizes the slots by the few sources that they come from, and would broadcast them.
     pieces = blocks.join(slots.hint("merge"), ["source_number", "block"]).where(stop > start)
     return pieces.select(
         *("shard", "slot", (start - block_start).alias("offset"), "source", "epoch", "block"),
@@ -180,60 +209,26 @@ def permute(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarr
     return values
 
 
-class _Schedule:
-    """Says which block fills each slot, for any shard alone."""
-
-    def __init__(
-        self, sizes: np.ndarray, words: np.ndarray, block_words: int, shard_blocks: int, seed: int
-    ) -> None:
-        self.sizes, self.words, self.seed = sizes, words, seed
-        self.block_words, self.shard_blocks = block_words, shard_blocks
-        self.blocks = -(-sizes // block_words)
-        whole_epochs, rest = np.divmod(words, np.maximum(sizes, 1))
-        self.quotas = whole_epochs * self.blocks - (-rest // block_words)
-        self.shards = math.ceil(self.quotas.sum() / shard_blocks)
-
-    def fill_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn batches of shard numbers into their slots."""
-        for batch in batches:
-            yield from map(self._slots, batch["id"].to_pylist())
-
-    def _counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each source's slots in all earlier shards, and in this one.
-
-        The shards are halved again and again. The first half's slots are drawn from a multinomial
-        in proportion to the quotas, and those beyond a quota are drawn anew. Every task makes the
-        same draws on the way to its shard, so the counts add up to the quotas exactly.
-        """
-        low, high, earlier, quotas = 0, self.shards, np.zeros_like(self.quotas), self.quotas
-        while high - low > 1:
-            middle, random = (low + high) // 2, np.random.default_rng([self.seed, low, high])
-            drawn = np.zeros_like(quotas)
-            while missing := (middle - low) * self.shard_blocks - drawn.sum():
-                room = quotas - drawn
-                drawn += np.minimum(random.multinomial(missing, room / room.sum()), room)
-            if shard < middle:
-                high, quotas = middle, drawn
-            else:
-                low, earlier, quotas = middle, earlier + drawn, quotas - drawn
-        return earlier, quotas
-
-    def _slots(self, shard: int) -> pa.RecordBatch:
-        """A source's short last block ends each of its epochs, and its last slot may be cut."""
-        earlier, counts = self._counts(shard)
-        source = owners(counts)
-        epoch, place = np.divmod(ranges(earlier, counts), self.blocks[source])
-        full_blocks = self.sizes[source] // self.block_words
+def _choose_blocks(
+    batches: Iterable[pa.RecordBatch], block_words: int, shard_blocks: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """A source's short last block ends each of its epochs, and its last slot may be cut."""
+    for batch in batches:
+        source, turn, size, words = (
+            batch[name].to_numpy() for name in ("member", "turn", "source_size", "words")
+        )
+        shard, slot = np.divmod(batch["position"].to_numpy(), shard_blocks)
+        epoch, place = np.divmod(turn, -(-size // block_words))
+        full_blocks = size // block_words
         block, full = place.copy(), place < full_blocks
-        keys = combine(source, epoch, self.seed)
-        block[full] = permute(place[full], full_blocks[full], keys[full])
-        in_epoch = np.minimum(self.sizes[source], self.words[source] - epoch * self.sizes[source])
+        block[full] = permute(place[full], full_blocks[full], combine(source, epoch, seed)[full])
+        in_epoch = np.minimum(size, words - epoch * size)
         columns = {
-            "shard": np.full(len(source), shard),
-            "slot": np.random.default_rng([self.seed, shard]).permutation(len(source)),
+            "shard": shard,
+            "slot": slot,
             "source_number": source,
             "epoch": epoch,
             "block": block,
-            "block_taken": np.minimum(in_epoch - place * self.block_words, self.block_words),
+            "block_taken": np.minimum(in_epoch - place * block_words, block_words),
         }
-        return pa.record_batch(columns)
+        yield pa.record_batch(columns)

@@ -1,11 +1,13 @@
 """Mixing meets its targets, respects its caps and can be repeated."""
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from aquatally.llm import mixing
+from aquatally.llm.interleaving import interleave
 from aquatally.llm.mixing import capped_targets, mix_sources, permute, repeating
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, words_of
@@ -18,8 +20,8 @@ NUMBERED = [
 WEIGHTS = {"a": 2, "b": 5, "c": 1}
 
 
-def small_mix(docs, weights=WEIGHTS, seed=0):
-    return mix_sources(docs, weights, block_words=16, shard_blocks=10, seed=seed)
+def small_mix(docs, weights=WEIGHTS, **options):
+    return mix_sources(docs, weights, block_words=16, shard_blocks=10, **options)
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +29,31 @@ def mix(spark):
     return small_mix(documents(spark, NUMBERED))
 
 
-def test_excess_is_shared_again_until_no_cap_is_exceeded():
-    assert capped_targets([5, 2, 1, 1], [10, 30, 500, 0], 100) == [10, 30, 60, 0]
-    assert capped_targets([3, 1, 0], [500, 500, 500], 100) == [75, 25, 0]
-    assert capped_targets([1, 1], [10, 20], 100) == [10, 20]
+@pytest.mark.parametrize(
+    ("weights", "caps", "expected"),
+    [
+        ([5, 2, 1, 1], [10, 30, 500, 0], [10, 30, 60, 0]),
+        ([3, 1, 0], [500, 500, 500], [75, 25, 0]),
+        ([1, 1], [10, 20], [10, 20]),
+    ],
+)
+def test_excess_is_shared_again_until_no_cap_is_exceeded(spark, weights, caps, expected):
+    sources = spark.range(1).select(F.inline(F.arrays_zip(F.lit(weights), F.lit(caps))))
+    targets = capped_targets(sources.toDF("weight", "cap"), 100)
+    assert [row.target for row in targets.collect()] == expected
+
+
+@pytest.mark.parametrize("group_size", [3, 1024])
+def test_interleaving_fills_every_position_once_and_spreads_each_member(spark, group_size):
+    quotas = [6_000, 0, 0, 0, 0, 0, *range(1, 400, 20)]
+    members = spark.range(1).select(F.posexplode(F.lit(quotas)).alias("member", "quota"))
+    turns = interleave(members, 8, seed=0, group_size=group_size).toArrow().sort_by("position")
+    member, turn, position = (column.to_numpy() for column in turns.columns)
+    assert list(position) == list(range(sum(quotas)))
+    for number, quota in enumerate(quotas):
+        assert list(turn[member == number]) == list(range(quota))
+        in_first_third = np.sum(member[: len(member) // 3] == number)
+        assert abs(in_first_third - quota / 3) <= 3 * math.sqrt(quota)
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 64, 1000])
@@ -89,7 +112,24 @@ def test_without_words_nothing_is_taken(spark, rows):
     assert mix.documents().count() == 0
 
 
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="sources"):
-        small_mix(documents(spark, NUMBERED))
+def test_more_sources_than_one_draw_holds_give_the_same_words(spark):
+    docs = documents(spark, [(*row[:3], f"host{row[0] % 60}") for row in NUMBERED])
+    by_size = F.sqrt("source_size")
+    usage = small_mix(docs, by_size, sources_per_draw=8).usage()
+    assert_same_rows(usage, small_mix(docs, by_size).usage())
+    sources = usage.groupBy("source", "source_size", "target").sum("taken").collect()
+    level = sum(row.source_size for row in sources) / sum(row.source_size**0.5 for row in sources)
+    assert len(sources) == 60
+    for _, size, target, taken in sources:
+        assert target == pytest.approx(level * size**0.5) and taken == round(target)
+
+
+def test_null_may_be_weighted_and_unlisted_sources_are_left_out(spark):
+    usage = small_mix(documents(spark, ODD_ROWS), {None: 1}).usage().collect()
+    assert all(row.taken == (3 * row.size if row.source is None else 0) for row in usage)
+
+
+@pytest.mark.parametrize("weight", [-1, math.nan])
+def test_senseless_weights_are_refused(spark, weight):
+    with pytest.raises(ValueError, match="Weights"):
+        small_mix(documents(spark, NUMBERED), {"a": weight, "b": 1})
