@@ -8,6 +8,7 @@ header or version line that starts a sound unit, and the bytes in between are re
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -54,35 +55,49 @@ class _Damage(Exception):
     """A check failed; the message says which."""
 
 
-def scan(file: BinaryIO, max_unit_bytes: int) -> Iterator[Span]:
-    """Cover a seekable file with spans, holding one unit in memory at a time."""
+def scan(
+    file: BinaryIO, max_unit_bytes: int, start: int = 0, stop: float = math.inf
+) -> Iterator[Span]:
+    """The spans of a seekable file that begin in a range, holding one unit in memory at a time.
+
+    What looks like a unit at ``start`` may be part of another one's block. So the scan begins as
+    far back as the longest unit reaches, and is in step with the file by the time it gets there.
+    """
     size = file.seek(0, io.SEEK_END)
-    offset, sound_until, problem = 0, 0, None
-    while offset < size:
+    offset = sound_until = max(start - _longest_unit(max_unit_bytes), 0)
+    problem = None
+    # Only a gap that opens within the range is followed beyond it.
+    while offset < (limit := size if problem and sound_until >= start else min(stop, size)):
         try:
             records, end = _read_unit(file, offset, max_unit_bytes)
         except _Damage as damage:
             problem = problem or str(damage)
-            offset = _next_start(file, offset + 1, size)
+            offset = _next_start(file, offset + 1, size if sound_until >= start else limit)
             continue
-        if problem:
+        if problem and sound_until >= start:
             yield Span(sound_until, offset - sound_until, [], problem)
-        yield Span(offset, end - offset, records)
+        if start <= offset < stop:
+            yield Span(offset, end - offset, records)
         offset, sound_until, problem = end, end, None
-    if problem:
+    if problem and sound_until >= start:
         yield Span(sound_until, size - sound_until, [], problem)
 
 
+def _longest_unit(max_unit_bytes: int) -> int:
+    """The most bytes of a file that a sound unit can take up."""
+    return _MAX_HEADER_BYTES + max_unit_bytes + len(BLANK_LINE)
+
+
 def _read(file: BinaryIO, offset: int, length: int) -> bytes:
     file.seek(offset)
     return file.read(length)
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
-    for start in range(offset, size, _READ_BYTES):
+def _next_start(file: BinaryIO, offset: int, limit: int) -> int:
+    for start in range(offset, limit, _READ_BYTES):
         if found := _UNIT_START.search(_read(file, start, _READ_BYTES + _LONGEST_START)):
             return start + found.start()
-    return size
+    return limit
 
 
 def _read_unit(file: BinaryIO, offset: int, max_bytes: int) -> tuple[list[Record], int]:
@@ -99,19 +114,19 @@ def _read_unit(file: BinaryIO, offset: int, max_bytes: int) -> tuple[list[Record
 
 def _inflate(file: BinaryIO, offset: int, max_bytes: int) -> tuple[io.BytesIO, int]:
     """The content of the gzip member at ``offset``, whose checksum zlib tests, and its end."""
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
+    inflater, content, end = zlib.decompressobj(wbits=31), io.BytesIO(), offset
     while not inflater.eof:
-        compressed = _read(file, offset, _READ_BYTES)
+        compressed = _read(file, end, _READ_BYTES)
         if not compressed:
             raise _Damage("truncated gzip member")
         try:
             content.write(inflater.decompress(compressed))
         except zlib.error:
             raise _Damage("corrupt gzip member") from None
-        if content.tell() > max_bytes:
+        end += len(compressed) - len(inflater.unused_data)
+        if content.tell() > max_bytes or end - offset > _longest_unit(max_bytes):
             raise _Damage("unit too large")
-        offset += len(compressed)
-    return content, offset - len(inflater.unused_data)
+    return content, end
 
 
 def _read_record(file: BinaryIO, offset: int, max_bytes: int) -> tuple[Record, int]:

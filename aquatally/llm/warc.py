@@ -4,6 +4,7 @@ Tasks open the archives through ``pyarrow.fs``, so they must lie on a file syste
 and that all executors share, such as HDFS, S3, GCS or a common mount.
 """
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,7 @@ from aquatally.workspace import materialize
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + salvage.BLANK_LINE
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_URI_CHARS = 1 << 16
+_TASK_BYTES = 1 << 26
 _BATCH_BYTES = 1 << 23
 _BATCH_ROWS = 4096
 
@@ -77,17 +79,28 @@ def write_archives(
     return materialize(records.mapInArrow(write, "path string, records long"))
 
 
-def read_archives(spark: SparkSession, path: str, max_unit_bytes: int = 1 << 28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_unit_bytes: int = 1 << 28, split_bytes: int = 1 << 31
+) -> DataFrame:
     """Read the WARC files at ``path``, compressed or not, into one row per record or gap.
 
     Every row has the ``path``, ``offset`` and ``length`` of its bytes. A record has its type, ids,
     ``date``, ``url`` and ``payload``. A gap is a range of quarantined bytes and has only the
     ``problem`` that opened it. Memory is bounded by ``max_unit_bytes``: a record or inflated gzip
     member above that is reported as a gap.
+
+    Files are shared out in ranges of ``split_bytes``. Each range but a file's first also reads the
+    ``max_unit_bytes`` before it, so it should be several times as long as that.
     """
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    read = partial(_read_files, max_unit_bytes=max_unit_bytes)
-    rows = files.mapInArrow(read, from_arrow_schema(_ROWS))
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    splits = files.select("_metadata.file_path", "length", F.explode(starts).alias("start"))
+    splits = splits.withColumn("stop", F.least(F.col("start") + split_bytes, "length"))
+    count, size = splits.agg(F.count("*"), F.sum(F.col("stop") - F.col("start"))).first()
+    tasks = max((size or 0) // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    dealt = splits.repartitionByRange(min(tasks, count or 1), "file_path", "start")
+    read = partial(_read_splits, max_unit_bytes=max_unit_bytes)
+    rows = dealt.mapInArrow(read, from_arrow_schema(_ROWS))
     return rows.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -164,10 +177,15 @@ def _record(captured_at: datetime) -> Column:
     return F.concat(header, F.lit(salvage.BLANK_LINE), block, F.lit(salvage.BLANK_LINE))
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop names S3 after its connectors, ``s3a`` and ``s3n``; Arrow knows only ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    file_system, location = FileSystem.from_uri(folder)
+    file_system, location = _locate(folder)
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
     unfinished, finished = f"{location}/.{name}.{uuid.uuid4().hex}", f"{location}/{name}"
     written = 0
@@ -183,10 +201,12 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
     yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [written]})
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], max_unit_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_splits(
+    batches: Iterable[pa.RecordBatch], max_unit_bytes: int
+) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-        for row in _rows_of_file(path, max_unit_bytes):
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for row in _rows_of(split["file_path"], split["start"], split["stop"], max_unit_bytes):
             rows.append(row)
             held += len(row.get("payload", b""))
             if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -195,10 +215,10 @@ def _read_files(batches: Iterable[pa.RecordBatch], max_unit_bytes: int) -> Itera
     yield pa.RecordBatch.from_pylist(rows, _ROWS)
 
 
-def _rows_of_file(path: str, max_unit_bytes: int) -> Iterator[dict]:
-    file_system, location = FileSystem.from_uri(path)
+def _rows_of(path: str, start: int, stop: int, max_unit_bytes: int) -> Iterator[dict]:
+    file_system, location = _locate(path)
     with file_system.open_input_file(location) as file:
-        for span in salvage.scan(file, max_unit_bytes):
+        for span in salvage.scan(file, max_unit_bytes, start, stop):
             place = {"path": path, "offset": span.offset, "length": span.length}
             if span.problem:
                 yield place | {"problem": span.problem}

@@ -8,6 +8,9 @@ import gzip
 import hashlib
 import io
 import itertools
+import random
+from functools import partial
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -39,6 +42,18 @@ def scan(data, max_unit_bytes=1 << 20):
     return "".join(ids), gaps
 
 
+def long_archive(seed):
+    """Some megabytes of units that hold whole archives in their blocks, with damage in between."""
+    draw, stored = random.Random(seed), partial(gzip.compress, compresslevel=0)
+    units = []
+    for number in range(150):
+        inner = (draw.choice([bytes, stored])(record(0, draw.randbytes(900))) for _ in range(25))
+        unit = draw.choice([bytes, stored, gzip.compress])(record(number, b"".join(inner)))
+        units.append(unit[: draw.randrange(len(unit))] if number % 9 == 5 else unit)
+    units.insert(100, bytes(1_500_000))
+    return b"".join(units)
+
+
 def round_trip(spark, folder, rows, **options):
     pages = spark.createDataFrame([(*row, "extra") for row in rows], PAGES)
     files = warc.write_archives(pages, str(folder), **options)
@@ -85,6 +100,31 @@ def test_records_inside_a_sound_block_and_oversized_units_are_not_read():
     assert scan(bomb + record(2), max_unit_bytes=1_000) == ("2", [(0, len(bomb), "unit too large")])
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_ranges_cut_anywhere_give_the_spans_of_the_whole_file(seed):
+    data = long_archive(seed)
+    spans_of = partial(salvage.scan, io.BytesIO(data), 50_000)
+    whole, draw = list(spans_of()), random.Random(seed)
+    edges = [span.offset for span in whole if span.problem][::4] + [whole[-2].offset]
+    cuts = {edge + step for edge in edges for step in (0, 1)} | {0, len(data)}
+    cuts = sorted(cuts.union(draw.sample(range(len(data)), 30)))
+    assert [span for bounds in itertools.pairwise(cuts) for span in spans_of(*bounds)] == whole
+
+
+def test_one_long_archive_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "long.warc").write_bytes(long_archive(3))
+    (tmp_path / "empty.warc").touch()
+    split = warc.read_archives(spark, str(tmp_path), 50_000, split_bytes=400_000)
+    assert_same_rows(split, warc.read_archives(spark, str(tmp_path), 50_000))
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_hadoop_names_for_s3_are_translated():
+    with mock.patch.object(warc, "FileSystem") as file_systems:
+        warc._locate("s3a://made-up/archives")
+    file_systems.from_uri.assert_called_once_with("s3://made-up/archives")
+
+
 def test_odd_pages_come_back_with_their_revisits(spark, tmp_path):
     long_html, tricky = "<p>é😀</p>" * 200_000, "\r\n\r\nWARC/1.1\r\n"
     rows = [
