@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aquatally.functions.values import is_one_of
 from aquatally.operators.joins import attach
 from aquatally.vocabulary import FULL_PANEL_SIZE, MIN_DETECTIONS, RARE_CONTAMINANTS, TERRITORIES
+from aquatally.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -71,10 +72,16 @@ def detection_totals(located: DataFrame) -> DataFrame:
 
 
 def rank_by_detections(located: DataFrame) -> DataFrame:
-    """Rank the contaminants' totals, one row each, from the largest; ties share a rank."""
-    rank = F.rank().over(Window.orderBy(F.desc("num_detections"))).cast("long")
-    ranked = detection_totals(located).withColumn("detection_rank", rank)
-    return ranked.orderBy("detection_rank", "contaminant")
+    """Rank the contaminants' totals, one row each, from the largest; ties share a rank.
+
+    Only distinct totals are ranked in one task. However many stray names there are, n detections
+    make at most √(2n) + 1 of those.
+    """
+    totals = materialize(detection_totals(located))
+    larger = Window.orderBy(F.desc("num_detections")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).alias("detection_rank")
+    ranks = totals.groupBy("num_detections").count().select("num_detections", rank)
+    return attach(totals, ranks, ["num_detections"]).orderBy("detection_rank", "contaminant")
 
 
 def flag_often_detected(located: DataFrame, min_detections: int = MIN_DETECTIONS) -> DataFrame:

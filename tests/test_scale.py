@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.operators.distributions import reverse_kaplan_meier, weighted_quantiles
+from aquatally.operators.exclusions import rank_by_detections
 from aquatally.operators.joins import attach
 from aquatally.operators.mixtures import cooccurrence, find_panel_gaps, frequent_sets
 from aquatally.operators.networks import find_networks, propagate_states, spread_detection_rates
@@ -61,6 +62,12 @@ def test_one_group_is_ranked_in_many_blocks(spark, as_if_huge):
     assert_same_rows(quantiles, [("hot", 0.0, 25_000.0**2, 50_000.0**2)])
 
 
+def test_very_many_stray_names_are_ranked_by_their_distinct_totals(spark, as_if_huge):
+    rows = spark.range(30_000).selectExpr("string(id) AS contaminant", "id % 3 AS num_detections")
+    ranks = rank_by_detections(rows).groupBy("num_detections", "detection_rank").count()
+    assert_same_rows(ranks, [(2, 1, 10_000), (1, 10_001, 10_000), (0, 20_001, 10_000)])
+
+
 def test_medians_across_tasks_equal_those_within(spark, odd_dir, as_if_huge):
     outliers = find_outliers(Inputs(spark, odd_dir).readings, max_values_per_task=6)
     assert_matches_sql(outliers, odd_dir, quality_sql.READING_OUTLIERS_SQL)
@@ -138,7 +145,9 @@ def test_the_area_table_needs_no_python_no_cross_join_and_no_free_text(spark, sa
     assert plan.count("survey_answers.parquet") == plan.count("water_systems.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["area_table", "system_table", "row_attrition"])
+@pytest.mark.parametrize(
+    "name", ["area_table", "system_table", "row_attrition", "detection_ranking"]
+)
 def test_all_jobs_of_a_query_together_scan_the_readings_once(spark, odd_dir, monkeypatch, name):
     plans, frame = [], type(spark.range(0))
     writer_of = frame.write.fget
@@ -153,7 +162,6 @@ def test_all_jobs_of_a_query_together_scan_the_readings_once(spark, odd_dir, mon
 
 
 def test_reports_read_only_what_they_use(spark, sample_dir):
-    assert plan_of(cleaning.detection_ranking(spark, sample_dir)).count("readings.parquet") == 1
     assert "survey_answers" not in plan_of(exposure.area_contaminant_matrix(spark, sample_dir))
 
 
