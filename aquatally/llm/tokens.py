@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,9 @@ from aquatally.llm.texts import from_bytes, numbered, places_in, to_bytes
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
-_SPACE = 0x20
+_SPACES = b" \n"
+_PUNCTUATION = b".,;:!?"
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # The white space characters of Unicode beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
@@ -44,9 +47,9 @@ class Encoder:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
         data, text_offsets = to_bytes(texts)
-        is_cut = np.append(data == _SPACE, True)
-        spaces = np.flatnonzero(is_cut)
-        is_cut[spaces] = _follows_word(data, spaces)
+        is_cut = np.append(_is_among(data, _SPACES + _PUNCTUATION), False)
+        candidates = np.flatnonzero(is_cut)
+        is_cut[candidates] = _ends_word(data, candidates)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         number, distinct = numbered(from_bytes(data, cuts))
@@ -67,13 +70,16 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The place of each word among those remembered, after encoding the new ones."""
-        places = places_in(words, self._words)
+        # Hashing the chunk's few words and probing with the many remembered is the cheaper way.
+        found = places_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         # New words are strung together wherever the seam is again the end of a word.
         data, offsets = to_bytes(new)
         starts = offsets[:-1]
-        strung = (data[starts] == _SPACE) & _follows_word(data, starts)
+        strung = _ends_word(data, starts)
         strung[::_WORDS_PER_CALL] = False
         ids, _ = self._ask(from_bytes(data, np.append(starts[~strung], len(data))))
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
@@ -83,12 +89,23 @@ class Encoder:
         return places
 
 
+def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place holds white space after a word, or punctuation after a letter or digit."""
+    at_space = _is_among(data[places], _SPACES) & _follows_word(data, places)
+    after_letter = _is_among(data[places - 1], _ALPHANUMERIC) & (places > 0)
+    return at_space | _is_among(data[places], _PUNCTUATION) & after_letter
+
+
+def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[data]
+
+
 def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character that ends before each place is certainly not white space."""
     padded = np.concatenate([np.zeros(2, np.uint8), data])
     last_two_bytes = padded[places].astype(np.int64) << 8 | padded[places + 1]
     space_endings = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
-    return (padded[places + 1] > _SPACE) & ~np.isin(last_two_bytes, space_endings)
+    return (padded[places + 1] > ord(" ")) & ~np.isin(last_two_bytes, space_endings)
 
 
 def _byte_lengths(definition: dict) -> np.ndarray | None:
@@ -102,7 +119,7 @@ def _byte_lengths(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and not any(" " in token["content"] for token in added)
+        and not any(set(token["content"].encode()) & set(_SPACES + _PUNCTUATION) for token in added)
     )
     if not plain:
         return None

@@ -29,6 +29,7 @@ def ids_of(binary):
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 1_000)
     parts = [*"    \n\n\t\xa0 \u3000\x85\x1f", "a", "é", "'s", "'", "7", "!", "<|endoftext|>", "😀"]
+    parts += [".", ",", "...", "the", "Word", "\r\n"]
     draw, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
     encoder = tokens.Encoder(Path(tokenizer_file(name)).read_text())
     for size in (0, 300, 300, 300, 300):
