@@ -37,6 +37,7 @@ def pack_along_curve(
     sequence_tokens: int = 2048,
     dimensions: int = 4,
     seed: int = 0,
+    separate_repeats: bool = False,
 ) -> DataFrame:
     """Pack ``(doc_id, text)`` rows, each followed by ``end_id``, and return one row per piece.
 
@@ -46,6 +47,10 @@ def pack_along_curve(
     id. Every row is packed, also a repeated one or one without an id. Equal curve keys are ordered
     by id and content, so the result does not depend on partitioning. Only the machine that starts
     the job needs ``tokenizer_file``.
+
+    The repeats of a document are its nearest neighbours, and a sequence that holds several only
+    teaches a model to copy. With ``separate_repeats`` the curve is walked in laps, and the n-th row
+    of each id joins the n-th lap. Rows without an id repeat each other if their tokens are equal.
     """
     if sequence_tokens < 1 or not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"Need sequence_tokens of 1 or more and 2 to {_KEY_BITS} dimensions.")
@@ -76,7 +81,8 @@ def pack_along_curve(
         compression="zstd",
     )
     order = F.struct("curve_key", "doc_id", "content", "row").alias("order")
-    blocks = in_ordered_blocks(tokenized.select(order, "doc_tokens"), [], "order")
+    keys = tokenized.select(order, "doc_tokens")
+    blocks = in_ordered_blocks(_in_laps(keys) if separate_repeats else keys, [], "order")
     places = with_running_total(blocks, [], "order", "doc_tokens").select("order.row", "before")
     placed = tokenized.join(places, "row").drop("row", "content")
     return placed.mapInArrow(partial(_cut, size=sequence_tokens, stored_as=stored_as), _PIECES)
@@ -118,6 +124,15 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return gray_code
 
 
+def _in_laps(keys: DataFrame) -> DataFrame:
+    """Start each ``order`` with the number of its document's earlier rows, counted across tasks."""
+    document = F.coalesce("order.doc_id", "order.content")
+    rows = keys.withColumns({"document": document, "one": F.lit(1)})
+    blocks = in_ordered_blocks(rows, ["document"], "order")
+    counted = with_running_total(blocks, ["document"], "order", "one")
+    return counted.select(F.struct("before", "order.*").alias("order"), "doc_tokens")
+
+
 def _curve_keys(ids: np.ndarray, lengths: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """Hash each document's ids to a unit vector, project it, and follow the curve to that point."""
     features = (scramble(ids) >> (64 - _FEATURE_BITS)).astype(np.int64)

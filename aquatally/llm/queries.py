@@ -45,13 +45,17 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, repeating(5, 2, 1), share=1.0, max_epochs=3)
 
 
-def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def standard_packing(
+    docs: DataFrame, tokenizer_dir: str | None = None, separate_repeats: bool = False
+) -> DataFrame:
     """Pieces of sequences of 2,048 tokens, each with its ``ids`` and their checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = pack_along_curve(docs, tokenizer_file, end_id=1, sequence_tokens=2048)
+    pieces = pack_along_curve(
+        docs, tokenizer_file, end_id=1, sequence_tokens=2048, separate_repeats=separate_repeats
+    )
     return pieces.select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", "offset", "curve_key", "ids"),

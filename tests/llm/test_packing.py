@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -47,8 +48,10 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert set(np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
 
 
-def test_pieces_fill_sequences_and_rebuild_every_odd_row(spark):
-    packed = pack_along_curve(documents(spark, ODD_ROWS), tokenizer_file(), 1, sequence_tokens=100)
+@pytest.mark.parametrize("separate_repeats", [False, True])
+def test_pieces_fill_sequences_and_rebuild_every_odd_row(spark, separate_repeats):
+    pack = partial(pack_along_curve, sequence_tokens=100, separate_repeats=separate_repeats)
+    packed = pack(documents(spark, ODD_ROWS), tokenizer_file(), 1)
     rebuilt, ids, position = Counter(), [], 0
     for piece in packed.orderBy("sequence_id", "offset").collect():
         assert (piece.sequence_id, piece.offset, piece.start) == (*divmod(position, 100), len(ids))
@@ -60,7 +63,18 @@ def test_pieces_fill_sequences_and_rebuild_every_odd_row(spark):
     encode = Tokenizer.from_file(tokenizer_file()).encode
     assert rebuilt == Counter((row[0], *encode(row[1] or "").ids, 1) for row in ODD_ROWS)
     reordered = documents(spark, ODD_ROWS[::-1]).coalesce(1)
-    assert_same_rows(packed, pack_along_curve(reordered, tokenizer_file(), 1, sequence_tokens=100))
+    assert_same_rows(packed, pack(reordered, tokenizer_file(), 1))
+
+
+def test_separated_repeats_follow_the_curve_in_laps(spark):
+    rows = [(n, prose(n, 30)) for n in range(40)]
+    docs = documents(spark, rows + rows[:20] + rows[:10])
+    pieces = pack_along_curve(docs, tokenizer_file(), 1, separate_repeats=True).where("start = 0")
+    placed = pieces.orderBy("sequence_id", "offset").collect()
+    assert len(placed) == 70
+    for lap in (placed[:40], placed[40:60], placed[60:]):
+        assert sorted(piece.doc_id for piece in lap) == list(range(len(lap)))
+        assert lap == sorted(lap, key=lambda piece: piece.curve_key)
 
 
 def test_neighbours_on_the_curve_mostly_share_a_language(spark):
