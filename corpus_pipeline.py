@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and return the pieces of the packed sequences."""
-    return queries.standard_packing(docs)
+    """Tokenise every row and return the packed pieces, with the mix's repeats laid far apart."""
+    return queries.standard_packing(docs, separate_repeats=True)
 
 
 STAGES = [
