@@ -20,6 +20,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A published part is read back whole by one task, so this bounds the work of that task.
+PART_ROWS = 1_000_000
+
 
 def read_delimited(
     spark: SparkSession,
@@ -54,12 +57,15 @@ def read_delimited(
     return rows.withColumns({field.name: _typed(field) for field in schema})
 
 
-def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:
-    """Replace the table at ``path`` with headed files; nulls become empty fields.
+def write_delimited(
+    df: DataFrame, path: str, separator: str = ",", part_rows: int = PART_ROWS
+) -> None:
+    """Replace the table at ``path`` with headed files of up to ``part_rows``; nulls are empty.
 
     If ``df`` is sorted, the files taken in the order of their names hold the rows in that order.
     """
-    replacing(df, path).csv(path, sep=separator, emptyValue="", lineSep="\n", **_DIALECT)
+    writer = replacing(df, path).option("maxRecordsPerFile", part_rows)
+    writer.csv(path, sep=separator, emptyValue="", lineSep="\n", **_DIALECT)
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

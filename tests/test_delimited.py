@@ -144,6 +144,16 @@ def test_parts_are_in_key_order_with_empty_fields_for_null(spark, tmp_path, conf
     assert [line for lines in parts for line in lines[1:]] == [f"{n:03}," for n in range(100)]
 
 
+def test_a_large_task_writes_bounded_parts_that_keep_the_order(spark, tmp_path):
+    rows = spark.createDataFrame([(f"{n:03}", None) for n in range(100)], SCHEMA).coalesce(1)
+    for _ in range(2):
+        write_delimited(rows, str(tmp_path), part_rows=8)
+    parts = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("part-*"))]
+    assert list(map(len, parts)) == [8] * 12 + [4]
+    assert [line for lines in parts for line in lines] == [f"{n:03}," for n in range(100)]
+    assert_same_rows(read_published(spark, str(tmp_path), SCHEMA), rows)
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
