@@ -55,9 +55,13 @@ def keep_known_states(located: DataFrame) -> DataFrame:
 
 
 def with_panel_size(rows: DataFrame) -> DataFrame:
-    """Add to summary or located rows the ``num_contaminants`` that their system was tested for."""
-    panel = Window.partitionBy(*(key for key in ("pwsid", "zip3") if key in rows.columns))
-    return rows.withColumn("num_contaminants", F.count("*").over(panel))
+    """Add to summary or located rows the ``num_contaminants`` that their system was tested for.
+
+    The counts are joined back, so a system with very many stray names fills no task. This reads
+    ``rows`` twice; store them first if they are costly.
+    """
+    panel = [key for key in ("pwsid", "zip3") if key in rows.columns]
+    return attach(rows, rows.groupBy(*panel).agg(F.count("*").alias("num_contaminants")), panel)
 
 
 def keep_complete_panels(located: DataFrame, panel_size: int = FULL_PANEL_SIZE) -> DataFrame:

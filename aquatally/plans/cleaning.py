@@ -9,7 +9,7 @@ from aquatally.operators.geography import fan_out
 from aquatally.plans.inputs import Inputs
 from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import AREA_KEY, SYSTEM_KEY
-from aquatally.workspace import new_folder, output_folder
+from aquatally.workspace import materialize, new_folder, output_folder
 
 
 def clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def registry_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each located row how many contaminants its system was tested for."""
     inputs = Inputs(spark, data_dir)
-    counted = fan_out(exclusions.with_panel_size(inputs.summary), inputs.prefixes)
+    counted = fan_out(exclusions.with_panel_size(materialize(inputs.summary)), inputs.prefixes)
     return counted.select(*SYSTEM_KEY, "num_samples", "num_contaminants")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.operators.distributions import reverse_kaplan_meier, weighted_quantiles
-from aquatally.operators.exclusions import rank_by_detections
+from aquatally.operators.exclusions import rank_by_detections, with_panel_size
 from aquatally.operators.joins import attach
 from aquatally.operators.mixtures import cooccurrence, find_panel_gaps, frequent_sets
 from aquatally.operators.networks import find_networks, propagate_states, spread_detection_rates
@@ -68,6 +68,15 @@ def test_very_many_stray_names_are_ranked_by_their_distinct_totals(spark, as_if_
     assert_same_rows(ranks, [(2, 1, 10_000), (1, 10_001, 10_000), (0, 20_001, 10_000)])
 
 
+def test_a_panel_of_very_many_stray_names_is_counted_in_many_tasks(spark, as_if_huge):
+    rows = spark.range(120_000, numPartitions=12).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id % 1000)) AS pwsid", "hex(xxhash64(id)) AS contaminant"
+    )
+    tasks = with_panel_size(rows).withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(tasks.num_contaminants[tasks.pwsid == "hot"]) == [40_000] * 40_000
+    assert tasks.task.value_counts().max() < 12_000
+
+
 def test_medians_across_tasks_equal_those_within(spark, odd_dir, as_if_huge):
     outliers = find_outliers(Inputs(spark, odd_dir).readings, max_values_per_task=6)
     assert_matches_sql(outliers, odd_dir, quality_sql.READING_OUTLIERS_SQL)
