@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, accumulated one term at a time.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size. Every block meets
-every shard in one task, so neither side is ever broadcast or held whole. The task inverts its
-shard into posting lists, scatters them, weighted by the queries, into dense score arrays, and
-selects each query's best by partitioning. Spark merges these few rows per shard.
+Candidates are dealt into shards and queries into blocks, both with a bounded number of postings.
+Every block meets every shard in one task, so neither side is ever broadcast or held whole. The task
+inverts its shard tile by tile into posting lists, scatters them, weighted by the queries, into
+dense score arrays, and selects each query's best by partitioning. The task merges the best of its
+tiles, and Spark those of the shards.
 """
 
 import math
@@ -21,6 +22,8 @@ from aquatally.workspace import materialize
 
 # So many queries are scored together, which makes each posting update one contiguous row.
 _LANES = 32
+# A row's id and offsets take about the room of so many postings.
+_ROW_OVERHEAD = 4
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "variant", "vec_id", "score")])
 _LONG = np.iinfo(np.int64)
 
@@ -38,7 +41,13 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return embeddings.where(finite).select("vec_id", weights.alias("weights"))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
+def top_k(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_postings: int = 1 << 21,
+    tile_rows: int = 2048,
+) -> DataFrame:
     """Each query's ``k`` best candidates (all, if fewer): ``query_id, rank, vec_id, score``.
 
     Both tables hold ``vec_id`` and ``weights``, a map from integer terms to integer weights; an
@@ -46,14 +55,18 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
     with its own id. Rows with a null id or map take no part. A repeated candidate can take several
     ranks; a repeated query is answered once, and different queries under one id each in turn.
     Scores are exact, except that one beyond the range of a long becomes the nearest long.
+
+    A task holds about ``block_postings`` of each side, however long the vectors are; the more it
+    holds, the fewer copies are shuffled. It scores ``tile_rows`` candidates at a time, so that the
+    scores stay in the processor's cache. Neither changes the result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
+    if min(k, block_postings, tile_rows) < 1:
+        raise ValueError("k, block_postings and tile_rows must be at least 1.")
     queries = materialize(_vectors(queries).distinct())
     copies = _vectors(candidates).groupBy("vec_id", "variant", "terms", "weights").count()
     up_to_k_copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
     candidates = materialize(copies.withColumn("count", up_to_k_copies).drop("count"))
-    blocks, shards = (side.count() // block_rows + 1 for side in (queries, candidates))
+    blocks, shards = _grid(queries, candidates, k, block_postings, tile_rows)
 
     def one_of(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "variant"), F.lit(parts)).cast("int")
@@ -66,7 +79,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
     hits = (
         asking.groupBy("block", "shard")
         .cogroup(asked.groupBy("block", "shard"))
-        .applyInArrow(partial(_search_shard, k=k), from_arrow_schema(_HITS))
+        .applyInArrow(partial(_search_shard, k=k, tile_rows=tile_rows), from_arrow_schema(_HITS))
     )
     best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
@@ -82,6 +95,21 @@ def _vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def _grid(
+    queries: DataFrame, candidates: DataFrame, k: int, block_postings: int, tile_rows: int
+) -> tuple[int, int]:
+    """The fewest blocks and shards that fit into tasks and still give every core some work."""
+
+    def measure(side: DataFrame, per_row: int) -> tuple[int, int]:
+        rows, postings = side.agg(F.count("*"), F.sum(F.size("terms"))).first()
+        return rows, ((postings or 0) + rows * per_row) // block_postings + 1
+
+    _, blocks = measure(queries, _ROW_OVERHEAD + k)
+    rows, shards = measure(candidates, _ROW_OVERHEAD)
+    enough_tasks = 2 * queries.sparkSession.sparkContext.defaultParallelism
+    return blocks, max(shards, min(enough_tasks // blocks, rows // tile_rows))
+
+
 class _Postings:
     """An inverted index of some vectors: for each term, the rows that have it and their weights."""
 
@@ -128,17 +156,26 @@ def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.nonzero(above | tied & (tied.cumsum(axis=1) <= room))
 
 
-def _search_shard(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
-    hits = [_HITS.empty_table()]
-    if not len(candidates):
-        return hits[0]
-    candidates = candidates.sort_by("vec_id")
-    shard, ids = _Postings(candidates), candidates["vec_id"].to_numpy()
-    for start in range(0, len(queries), _LANES):
-        lanes = queries.slice(start, _LANES)
-        scores = _accumulate(_Postings(lanes), shard)
-        query_ids, variants = lanes["vec_id"].to_numpy(), lanes["variant"].to_numpy()
-        lane, row = _best(scores, query_ids[:, None] != ids, k)
-        columns = [query_ids[lane], variants[lane], ids[row], scores[lane, row]]
-        hits.append(pa.table(columns, schema=_HITS))
-    return pa.concat_tables(hits).combine_chunks()
+def _merge(hits: np.ndarray, k: int) -> np.ndarray:
+    """Keep each query's ``k`` best of the columns ``(query, vec_id, score)``."""
+    query, vec_id, score = hits
+    # Inverting the bits reverses the order, and unlike negation cannot overflow.
+    hits = hits[:, np.lexsort([vec_id, ~score, query])]
+    return hits[:, np.arange(len(query)) - np.searchsorted(hits[0], hits[0]) < k]
+
+
+def _search_shard(queries: pa.Table, candidates: pa.Table, *, k: int, tile_rows: int) -> pa.Table:
+    query_ids, variants = queries["vec_id"].to_numpy(), queries["variant"].to_numpy()
+    starts = range(0, len(queries), _LANES)
+    lanes_from = {start: _Postings(queries.slice(start, _LANES)) for start in starts}
+    best = np.zeros((3, 0), np.int64)
+    for first_row in range(0, len(candidates), tile_rows):
+        tile = candidates.slice(first_row, tile_rows).sort_by("vec_id")
+        postings, ids, hits = _Postings(tile), tile["vec_id"].to_numpy(), [best]
+        for start, lanes in lanes_from.items():
+            scores = _accumulate(lanes, postings)
+            lane, row = _best(scores, query_ids[start : start + _LANES, None] != ids, k)
+            hits.append([start + lane, ids[row], scores[lane, row]])
+        best = _merge(np.hstack(hits), k)
+    query, vec_id, score = best
+    return pa.table([query_ids[query], variants[query], vec_id, score], schema=_HITS)

@@ -28,15 +28,19 @@ def search(spark, queries, candidates, k, **options):
     return top_k(*(spark.createDataFrame(rows, SPARSE) for rows in sides), k, **options)
 
 
-@pytest.mark.parametrize(("block_rows", "unit"), [(4096, 1), (25, 10**6), (50, 2**31)])
-def test_ties_repeats_and_huge_weights_in_blocks_of_any_size(spark, block_rows, unit):
+@pytest.mark.parametrize(
+    ("postings", "tile_rows", "unit"),
+    [(1 << 21, 2048, 1), (1 << 21, 2, 1), (100, 4, 10**6), (300, 3, 2**31)],
+)
+def test_ties_repeats_and_huge_weights_in_blocks_of_any_size(spark, postings, tile_rows, unit):
     draw = random.Random(0)
     vectors = [
         (vec_id, {term * 10**9: unit * draw.randint(-2, 2) for term in draw.sample(range(9), size)})
         for vec_id, size in enumerate(draw.choices(range(5), k=120))
     ]
     queries, candidates = vectors[::3], vectors + [vectors[7]] * 60
-    found = search(spark, queries + queries[:2], candidates, 5, block_rows=block_rows)
+    sizes = {"block_postings": postings, "tile_rows": tile_rows}
+    found = search(spark, queries + queries[:2], candidates, 5, **sizes)
     assert_same_rows(found, brute_force(queries, candidates, 5))
 
 
