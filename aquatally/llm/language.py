@@ -7,21 +7,28 @@ the fewest bits wins.
 
 A *gram* is a byte together with the bytes before it, packed into one integer, the newest lowest.
 No digit is 0, so grams of different lengths never coincide and the empty context is 0.
+
+No count is dropped. The trees are cut into *shards*, which a task loads one at a time. Small
+languages share a shard. A large one is cut by *route*, a hash of the two bytes before the newest.
+All contexts of a byte have the same route, except the two shortest, which every part holds. So
+each byte is coded within one part, exactly as the whole tree would code it.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.llm.arrays import offsets_of
 from aquatally.llm.texts import CHUNK_BYTES, chunks, numbered, text_function, to_bytes
-from aquatally.operators.joins import attach
 from aquatally.workspace import materialize, release
 
 UNDETERMINED = "und"
@@ -29,6 +36,9 @@ UNDETERMINED = "und"
 _DIGIT_BITS = 9
 _BEFORE_TEXT = 257
 _MAX_ORDER = 6
+_ROUTES = 1 << (2 * _DIGIT_BITS)
+# Odd, and near the golden section of the routes, so that it spreads similar bytes evenly.
+_ROUTE_FACTOR = 162_013
 # Code lengths are summed as integers of this unit, so that no sum depends on the batching.
 _UNITS_PER_BIT = 1 << 24
 _GRAM_COUNTS = "lang string, gram long, count long"
@@ -67,25 +77,25 @@ class ContextTree:
         return bits
 
 
+class _Part(NamedTuple):
+    """As much of a language's tree as codes the grams of some routes."""
+
+    lang: str
+    routes: range
+    tree: ContextTree
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """One context tree per language, in the order of their names."""
+    """One context tree per language, in the order of their names, cut into shards."""
 
     order: int
-    trees: dict[str, ContextTree]
+    languages: list[str]
+    shards: list[Broadcast]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language (column) needs for each whole text (row)."""
-        data, offsets = to_bytes(texts)
-        units = np.zeros((len(texts), len(self.trees)), np.int64)
-        for start, grams in _grams(data, offsets, self.order):
-            number, distinct = numbered(grams)
-            ascending, place = np.unique(distinct.to_numpy(), return_inverse=True)
-            bounds = np.clip(offsets - start, 0, len(grams))
-            for column, tree in enumerate(self.trees.values()):
-                cost = np.rint(tree.bits(ascending) * _UNITS_PER_BIT).astype(np.int64)[place]
-                units[:, column] += np.diff(offsets_of(cost[number])[bounds])
-        return units / _UNITS_PER_BIT
+        return np.array([*self._bits_by_language(texts)]).reshape(len(self.languages), len(texts)).T
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang``, its posterior ``score`` and its ``bits_per_byte``.
@@ -95,51 +105,112 @@ class LanguageModel:
         """
         return text_function(self._identify, _GUESS)(text)
 
+    def _bits_by_language(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        data, offsets = to_bytes(texts)
+        spans = []
+        for start, grams in _grams(data, offsets, self.order):
+            number, distinct = numbered(grams)
+            ascending, place = np.unique(distinct.to_numpy(), return_inverse=True)
+            bounds = np.clip(offsets - start, 0, len(grams))
+            spans.append((ascending, _routes(ascending), place.astype(np.int32)[number], bounds))
+        all_parts = chain.from_iterable(map(_load, self.shards))
+        for _, parts in groupby(all_parts, lambda part: part.lang):
+            units = np.zeros(len(texts), np.int64)
+            for part in parts:
+                for grams, routes, gram_of_byte, bounds in spans:
+                    here = (routes >= part.routes.start) & (routes < part.routes.stop)
+                    cost = np.zeros(len(grams), np.int64)
+                    cost[here] = np.rint(part.tree.bits(grams[here]) * _UNITS_PER_BIT)
+                    units += np.diff(offsets_of(cost[gram_of_byte])[bounds])
+            yield units / _UNITS_PER_BIT
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        unknown = ~has_letter.to_numpy(zero_copy_only=False) | (not self.trees)
-        bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        fewest = bits.min(axis=1)
-        posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+        unknown = ~has_letter.to_numpy(zero_copy_only=False) | (not self.languages)
+        best, fewest = np.zeros(len(texts), np.int64), np.full(len(texts), np.inf)
+        # The likelihood of all languages so far, as a multiple of the best one's.
+        total = np.ones(len(texts))
+        for number, bits in enumerate(self._bits_by_language(texts), 1):
+            best[bits < fewest] = number
+            before, fewest = fewest, np.minimum(fewest, bits)
+            total = total * np.exp2(fewest - before) + np.exp2(fewest - bits)
         sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
-        names = pa.array([UNDETERMINED, *self.trees])
         fields = [
-            names.take(np.where(unknown, 0, bits.argmin(axis=1) + 1)),
-            pa.array(np.where(unknown, 0.0, posterior)),
+            pa.array([UNDETERMINED, *self.languages]).take(np.where(unknown, 0, best)),
+            pa.array(np.where(unknown, 0.0, 1 / total)),
             pa.array(fewest / sizes, mask=unknown),
         ]
         return pa.StructArray.from_arrays(fields, ["lang", "score", "bits_per_byte"])
 
 
-def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 500_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, order: int = 4, shard_grams: int = 500_000) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in all ``(text, lang)`` rows where neither is null.
 
-    Repeated rows count each time. The trees are then pruned to the ``max_grams`` grams that are
-    most frequent relative to their language. That bounds what is sent to tasks, keeps long
-    contexts only where they are well supported, and does not starve small languages.
+    Repeated rows count each time, and every count is kept. About ``shard_grams`` of them are
+    collected, or held by a task, at a time; no result depends on that number.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}.")
+    if shard_grams < 1:
+        raise ValueError("shard_grams must be positive.")
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
     count = F.sum("count").alias("count")
-    longest = materialize(
+    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(n)) for n in range(1, order + 2)))
+    route = F.shiftright("gram", _DIGIT_BITS) % _ROUTES * _ROUTE_FACTOR % _ROUTES
+    # Sorted, so that reading one shard skips the files of the others.
+    counts = materialize(
         labelled.mapInArrow(partial(_count_grams, order=order), _GRAM_COUNTS)
         .groupBy("lang", "gram")
         .agg(count)
+        .withColumn("gram", F.explode(suffixes))
+        .groupBy("lang", "gram")
+        .agg(count)
+        .withColumn("route", F.when(F.col("gram") > _mask(2), route))
+        .orderBy("lang", "route")
     )
-    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(n)) for n in range(1, order + 2)))
-    grams = longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(count)
-    sizes = longest.groupBy("lang").agg(F.sum("count").alias("bytes"))
-    # A suffix is at least as frequent as its gram and is the smaller integer, so it comes first.
-    frequency = F.col("count") / F.col("bytes")
-    ranked = attach(grams, sizes, ["lang"]).orderBy(frequency.desc(), "gram", "lang")
-    kept = ranked.limit(max_grams).toArrow()
-    release(longest)
-    trees = {
-        lang: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order)
-        for lang, rows in _by_language(kept)
-    }
-    return LanguageModel(order, trees)
+    sizes = dict(sorted(counts.groupBy("lang").count().collect()))
+    shards = [
+        docs.sparkSession.sparkContext.broadcast(_read_shard(counts, languages, routes, order))
+        for languages, routes in _plan_shards(sizes, shard_grams)
+    ]
+    release(counts)
+    return LanguageModel(order, list(sizes), shards)
+
+
+def _plan_shards(sizes: dict[str, int], shard_grams: int) -> Iterator[tuple[list[str], range]]:
+    """The languages and routes of each shard: several whole languages, or a part of one."""
+    groups, held = [], shard_grams
+    for lang, size in sizes.items():
+        if held + size > shard_grams:
+            groups.append([])
+            held = 0
+        groups[-1].append(lang)
+        held += size
+    for languages in groups:
+        parts = -(-sizes[languages[0]] // shard_grams)
+        for start, stop in pairwise(_ROUTES * n // parts for n in range(parts + 1)):
+            yield languages, range(start, stop)
+
+
+def _read_shard(counts: DataFrame, languages: list[str], routes: range, order: int) -> list[_Part]:
+    on_route = F.isnull("route") | F.col("route").between(routes.start, routes.stop - 1)
+    shard = counts.where(F.col("lang").between(languages[0], languages[-1]) & on_route)
+    return [
+        _Part(lang, routes, ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order))
+        for lang, rows in _by_language(shard.drop("route").toArrow())
+    ]
+
+
+def _load(shard: Broadcast) -> list[_Part]:
+    """Read a shard from its local file. A broadcast would otherwise stay in memory once read."""
+    parts = shard.value
+    if getattr(shard, "_path", None):
+        vars(shard).pop("_value", None)
+    return parts
+
+
+def _routes(grams: np.ndarray) -> np.ndarray:
+    return (grams >> _DIGIT_BITS) % _ROUTES * _ROUTE_FACTOR % _ROUTES
 
 
 def _by_language[Rows: (pa.Table, pa.RecordBatch)](rows: Rows) -> Iterator[tuple[str, Rows]]:

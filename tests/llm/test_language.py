@@ -1,6 +1,8 @@
 """Language identification against a coder that follows the definition byte by byte."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -21,9 +23,9 @@ def in_context(text):
         yield padded[place], [padded[place - back : place] for back in range(ORDER, -1, -1)]
 
 
-def code_length(text, lang):
+def code_length(text, lang, training=TRAINING):
     seen = defaultdict(Counter)
-    for training_text in (row[1] for row in TRAINING if row[2] == lang):
+    for training_text in (row[1] for row in training if row[2] == lang):
         for byte, contexts in in_context(training_text):
             for context in contexts:
                 seen[context][byte] += 1
@@ -55,11 +57,31 @@ def test_code_lengths_are_exact_however_texts_are_cut(model, monkeypatch, chunk_
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_is_still_a_distribution(spark):
-    pruned = fit_languages(documents(spark, TRAINING), ORDER, max_grams=200)
-    assert sum(len(tree.grams) for tree in pruned.trees.values()) == 200
-    bits = pruned.code_lengths(pa.array([b"thin", *(b"thin%c" % byte for byte in range(256))]))
+def test_a_tree_cut_into_shards_is_still_the_same_distribution(spark, model):
+    cut = fit_languages(documents(spark, TRAINING), ORDER, shard_grams=200)
+    assert len(cut.shards) > len(cut.languages)
+    bits = cut.code_lengths(pa.array([b"thin", *(b"thin%c" % byte for byte in range(256))]))
     assert np.exp2(bits[0] - bits[1:]).sum(axis=0) == pytest.approx([1, 1, 1])
+    texts = pa.array([row[1] for row in ODD_ROWS])
+    assert np.array_equal(cut.code_lengths(texts), model.code_lengths(texts))
+    assert not any(hasattr(shard, "_value") for shard in cut.shards)
+    guesses = documents(spark, ODD_ROWS).select(cut.identify("text"), model.identify("text"))
+    assert all(in_shards == whole for in_shards, whole in guesses.collect())
+
+
+def test_a_long_tail_of_rare_labels_costs_no_language_its_counts(spark):
+    # Made-up labels on random letters, which have over 600,000 different grams between them.
+    draw = random.Random(0)
+    letters = ("".join(draw.choices(string.ascii_letters, k=4_500)) for _ in range(60))
+    rare = [(n, text, f"x{n:02}") for n, text in enumerate(letters)]
+    training = [(100, prose(0, 5_000), "en"), *rare]
+    fitted, texts = fit_languages(documents(spark, training), ORDER), [prose(1, 300), "t", "Qz"]
+    bits = np.array([[code_length(text, row[2], training) for row in training] for text in texts])
+    assert fitted.code_lengths(pa.array(texts)) == pytest.approx(bits)
+    guessed = documents(spark, enumerate(texts)).select("doc_id", fitted.identify("text"))
+    for n, guess in guessed.collect():
+        assert guess.lang == training[bits[n].argmin()][2]
+        assert guess.score == pytest.approx(1 / np.exp2(bits[n].min() - bits[n]).sum())
 
 
 def test_odd_rows_get_their_language_or_none(spark, model):
