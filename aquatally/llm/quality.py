@@ -2,7 +2,8 @@
 
 A language's reference is learned from the corpus itself: the median share of each character
 class, which a minority of junk cannot shift, and the frequencies of its most common words. A
-text's two histograms are compared with the nearest reference by Jensen-Shannon distance.
+text's two histograms are compared with the nearest reference by Jensen-Shannon distance. Common
+words say nothing about a text whose own language has no reference, so they do not count against it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 from aquatally.llm.arrays import owners
 from aquatally.llm.text_counts import CHARACTER_CLASSES, base_counts, character_histograms
 from aquatally.llm.texts import chunks, numbered, places_in, plain_words, text_function
+from aquatally.operators.joins import attach
 from aquatally.workspace import materialize, release
 
 # Shares of character classes are counted in steps of one over this, to find their medians.
 _SHARE_STEPS = 500
 _WORD_FEATURE = -1
 _TALLIES = "lang string, feature long, value string, count long"
+_REFERENCES = (
+    "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>"
+)
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "reference string, char_distance double, word_distance double, diverges boolean"
@@ -58,18 +63,15 @@ class QualityRules:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, max_languages: int = 500
+    docs: DataFrame, common_words: int = 16, min_documents: int = 10
 ) -> list[Reference]:
     """Learn a reference per language from all ``(text, lang)`` rows where neither is null.
 
-    Only the ``max_languages`` largest languages with at least ``min_documents`` rows get one;
-    texts of the others are still judged, by the nearest. Repeated rows count each time, and
-    equally common words are ranked alphabetically.
+    Every language with at least ``min_documents`` rows and a word gets one, however many there
+    are. Repeated rows count each time, and equally common words are ranked alphabetically.
     """
-    labelled = docs.select("text", F.col("lang").cast("string")).where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().where(F.col("count") >= min_documents)
-    largest = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    texts = labelled.where(F.col("lang").isin([row.lang for row in largest]))
+    texts = docs.select("text", F.col("lang").cast("string")).where("lang IS NOT NULL")
+    attested = texts.groupBy("lang").count().where(F.col("count") >= min_documents).select("lang")
     tallies = materialize(
         texts.withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(_tally, _TALLIES)
@@ -80,10 +82,17 @@ def fit_references(
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "value"))
     is_word = F.col("feature") == _WORD_FEATURE
     words = tallies.where(is_word).withColumn("rank", rank).where(f"rank <= {common_words + 1}")
-    table = tallies.where(~is_word).unionByName(words, True).toArrow().sort_by("rank")
+    references = (
+        attach(tallies.where(~is_word).unionByName(words, True), attested, ["lang"])
+        .groupBy("lang")
+        .applyInArrow(_reference, _REFERENCES)
+        .collect()
+    )
     release(tallies)
-    languages = sorted(set(table["lang"].to_pylist()))
-    return [_reference(lang, table.filter(pc.field("lang") == lang)) for lang in languages]
+    return [
+        Reference(lang, np.array(class_shares), common, np.array(word_shares))
+        for lang, class_shares, common, word_shares in sorted(references)
+    ]
 
 
 def assess_quality(
@@ -95,8 +104,11 @@ def assess_quality(
     histogram is too far from the ``reference`` whose common words are nearest (the first, on a
     tie). ``kept`` is true if neither holds. A null text is empty, and so too short. Without
     references or without words the distances are null and nothing diverges.
+
+    A text whose ``lang`` has no reference gets no ``word_distance`` and no verdict on its common
+    words. One without a ``lang`` is taken to be in the nearest language.
     """
-    measured = docs.select("doc_id", _measure(references, rules).alias("measures"))
+    measured = docs.select("doc_id", _measure(docs, references, rules).alias("measures"))
     return measured.select(
         "doc_id",
         "measures.*",
@@ -109,7 +121,7 @@ def drop_low_quality(
     docs: DataFrame, references: list[Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Keep the whole rows that :func:`assess_quality` keeps."""
-    return docs.where(_kept(_measure(references, rules), rules))
+    return docs.where(_kept(_measure(docs, references, rules), rules))
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -123,9 +135,10 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _measure(references: list[Reference], rules: QualityRules) -> Column:
+def _measure(docs: DataFrame, references: list[Reference], rules: QualityRules) -> Column:
     measure = partial(_measures, references=references, rules=rules)
-    return text_function(measure, _MEASURES)(F.make_valid_utf8("text"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return text_function(measure, _MEASURES)(F.make_valid_utf8("text"), lang.cast("string"))
 
 
 def _base_failed(measures: Column, rules: QualityRules) -> Column:
@@ -162,9 +175,9 @@ def _tally_rows(
     return pa.record_batch(columns, ["lang", "feature", "value", "count"])
 
 
-def _reference(lang: str, tallies: pa.Table) -> Reference:
+def _reference(tallies: pa.Table) -> pa.Table:
     def tally(feature: int) -> dict[str | None, int]:
-        rows = tallies.filter(pc.field("feature") == feature)
+        rows = tallies.filter(pc.field("feature") == feature).sort_by("rank")
         return dict(zip(rows["value"].to_pylist(), rows["count"].to_pylist()))
 
     def median_step(feature: int) -> int:
@@ -177,19 +190,24 @@ def _reference(lang: str, tallies: pa.Table) -> Reference:
     words = tally(_WORD_FEATURE)
     total = words.pop(None)
     word_counts = np.array([*words.values(), total - sum(words.values())])
-    return Reference(lang, classes / classes.sum(), list(words), word_counts / total)
+    common = pa.array([list(words)], pa.list_(pa.string()))
+    columns = [tallies["lang"][:1], [classes / classes.sum()], common, [word_counts / total]]
+    return pa.table(columns, Reference._fields)
 
 
-def _word_distances(texts: pa.Array, references: list[Reference]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distance from each reference (columns), and its number of plain words."""
+def _nearest_by_words(texts: pa.Array, references: list[Reference]) -> tuple[np.ndarray, ...]:
+    """Each text's nearest reference, its distance from that, and its number of plain words."""
     word, vocabulary, words_per_text = plain_words(texts)
-    text, distances = owners(words_per_text), []
-    for reference in references:
+    text = owners(words_per_text)
+    nearest, least = np.zeros(len(texts), np.int64), np.full(len(texts), np.inf)
+    for number, reference in enumerate(references):
         bins = len(reference.word_shares)
         bin_of_word = places_in(vocabulary, pa.array(reference.common_words, pa.string())) % bins
         counts = np.bincount(text * bins + bin_of_word[word], minlength=len(texts) * bins)
-        distances.append(jensen_shannon(counts.reshape(-1, bins), reference.word_shares))
-    return np.column_stack(distances), words_per_text
+        distance = jensen_shannon(counts.reshape(-1, bins), reference.word_shares)
+        nearest[distance < least] = number
+        least = np.minimum(least, distance)
+    return nearest, least, words_per_text
 
 
 def _exceeds(
@@ -201,7 +219,9 @@ def _exceeds(
     return (size >= max(min_size, 1)) & (distance**2 > limit**2 + by_chance)
 
 
-def _divergences(texts: pa.Array, references: list[Reference], rules: QualityRules) -> dict:
+def _divergences(
+    texts: pa.Array, labels: pa.Array, references: list[Reference], rules: QualityRules
+) -> dict:
     if not references:
         unknown = pa.nulls(len(texts), pa.float64())
         return {
@@ -210,8 +230,7 @@ def _divergences(texts: pa.Array, references: list[Reference], rules: QualityRul
             "word_distance": unknown,
             "diverges": np.zeros(len(texts), bool),
         }
-    distances, words = _word_distances(texts, references)
-    nearest, by_words = distances.argmin(axis=1), distances.min(axis=1)
+    nearest, by_words, words = _nearest_by_words(texts, references)
     histograms = character_histograms(texts)
     chars, classes = histograms.sum(axis=1), len(CHARACTER_CLASSES)
     by_chars = jensen_shannon(histograms, np.array([r.class_shares for r in references])[nearest])
@@ -221,14 +240,17 @@ def _divergences(texts: pa.Array, references: list[Reference], rules: QualityRul
     )
     odd_words = _exceeds(by_words, rules.max_word_distance, bins, words, rules.min_histogram_words)
     languages = pa.array([r.lang for r in references])
+    foreign = labels.is_valid().to_numpy(zero_copy_only=False) & (places_in(labels, languages) < 0)
     return {
         "reference": languages.take(pa.array(nearest, mask=chars == 0)),
         "char_distance": pa.array(by_chars, mask=chars == 0),
-        "word_distance": pa.array(by_words, mask=words == 0),
-        "diverges": odd_chars | odd_words,
+        "word_distance": pa.array(by_words, mask=(words == 0) | foreign),
+        "diverges": odd_chars | (odd_words & ~foreign),
     }
 
 
-def _measures(texts: pa.Array, references: list[Reference], rules: QualityRules) -> pa.Array:
-    measures = base_counts(texts, rules.repeat_window) | _divergences(texts, references, rules)
-    return pa.record_batch(measures).to_struct_array()
+def _measures(
+    texts: pa.Array, labels: pa.Array, references: list[Reference], rules: QualityRules
+) -> pa.Array:
+    divergences = _divergences(texts, labels, references, rules)
+    return pa.record_batch(base_counts(texts, rules.repeat_window) | divergences).to_struct_array()

@@ -29,12 +29,17 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, stop - start)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """Turn a function from a chunk of texts to as many values into a function of a column."""
+def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """Turn a function from a chunk of texts to as many values into a function of a column.
+
+    Further columns may follow the texts, and are cut into the same chunks.
+    """
 
     @F.arrow_udf(returns)
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in _chunk_bounds(texts)])
+    def over_chunks(*columns: pa.Array) -> pa.Array:
+        bounds = _chunk_bounds(columns[0])
+        cut = ([column[start:end] for column in columns] for start, end in bounds)
+        return pa.concat_arrays([compute(*chunk) for chunk in cut])
 
     return over_chunks
 

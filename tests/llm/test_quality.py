@@ -60,6 +60,22 @@ def test_prose_is_kept_whatever_its_label_and_junk_diverges(spark, references):
     assert_same_rows(drop_low_quality(unlabelled, references), unlabelled.where("doc_id < 100"))
 
 
+def test_every_language_gets_a_reference_however_many_there_are(spark):
+    # Made-up languages, each with a word of its own.
+    rows = [(n, f"word{n} and", f"x{n:03}") for n in range(510)]
+    found = fit_references(documents(spark, rows * 10))
+    expected = [(lang, ["and", f"word{n}"]) for n, _, lang in rows]
+    assert [(reference.lang, reference.common_words) for reference in found] == expected
+
+
+def test_a_language_without_a_reference_is_not_judged_by_the_words_of_another(spark, references):
+    rows = [(0, prose(0, 400, "fr"), "fr"), (1, prose(1, 400, "fr").upper(), "fr"), JUNK[3]]
+    docs = documents(spark, rows)
+    verdicts = assess_quality(docs, references).selectExpr("doc_id", "kept", "word_distance > 0")
+    assert_same_rows(verdicts, [(0, True, None), (1, False, None), (103, False, True)])
+    assert_same_rows(drop_low_quality(docs, references), docs.where("doc_id = 0"))
+
+
 def test_texts_below_the_minimum_lengths_are_not_judged(spark, references):
     lenient = QualityRules(min_histogram_chars=10_000, min_histogram_words=1_000)
     assert assess_quality(documents(spark, JUNK), references, lenient).where("diverges").isEmpty()
