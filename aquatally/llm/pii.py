@@ -51,10 +51,6 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
-def _is_identifier(value: Column) -> Column:
-    return F.length(value).between(6, 128)
-
-
 # Look-behinds and possessive quantifiers change no match here. They keep the time linear and the
 # stack flat on long runs of letters or digits.
 _BASE_SCANS = {
@@ -68,13 +64,16 @@ _BASE_SCANS = {
 BASE_KINDS = tuple(_BASE_SCANS)
 
 # What may be an identifier: groups of digits, or a joined-up token with a digit, "@" or "_".
+# Either may have any length. Groups end before a token that only begins with digits, like "2nd".
 _CANDIDATE = "candidate"
+_JOINED_GROUP = r"(?:\)?[./-][0-9]++)"
+_TOKEN_END = r"(?![\p{L}@_])"
+_NUMBER = rf"[0-9]++{_JOINED_GROUP}*+{_TOKEN_END}"
 _CANDIDATE_SCAN = _Scan(
     r"(?<![\p{L}\p{N}@_.%+/-])(?:"
-    r"\(?[0-9]++(?:\)?[\x20./-][0-9]++){1,8}+(?![\p{L}@_])"
+    rf"\(?(?:{_NUMBER}(?:\)?\x20{_NUMBER})++|[0-9]++{_JOINED_GROUP}++{_TOKEN_END})"
     r"|(?=[\p{L}.%+/-]*+[\p{N}@_])[@+]?[\p{L}\p{N}]++(?:[@_.%+/-]++[\p{L}\p{N}]++)*+)",
     "[0-9@_]",
-    _is_identifier,
 )
 
 _CUE_WORD = r"[\p{L}\p{N}]+"

@@ -97,6 +97,16 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert learned(spark, texts, seeds=seeds) == {("account_like", value) for value in accounts}
 
 
+def test_identifiers_of_any_length_are_learned_whole(spark):
+    # Made-up secrets: short PINs, long tokens and long series of digit groups.
+    known = ["1234", "907", "55012", "k3" * 100]
+    unknown = ["4821", "t0" * 2_000, " ".join(["12"] * 14), ".".join(["987"] * 14)]
+    seeds = spark.createDataFrame([("secret", value) for value in known], ["kind", "value"])
+    texts = [f"unlock with {value} 2nd time" for value in known * 3 + unknown]
+    expected = {("secret_like", value) for value in known + unknown}
+    assert learned(spark, [*texts, "room 7781"], seeds=seeds) == expected
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     text = "\ufeff😀 a@b.example, +1 10.20.30.40 55\ufeff or 4111-1111-1111-1111"
     docs = documents(spark, [*ODD_ROWS, (7, text), (7, text), (None, "9.9.9.9")])
