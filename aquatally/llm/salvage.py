@@ -3,6 +3,7 @@
 A file is a series of *units*: gzip members with one or more records, or uncompressed records. A
 unit that fails a check is given up. The search goes on from its second byte, for the next gzip
 header or version line that starts a sound unit, and the bytes in between are reported as a gap.
+Members are inflated as streams, so they may have any size.
 """
 
 import base64
@@ -11,7 +12,7 @@ import io
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -26,6 +27,7 @@ _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES = 1 << 14
+_TOO_LARGE = "unit too large"
 
 
 class Record(NamedTuple):
@@ -43,11 +45,15 @@ class Record(NamedTuple):
 
 
 class Span(NamedTuple):
-    """Bytes of a file: a sound unit with its records, or a gap with the check that first failed."""
+    """Bytes of a file: a sound unit with its records, or a gap with the check that first failed.
+
+    A member with a record too large to hold has both: its other records, and that problem. The
+    records of a large member can be gone through once, while the file is open.
+    """
 
     offset: int
     length: int
-    records: list[Record]
+    records: Iterable[Record]
     problem: str | None = None
 
 
@@ -55,21 +61,63 @@ class _Damage(Exception):
     """A check failed; the message says which."""
 
 
+class _Oversized(_Damage):
+    """A record is too large to hold. Its header says that its block stops at ``block_end``."""
+
+    def __init__(self, block_end: int) -> None:
+        super().__init__(_TOO_LARGE)
+        self.block_end = block_end
+
+
+class _Member:
+    """The content of a gzip member, whose checksum zlib tests. A seek forgets all before it."""
+
+    def __init__(self, file: BinaryIO, offset: int) -> None:
+        self.end = offset
+        self._file, self._inflater = file, zlib.decompressobj(wbits=31)
+        self._held, self._inflated, self._sought, self._place = bytearray(), 0, 0, 0
+
+    def seek(self, place: int) -> None:
+        del self._held[: place - self._sought]
+        self._sought = self._place = place
+
+    def read(self, length: int) -> bytes:
+        while self._inflated < self._place + length and not self._inflater.eof:
+            content = self._inflate()
+            self._held += content[max(self._sought - self._inflated, 0) :]
+            self._inflated += len(content)
+        first = self._place - self._sought
+        self._place += length
+        return bytes(memoryview(self._held)[first : first + length])
+
+    def _inflate(self) -> bytes:
+        compressed = _read(self._file, self.end, _READ_BYTES)
+        if not compressed:
+            raise _Damage("truncated gzip member")
+        try:
+            content = self._inflater.decompress(compressed)
+        except zlib.error:
+            raise _Damage("corrupt gzip member") from None
+        self.end += len(compressed) - len(self._inflater.unused_data)
+        return content
+
+
 def scan(
-    file: BinaryIO, max_unit_bytes: int, start: int = 0, stop: float = math.inf
+    file: BinaryIO, max_unit_bytes: int, start: int = 0, stop: float = math.inf, resume: int = 0
 ) -> Iterator[Span]:
-    """The spans of a seekable file that begin in a range, holding one unit in memory at a time.
+    """The spans of a seekable file that begin in a range, holding a bounded part of it at a time.
 
     What looks like a unit at ``start`` may be part of another one's block. So the scan begins as
-    far back as the longest unit reaches, and is in step with the file by the time it gets there.
+    far back as the longest record reaches, and is in step with the file by the time it gets there.
+    Members can be longer still: ``resume`` is the last :func:`long_member_end` of earlier ranges.
     """
     size = file.seek(0, io.SEEK_END)
-    offset = sound_until = max(start - _longest_unit(max_unit_bytes), 0)
+    offset = sound_until = max(start - _longest_record(max_unit_bytes), resume)
     problem = None
     # Only a gap that opens within the range is followed beyond it.
     while offset < (limit := size if problem and sound_until >= start else min(stop, size)):
         try:
-            records, end = _read_unit(file, offset, max_unit_bytes)
+            unit = _read_unit(file, offset, max_unit_bytes)
         except _Damage as damage:
             problem = problem or str(damage)
             offset = _next_start(file, offset + 1, size if sound_until >= start else limit)
@@ -77,18 +125,26 @@ def scan(
         if problem and sound_until >= start:
             yield Span(sound_until, offset - sound_until, [], problem)
         if start <= offset < stop:
-            yield Span(offset, end - offset, records)
-        offset, sound_until, problem = end, end, None
+            yield unit
+        offset = sound_until = offset + unit.length
+        problem = None
     if problem and sound_until >= start:
         yield Span(sound_until, size - sound_until, [], problem)
 
 
-def _longest_unit(max_unit_bytes: int) -> int:
-    """The most bytes of a file that a sound unit can take up."""
+def long_member_end(file: BinaryIO, max_unit_bytes: int, start: int, stop: int) -> int:
+    """The end of a range's last member that is longer than a scan looks back; 0 if it has none."""
+    longest, spans = _longest_record(max_unit_bytes), scan(file, max_unit_bytes, start, stop)
+    long = (span for span in spans if span.records and span.length > longest)
+    return max((span.offset + span.length for span in long), default=0)
+
+
+def _longest_record(max_unit_bytes: int) -> int:
+    """The most bytes of a file that a sound record can take up."""
     return _MAX_HEADER_BYTES + max_unit_bytes + len(BLANK_LINE)
 
 
-def _read(file: BinaryIO, offset: int, length: int) -> bytes:
+def _read(file: BinaryIO | _Member, offset: int, length: int) -> bytes:
     file.seek(offset)
     return file.read(length)
 
@@ -100,42 +156,45 @@ def _next_start(file: BinaryIO, offset: int, limit: int) -> int:
     return limit
 
 
-def _read_unit(file: BinaryIO, offset: int, max_bytes: int) -> tuple[list[Record], int]:
+def _read_unit(file: BinaryIO, offset: int, max_bytes: int) -> Span:
     if _read(file, offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         record, end = _read_record(file, offset, max_bytes)
-        return [record], end
-    member, end = _inflate(file, offset, max_bytes)
-    size, place, records = member.tell(), 0, []
-    while place < size:
-        record, place = _read_record(member, place, max_bytes)
-        records.append(record)
-    return records, end
-
-
-def _inflate(file: BinaryIO, offset: int, max_bytes: int) -> tuple[io.BytesIO, int]:
-    """The content of the gzip member at ``offset``, whose checksum zlib tests, and its end."""
-    inflater, content, end = zlib.decompressobj(wbits=31), io.BytesIO(), offset
-    while not inflater.eof:
-        compressed = _read(file, end, _READ_BYTES)
-        if not compressed:
-            raise _Damage("truncated gzip member")
+        return Span(offset, end - offset, [record])
+    member, records, problem = _Member(file, offset), [], None
+    for record, inflated in _member_records(member, max_bytes):
+        if record is None:
+            problem = _TOO_LARGE
+        elif inflated <= max_bytes:
+            records.append(record)
+        else:
+            records = None
+    if records is None:
+        # The checksum comes last, so a member too large to hold is tested first and then reread.
+        again = _member_records(_Member(file, offset), max_bytes)
+        records = (record for record, _ in again if record)
+    return Span(offset, member.end - offset, records, problem)
+
+
+def _member_records(member: _Member, max_bytes: int) -> Iterator[tuple[Record | None, int]]:
+    """Each record, or None if it is too large to hold, and where it ends in the content."""
+    place = 0
+    while _read(member, place, 1):
         try:
-            content.write(inflater.decompress(compressed))
-        except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        end += len(compressed) - len(inflater.unused_data)
-        if content.tell() > max_bytes or end - offset > _longest_unit(max_bytes):
-            raise _Damage("unit too large")
-    return content, end
+            record, place = _read_record(member, place, max_bytes)
+        except _Oversized as oversized:
+            if _read(member, oversized.block_end, len(BLANK_LINE)) != BLANK_LINE:
+                raise
+            record, place = None, oversized.block_end + len(BLANK_LINE)
+        yield record, place
 
 
-def _read_record(file: BinaryIO, offset: int, max_bytes: int) -> tuple[Record, int]:
+def _read_record(file: BinaryIO | _Member, offset: int, max_bytes: int) -> tuple[Record, int]:
     fields, block_start = _read_header(file, offset)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("unreadable content length")
     length = int(fields["content-length"])
     if length > max_bytes:
-        raise _Damage("unit too large")
+        raise _Oversized(block_start + length)
     block = _read(file, block_start, length)
     if file.read(len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("block does not end at its content length")
@@ -144,7 +203,7 @@ def _read_record(file: BinaryIO, offset: int, max_bytes: int) -> tuple[Record, i
     return Record(fields, block), block_start + length + len(BLANK_LINE)
 
 
-def _read_header(file: BinaryIO, offset: int) -> tuple[dict[str, str], int]:
+def _read_header(file: BinaryIO | _Member, offset: int) -> tuple[dict[str, str], int]:
     head = _read(file, offset, _READ_BYTES)
     if not (version := _VERSION_LINE.match(head)):
         raise _Damage("no version line")

@@ -15,7 +15,7 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -86,19 +86,29 @@ def read_archives(
 
     Every row has the ``path``, ``offset`` and ``length`` of its bytes. A record has its type, ids,
     ``date``, ``url`` and ``payload``. A gap is a range of quarantined bytes and has only the
-    ``problem`` that opened it. Memory is bounded by ``max_unit_bytes``: a record or inflated gzip
-    member above that is reported as a gap.
+    ``problem`` that opened it. Memory is bounded by ``max_unit_bytes``: a record above that is
+    reported as a gap. A gzip member may have any size. If it holds such a record, the gap names
+    the member's bytes, and its other records are still read.
 
     Files are shared out in ranges of ``split_bytes``. Each range but a file's first also reads the
-    ``max_unit_bytes`` before it, so it should be several times as long as that.
+    ``max_unit_bytes`` before it, so it should be several times as long as that. If a file has
+    several, a first scan of all ranges finds the long members that reach into later ones.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = files.select("_metadata.file_path", "length", F.explode(starts).alias("start"))
     splits = splits.withColumn("stop", F.least(F.col("start") + split_bytes, "length"))
-    count, size = splits.agg(F.count("*"), F.sum(F.col("stop") - F.col("start"))).first()
+    totals = F.count("*"), F.sum(F.col("stop") - F.col("start")), F.max("start") > 0
+    count, size, any_cut = splits.agg(*totals).first()
     tasks = max((size or 0) // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    dealt = splits.repartitionByRange(min(tasks, count or 1), "file_path", "start")
+    by_range = min(tasks, count or 1), "file_path", "start"
+    dealt = splits.withColumn("resume", F.lit(0).cast("long")).repartitionByRange(*by_range)
+    if any_cut:
+        find_ends = partial(_long_member_ends, max_unit_bytes=max_unit_bytes)
+        ends = materialize(dealt.mapInArrow(find_ends, dealt.schema))
+        in_file = Window.partitionBy("file_path").orderBy("start")
+        resume = F.max("resume").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+        dealt = ends.withColumn("resume", F.zeroifnull(resume)).repartitionByRange(*by_range)
     read = partial(_read_splits, max_unit_bytes=max_unit_bytes)
     rows = dealt.mapInArrow(read, from_arrow_schema(_ROWS))
     return rows.withColumn("page_id", F.col("page_id").try_cast("long"))
@@ -201,12 +211,24 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
     yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [written]})
 
 
+def _long_member_ends(
+    batches: Iterable[pa.RecordBatch], max_unit_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Each split, with the place from which the later splits of its file ``resume``."""
+    for batch in batches:
+        for split in batch.to_pylist():
+            file_system, location = _locate(split["file_path"])
+            with file_system.open_input_file(location) as file:
+                end = salvage.long_member_end(file, max_unit_bytes, split["start"], split["stop"])
+            yield pa.RecordBatch.from_pylist([split | {"resume": end}], batch.schema)
+
+
 def _read_splits(
     batches: Iterable[pa.RecordBatch], max_unit_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for row in _rows_of(split["file_path"], split["start"], split["stop"], max_unit_bytes):
+        for row in _rows_of(split, max_unit_bytes):
             rows.append(row)
             held += len(row.get("payload", b""))
             if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -215,10 +237,11 @@ def _read_splits(
     yield pa.RecordBatch.from_pylist(rows, _ROWS)
 
 
-def _rows_of(path: str, start: int, stop: int, max_unit_bytes: int) -> Iterator[dict]:
+def _rows_of(split: dict, max_unit_bytes: int) -> Iterator[dict]:
+    path, start, stop, resume = map(split.get, ("file_path", "start", "stop", "resume"))
     file_system, location = _locate(path)
     with file_system.open_input_file(location) as file:
-        for span in salvage.scan(file, max_unit_bytes, start, stop):
+        for span in salvage.scan(file, max_unit_bytes, start, stop, resume):
             place = {"path": path, "offset": span.offset, "length": span.length}
             if span.problem:
                 yield place | {"problem": span.problem}

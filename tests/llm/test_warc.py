@@ -9,6 +9,7 @@ import hashlib
 import io
 import itertools
 import random
+import tracemalloc
 from functools import partial
 from unittest import mock
 
@@ -100,6 +101,34 @@ def test_records_inside_a_sound_block_and_oversized_units_are_not_read():
     assert scan(bomb + record(2), max_unit_bytes=1_000) == ("2", [(0, len(bomb), "unit too large")])
 
 
+def test_the_size_bound_holds_for_each_record_of_a_member():
+    small = b"".join(map(record, range(10)))
+    member = gzip.compress(small)
+    assert scan(member, max_unit_bytes=1_000) == ("0123456789", [])
+    assert scan(member[:-8] + bytes(8), 1_000) == ("", [(0, len(member), "corrupt gzip member")])
+    mixed = gzip.compress(small + record(1, block=bytes(50_000)) + record(2))
+    assert scan(mixed, 1_000) == ("01234567892", [(0, len(mixed), "unit too large")])
+
+
+def test_a_large_member_is_read_in_little_memory():
+    block = random.Random(0).randbytes(40_000)
+    member = gzip.compress(record(1, block) * 500, compresslevel=1)
+    tracemalloc.start()
+    found, (_, peak) = scan(member, 100_000), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ("1" * 500, []) and peak < 1_000_000
+
+
+def test_a_member_across_many_ranges_is_read_once(spark, tmp_path):
+    records = b"".join(record(number, bytes(10_000)) for number in range(300))
+    member = gzip.compress(records, compresslevel=0)
+    (tmp_path / "one.warc.gz").write_bytes(member + b"junk" + record(300))
+    rows = warc.read_archives(spark, str(tmp_path), 50_000, split_bytes=400_000).collect()
+    expected = [f"<urn:test:{number}>" for number in range(301)]
+    assert sorted(row.record_id for row in rows if not row.problem) == sorted(expected)
+    assert [(row.offset, row.length) for row in rows if row.problem] == [(len(member), 4)]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_ranges_cut_anywhere_give_the_spans_of_the_whole_file(seed):
     data = long_archive(seed)
