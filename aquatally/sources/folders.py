@@ -1,5 +1,7 @@
 """The few folder operations that the DataFrame API lacks, on any file system that Spark reads."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _made_until_exit: set[str] = set()
@@ -30,6 +32,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file, decompressed as Spark would by its name."""
+    file_system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stored = codecs.getCodec(location), file_system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(byte for _ in range(count) if (byte := stream.read()) >= 0)
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parent folders; fail if it exists."""
     file_system, location = _resolve(spark, path)

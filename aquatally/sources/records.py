@@ -7,6 +7,8 @@ state. Only splits that turn out to hold part of a record of several lines are s
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from aquatally.functions.fields import ends_inside_quotes, split_fields
 from aquatally.sources import folders
 from aquatally.workspace import materialize
 
-# Spark finds the lines of a split by single bytes, which fails for these encodings.
+# In these encodings an LF has several bytes, whose order may differ from file to file.
 _WIDE_ENCODINGS = ("UTF-16", "UTF-32")
 
 _SPLIT = ["file", "split"]
@@ -27,8 +29,7 @@ def read_records(
     """The header's fields, and each ``record`` with a ``place`` that sorts in input order.
 
     All files must start with the same header line. Blank lines are skipped, and so are repeats of
-    the header, which files have that were joined from several deliveries. Each file in UTF-16 or
-    UTF-32 is read whole by one task.
+    the header, which files have that were joined from several deliveries.
     """
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"The input file {path} does not exist.")
@@ -58,11 +59,14 @@ def read_records(
 def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """Each ``line`` without its LF, with its ``file``, the start of its ``split`` and a ``row``."""
     is_wide = encoding.upper().startswith(_WIDE_ENCODINGS)
-    texts = spark.read.text(path, wholetext=is_wide, lineSep="\n")
+    texts = spark.read.text(path, lineSep="\n")
     if texts.columns != ["value"]:
         raise ValueError(f"The input folder {path} must hold its files without subfolders.")
     text = F.col("value")
-    if encoding.upper() != "UTF-8":
+    if is_wide:
+        orders = _byte_orders(texts, encoding.upper()).items()
+        texts = reduce(lambda a, b: a.union(b), (_wide_texts(spark, path, *o) for o in orders))
+    elif encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
     text = F.make_valid_utf8(text)
     text = F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
@@ -74,6 +78,39 @@ def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     return lines.withColumn("row", F.monotonically_increasing_id())
 
 
+def _byte_orders(texts: DataFrame, encoding: str) -> dict[str, Column]:
+    """The encoding in each byte order, with a test for its files. Unmarked ones are big-endian."""
+    if encoding not in _WIDE_ENCODINGS:
+        return {encoding: F.lit(True)}
+    mark = "\N{BOM}".encode(f"{encoding}LE")
+    marked = [
+        uri.rpartition("/")[2]
+        for uri in texts.inputFiles()
+        if folders.first_bytes(texts.sparkSession, unquote(uri), len(mark)) == mark
+    ]
+    is_marked = F.col("_metadata.file_name").isin(marked)
+    return {f"{encoding}LE": is_marked, f"{encoding}BE": ~is_marked}
+
+
+def _wide_texts(spark: SparkSession, path: str, encoding: str, chosen: Column) -> DataFrame:
+    """The decoded ``value`` and the ``_metadata`` of each line of the files of one byte order.
+
+    Rare pairs of characters, such as U+0A05 and U+0100, spell an LF between them. A file whose
+    lines then do not add up to it in whole characters is returned as one value instead.
+    """
+    mark = "\N{BOM}".encode(encoding)
+    name, size = F.col("_metadata.file_name"), F.octet_length("value") + len(mark)
+    lines = spark.read.option("encoding", encoding).text(path, lineSep="\n").where(chosen)
+    surplus = F.sum(size) - F.max("_metadata.file_size")
+    adds_up = (F.max(size % len(mark)) == 0) & surplus.isin(0, len(mark))
+    files = lines.groupBy(name.alias("file")).agg(adds_up.alias("adds_up"))
+    is_miscut = name.isin([row.file for row in files.where("NOT adds_up").collect()])
+    whole = spark.read.text(path, wholetext=True).where(is_miscut)
+    value = F.decode(F.concat(F.lit(mark), F.col("value").cast("binary")), encoding[:-2])
+    columns = value.alias("value"), "_metadata"
+    return lines.where(~is_miscut).select(*columns).union(whole.select(*columns))
+
+
 def _join_lines(lines: DataFrame, path: str) -> DataFrame:
     """Replace the lines of each record by one, in the place of the first."""
     splits = materialize(_split_states(lines))

@@ -1,6 +1,7 @@
 """Delimited files are bound by header, keep their order, and survive a round trip."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -31,6 +32,22 @@ def test_other_encodings_and_separators(spark, tmp_path, encoding):
     assert rows_of(rows) == [("µ, é", 2.0)]
 
 
+@pytest.mark.parametrize("encoding", ["UTF-16", "UTF-32"])
+def test_wide_encodings_are_read_in_splits(spark, tmp_path, configure, encoding):
+    configure({"spark.sql.files.maxPartitionBytes": "301"})
+    # In the third file, made-up neighbouring characters spell the bytes of an LF between them.
+    files = [("a 1.csv", "LE", "é\n上😀"), ("b%2.csv", "BE", "µ上"), ("c.csv", "LE", "ਅĀ")]
+    files.append(("d.csv.gz", "LE", "packed"))
+    for name, order, value in files:
+        text = "﻿pwsid,result_value\n" + "".join(f'"{value}",{n}\r\n' for n in range(40))
+        wrap = gzip.compress if name.endswith(".gz") else bytes
+        (tmp_path / name).write_bytes(wrap(text.encode(encoding + order)))
+    read = read_delimited(spark, str(tmp_path), SCHEMA, encoding=encoding, order_column="seq")
+    rows = sorted(read.collect(), key=lambda row: row.seq)
+    assert [row[:2] for row in rows] == [(value, n) for *_, value in files for n in range(40)]
+    assert rows[39].seq.split > 0 and rows[79].seq.split > 0
+
+
 def test_an_absent_file_or_column_is_named(spark, tmp_path):
     path = tmp_path / "results.csv"
     with pytest.raises(FileNotFoundError, match="results.csv"):
