@@ -12,7 +12,6 @@ from aquatally.functions.values import text_or_null
 from aquatally.operators.answers import packed_features, unpack_sources, with_packed_features
 from aquatally.operators.exclusions import STANDARD_RULES, Rules, apply_rules, rank_by_detections
 from aquatally.operators.geography import fan_out, locate, served_prefixes
-from aquatally.operators.ordering import with_positions
 from aquatally.operators.profiling import describe_column, profile_table
 from aquatally.operators.rollup import roll_up_to_areas
 from aquatally.operators.summaries import summarize
@@ -226,8 +225,10 @@ def load_readings(
     """
     delivered = [name for name in TABLES["readings"].names if name not in ("seq", "received_at")]
     schema = subset(TABLES["readings"], *delivered)
-    records = read_delimited(spark, input_path, schema, encoding=encoding, order_column="place")
-    return write_table(with_positions(materialize(records), ["place"]).drop("place"), table_path)
+    records = read_delimited(
+        spark, input_path, schema, encoding=encoding, order_column="row_position", numbered=True
+    )
+    return write_table(records.select("row_position", *delivered), table_path)
 
 
 def export_inputs(

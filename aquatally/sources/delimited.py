@@ -31,6 +31,7 @@ def read_delimited(
     separator: str = ",",
     encoding: str = "UTF-8",
     order_column: str | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` from a file, or from a folder of files with one header.
 
@@ -38,11 +39,12 @@ def read_delimited(
     ``analytical_result_value``; other columns are ignored. Text keeps its leading zeros and
     spaces. Missing markers and unreadable numbers become null. If ``order_column`` is given, it
     is added and rises with each row's place in the input, files taken in the order of their names.
+    With ``numbered`` it counts the rows from 1, for which the lines are stored once.
 
     Records may end in LF or CRLF, in any mix. A short record is padded with nulls; one with more
     fields than the header fails the job, since its values may have slipped into wrong columns.
     """
-    headers, records = read_records(spark, path, separator, encoding)
+    headers, records = read_records(spark, path, separator, encoding, numbered)
     places = _bind_headers(headers, schema.names, path)
     complaint = F.concat(
         F.lit(f"A record of {path} has more fields than the header: "), F.left("record", F.lit(200))

@@ -3,15 +3,20 @@
 A task that starts in the middle of a file cannot know whether it is inside a quoted field. So
 files are read as lines, which is always possible, and each line is asked how it would end in
 either case. Chaining these answers, first within splits and then across them, gives the true
-state. Only splits that turn out to hold part of a record of several lines are shuffled.
+state and the number of each record. Only the lines of records that have several are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from aquatally.functions.fields import ends_inside_quotes, split_fields
 from aquatally.sources import folders
@@ -22,14 +27,19 @@ _WIDE_ENCODINGS = ("UTF-16", "UTF-32")
 
 _SPLIT = ["file", "split"]
 
+# The two cases in which a split is traced, and whether it then starts inside quotes.
+_CASES = {"if_outside": False, "if_inside": True}
+_TRACE = StructType().add("continues", "boolean").add("inside", "boolean").add("skipped", "long")
+
 
 def read_records(
-    spark: SparkSession, path: str, separator: str, encoding: str
+    spark: SparkSession, path: str, separator: str, encoding: str, numbered: bool = False
 ) -> tuple[list[str], DataFrame]:
     """The header's fields, and each ``record`` with a ``place`` that sorts in input order.
 
     All files must start with the same header line. Blank lines are skipped, and so are repeats of
-    the header, which files have that were joined from several deliveries.
+    the header, which files have that were joined from several deliveries. With ``numbered``,
+    ``place`` counts the records from 1.
     """
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"The input file {path} does not exist.")
@@ -51,9 +61,10 @@ def read_records(
     one_header, any_opens = files.agg(F.min("header") == F.max("header"), F.max("opens")).first()
     if header.opens or not one_header:
         raise ValueError(f"The input files {path} must all start with the same one-line header.")
-    records = _join_lines(materialize(lines), path) if any_opens else lines
-    records = records.select(F.struct(*_SPLIT, "row").alias("place"), text.alias("record"))
-    return header[1], records.where((F.trim("record") != "") & (F.col("record") != header[0]))
+    lines = lines.withColumn("has_data", (F.trim(text) != "") & (text != header[0]))
+    records = _join_lines(lines, path) if any_opens or numbered else lines.where("has_data")
+    place = F.col("position") if numbered else F.struct(*_SPLIT, "row")
+    return header[1], records.select(place.alias("place"), text.alias("record"))
 
 
 def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
@@ -112,74 +123,89 @@ def _wide_texts(spark: SparkSession, path: str, encoding: str, chosen: Column) -
 
 
 def _join_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the lines of each record by one, in the place of the first."""
-    splits = materialize(_split_states(lines))
+    """One line per record, in the place of its first, with the record's ``position`` from 1."""
+    # The lines are stored, since another scan might cut the files into other splits.
+    traced = materialize(_trace_splits(lines), compression="zstd")
+    splits = materialize(_split_states(traced))
     unclosed = splits.groupBy("file").agg(F.max_by("ends_inside", "split").alias("unclosed"))
     if broken := unclosed.where("unclosed").first():
         raise ValueError(f"The input file {broken.file} at {path} ends inside a quoted field.")
-    lines = lines.join(splits.select(*_SPLIT, "starts_inside", "is_plain"), _SPLIT)
-
-    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
-    inside = _inside_after(_SPLIT, "row", F.col("starts_inside"))
-    continues = F.coalesce(F.lag("inside").over(in_split), "starts_inside")
-    parts = (
-        lines.where("NOT is_plain")
-        .withColumn("inside", inside)
-        .withColumn("first_row", F.max(F.when(~continues, F.col("row"))).over(in_split))
-        .groupBy(*_SPLIT, "first_row")
-        .agg(_in_order_of("row").alias("line"), F.max_by("inside", "row").alias("inside"))
-    )
-    # What is left to join are at most two parts per split: its first and its last.
-    is_whole = F.isnotnull("first_row") & ~F.col("inside")
-    own_start = F.when(F.isnotnull("first_row"), F.struct("split", "first_row"))
-    in_file = Window.partitionBy("file").orderBy("split", F.asc_nulls_first("first_row"))
-    across_splits = (
-        parts.where(~is_whole)
-        .withColumn("start", F.max(own_start).over(in_file))
-        .groupBy("file", "start")
-        .agg(_in_order_of("split").alias("line"))
-    )
-    return (
-        lines.where("is_plain")
-        .select(*_SPLIT, "row", "line")
-        .union(parts.where(is_whole).select(*_SPLIT, "first_row", "line"))
-        .union(across_splits.select("file", "start.*", "line"))
-    )
 
+    def true_case(name: str) -> Column:
+        return F.expr(f"IF(starts_inside, if_inside.{name}, if_outside.{name})")
 
-def _split_states(lines: DataFrame) -> DataFrame:
-    """Whether each split starts and ends inside quotes, and whether all its lines are records."""
-    exits = {
-        "opens": _inside_after(_SPLIT, "row", F.lit(False)),
-        "stays_open": _inside_after(_SPLIT, "row", F.lit(True)),
-    }
-    telling = (
-        lines.where("opens OR NOT stays_open")
-        .withColumns({"any_opens": F.col("opens"), **exits})
-        .groupBy(*_SPLIT)
-        .agg(F.max("any_opens").alias("any_opens"), *(F.max_by(e, "row").alias(e) for e in exits))
+    lines = (
+        traced.join(F.broadcast(splits), _SPLIT)
+        .withColumn("position", F.col("row") - true_case("skipped") + F.col("shift"))
+        .withColumn("is_part", true_case("continues") | true_case("inside"))
     )
-    splits = lines.select(*_SPLIT).distinct().join(telling, _SPLIT, "left")
-    previous_end = F.lag("ends_inside", 1, False).over(Window.partitionBy("file").orderBy("split"))
-    return (
-        splits.fillna({"any_opens": False, "opens": False, "stays_open": True})
-        .withColumn("ends_inside", _inside_after(["file"], "split", F.lit(False)))
-        .withColumn("starts_inside", previous_end)
-        .withColumn("is_plain", F.expr("NOT (starts_inside OR any_opens)"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "row", "line"))).alias("parts")
+    first, text = F.col("parts")[0], F.array_join("parts.line", "\n")
+    joined = (
+        lines.where("is_part")
+        .groupBy("file", "position")
+        .agg(parts)
+        .select("file", first["split"], first["row"], "position", text)
     )
+    whole = lines.where("has_data AND NOT is_part")
+    return whole.select(*_SPLIT, "row", "position", "line").union(joined)
 
 
-def _inside_after(keys: Sequence[str], order: str, starts_inside: Column) -> Column:
-    """Whether quotes are open after each of a series of lines, or of splits.
+def _trace_splits(lines: DataFrame) -> DataFrame:
+    """Add a trace for either case to lines that come straight from a scan, and so in order.
 
-    A step either keeps the state, flips it, or sets it whatever it was. So the state is the last
-    one that was set, changed by the flips since.
+    It says whether a line starts inside quotes (``continues``) and ends ``inside`` them, and how
+    many lines of the split up to this one start no record (``skipped``).
     """
-    so_far = Window.partitionBy(*keys).orderBy(order)
-    flipped = F.count_if(F.expr("opens AND NOT stays_open")).over(so_far) % 2 == 1
+    kept = lines.drop("opens", "stays_open").schema
+
+    def follow(run: pa.RecordBatch, before: dict) -> pa.StructArray:
+        opens, stays_open, has_data = (
+            run[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open", "has_data")
+        )
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        sets = opens == stays_open
+        inside = np.append(before["inside"], (opens ^ flipped)[sets])[np.cumsum(sets)] ^ flipped
+        continues = np.append(before["inside"], inside[:-1])
+        skipped = before["skipped"] + np.cumsum(continues | ~has_data)
+        return pa.StructArray.from_arrays([continues, inside, skipped], _TRACE.names)
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, last = None, []
+        for batch in batches:
+            changes = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _SPLIT))
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                run = batch[start:end]
+                if split != (split := [run[key][0].as_py() for key in _SPLIT]):
+                    last = [{"inside": inside, "skipped": 0} for inside in _CASES.values()]
+                traces = [follow(run, before) for before in last]
+                last = [case[-1].as_py() for case in traces]
+                columns = [*run.select(kept.names).columns, *traces]
+                yield pa.record_batch(columns, [*kept.names, *_CASES])
+
+    schema = StructType([*kept, *(StructField(case, _TRACE) for case in _CASES)])
+    return lines.mapInArrow(trace, schema)
+
+
+def _split_states(traced: DataFrame) -> DataFrame:
+    """Whether each split starts and ends inside quotes, and its ``shift`` from row to position."""
+    splits = traced.groupBy(*_SPLIT).agg(
+        F.max_by("if_outside.inside", "row").alias("opens"),
+        F.max_by("if_inside.inside", "row").alias("stays_open"),
+        F.min("row").alias("first_row"),
+        *((F.count("*") - F.max(f"{case}.skipped")).alias(f"records_{case}") for case in _CASES),
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    # A split either keeps the state, flips it, or sets it whatever it was, as a line does. So the
+    # state is the last one that was set, changed by the flips since.
+    flipped = F.count_if(F.expr("opens AND NOT stays_open")).over(in_file) % 2 == 1
     set_to = F.when(F.expr("opens = stays_open"), F.col("opens") != flipped)
-    return F.coalesce(F.last(set_to, ignorenulls=True).over(so_far), starts_inside) != flipped
-
-
-def _in_order_of(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line")))["line"], "\n")
+    last_set = F.coalesce(F.last(set_to, ignorenulls=True).over(in_file), F.lit(False))
+    records = F.expr("IF(starts_inside, records_if_inside, records_if_outside)")
+    records_before = F.sum(records).over(Window.orderBy(*_SPLIT)) - records
+    return (
+        splits.withColumn("ends_inside", last_set != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
+        .withColumn("shift", records_before + 1 - F.col("first_row"))
+        .select(*_SPLIT, "starts_inside", "ends_inside", "shift")
+    )
