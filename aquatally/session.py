@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results never depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,17 @@ def build_session(
     """Get or create a session; ``settings`` override the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for some eager work. Other threads see it too, so it must alter no rows."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)

@@ -1,14 +1,20 @@
 """Writing whole result tables so that a rerun replaces them, and nothing else."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from aquatally.session import overridden
 from aquatally.sources import folders
 
 # How the names start of what Spark leaves in a table's folder, even after a failed write.
 _TABLE_ENTRIES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
 
+# Without this, each task of a partitioned write first sorts all its rows by folder. With it, a task
+# keeps a file open per folder, and sorts only once it has met so many folders.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "4")
+
 
 def replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces the table at ``path``; refuse a path that holds anything else."""
@@ -21,5 +27,6 @@ def replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its stored rows."""
-    replacing(df, path, partition_by).parquet(path)
+    with overridden(df.sparkSession, *_OPEN_FILES) if partition_by else nullcontext():
+        replacing(df, path, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -3,14 +3,18 @@
 import csv
 import io
 import random
+import time
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from aquatally.jobs.publish import load_readings
+from aquatally.session import overridden
 from aquatally.sources.delimited import read_delimited
+from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import RESULT_COLUMNS
 from aquatally.workspace import shared_folder
 from tests.compare import assert_same_rows
@@ -72,3 +76,28 @@ def test_records_are_numbered_without_gaps_across_files_splits_and_batches(
         expected += [record for record in parsed if record not in ([], SCHEMA.names)]
     rows = read_delimited(spark, str(tmp_path), SCHEMA, order_column="position", numbered=True)
     assert_same_rows(rows, [(*record, n) for n, record in enumerate(expected, 1)])
+
+
+def test_a_partitioned_table_is_written_as_its_rows_arrive(spark, tmp_path):
+    def produce(_):
+        for _ in range(20):
+            yield pa.record_batch({"outcome": ["kept", "dropped"] * 5_000, "open": [0] * 10_000})
+        # A task that sorts its rows opens no file before it has them all.
+        deadline, pattern = time.monotonic() + 20, "_temporary/**/outcome=*/part-*"
+        while (opened := len(list(tmp_path.glob(pattern)))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"outcome": ["kept"], "open": [opened]})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(produce, "outcome string, open long")
+    stored = write_table(rows, str(tmp_path), partition_by=["outcome"])
+    expected = [("kept", 0, 100_000), ("dropped", 0, 100_000), ("kept", 2, 1)]
+    assert_same_rows(stored.groupBy("outcome", "open").count(), expected)
+
+
+@pytest.mark.parametrize("key", ["spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"])
+def test_an_overridden_setting_is_restored_even_after_a_failure(spark, key):
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), overridden(spark, key, "3"):
+        assert spark.conf.get(key) == "3"
+        raise InterruptedError
+    assert spark.conf.getAll == before
