@@ -232,7 +232,11 @@ def load_readings(
 
 
 def export_inputs(
-    spark: SparkSession, data_dir: str, input_dir: str, names: Iterable[str] = INPUT_FILES
+    spark: SparkSession,
+    data_dir: str,
+    input_dir: str,
+    names: Iterable[str] = INPUT_FILES,
+    compression: str | None = None,
 ) -> None:
     """Write Parquet tables of a data folder, unchanged, as the job's delimited inputs.
 
@@ -243,6 +247,7 @@ def export_inputs(
         layout, rows = INPUT_FILES[name], read_raw_table(spark, data_dir, name)
         if layout.order_column:
             rows = rows.orderBy(layout.order_column).drop(layout.order_column)
-        write_delimited(rows, f"{input_dir}/{layout.file_name}", layout.separator)
+        path = f"{input_dir}/{layout.file_name}"
+        write_delimited(rows, path, layout.separator, compression=compression)
 
     run_together(spark, *(partial(export, name) for name in names))

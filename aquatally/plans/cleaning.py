@@ -7,6 +7,7 @@ from aquatally.operators import answers, audits, exclusions, profiling, registry
 from aquatally.operators.exclusions import STANDARD_RULES, STRICT_RULES, Rules
 from aquatally.operators.geography import fan_out
 from aquatally.plans.inputs import Inputs
+from aquatally.session import overridden
 from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import AREA_KEY, SYSTEM_KEY
 from aquatally.workspace import materialize, new_folder, output_folder
@@ -15,9 +16,12 @@ from aquatally.workspace import materialize, new_folder, output_folder
 def clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole job from delimited files to CSV, and total what it published."""
     input_dir = new_folder(spark, "delimited")
-    export_inputs(spark, data_dir, input_dir)
+    export_inputs(spark, data_dir, input_dir, compression="gzip")
     publication = Publication(spark, output or new_folder(spark, "published"))
-    publish(input_dir, publication)
+    # Spark fills a task by stored bytes, so it would give each several compressed parts to sort.
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with overridden(spark, "spark.sql.files.openCostInBytes", whole_task):
+        publish(input_dir, publication)
     return publication.totals()
 
 

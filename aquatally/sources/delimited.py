@@ -60,14 +60,19 @@ def read_delimited(
 
 
 def write_delimited(
-    df: DataFrame, path: str, separator: str = ",", part_rows: int = PART_ROWS
+    df: DataFrame,
+    path: str,
+    separator: str = ",",
+    part_rows: int = PART_ROWS,
+    compression: str | None = None,
 ) -> None:
     """Replace the table at ``path`` with headed files of up to ``part_rows``; nulls are empty.
 
     If ``df`` is sorted, the files taken in the order of their names hold the rows in that order.
     """
     writer = replacing(df, path).option("maxRecordsPerFile", part_rows)
-    writer.csv(path, sep=separator, emptyValue="", lineSep="\n", **_DIALECT)
+    options = {"compression": compression, "emptyValue": "", "lineSep": "\n", **_DIALECT}
+    writer.csv(path, sep=separator, **options)
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading and storing large tables shuffles, copies and holds no more rows than it must."""
 
 import csv
+import gzip
 import io
 import random
 import time
@@ -11,13 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from aquatally.jobs.publish import load_readings
+from aquatally.jobs.publish import INPUT_FILES, export_inputs, load_readings, publish, read_input
+from aquatally.plans import cleaning
 from aquatally.session import overridden
 from aquatally.sources.delimited import read_delimited
 from aquatally.sources.outputs import write_table
 from aquatally.sources.schemas import RESULT_COLUMNS
 from aquatally.workspace import shared_folder
 from tests.compare import assert_same_rows
+from tests.data import reading, registered, serves
 
 SCHEMA = StructType().add("a", "string").add("b", "string")
 
@@ -101,3 +104,39 @@ def test_an_overridden_setting_is_restored_even_after_a_failure(spark, key):
         assert spark.conf.get(key) == "3"
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_the_cleaning_job_stages_all_its_input_compressed_and_reads_a_part_per_task(
+    spark, make_inputs, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "1"})
+    inputs = make_inputs(
+        readings=[reading("A", "PFOA", float(n)) for n in range(3_000)],
+        service_zips=serves("A", "10001"),
+        water_systems=[registered("A", "10")],
+    )
+    staged = {}
+
+    def watched(input_dir: str, publication) -> None:
+        tasks = read_input(spark, input_dir, "readings").rdd.getNumPartitions()
+        staged.update(folder=Path(input_dir), tasks=tasks)
+        publish(input_dir, publication)
+
+    def parts(folder: Path, name: str) -> list[bytes]:
+        files = (folder / INPUT_FILES[name].file_name).glob("part-*")
+        return [path.read_bytes() for path in sorted(files)]
+
+    def records(texts) -> list[bytes]:
+        return [line for text in texts for line in text.splitlines()[1:]]
+
+    monkeypatch.setattr(cleaning, "publish", watched)
+    totals = cleaning.clean_and_publish(spark, inputs.data_dir)
+    assert_same_rows(totals["output_name", "num_samples"], [("system", 3_000), ("area", 3_000)])
+    export_inputs(spark, inputs.data_dir, str(tmp_path))
+    packed, plain = parts(staged["folder"], "readings"), parts(tmp_path, "readings")
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 3
+    assert staged["tasks"] == len(packed) == 3
+    for name in INPUT_FILES:
+        unpacked = map(gzip.decompress, parts(staged["folder"], name))
+        assert records(unpacked) == records(parts(tmp_path, name))
